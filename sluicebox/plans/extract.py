@@ -1,0 +1,75 @@
+"""Running jobs over an extract of the feed instead of a live warehouse."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sluicebox.plans.schemas import CORRECTION_LOG, LANDING, SILVER_VALID, WIKI_SNAPSHOT
+from sluicebox.plans.settings import Settings
+from sluicebox.plans.silver.refresh import valid_events
+from sluicebox.plans.silver.staging import stage
+from sluicebox.session import apply_defaults
+from sluicebox.sources.files import escape_glob
+from sluicebox.sources.landing import ingest_files, scan_partitioned
+from sluicebox.sources.tables import Table, Warehouse
+
+# The session setting for the moment at which the extract was closed, and its default.
+CLOSED_AT = ("sluicebox.extract.closed_at", "2024-01-31T00:00:00+00:00")
+
+
+class Extract:
+    """A folder with one Parquet dataset per source, such as ``recent_changes.parquet``.
+
+    Its clock stands at the moment it was closed, so every report on it can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = apply_defaults(spark)
+        self.folder = folder.rstrip("/")
+        closed_at = datetime.fromisoformat(spark.conf.get(*CLOSED_AT))
+        self.settings = Settings.from_session(spark, closed_at)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """One dataset, in the given schema or else in its own."""
+        path = f"{self.folder}/{name}.parquet"
+        return scan_partitioned(self.spark, path, schema) if schema else self.spark.read.parquet(path)
+
+    def stream(self, name: str, schema: StructType) -> DataFrame:
+        """One dataset as a stream."""
+        # As a pattern, because a file stream does not accept the path of a single file.
+        return ingest_files(self.spark, f"{escape_glob(self.folder)}/{{{name}.parquet}}", schema)
+
+    def changes(self) -> DataFrame:
+        """The landed change events, raw."""
+        return self.read("recent_changes", LANDING)
+
+    def replay(self) -> DataFrame:
+        """Events that were fetched from the source a second time, raw."""
+        return self.read("replayed_changes", LANDING)
+
+    def corrections(self) -> DataFrame:
+        """The change log of corrections to landed events."""
+        return self.read("bronze_corrections", CORRECTION_LOG)
+
+    def wiki_snapshots(self) -> DataFrame:
+        """The stacked snapshots of the list of wikis."""
+        return self.read("wiki_reference", WIKI_SNAPSHOT)
+
+    def staged(self) -> DataFrame:
+        """Every landed event with its verdict."""
+        return stage(self.changes(), self.settings)
+
+    def staged_stream(self) -> DataFrame:
+        """`staged` as a stream."""
+        return stage(self.stream("recent_changes", LANDING), self.settings)
+
+    def valid(self) -> DataFrame:
+        """The valid events."""
+        return valid_events(self.staged())
+
+    def store_valid(self, warehouse: Warehouse) -> Table:
+        """Fill a warehouse's valid table with the valid events."""
+        table = warehouse.table(SILVER_VALID)
+        table.replace(self.valid())
+        return table
