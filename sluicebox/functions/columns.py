@@ -40,6 +40,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """100 times ``part`` over ``whole``, unrounded; NULL if the whole is 0."""
+    return F.try_divide(100.0 * as_column(part), whole)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the given order. Never NULL."""
     # array_compact would do the same but takes its operator out of whole-stage code generation.

@@ -43,6 +43,15 @@ def derive_changes(
     )
 
 
+def old_and_new(columns: Sequence[str]) -> list[Column]:
+    """Values of a feed from `derive_changes` side by side, as ``old_<name>`` and ``new_<name>``."""
+    return [
+        F.col(f"{state}.{name}").alias(f"{prefix}_{name}")
+        for name in columns
+        for state, prefix in (("before", "old"), ("after", "new"))
+    ]
+
+
 def as_change_log(feed: DataFrame, sequence: Column) -> DataFrame:
     """A feed from `derive_changes` as a change log with the given sequence numbers."""
     rows = feed.withColumn("_row", F.coalesce("after", "before"))

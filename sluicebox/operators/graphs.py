@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import lookup_join
-from sluicebox.sources.scratch import materialize, materialize_counted
+from sluicebox.sources.scratch import materialize
 
 EDGES_IN_MEMORY = 1_000_000
 
@@ -72,13 +72,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_IN_MEMORY) -
         local = materialize(_contract(remaining.repartitionByRange("node", "root"), chunk_edges))
         least = materialize(local.groupBy("node").agg(F.min("root").alias("root")))
         levels.append(least)
-        remaining, links = materialize_counted(
+        remaining = materialize(
             lookup_join(local.withColumnRenamed("root", "_local"), least, ["node"], "inner")
             .where(F.col("_local") != F.col("root"))
             .select(F.col("_local").alias("node"), "root")
             .distinct()
         )
-        if not links:
+        if remaining.isEmpty():
             break
     roots = levels.pop()
     for level in reversed(levels):

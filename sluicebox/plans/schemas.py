@@ -21,7 +21,8 @@ TEXT, FLAG, INT, LONG = StringType(), BooleanType(), IntegerType(), LongType()
 DATE, TIME = DateType(), TimestampType()
 
 EVENT_ID = "_event_id"
-PAGE = ("wiki", "title")
+PRODUCER = "_producer_instance"
+LATENCY = "_ingestion_latency_seconds"
 
 
 def declare(*parts: StructType, required: Collection[str] = (), **columns: DataType) -> StructType:

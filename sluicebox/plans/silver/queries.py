@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.quality import rejected_rows
 from sluicebox.plans.extract import Extract
-from sluicebox.plans.schemas import JUDGED_EVENT, SILVER_REJECTED, SILVER_VALID
+from sluicebox.plans.schemas import EVENT_ID, JUDGED_EVENT, SILVER_REJECTED, SILVER_VALID
 from sluicebox.plans.settings import FUTURE_TOLERANCE, LATE_THRESHOLD, Settings
+from sluicebox.plans.silver.extra_fields import with_extra_columns
 from sluicebox.plans.silver.refresh import rebuild_silver
 from sluicebox.plans.silver.staging import compare_settings, strict_profile, with_reasons_text
 from sluicebox.plans.silver.streams import valid_stream
@@ -59,3 +60,9 @@ def strict_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that the strict rule set rejects, beside its default verdict."""
     extract = Extract(spark, data_dir)
     return strict_profile(extract.changes(), extract.settings)
+
+
+def extra_fields_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift typed columns out of the JSON that each valid event carries along."""
+    carried = Extract(spark, data_dir).valid().select(EVENT_ID, "_extra_fields")
+    return with_extra_columns(carried).drop("_extra_fields")

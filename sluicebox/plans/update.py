@@ -20,7 +20,7 @@ from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.streams import start_silver
 from sluicebox.sources.landing import list_files
 from sluicebox.sources.tables import Warehouse
-from sluicebox.streaming.progress import ProgressLog, batch_metrics, watermark_lag
+from sluicebox.streaming.progress import ProgressLog, batch_accounts, batch_metrics, watermark_lag
 
 _SUMMARIZED = (
     (BRONZE_CHANGES, EVENT_ID),
@@ -117,7 +117,12 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 
 def silver_health(warehouse: Warehouse) -> DataFrame:
     """Watermark, lag, dropped rows and remembered ids after each run of the silver stream."""
-    return watermark_lag(ProgressLog(warehouse).read().where(F.col("stream") == "silver"))
+    return watermark_lag(_silver_progress(warehouse))
+
+
+def silver_batches(warehouse: Warehouse) -> DataFrame:
+    """Where the rows of each micro-batch of the silver stream went, and the state it left."""
+    return batch_accounts(_silver_progress(warehouse))
 
 
 def stream_metrics(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -129,6 +134,10 @@ def stream_metrics(warehouse: Warehouse, landing: str) -> DataFrame:
     return batch_metrics(ProgressLog(warehouse).read(), sources)
 
 
+def _silver_progress(warehouse: Warehouse) -> DataFrame:
+    return ProgressLog(warehouse).read().where(F.col("stream") == "silver")
+
+
 def _run_to_end(warehouse: Warehouse, stream: str, query: StreamingQuery) -> None:
     try:
         query.awaitTermination()

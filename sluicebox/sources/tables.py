@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -34,7 +34,10 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. ``keys`` are what merges match on; they need not be unique."""
+    """What a table holds. ``keys`` are what merges match on; they need not be unique.
+
+    With ``merges_per_rewrite``, the table is rewritten whenever that many merges have piled up.
+    """
 
     name: str
     layer: str
@@ -43,6 +46,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     date_column: str | None = None
     tags: Mapping[str, str] = field(default_factory=dict)
+    merges_per_rewrite: int | None = None
 
 
 class Load(NamedTuple):
@@ -129,9 +133,13 @@ class Table:
 
     def read_appended(self, after: int) -> DataFrame:
         """The rows appended since a version, up to now."""
-        load = F.col(_LOAD)
-        wanted = load.between(_prefix(after + 1), _prefix(self.version() + 1)) & _is_kind(APPEND)
-        return self.spark.table(self._dataset).where(wanted).selectExpr(*self._columns())
+        return self._read_loads(
+            [load for load in self.loads() if load.version > after and load.kind == APPEND]
+        )
+
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows that were appended under a label."""
+        return self._read_loads([load for load in self.loads() if load.label == label])
 
     def read_stream(self, after: int | None = None, files_per_batch: int | None = None) -> DataFrame:
         """Stream appended rows, leaving out merges and rewrites.
@@ -140,7 +148,7 @@ class Table:
         """
         origin = self.origin() if after is None else None
         start = origin.version if origin else after or 0
-        wanted = (F.col(_LOAD) >= _prefix(start + 1)) & _is_kind(APPEND)
+        wanted = (F.col(_LOAD) >= _prefix(start + 1)) & F.expr(_kind_test(APPEND))
         if origin:
             wanted |= F.col(_LOAD) == str(origin)
         files = ingest_files(self.spark, self.folder.path, self._stored_schema(), files_per_batch)
@@ -168,6 +176,9 @@ class Table:
             removed = remove.select(*self.spec.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         self._write(changes, MERGE, label)
+        limit = self.spec.merges_per_rewrite
+        if limit and sum(load.kind == MERGE for load in _in_force(self.loads())) >= limit:
+            self.rewrite()
 
     def rewrite(self, rows: DataFrame | None = None) -> None:
         """Store the current rows, or a new form of them, as one load. Streams carry on unaffected.
@@ -177,6 +188,10 @@ class Table:
         rows = self.read() if rows is None else rows
         self._write(conform_schema(rows, self.spec.schema), REWRITE, "")
 
+    def _read_loads(self, loads: list[Load]) -> DataFrame:
+        wanted = F.col(_LOAD).isin([str(load) for load in loads])
+        return self.spark.table(self._dataset).where(wanted).selectExpr(*self._columns())
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         pending = self._home / "pending" / uuid4().hex
         sized = rows.hint("rebalance", *self._dates)
@@ -232,14 +247,14 @@ class Table:
 
     def _current_rows(self, loads: list[Load]) -> str:
         """SQL for the rows since the last whole copy whose key no later merge has touched."""
-        first = max((load.version for load in loads if load.kind in (REPLACE, REWRITE)), default=0)
-        last = loads[-1].version if loads else 0
+        loads = _in_force(loads)
+        first, last = (loads[0].version, loads[-1].version) if loads else (0, 0)
         in_force = (
             f"SELECT * FROM {self._dataset}"
             f" WHERE {_LOAD} >= '{_prefix(first)}' AND {_LOAD} < '{_prefix(last + 1)}'"
         )
         query = f"SELECT {', '.join(self._columns())} FROM ({in_force}) AS stored"
-        if not any(load.kind == MERGE and load.version > first for load in loads):
+        if not any(load.kind == MERGE for load in loads):
             return query
         keys = " AND ".join(f"stored.{key} <=> merged.{key}" for key in map(quoted, self.spec.keys))
         return (
@@ -256,6 +271,12 @@ class Table:
         return StructType(fields + [self.spec.schema[name] for name in self._dates])
 
 
+def _in_force(loads: list[Load]) -> list[Load]:
+    """The loads from the last whole copy of the table on."""
+    first = max((load.version for load in loads if load.kind in (REPLACE, REWRITE)), default=0)
+    return [load for load in loads if load.version >= first]
+
+
 def _prefix(version: int) -> str:
     return f"{version:09d}"
 
@@ -264,10 +285,6 @@ def _kind_test(kind: str) -> str:
     return f"split_part({_LOAD}, '-', 2) = '{kind}'"
 
 
-def _is_kind(kind: str) -> Column:
-    return F.expr(_kind_test(kind))
-
-
 def _ddl(fields: list[StructField]) -> str:
     return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in fields)
 

@@ -89,13 +89,28 @@ def watermark_lag(progress: DataFrame) -> DataFrame:
     return runs.select(
         F.row_number().over(Window.partitionBy("stream").orderBy("recorded_ms")).alias("run"),
         *counts,
-        F.expr("accepted_rows - late_dropped - written_rows").alias("duplicate_dropped"),
+        _duplicates_dropped(),
         watermark.alias("watermark_after"),
         lag.alias("lag_seconds"),
         F.zeroifnull(F.last("remembered_ids", True).over(since_checkpoint)).alias("remembered_ids"),
     )
 
 
+def batch_accounts(progress: DataFrame) -> DataFrame:
+    """Account for each batch of a deduplicating stream: rejected, late, repeated or written."""
+    counts = progress.where(F.isnotnull("batch_id")).fillna(0, ["input_rows", "accepted_rows"])
+    return counts.select(
+        "batch_id",
+        "input_rows",
+        F.expr("input_rows - accepted_rows").alias("rejected_rows"),
+        "late_dropped",
+        _duplicates_dropped(),
+        "written_rows",
+        "watermark",
+        "remembered_ids",
+    )
+
+
 def batch_metrics(progress: DataFrame, source_files: Mapping[str, DataFrame]) -> DataFrame:
     """Duration, throughput, backlog, state size and wall-clock latency of every batch.
 
@@ -122,6 +137,10 @@ def batch_metrics(progress: DataFrame, source_files: Mapping[str, DataFrame]) ->
     )
 
 
+def _duplicates_dropped() -> Column:
+    return F.expr("accepted_rows - late_dropped - written_rows").alias("duplicate_dropped")
+
+
 def _waiting_files(batches: DataFrame, source_files: Mapping[str, DataFrame]) -> DataFrame:
     """Files written by the end of each batch, less those up to the newest one taken so far."""
     taken = F.max("newest_file_ms").over(Window.partitionBy("query_id").orderBy("batch_id"))
