@@ -18,7 +18,8 @@ CALENDAR_EPOCHS = (-62_135_596_800, 253_402_300_799)
 COMPUTABLE_EPOCHS = (-9_000_000_000_000, 9_000_000_000_000)
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_TO_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_TO_SECOND = rf"{_TO_MINUTE}:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -41,9 +42,11 @@ def parse_iso(text: ColumnOrName) -> Column:
     """
     text = F.trim(text)
     zoned = (
-        F.when(text.rlike(rf"^{_DATE}{_TIME}{_OFFSET}$"), text)
-        .when(text.rlike(rf"^{_DATE}{_TIME}$"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_DATE}$"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(text.rlike(f"^{_TO_SECOND}{_OFFSET}$"), text)
+        .when(text.rlike(f"^{_TO_SECOND}$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(f"^{_TO_MINUTE}{_OFFSET}$"), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
+        .when(text.rlike(f"^{_TO_MINUTE}$"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(f"^{_DATE}$"), F.concat(text, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")
 

@@ -41,8 +41,8 @@ def _salt_hot_keys(
     """Spread each hot key's facts over several salts and copy its lookup rows to all of them."""
     rows_per_task = int(facts.sparkSession.conf.get(*ROWS_PER_TASK))
     shares = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-    # At most one key in `rows_per_task` rows is hot, and Spark broadcasts the list by its size.
-    hot = materialize(shares.where(F.col("_salts") > 1))
+    # There is at most one hot key per `rows_per_task` facts: 100,000 for 100 billion rows.
+    hot = F.broadcast(materialize(shares.where(F.col("_salts") > 1)))
     salts = F.coalesce("_salts", F.lit(1))
     spread = _join(facts, hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copied = _join(lookup, hot, on, "left").withColumn(

@@ -1,7 +1,6 @@
 """Landing files into the bronze table, and widening that table later."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,17 +33,16 @@ def start_ingest(
     settings: Settings,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    spec: TableSpec = BRONZE_CHANGES,
 ) -> StreamingQuery:
     """Stream the Parquet files under ``landing`` into the bronze table, each file once.
 
     Folder names such as ``dt=2024-01-05/hour=03`` become columns. Files may differ in schema.
     """
-    bronze = warehouse.table(spec)
+    bronze = warehouse.table(BRONZE_CHANGES)
     files = discover_files(warehouse.spark, landing, files_per_batch)
 
     def append_files(batch: DataFrame, label: str) -> None:
-        parts = [as_bronze(rows, settings, spec) for rows in read_by_schema(batch, landing)]
+        parts = [as_bronze(rows, settings, bronze.spec) for rows in read_by_schema(batch, landing)]
         if parts:
             bronze.append(reduce(DataFrame.unionByName, parts), label)
 
@@ -55,9 +53,9 @@ def start_ingest(
 def add_columns(warehouse: Warehouse, fields: Sequence[StructField]) -> Table:
     """Give the bronze table new columns, filled from the values that were rescued so far.
 
-    Ingest with the returned table's spec from then on. The silver stream is not disturbed.
+    Later runs of the ingestion fill them directly. The silver stream is not disturbed.
     """
-    wider = replace(BRONZE_CHANGES, schema=StructType([*BRONZE_CHANGES.schema, *fields]))
-    bronze = warehouse.table(wider)
+    bronze = warehouse.table(BRONZE_CHANGES)
+    bronze.add_columns(fields)
     bronze.rewrite(promote_rescued(bronze.read(), fields))
     return bronze

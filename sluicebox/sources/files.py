@@ -1,7 +1,9 @@
 """File system calls on any path that Spark can read, through its Hadoop configuration."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +34,12 @@ class Location:
         return system.exists(path)
 
     def children(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this folder, hidden ones aside; none if it does not exist."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        names = (status.getPath().getName() for status in system.listStatus(path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
@@ -50,14 +53,19 @@ class Location:
         if system.exists(target_path) or not system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def write_text(self, text: str) -> None:
-        """Create this file. It must not exist yet."""
+    def read_text(self) -> str:
+        """The content of a small file."""
         system, path = self._resolve()
-        stream = system.create(path, False)
-        try:
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
+        system, path = draft._resolve()
+        with closing(system.create(path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        draft.rename(self)
 
     def remove_at_exit(self) -> None:
         """Have Hadoop remove this folder when the application ends."""

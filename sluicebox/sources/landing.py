@@ -36,7 +36,7 @@ def ingest_files(
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file under ``path``, with its ``path`` and ``length``. Reads no content."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(path).drop("content")
+    return reader.load(escape_glob(path)).drop("content")
 
 
 def discover_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def discover_files(spark: SparkSession, path: str, files_per_batch: int | None =
     Executors read each file's footer and add its ``rows`` and a digest of its ``schema``.
     """
     reader = _file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    files = reader.format("binaryFile").schema(_FILE_LISTING).load(path).drop("content")
+    files = reader.load(escape_glob(path), "binaryFile", _FILE_LISTING).drop("content")
     return files.withColumn("footer", _footer(F.col("path"))).select(*files.columns, "footer.*")
 
 

@@ -8,9 +8,11 @@ are current. A merge therefore costs as much as its changes, whatever the size o
 Like Spark's own checkpoints, this needs storage that renames atomically and one writer per table.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,10 +94,10 @@ class Table:
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spark = warehouse.spark
-        self.spec = spec
         self.name = f"{quoted(warehouse.database)}.{quoted(spec.name)}"
-        self.folder = warehouse.root / spec.name / "loads"
         self._home = warehouse.root / spec.name
+        self.folder = self._home / "loads"
+        self.spec = self._with_added_columns(spec)
         self._dataset = f"{quoted(warehouse.database)}.{quoted(spec.name + '_loads')}"
         self._dates = [spec.date_column] if spec.date_column else []
         self._declare()
@@ -114,8 +116,8 @@ class Table:
         return max((load for load in self.loads() if load.kind == REPLACE), default=None)
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return any(load.label == label for load in self.loads())
+        """Whether a write with this label has been completed since the latest replacement."""
+        return bool(self._labelled(label))
 
     def tags(self) -> dict[str, str]:
         """The tags as the catalog has them."""
@@ -139,7 +141,7 @@ class Table:
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""
-        return self._read_loads([load for load in self.loads() if load.label == label])
+        return self._read_loads(self._labelled(label))
 
     def read_stream(self, after: int | None = None, files_per_batch: int | None = None) -> DataFrame:
         """Stream appended rows, leaving out merges and rewrites.
@@ -188,6 +190,25 @@ class Table:
         rows = self.read() if rows is None else rows
         self._write(conform_schema(rows, self.spec.schema), REWRITE, "")
 
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Widen the table for good: it has these columns whichever spec it is opened with."""
+        added = StructType([column for column in fields if column.name not in self.spec.schema.names])
+        if added.fields:
+            note = self._home / "columns" / f"{_prefix(len(self.spec.schema))}.json"
+            note.write_text(added.json())
+            self.spec = self._with_added_columns(self.spec)
+            self._declare()
+
+    def _with_added_columns(self, spec: TableSpec) -> TableSpec:
+        notes, fields = self._home / "columns", {column.name: column for column in spec.schema}
+        for note in notes.children():
+            for column in StructType.fromJson(json.loads((notes / note).read_text())):
+                fields.setdefault(column.name, column)
+        return replace(spec, schema=StructType(list(fields.values())))
+
+    def _labelled(self, label: str) -> list[Load]:
+        return [load for load in _since_last(self.loads(), REPLACE) if load.label == _safe(label)]
+
     def _read_loads(self, loads: list[Load]) -> DataFrame:
         wanted = F.col(_LOAD).isin([str(load) for load in loads])
         return self.spark.table(self._dataset).where(wanted).selectExpr(*self._columns())
@@ -197,7 +218,7 @@ class Table:
         sized = rows.hint("rebalance", *self._dates)
         sized.write.partitionBy(*self._dates).parquet(pending.path)
         loads = self.loads()
-        load = Load(loads[-1].version + 1 if loads else 1, kind, label)
+        load = Load(loads[-1].version + 1 if loads else 1, kind, _safe(label))
         folder = self.folder / f"{_LOAD}={load}"
         pending.rename(folder)
         self._add_partitions(load, folder)
@@ -271,12 +292,21 @@ class Table:
         return StructType(fields + [self.spec.schema[name] for name in self._dates])
 
 
-def _in_force(loads: list[Load]) -> list[Load]:
-    """The loads from the last whole copy of the table on."""
-    first = max((load.version for load in loads if load.kind in (REPLACE, REWRITE)), default=0)
+def _since_last(loads: list[Load], *kinds: str) -> list[Load]:
+    """The loads from the last one of these kinds on."""
+    first = max((load.version for load in loads if load.kind in kinds), default=0)
     return [load for load in loads if load.version >= first]
 
 
+def _in_force(loads: list[Load]) -> list[Load]:
+    return _since_last(loads, REPLACE, REWRITE)
+
+
+def _safe(label: str) -> str:
+    """The label as it can stand in a folder name."""
+    return quote(label, safe="").replace("%", "~")
+
+
 def _prefix(version: int) -> str:
     return f"{version:09d}"
 

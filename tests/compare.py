@@ -1,12 +1,15 @@
-"""Comparing Spark results with DuckDB's, whatever the row order."""
+"""Looking at results, and comparing them whatever their row order."""
 
+import io
 from collections import Counter
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def run_sql(statement: str, extract: Path) -> pa.Table:
@@ -30,6 +33,27 @@ def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(tuple(row[name] for name in columns or row) for row in records(result))
 
 
+def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, NULLs first."""
+    found = bag(result, *columns).elements()
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[str], Column], values: Iterable, kind: str = "string"
+) -> dict:
+    """What a column function makes of each value."""
+    source = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return dict(source.select("value", function("value")).collect())
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same columns in the same order, and the same rows equally often."""
     assert actual.columns == expected.schema.names

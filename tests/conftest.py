@@ -8,7 +8,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from sluicebox.session import apply_defaults
+from sluicebox.operators.joins import BROADCAST_BYTES, ROWS_PER_TASK
+from sluicebox.session import apply_defaults, overriding
 from sluicebox.sources.tables import Warehouse
 
 
@@ -42,3 +43,16 @@ def extracts() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex}")
+
+
+@pytest.fixture
+def large_scale(spark):
+    """Make small data take the paths of large data: many slices, salted joins, no broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_BYTES[0]: "-1",
+        ROWS_PER_TASK[0]: "50",
+    }
+    with overriding(spark, settings):
+        yield
