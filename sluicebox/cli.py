@@ -1,21 +1,28 @@
-"""The command line: keep a warehouse current, maintain it, or run a query on an extract."""
+"""Keep a warehouse of wiki change events current, maintain it, and run queries."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sluicebox.plans import update
+from sluicebox.operators.changes import CHANGE_OP
+from sluicebox.plans import feeds, update
+from sluicebox.plans.bronze.ingest import add_columns
 from sluicebox.plans.bronze.wiki_list import refresh_snapshot
-from sluicebox.plans.catalog import extract_queries
+from sluicebox.plans.catalog import all_queries
 from sluicebox.plans.corrections.apply import start_corrections
 from sluicebox.plans.corrections.backfill import merge_backfill
 from sluicebox.plans.corrections.readmit import readmit
+from sluicebox.plans.corrections.recover import recover_dropped
 from sluicebox.plans.live.update import update_gold
-from sluicebox.plans.schemas import BRONZE_CHANGES, LANDING, SILVER_REJECTED, SILVER_VALID
+from sluicebox.plans.schemas import CORE_TABLES, LANDING
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import full_refresh
+from sluicebox.session import overriding, session_builder
 from sluicebox.sources.landing import scan_partitioned
 from sluicebox.sources.tables import Warehouse
 
@@ -25,9 +32,13 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("sluicebox").getOrCreate()
+    if arguments.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return
+    spark = session_builder().getOrCreate()
     if arguments.command == "query":
-        result = extract_queries()[arguments.name](spark, arguments.extract)
+        result = _query(spark, arguments)
     else:
         warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
         result = arguments.run(warehouse, Settings.from_session(spark, arguments.as_of), arguments)
@@ -37,6 +48,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    given = {
+        feeds.DATABASE: arguments.database,
+        feeds.CLOSED_AT: arguments.as_of,
+        feeds.FIRST_DAY: arguments.first_day,
+        feeds.LAST_DAY: arguments.last_day,
+    }
+    with overriding(spark, {key: str(value) for (key, _), value in given.items() if value}):
+        return all_queries()[arguments.name](spark, arguments.folder)
+
+
 def _update(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> None:
     """Take new landing files and the snapshots through to the silver tables."""
     if not arguments.every:
@@ -67,7 +89,7 @@ def _correct(warehouse: Warehouse, settings: Settings, arguments: Arguments) ->
 def _backfill(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> DataFrame:
     """Upsert events that were fetched again into the valid table."""
     events = scan_partitioned(warehouse.spark, arguments.events, LANDING)
-    return merge_backfill(warehouse, events, arguments.name, settings).groupBy("change_op").count()
+    return merge_backfill(warehouse, events, arguments.name, settings).groupBy(CHANGE_OP).count()
 
 
 def _readmit(warehouse: Warehouse, settings: Settings, _: Arguments) -> DataFrame:
@@ -75,10 +97,30 @@ def _readmit(warehouse: Warehouse, settings: Settings, _: Arguments) -> DataFram
     return readmit(warehouse, settings).groupBy("outcome").count()
 
 
-def _compact(warehouse: Warehouse, _settings: Settings, _: Arguments) -> None:
-    """Rewrite the three event tables in large files, with their merges folded in."""
-    for spec in (BRONZE_CHANGES, SILVER_VALID, SILVER_REJECTED):
-        warehouse.table(spec).rewrite()
+def _recover(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> DataFrame:
+    """Add the events that the watermark dropped to the valid table."""
+    recovered = recover_dropped(warehouse, settings, arguments.first_day)
+    return recovered.agg(F.count("*").alias("recovered_events"))
+
+
+def _widen(warehouse: Warehouse, _: Settings, arguments: Arguments) -> None:
+    """Add columns to the bronze table and fill them from the rescued values."""
+    add_columns(warehouse, StructType.fromDDL(arguments.columns).fields)
+
+
+def _compact(warehouse: Warehouse, _: Settings, arguments: Arguments) -> None:
+    """Rewrite the event tables in large files: some dates, or all with their merges folded in."""
+    for table in (warehouse.table(spec) for spec in CORE_TABLES if spec.date_column):
+        if arguments.first_day or arguments.last_day:
+            table.compact(arguments.first_day or date.min, arguments.last_day or date.max)
+        else:
+            table.rewrite()
+
+
+def _changes(warehouse: Warehouse, _: Settings, arguments: Arguments) -> DataFrame:
+    """Show the rows that a table has gained and lost since a version."""
+    spec = next(spec for spec in CORE_TABLES if spec.name == arguments.table)
+    return warehouse.table(spec).read_changes(arguments.version)
 
 
 def _summary(warehouse: Warehouse, _settings: Settings, _: Arguments) -> DataFrame:
@@ -88,38 +130,57 @@ def _summary(warehouse: Warehouse, _settings: Settings, _: Arguments) -> DataFra
 
 def _health(warehouse: Warehouse, _settings: Settings, _: Arguments) -> DataFrame:
     """Show watermark, lag and dropped rows of the latest silver runs."""
-    return update.silver_health(warehouse).orderBy("run", ascending=False)
+    return update.silver_health(warehouse).orderBy(F.desc("run"))
+
+
+def _metrics(warehouse: Warehouse, _: Settings, arguments: Arguments) -> DataFrame:
+    """Show duration, throughput, backlog and state size of the latest batches."""
+    return update.stream_metrics(warehouse, arguments.landing).orderBy(F.desc("started_at"))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sluicebox", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, purpose: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
+        options.add_argument("--database", default=feeds.DATABASE[1], help="the catalog database")
+        options.add_argument("--as-of", type=datetime.fromisoformat, help="fix the clock")
         options.add_argument("--output", help="write the result to this new Parquet folder")
         return options
 
-    def on_warehouse(run: Callable) -> argparse.ArgumentParser:
+    def on_warehouse(run: Callable, **positional: str) -> argparse.ArgumentParser:
         options = command(run.__name__.lstrip("_"), run.__doc__)
-        options.add_argument("warehouse", help="the folder that holds the tables")
-        options.add_argument("--database", default="sluicebox", help="their catalog database")
-        options.add_argument("--as-of", type=datetime.fromisoformat, help="fix the clock")
+        for name, meaning in ({"warehouse": "the folder of the tables"} | positional).items():
+            options.add_argument(name, help=meaning)
         options.set_defaults(run=run)
         return options
 
-    options = on_warehouse(_update)
-    options.add_argument("landing", help="the folder of landed Parquet files")
-    options.add_argument("snapshots", help="the folder of JSON snapshots of the wiki list")
+    def add_day(options: argparse.ArgumentParser, *bounds: str) -> None:
+        for bound in bounds:
+            options.add_argument(f"--{bound}-day", type=date.fromisoformat, help=f"the {bound} dt")
+
+    landing = "the folder of landed Parquet files"
+    options = on_warehouse(_update, landing=landing, snapshots="the folder of wiki list snapshots")
     options.add_argument("--every", help="keep running, with a batch this often, say '1 minute'")
-    on_warehouse(_correct).add_argument("log", help="the folder of the correction log")
-    options = on_warehouse(_backfill)
-    options.add_argument("events", help="the folder of refetched events")
-    options.add_argument("name", help="a name that tells this backfill from others")
-    for run in (_refresh, _gold, _readmit, _compact, _summary, _health):
-        on_warehouse(run)
-
-    options = command("query", "Run a query on an extract.")
-    options.add_argument("name", choices=sorted(extract_queries()), metavar="name")
-    options.add_argument("extract", help="the folder with one Parquet dataset per source")
+    on_warehouse(_gold)
+    on_warehouse(_refresh)
+    on_warehouse(_correct, log="the folder of the correction log")
+    on_warehouse(_backfill, events="the folder of refetched events", name="this backfill's name")
+    on_warehouse(_readmit)
+    add_day(on_warehouse(_recover), "first")
+    on_warehouse(_widen, columns="names and types, say 'comment string, namespace int'")
+    add_day(on_warehouse(_compact), "first", "last")
+    options = on_warehouse(_changes)
+    options.add_argument("table", choices=[spec.name for spec in CORE_TABLES])
+    options.add_argument("version", type=int, help="the table's version tag when last read")
+    on_warehouse(_summary)
+    on_warehouse(_health)
+    on_warehouse(_metrics, landing=landing)
+
+    options = command("query", "Run a query on a warehouse or an extract.")
+    options.add_argument("name", choices=all_queries(), metavar="name", help="see `list`")
+    options.add_argument("folder", help="a warehouse, or a folder of raw Parquet datasets")
+    add_day(options, "first", "last")
+    commands.add_parser("list", help="Name the queries and say what each is for.")
     return parser

@@ -30,6 +30,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The SQL ``OR`` of one or more conditions."""
     return reduce(operator.or_, conditions)

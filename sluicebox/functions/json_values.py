@@ -9,6 +9,9 @@ from sluicebox.functions.times import parse_iso
 
 _MEMBERS = "map<string,variant>"
 
+# What Spark calls the one JSON type that each of these column types accepts.
+_JSON_KINDS = {IntegralType: "BIGINT", BooleanType: "BOOLEAN", StringType: "STRING"}
+
 
 def parse_object(text: ColumnOrName) -> Column:
     """A map from key to variant, or NULL unless the text is exactly one valid JSON object.
@@ -35,7 +38,7 @@ def typed_value(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType):
         return parse_iso(typed_value(value, StringType()))
     converted = F.try_variant_get(value, "$", data_type.simpleString())
-    for family, kind in ((IntegralType, "BIGINT"), (BooleanType, "BOOLEAN"), (StringType, "STRING")):
+    for family, kind in _JSON_KINDS.items():
         if isinstance(data_type, family):
             return F.when(F.schema_of_variant(value) == kind, converted)
     return converted

@@ -36,10 +36,9 @@ def derive_changes(
     changed = F.when(in_both, differing_fields("before", "after", sorted(compared)))
     return (
         before.join(after, "_key", "full")
-        .select(
-            "_key.*", operation.alias(CHANGE_OP), changed.alias("changed_columns"), "before", "after"
-        )
+        .withColumns({CHANGE_OP: operation, "changed_columns": changed})
         .where(~in_both | (F.size("changed_columns") > 0))
+        .select("_key.*", CHANGE_OP, "changed_columns", "before", "after")
     )
 
 
@@ -105,32 +104,26 @@ def audit_trail(
     versions = distinct_changes(_usable(changes, keys)).select(
         CHANGE_SEQ, *keys, CHANGE_OP, committed_at, F.struct(CHANGE_OP, *roots).alias("_now")
     )
-    forward = in_sequence(
+    chained = in_sequence(
         versions,
         keys,
         [CHANGE_SEQ],
         previous={"_before": F.col("_now")},
         total_before={"_earlier": F.lit(1)},
+        following={"_next": F.struct(committed_at)},
     )
     is_row = F.col(CHANGE_OP) != DELETE
     comparable = is_row & (F.col(f"_before.{CHANGE_OP}") != DELETE)
     altered = F.array_join(differing_fields("_before", "_now", fields), ",")
-    numbered = forward.select(
+    return chained.select(
         CHANGE_SEQ,
         *keys,
         CHANGE_OP,
         (F.col("_earlier") + 1).cast("int").alias("version"),
         F.col(committed_at).alias("valid_from"),
-        F.when(comparable, altered).alias("changed_fields"),
-    )
-    closed = in_sequence(
-        numbered, keys, [F.desc(CHANGE_SEQ)], previous={"_next": F.struct("valid_from")}
-    )
-    return closed.select(
-        *numbered.columns[:-1],
-        F.col("_next.valid_from").alias("valid_to"),
+        F.col(f"_next.{committed_at}").alias("valid_to"),
         (F.isnull("_next") & is_row).alias("is_current"),
-        "changed_fields",
+        F.when(comparable, altered).alias("changed_fields"),
     )
 
 

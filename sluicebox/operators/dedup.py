@@ -26,6 +26,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def total_order(rows: DataFrame, keys: Sequence[str], first: Sequence[str]) -> list[Column]:
-    """Ascending by ``first`` and then all other columns, so the winner never depends on row order."""
+    """Ascending by ``first`` and then by all other columns, so that row order never decides."""
     rest = [name for name in rows.columns if name not in (*keys, *first)]
     return [F.asc_nulls_last(name) for name in (*first, *rest)]

@@ -1,4 +1,4 @@
-"""Iterative graph jobs. Each step is stored in shared storage, so a lost executor costs one step."""
+"""Iterative graph jobs. Each step goes to shared storage, so a lost executor costs one step."""
 
 from collections.abc import Sequence
 
@@ -23,9 +23,10 @@ def follow_chains(links: DataFrame, node: str, successor: str, value: str) -> Da
     state = materialize(links.withColumns({"final": F.col(value), "hops": F.lit(1)}))
     finished = state.where(F.isnull(successor))
     while not (pending := state.where(F.isnotnull(successor))).isEmpty():
-        ahead = finished.unionByName(pending).select(
+        nodes = finished.unionByName(pending).select(
             F.struct(successor, "final", "hops").alias("_ahead"), F.col(node).alias(successor)
         )
+        ahead = nodes.join(pending.select(successor).distinct(), successor, "left_semi")
         jumped = {
             successor: F.col(f"_ahead.{successor}"),
             "final": F.col("_ahead.final"),

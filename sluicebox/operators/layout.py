@@ -22,7 +22,7 @@ def file_path() -> Column:
 def write_sized(
     rows: DataFrame, target: str, partition_by: str, spread_by: str, file_rows: int = FILE_ROWS
 ) -> None:
-    """Write a folder per ``partition_by`` value, in as few files of about ``file_rows`` as it takes.
+    """Write a folder per ``partition_by`` value, in the fewest files of about ``file_rows``.
 
     No file holds more than twice that. A large folder is written by many tasks, among which rows
     are dealt by the hash of ``spread_by``, so that should be a key.

@@ -10,7 +10,9 @@ from sluicebox.operators.joins import lookup_join
 from sluicebox.sources.scratch import materialize
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` rows without replacement from each stratum, or all if it has fewer.
 
     Adds the ``pick`` number and the ``stratum_rows``. Every row has the same chance, exact copies

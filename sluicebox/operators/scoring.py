@@ -13,7 +13,7 @@ from sluicebox.sources.scratch import materialize
 def fit_and_score(
     rows: DataFrame, key: str, label: str, held_out: str, features: Mapping[str, Column]
 ) -> DataFrame:
-    """Train a random forest on the labelled rows that are not held out, and add every row's ``score``.
+    """Train a random forest on the labelled rows that are not held out, and ``score`` every row.
 
     Features are numbers of 0 or more, or flags; an unknown one is coded as -1, which trees can
     split off. With fewer than two outcomes to learn from, all rows get the smoothed base rate.
@@ -26,7 +26,8 @@ def fit_and_score(
     training = examples.where(~F.col(held_out) & F.isnotnull(label))
     positive, total = training.agg(F.count_if(label), F.count("*")).first()
     if positive in (0, total):
-        return examples.select(key, label, held_out, F.lit((positive + 1) / (total + 2)).alias("score"))
+        base_rate = F.lit((positive + 1) / (total + 2))
+        return examples.select(key, label, held_out, base_rate.alias("score"))
     # Regressing on 0 and 1 makes each prediction a probability.
     forest = RandomForestRegressor(
         featuresCol="_features",

@@ -1,11 +1,11 @@
 """Window functions over keys that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import ColumnOrName
+from sluicebox.functions.columns import ColumnOrName, named
 from sluicebox.operators.joins import lookup_join
 from sluicebox.sources.scratch import materialize
 
@@ -18,55 +18,83 @@ def in_sequence(
     order: Sequence[ColumnOrName],
     previous: Mapping[str, Column] | None = None,
     total_before: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add to each row what came before it among the rows of its key. ``order`` must have no ties.
+    """Add to each row what its neighbours among the rows of its key hold.
 
-    ``previous`` adds the latest non-NULL value among the earlier rows: pass a struct for ``lag``,
-    and reverse the order for ``lead``. ``total_before`` adds their sum, 0 for the first row.
+    ``previous`` adds the latest non-NULL value among the earlier rows; pass a struct for ``lag``.
+    ``total_before`` adds their sum, 0 for the first row. ``following`` adds the value of the very
+    next row, like ``lead``. ``order`` must have no ties.
 
     A plain window sends each key to one task. Here rows are cut into equal slices by range, so a
-    hot key spans many. The window runs within a slice, and one row per slice hands its closing
-    values on to the next.
+    hot key spans many. The window runs within a slice, and each slice's first and last row hand
+    their values to the slices beside it. Every range ends at a sampled row, so no slice between
+    two others is empty.
     """
-    previous, total_before = previous or {}, total_before or {}
-    earlier = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    frame = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    local = {name: F.last(value, True).over(frame) for name, value in previous.items()}
-    local |= {name: F.zeroifnull(F.sum(value).over(frame)) for name, value in total_before.items()}
-    local["_closes_key"] = F.lead(_SLICE).over(earlier).isNull()
+    previous, total_before, following = previous or {}, total_before or {}, following or {}
+    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    local = {
+        **{name: F.last(value, True).over(earlier) for name, value in previous.items()},
+        **{name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in total_before.items()},
+        **{name: F.lead(value).over(in_slice) for name, value in following.items()},
+        "_opens_key": F.lag(_SLICE).over(in_slice).isNull(),
+        "_closes_key": F.lead(_SLICE).over(in_slice).isNull(),
+    }
     # Range boundaries are sampled anew by each evaluation, so the slices are stored to fix them.
-    sliced = materialize(
+    result = sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
         .withColumns(local)
     )
 
-    carried = _carried_over(sliced, keys, previous, total_before)
-    whole = {name: F.coalesce(name, f"_carried.{name}") for name in previous}
-    whole |= {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in total_before}
-    joined = lookup_join(sliced, carried, [_SLICE, *keys])
-    return joined.withColumns(whole).drop(_SLICE, "_closes_key", "_carried")
+    whole = {}
+    if previous or total_before:
+        carried = _handed_forward(sliced, keys, previous, total_before)
+        result = lookup_join(result, carried, [_SLICE, *keys])
+        whole |= {name: F.coalesce(name, f"_forward.{name}") for name in previous}
+        whole |= {name: F.col(name) + F.zeroifnull(f"_forward.{name}") for name in total_before}
+    if following:
+        result = lookup_join(result, _handed_back(sliced, keys, following), [_SLICE, *keys])
+        whole |= {
+            name: F.when(F.col("_closes_key"), F.col(f"_back.{name}")).otherwise(F.col(name))
+            for name in following
+        }
+    return result.withColumns(whole).drop(_SLICE, "_opens_key", "_closes_key", "_forward", "_back")
 
 
-def _carried_over(
+def _handed_forward(
     sliced: DataFrame,
     keys: Sequence[str],
     previous: Mapping[str, Column],
     total_before: Mapping[str, Column],
 ) -> DataFrame:
     """For each slice, what the key that ended the slice before it had reached by then."""
-    closing = [F.coalesce(value, name).alias(name) for name, value in previous.items()]
-    closing += [(F.col(name) + F.zeroifnull(value)).alias(name) for name, value in total_before.items()]
-    last_rows = (
-        sliced.where("_closes_key")
-        .groupBy(_SLICE)
-        .agg(F.max_by(F.struct(*keys, *closing), F.struct(*keys)).alias("_last"))
-        .select(_SLICE, "_last.*")
-    )
+    closing = {name: F.coalesce(value, name) for name, value in previous.items()}
+    closing |= {name: F.col(name) + F.zeroifnull(value) for name, value in total_before.items()}
+    last_rows = _edge_rows(sliced.where("_closes_key"), keys, closing, F.max_by)
     so_far = Window.partitionBy(*keys).orderBy(_SLICE)
-    reached = [F.last(name, True).over(so_far).alias(name) for name in previous]
-    reached += [F.sum(name).over(so_far).alias(name) for name in total_before]
-    # Every range ends at a sampled row, so no slice between two others is empty.
-    return last_rows.select(
-        (F.col(_SLICE) + 1).alias("_next"), *keys, F.struct(*reached).alias("_carried")
-    ).withColumnRenamed("_next", _SLICE)
+    reached = {name: F.last(name, True).over(so_far) for name in previous}
+    reached |= {name: F.sum(name).over(so_far) for name in total_before}
+    handed = last_rows.select(_SLICE, *keys, F.struct(*named(reached)).alias("_forward"))
+    return handed.withColumn(_SLICE, F.col(_SLICE) + 1)
+
+
+def _handed_back(
+    sliced: DataFrame, keys: Sequence[str], following: Mapping[str, Column]
+) -> DataFrame:
+    """For each slice, the values of the row that opens the slice after it."""
+    opening = {"_back": F.struct(*named(following))}
+    first_rows = _edge_rows(sliced.where("_opens_key"), keys, opening, F.min_by)
+    return first_rows.withColumn(_SLICE, F.col(_SLICE) - 1)
+
+
+def _edge_rows(
+    one_per_key: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    pick: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """The least or greatest key of each slice, with its row's values."""
+    edge = pick(F.struct(*keys, *named(values)), F.struct(*keys))
+    return one_per_key.groupBy(_SLICE).agg(edge.alias("_edge")).select(_SLICE, "_edge.*")

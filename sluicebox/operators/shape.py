@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*expressions)
 
 
+def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more parts. A column that a part lacks is NULL in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def stamp_load_time(rows: DataFrame, name: str, as_of: datetime | None = None) -> DataFrame:
     """Add the processing time, or ``as_of`` for a repeatable run."""
     return rows.withColumn(name, clock(as_of))

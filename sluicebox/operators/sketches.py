@@ -51,7 +51,9 @@ def frequent_items(rows: DataFrame, item: ColumnOrName, one_in: int) -> DataFram
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})"
     # Grouped by a constant, because combining no sketches at all is an error.
-    merged = sketches.groupBy(F.lit("all")).agg(F.expr(top).alias("top"), F.sum("rows").alias("rows"))
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(top).alias("top"), F.sum("rows").alias("rows")
+    )
     counts = merged.select(F.inline("top"), "rows")
     return counts.where(F.col("count") * one_in >= F.col("rows")).drop("rows")
 
@@ -72,7 +74,8 @@ def might_contain(rows: DataFrame, key: str, bloom: DataFrame, name: str) -> Dat
     """Add whether each row's key may be in a `bloom_filter`. False is certain; never NULL."""
     any_block = bloom.select("blocks").first()
     placed = rows.withColumn("block", _bloom_block(key, any_block[0] if any_block else 1))
-    all_set = all_of(F.col(word).bitwiseAND(bits) == bits for word, bits in _bloom_bits(key).items())
+    wanted = _bloom_bits(key)
+    all_set = all_of(F.col(word).bitwiseAND(bits) == bits for word, bits in wanted.items())
     answer = F.isnotnull(key) & F.coalesce(all_set, F.lit(False))
     return lookup_join(placed, bloom, ["block"]).select(*rows.columns, answer.alias(name))
 

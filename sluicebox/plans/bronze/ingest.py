@@ -1,7 +1,6 @@
 """Landing files into the bronze table, and widening that table later."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from sluicebox.operators.drift import RESCUED, promote_rescued, rescue_drift
-from sluicebox.operators.shape import stamp_load_time
-from sluicebox.plans.schemas import BRONZE_CHANGES
+from sluicebox.operators.shape import stamp_load_time, union_by_name
+from sluicebox.plans.schemas import BRONZE_CHANGES, LOADED_AT
 from sluicebox.plans.settings import Settings
 from sluicebox.sources.landing import discover_files, read_by_schema
 from sluicebox.sources.tables import Table, TableSpec, Warehouse
 from sluicebox.streaming.progress import observe_input
 from sluicebox.streaming.sinks import start_stream
 
-LOADED_AT = "_bronze_loaded_at"
 FILES_PER_BATCH = 20_000
 
 
@@ -44,7 +42,7 @@ def start_ingest(
     def append_files(batch: DataFrame, label: str) -> None:
         parts = [as_bronze(rows, settings, bronze.spec) for rows in read_by_schema(batch, landing)]
         if parts:
-            bronze.append(reduce(DataFrame.unionByName, parts), label)
+            bronze.append(union_by_name(parts), label)
 
     observed = observe_input(files, F.col("rows"), F.col("modificationTime"))
     return start_stream(observed, append_files, bronze, "ingest", interval)

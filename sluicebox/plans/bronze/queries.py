@@ -1,10 +1,10 @@
-"""Bronze jobs over an extract."""
+"""Jobs for a producer whose schema has drifted, run on an extract."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.drift import drift_report, rescued_columns
 from sluicebox.plans.bronze.ingest import add_columns, as_bronze
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract
 from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, INT, LANDING, TEXT, declare
 from sluicebox.sources.tables import Warehouse
 
@@ -12,12 +12,18 @@ NEWLY_DECLARED = declare(comment=TEXT, namespace=INT)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a trial producer's files against the landing schema, column by column."""
+    """Whether a trial producer is safe to let in.
+
+    One row per column, declared or found, with how many of its values would have to be rescued.
+    """
     return drift_report(Extract(spark, data_dir).read("drifted_changes"), LANDING)
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a trial producer's rows, then turn its rescued comment and namespace into columns."""
+    """Adopting a producer's new columns after the fact, without reading its files again.
+
+    Loads its rows, then moves ``comment`` and ``namespace`` out of the rescue column.
+    """
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     landed = as_bronze(extract.read("drifted_changes"), extract.settings)
     warehouse.table(BRONZE_CHANGES).append(landed)

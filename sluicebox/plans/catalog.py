@@ -1,4 +1,4 @@
-"""Finding the queries that run over an extract."""
+"""Finding the queries by name."""
 
 import inspect
 from collections.abc import Callable
@@ -19,8 +19,8 @@ from sluicebox.plans.wikis import queries as wikis
 _MODULES = (bronze, silver, corrections, wikis, monitoring, gold, live, layout, estimates, models)
 
 
-def extract_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of a session and an extract's folder, by name."""
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of a session and a data folder in the ``queries`` modules."""
     return {
         name: function
         for module in _MODULES

@@ -1,4 +1,4 @@
-"""Correction and backfill jobs over an extract."""
+"""Correction and backfill jobs, run on an extract in a scratch warehouse."""
 
 from dataclasses import replace
 from datetime import date, datetime, timezone
@@ -11,12 +11,14 @@ from sluicebox.operators.quality import REASONS
 from sluicebox.operators.shape import flatten_structs
 from sluicebox.plans.bronze.ingest import as_bronze
 from sluicebox.plans.corrections import apply, backfill, history
+from sluicebox.plans.corrections.mend import MENDED, events_won_by_mending
 from sluicebox.plans.corrections.readmit import readmit
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
     CORRECTION_LOG,
     EVENT_ID,
+    PRODUCER,
     SILVER_REJECTED,
     SILVER_VALID,
 )
@@ -33,7 +35,11 @@ _RAW_VALUES = (EVENT_ID, "id", *_EVENT, "meta_offset", *_LENGTHS, "_ingested_at"
 
 
 def corrections_merge_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the corrections into the bronze table and show which change each row comes from."""
+    """The bronze table once the source's corrections are in.
+
+    An event's newest correction replaces or deletes all its rows. ``change_seq`` says which
+    correction a row comes from, and is NULL for rows as they landed.
+    """
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     bronze = warehouse.table(BRONZE_CHANGES)
     bronze.append(as_bronze(extract.changes(), extract.settings))
@@ -42,7 +48,7 @@ def corrections_merge_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrections_appends_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream only the inserts of the correction log into a consumer's table."""
+    """The correction log for a consumer that can only append: each insert once, as a stream."""
     inserted = Warehouse.scratch(spark).table(apply.INSERTED_EVENTS)
     log = Extract(spark, data_dir).stream("bronze_corrections", CORRECTION_LOG)
     apply.start_insert_feed(inserted, log).awaitTermination()
@@ -50,7 +56,10 @@ def corrections_appends_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and show the row-level changes that the corrections make to the valid events."""
+    """What a copy of the valid table must do to follow the corrections.
+
+    One row per event that they insert, update or delete. The stored feed has the whole rows.
+    """
     extract = Extract(spark, data_dir)
     corrections = extract.corrections()
     affected = history.corrected_only(extract.changes(), corrections)
@@ -66,31 +75,48 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cases the corrections close and open, for those who work through the quarantine.
+
+    One row per delivery that leaves the rejected table (``delete``) or enters it (``insert``).
+    """
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    rejected = warehouse.table(SILVER_REJECTED)
+    rejected.replace(extract.rejected())
+    before = rejected.version()
+    apply.merge_into_silver(warehouse, extract.corrections(), extract.settings)
+    feed = with_reasons_text(rejected.read_changes(after=before))
+    return feed.select(CHANGE_OP, EVENT_ID, "wiki", "title", "dt", REASONS)
+
+
 def bronze_state_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT
 ) -> DataFrame:
-    """Rebuild the bronze table as it stood at a past moment."""
+    """What was known at a past moment: the rows ingested by then, as corrected by then."""
     extract = Extract(spark, data_dir)
     rows = history.bronze_as_of(extract.changes(), extract.corrections(), moment)
     return _flat(rows).select(*_RAW_VALUES, CHANGE_SEQ)
 
 
 def correction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each corrected event its numbered versions, when each held and what it changed."""
+    """The history of every corrected event: one row per version, with its period and changes."""
     return history.correction_trail(Extract(spark, data_dir).corrections())
 
 
 def replay_reconciliation(
     spark: SparkSession, data_dir: str, days: tuple[date, ...] = REPLAYED_DAYS
 ) -> DataFrame:
-    """Compare the valid events of some days with a fresh fetch from the source."""
+    """Whether some days need a backfill: one row per event on which we and the source disagree."""
     extract = Extract(spark, data_dir)
-    theirs = valid_events(stage(extract.replay(), extract.settings))
-    return backfill.reconcile(extract.valid(), theirs, days)
+    ours, theirs = (
+        backfill.valid_on_days(raw, days, extract.settings)
+        for raw in (extract.changes(), extract.replay())
+    )
+    return backfill.reconcile(ours, theirs)
 
 
 def replay_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the refetched events into the valid table and show what happened to each row."""
+    """The valid table after a backfill, each row marked as inserted, updated or kept."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     valid = extract.store_valid(warehouse)
     feed = backfill.merge_backfill(warehouse, extract.replay(), "replay", extract.settings)
@@ -102,7 +128,7 @@ def replay_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         action.otherwise("kept").alias("merge_action"),
         *_EVENT,
         "_ingested_at",
-        "_producer_instance",
+        PRODUCER,
         *_LENGTHS,
         "_is_late_arrival",
         "dt",
@@ -110,7 +136,10 @@ def replay_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_readmit(spark: SparkSession, data_dir: str, new_type: str = "external") -> DataFrame:
-    """Build the silver tables, then allow one more event type and release its rows."""
+    """What allowing one more event type sets free, without a full refresh.
+
+    One row per event that leaves the quarantine, and whether the valid table gains it.
+    """
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     rebuild_silver(warehouse, extract.staged())
     wider = replace(extract.settings, allowed_types=(*extract.settings.allowed_types, new_type))
@@ -119,6 +148,17 @@ def rejected_readmit(spark: SparkSession, data_dir: str, new_type: str = "extern
     )
 
 
+def rejected_auto_mend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that need no help from the source.
+
+    One row per event that is only in quarantine but passes once an obvious slip is undone, such
+    as an epoch in milliseconds, with its mended values.
+    """
+    feed = open_feed(spark, data_dir)
+    won = events_won_by_mending(feed.changes(), feed.settings)
+    return won.select(EVENT_ID, MENDED, "wiki", "type", "title", "timestamp", "dt")
+
+
 def silver_destinations(warehouse: Warehouse) -> DataFrame:
     """Every row of both silver tables, with the table it is in as ``destination``."""
     valid = warehouse.table(SILVER_VALID).read().withColumn(REASONS, F.lit(""))

@@ -37,5 +37,6 @@ def readmit(warehouse: Warehouse, settings: Settings) -> DataFrame:
     outcomes = materialize(outcomes.fillna("inserted", ["outcome"]))
 
     valid.append(outcomes.where(F.col("outcome") == "inserted"))
-    rejected.merge(lookup_join(quarantined.where(~passes), ids, [EVENT_ID], "left_semi"), remove=ids)
+    staying = lookup_join(quarantined.where(~passes), ids, [EVENT_ID], "left_semi")
+    rejected.merge(staying, remove=ids)
     return outcomes

@@ -2,7 +2,7 @@
 
 Each ``sql/<name>.sql`` beside a job is one ``SELECT`` over the datasets of an extract. A line
 ``-- uses: a, b`` makes other definitions available under their names, and ``a(source)`` stands for
-definition ``a`` read from ``source`` in place of ``recent_changes``, under the name ``a_of_source``.
+definition ``a`` read from ``source`` in place of ``recent_changes``, named ``a_of_source``.
 """
 
 import re

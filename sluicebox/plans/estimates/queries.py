@@ -1,31 +1,37 @@
-"""Estimates over an extract."""
+"""Estimates on an extract or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.estimates import summaries
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.sources.tables import Warehouse
 
 
 def approx_unique_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per wiki and day, and estimate daily, weekly and total editors from them."""
+    """Distinct editors for any period, without reading the events again.
+
+    Stores a sketch per wiki and day, and combines those into one row per day, week and wiki.
+    """
     sketches = Warehouse.scratch(spark).table(summaries.EDITOR_SKETCHES)
-    sketches.replace(summaries.daily_editor_sketches(Extract(spark, data_dir).valid()))
+    sketches.replace(summaries.daily_editor_sketches(open_feed(spark, data_dir).valid()))
     return summaries.editors_by_period(sketches.read())
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail ingestion latency per producer and day."""
-    return summaries.latency_percentiles(Extract(spark, data_dir).valid())
+    """Latency for a dashboard, without a sort: p50, p95 and p99 per producer and day."""
+    return summaries.latency_percentiles(open_feed(spark, data_dir).valid())
 
 
 def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pages that dominate the raw feed."""
-    return summaries.hot_pages(Extract(spark, data_dir).changes())
+    """The pages that skew the feed: those with one raw row in 2,000, found in a single pass."""
+    return summaries.hot_pages(open_feed(spark, data_dir).changes())
 
 
 def approx_seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a compact memory of all landed ids, and screen the replayed ids against it."""
+    """Which replayed events are certainly new, however long ago the others landed.
+
+    Stores a Bloom filter of an extract's landed ids, and asks it once per replayed id.
+    """
     extract, seen = Extract(spark, data_dir), Warehouse.scratch(spark).table(summaries.SEEN_EVENTS)
     seen.replace(summaries.seen_events(extract.changes()))
     return summaries.screen_events(extract.replay(), seen.read())

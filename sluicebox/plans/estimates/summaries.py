@@ -31,7 +31,8 @@ _RANK_ACCURACY = 2000
 
 def daily_editor_sketches(valid: DataFrame) -> DataFrame:
     """The rows of `EDITOR_SKETCHES`."""
-    return edits(valid).dropna(subset=["user", "dt"]).groupBy("wiki", "dt").agg(
+    attributed = edits(valid).dropna(subset=["user", "dt"])
+    return attributed.groupBy("wiki", "dt").agg(
         F.count("*").alias("total_edits"), sketches.distinct_sketch("user").alias("editors")
     )
 
@@ -39,7 +40,9 @@ def daily_editor_sketches(valid: DataFrame) -> DataFrame:
 def editors_by_period(daily: DataFrame) -> DataFrame:
     """Distinct editors per wiki by ``day``, by ``week`` and in ``all``, from the sketches alone."""
     starts = {"day": F.col("dt"), "week": week_start("dt"), "all": F.lit(None).cast("date")}
-    periods = [F.struct(F.lit(name).alias("period"), day.alias("start")) for name, day in starts.items()]
+    periods = [
+        F.struct(F.lit(name).alias("period"), day.alias("start")) for name, day in starts.items()
+    ]
     return (
         daily.select("*", F.inline(F.array(*periods)))
         .groupBy("wiki", "period", "start")
@@ -56,7 +59,8 @@ def latency_percentiles(valid: DataFrame) -> DataFrame:
     """Median and tail ingestion latency per producer and day. Each is a value that occurs."""
     fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
     estimates = F.percentile_approx(LATENCY, list(fractions.values()), _RANK_ACCURACY)
-    return valid.dropna(subset=[LATENCY]).groupBy(PRODUCER, "dt").agg(
+    timed = valid.dropna(subset=[LATENCY])
+    return timed.groupBy(PRODUCER, "dt").agg(
         F.count("*").alias("value_count"),
         *(estimates[position].alias(name) for position, name in enumerate(fractions)),
     )
@@ -77,5 +81,6 @@ def seen_events(bronze: DataFrame) -> DataFrame:
 
 def screen_events(incoming: DataFrame, seen: DataFrame) -> DataFrame:
     """Each incoming event id, and whether it has ``maybe_seen`` before. False means it is new."""
-    ids = incoming.dropna(subset=[EVENT_ID]).groupBy(EVENT_ID).agg(F.count("*").alias("replay_rows"))
+    copies = F.count("*").alias("replay_rows")
+    ids = incoming.dropna(subset=[EVENT_ID]).groupBy(EVENT_ID).agg(copies)
     return sketches.might_contain(ids, EVENT_ID, seen, "maybe_seen")

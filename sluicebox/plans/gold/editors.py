@@ -13,7 +13,8 @@ from sluicebox.sources.scratch import materialize
 
 def editor_profiles(valid: DataFrame) -> DataFrame:
     """Each account's activity across all wikis."""
-    per_wiki = valid.dropna(subset=["user"]).groupBy("user", "wiki").agg(
+    attributed = valid.dropna(subset=["user"])
+    per_wiki = attributed.groupBy("user", "wiki").agg(
         F.count("*").alias("event_count"),
         F.count_if(is_type("edit")).alias("edit_count"),
         F.count_if(is_type("new")).alias("created_count"),
@@ -52,7 +53,7 @@ def rolling_editors(valid: DataFrame, days: int = 7) -> DataFrame:
         .select("wiki", "user", "dt")
         .dropna()
         .distinct()
-        .select("wiki", "dt", covers.alias("covers"), F.lag("dt").over(by_date).alias("last_active"))
+        .withColumns({"covers": covers, "last_active": F.lag("dt").over(by_date)})
     )
     same_day = F.col("offset") == 0
     return (

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from sluicebox.functions.text import nfc
 from sluicebox.functions.times import DAY, seconds_between, within_seconds
 from sluicebox.operators.dedup import top_per_key
+from sluicebox.operators.gaps import activity_spans, join_spans
 from sluicebox.operators.graphs import follow_chains
 from sluicebox.operators.sequences import in_sequence
-from sluicebox.plans.events import PAGE, PUBLICATION_ORDER, edits, is_type, newest_first, size_change
+from sluicebox.plans.events import (
+    PAGE,
+    PUBLICATION_ORDER,
+    edits,
+    is_type,
+    newest_first,
+    size_change,
+)
 from sluicebox.plans.schemas import EVENT_ID
 from sluicebox.plans.silver.extra_fields import extra_field, parse_extra_fields
 
@@ -17,7 +25,8 @@ REVERT_WINDOW_SECONDS = DAY
 
 def top_pages(valid: DataFrame, limit: int = 10) -> DataFrame:
     """The most edited pages of each wiki. Ties go by title."""
-    pages = edits(valid).groupBy(*PAGE).agg(
+    by_page = edits(valid).groupBy(*PAGE)
+    pages = by_page.agg(
         F.count("*").alias("edit_count"),
         F.count_distinct("user").alias("unique_editors"),
         F.sum(size_change()).alias("net_content_change"),
@@ -26,10 +35,9 @@ def top_pages(valid: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.select("wiki", "position", *pages.columns[1:])
 
 
-def with_next_edit(page_edits: DataFrame) -> DataFrame:
-    """Add the page's following edit as the struct ``next``, for `is_reverted`."""
-    edit = F.struct(EVENT_ID, "meta_dt", "user", "length_old", "length_new")
-    return in_sequence(page_edits, PAGE, newest_first(), previous={"next": edit})
+def next_edit() -> dict[str, Column]:
+    """What `is_reverted` needs of the page's following edit, for `in_sequence` to add."""
+    return {"next": F.struct(EVENT_ID, "meta_dt", "user", "length_old", "length_new")}
 
 
 def is_reverted() -> Column:
@@ -46,8 +54,7 @@ def is_reverted() -> Column:
 
 def edit_reverts(valid: DataFrame) -> DataFrame:
     """The reverted edits, each with the edit that undid it."""
-    own = edits(valid).select(*PAGE, *PUBLICATION_ORDER, "user", "length_old", "length_new")
-    return with_next_edit(own).where(is_reverted()).select(
+    return _reverted_edits(valid).select(
         EVENT_ID,
         *PAGE,
         "user",
@@ -57,6 +64,17 @@ def edit_reverts(valid: DataFrame) -> DataFrame:
     )
 
 
+def edit_wars(valid: DataFrame, min_reverts: int = 3, truce_seconds: int = DAY) -> DataFrame:
+    """Runs of at least ``min_reverts`` reverts on a page. A pause beyond the truce ends one."""
+    reverts = _reverted_edits(valid).select(*PAGE, "next.meta_dt")
+    spans = activity_spans(reverts, PAGE, "meta_dt", truce_seconds, {"revert_count": F.count("*")})
+    return (
+        join_spans(spans, PAGE, truce_seconds, ["revert_count"])
+        .where(F.col("revert_count") >= min_reverts)
+        .withColumnsRenamed({"first_at": "war_start", "last_at": "war_end"})
+    )
+
+
 def resolve_moves(valid: DataFrame) -> DataFrame:
     """Every page move, with the title that the page ends up with after all later moves."""
     moves = (
@@ -69,7 +87,7 @@ def resolve_moves(valid: DataFrame) -> DataFrame:
         )
         .where((F.col("log_type") == "move") & F.isnotnull("target"))
     )
-    # A move leaves one title and arrives at another, from which its successor is the next to leave.
+    # A move leaves one title and arrives at another. Its successor is the next to leave that.
     ends = moves.select("*", F.posexplode(F.array("target", "title")).alias("leaves", "name"))
     departure = F.when(F.col("leaves") == 1, F.col(EVENT_ID))
     linked = in_sequence(
@@ -78,3 +96,8 @@ def resolve_moves(valid: DataFrame) -> DataFrame:
     links = linked.where(F.col("leaves") == 0).select(EVENT_ID, *PAGE, "target", "successor")
     chains = follow_chains(links, EVENT_ID, "successor", "target")
     return chains.withColumnRenamed("final", "final_title")
+
+
+def _reverted_edits(valid: DataFrame) -> DataFrame:
+    own = edits(valid).select(*PAGE, *PUBLICATION_ORDER, "user", "length_old", "length_new")
+    return in_sequence(own, PAGE, PUBLICATION_ORDER, following=next_edit()).where(is_reverted())

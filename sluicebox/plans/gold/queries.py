@@ -1,78 +1,91 @@
-"""Gold tables and reports over an extract."""
+"""Gold tables and reports on an extract or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.corrections.history import apply_feed, valid_change_feed
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.gold import categories, editors, pages, summaries
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import Warehouse
 
 
 def gold_page_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and deduplicate raw events, then store edits, editors and growth per wiki and day."""
-    valid = Extract(spark, data_dir).valid()
-    return summaries.refresh_edit_summary(Warehouse.scratch(spark), valid).read()
+    """The headline figures: edits, distinct editors and growth, one row per wiki and day.
+
+    Only valid edits count. The result is stored as a gold table and read back.
+    """
+    summary = Warehouse.scratch(spark).table(summaries.EDIT_SUMMARY)
+    summary.replace(summaries.edit_summary(open_feed(spark, data_dir).valid()))
+    return summary.read()
 
 
 def gold_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored edit summary up to date with the corrections, and mark what changed."""
+    """The edit summary after an extract's corrections, recounted only where they had an effect.
+
+    One row per wiki and day, marked if the corrections ``changed`` its figures.
+    """
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     valid = extract.store_valid(warehouse)
-    summary = summaries.refresh_edit_summary(warehouse, valid.read())
-    before = summary.read()
-    feed = materialize(valid_change_feed(valid.read(), extract.corrections(), extract.settings))
-    apply_feed(valid, feed)
-    summaries.update_edit_summary(summary, valid.read(), feed)
-    return summaries.mark_changed(before, summary.read())
+    before = summaries.update_edit_summary(warehouse).read()
+    feed = valid_change_feed(valid.read(), extract.corrections(), extract.settings)
+    apply_feed(valid, materialize(feed))
+    return summaries.mark_changed(before, summaries.update_edit_summary(warehouse).read())
 
 
 def gold_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll edits up by project type and language, with subtotals and a grand total."""
-    extract = Extract(spark, data_dir)
-    return summaries.project_rollup(extract.valid(), extract.wiki_snapshots())
+    """Editing across the family of wikis: by language within project, by project and in total.
+
+    Editors are counted anew at each level, since one account works on many wikis.
+    """
+    feed = open_feed(spark, data_dir)
+    return summaries.project_rollup(feed.valid(), feed.wiki_snapshots())
 
 
 def gold_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten most edited pages of each wiki."""
-    return pages.top_pages(Extract(spark, data_dir).valid())
+    """Where each wiki's attention goes: its ten pages with the most edits, ranked."""
+    return pages.top_pages(open_feed(spark, data_dir).valid())
 
 
 def gold_edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the edits that another account undid straight away."""
-    return pages.edit_reverts(Extract(spark, data_dir).valid())
+    """Likely vandalism and mistakes: one row per edit that the page's next editor took back."""
+    return pages.edit_reverts(open_feed(spark, data_dir).valid())
+
+
+def gold_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that may need protecting: one row per run of three or more reverts close together."""
+    return pages.edit_wars(open_feed(spark, data_dir).valid())
 
 
 def page_move_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow chains of page moves to the title each moved page ends up with."""
-    return pages.resolve_moves(Extract(spark, data_dir).valid())
+    """Where to find a renamed page today: one row per move, with the title its chain ends at."""
+    return pages.resolve_moves(open_feed(spark, data_dir).valid())
 
 
 def gold_editor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each account's activity across all wikis."""
-    return editors.editor_profiles(Extract(spark, data_dir).valid())
+    """Who the editors are: one row per account, with its output, reach and home wiki."""
+    return editors.editor_profiles(open_feed(spark, data_dir).valid())
 
 
 def gold_rolling_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, seven-day and first-time editors per wiki."""
-    return editors.rolling_editors(Extract(spark, data_dir).valid())
+    """The size of each community: active, trailing-week and new editors per wiki and day."""
+    return editors.rolling_editors(open_feed(spark, data_dir).valid())
 
 
 def gold_editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many of each week's new human editors return in later weeks."""
-    return editors.editor_retention(Extract(spark, data_dir).valid())
+    """Whether newcomers stay: one row per wiki, week of joining and number of weeks since."""
+    return editors.editor_retention(open_feed(spark, data_dir).valid())
 
 
 def coediting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each wiki's groups of human editors who are connected through shared pages."""
-    return editors.coediting_groups(Extract(spark, data_dir).valid())
+    """Who works with whom: one row per wiki and human editor, with their connected group."""
+    return editors.coediting_groups(open_feed(spark, data_dir).valid())
 
 
 def gold_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay categorize events into the current members of every category."""
-    return categories.category_members(Extract(spark, data_dir).valid())
+    """What each category holds now: one row per member that was added and not removed since."""
+    return categories.category_members(open_feed(spark, data_dir).valid())
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each wiki's category hierarchy to all ancestors of every category."""
+    """The category tree made flat for roll-ups: one row per category and category above it."""
     return categories.category_ancestors(gold_category_members(spark, data_dir))

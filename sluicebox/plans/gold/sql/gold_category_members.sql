@@ -6,7 +6,9 @@ WITH actions AS (
     FROM events_with_json
     WHERE type = 'categorize' AND json_type(extra, 'member') = 'VARCHAR'
 )
-SELECT wiki, category, member, meta_dt AS added_at, starts_with(member, 'Category:') AS is_subcategory
+SELECT
+    wiki, category, member, meta_dt AS added_at,
+    starts_with(member, 'Category:') AS is_subcategory
 FROM actions
 WHERE action IN ('added', 'removed')
 QUALIFY action = 'added' AND row_number() OVER (

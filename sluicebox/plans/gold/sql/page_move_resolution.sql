@@ -4,7 +4,8 @@ WITH RECURSIVE moves AS (
         _event_id, wiki, title, nfc_normalize(extra ->> 'target') AS target,
         row_number() OVER (ORDER BY meta_dt, _event_id) AS turn
     FROM events_with_json
-    WHERE type = 'log' AND (extra ->> 'log_type') = 'move' AND json_type(extra, 'target') = 'VARCHAR'
+    WHERE type = 'log' AND (extra ->> 'log_type') = 'move'
+        AND json_type(extra, 'target') = 'VARCHAR'
 ), successors AS (
     SELECT m.turn, min(s.turn) AS next_turn
     FROM moves AS m JOIN moves AS s ON s.wiki = m.wiki AND s.title = m.target AND s.turn > m.turn

@@ -17,7 +17,8 @@ def write_by_date(valid: DataFrame, target: str) -> DataFrame:
     )
     # The window holds one row per wiki of a single file.
     file_rows = F.expr("sum(rows) OVER (PARTITION BY file)")
-    return per_wiki.withColumn("file_rows", file_rows).groupBy("dt").agg(
+    sized = per_wiki.withColumn("file_rows", file_rows)
+    return sized.groupBy("dt").agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("wiki").alias("wiki_count"),
         F.sum("length_new").alias("total_length_new"),
@@ -31,7 +32,8 @@ def compact_landing(spark: SparkSession, landing: str, target: str) -> DataFrame
     source = scan_partitioned(spark, landing, LANDING)
     compact_files(source, target, "dt")
     before = _with_file(source).groupBy("dt").agg(F.count_distinct("file").alias("files_before"))
-    after = _with_file(scan_partitioned(spark, target, LANDING)).groupBy("dt").agg(
+    written = _with_file(scan_partitioned(spark, target, LANDING))
+    after = written.groupBy("dt").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("hour").alias("hour_count"),
         F.count_distinct(EVENT_ID).alias("distinct_events"),
@@ -42,7 +44,7 @@ def compact_landing(spark: SparkSession, landing: str, target: str) -> DataFrame
 
 
 def cluster_by_wiki(valid: DataFrame, target: str) -> DataFrame:
-    """Write stored valid events sorted by wiki and time, and report how few files each wiki touches."""
+    """Write stored valid events sorted by wiki and time, and report the files of each wiki."""
     cluster_files(valid, target, ["wiki", "meta_dt", EVENT_ID])
     written = _with_file(scan_partitioned(valid.sparkSession, target, valid.schema))
     return written.groupBy("wiki").agg(

@@ -1,27 +1,30 @@
-"""Layout jobs over an extract."""
+"""Trial runs of the layout jobs: each writes to a scratch folder and reports on the files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import open_feed
 from sluicebox.plans.layout.files import cluster_by_wiki, write_by_date
 from sluicebox.plans.layout.repair import repair_partitions
 from sluicebox.sources.scratch import materialize, scratch_folder
 
 
 def write_sized_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the valid events by date in few, well-sized files."""
-    return write_by_date(materialize(Extract(spark, data_dir).valid()), _new_target(spark))
+    """An export of the valid events without tiny or huge files: one row per date folder."""
+    return write_by_date(materialize(open_feed(spark, data_dir).valid()), _new_target(spark))
 
 
 def cluster_by_wiki_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the valid events out so that a scan for one wiki or period can skip most files."""
-    return cluster_by_wiki(materialize(Extract(spark, data_dir).valid()), _new_target(spark))
+    """An export sorted for reading one wiki at a time: one row per wiki, with its file count."""
+    return cluster_by_wiki(materialize(open_feed(spark, data_dir).valid()), _new_target(spark))
 
 
 def landing_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refile the deliveries that landed under the wrong date or hour, and report the moves."""
-    extract = Extract(spark, data_dir)
-    return repair_partitions(extract.changes(), _new_target(spark), extract.settings)
+    """A copy of the raw events in which date filters find everything.
+
+    One row per pair of old and new folder between which deliveries moved.
+    """
+    feed = open_feed(spark, data_dir)
+    return repair_partitions(feed.changes(), _new_target(spark), feed.settings)
 
 
 def _new_target(spark: SparkSession) -> str:

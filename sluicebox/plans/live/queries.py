@@ -1,10 +1,10 @@
-"""The live streams, run to the end over an extract."""
+"""The live streams, run to the end of an extract in a scratch warehouse."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract
 from sluicebox.plans.live import tables, totals
 from sluicebox.plans.live.followups import start_new_page_followups
 from sluicebox.plans.live.sessions import start_editor_sessions
@@ -13,49 +13,51 @@ from sluicebox.sources.tables import Warehouse
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stream of valid events per wiki and hour."""
+    """The pulse of each wiki for a live dashboard: one row of counts per wiki and hour."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse).read_stream()
+    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
     totals.start_hourly_activity(warehouse, events, extract.wiki_snapshots()).awaitTermination()
     return warehouse.table(tables.HOURLY_ACTIVITY).read()
 
 
 def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot pages with a burst of edits in sliding one-hour windows."""
-    warehouse = Warehouse.scratch(spark)
-    events = Extract(spark, data_dir).store_valid(warehouse).read_stream()
+    """Breaking news and disputes: one row per page and sliding hour with five edits or more."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
     start_trending_pages(warehouse, events).awaitTermination()
     return warehouse.table(tables.TRENDING_PAGES).read()
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each account's streamed events on a wiki into working sessions."""
-    warehouse = Warehouse.scratch(spark)
-    events = Extract(spark, data_dir).store_valid(warehouse).read_stream()
+    """How long people work at a stretch: one row per session, ended by a half-hour pause."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
     start_editor_sessions(warehouse, events).awaitTermination()
     return warehouse.table(tables.EDITOR_SESSIONS).read()
 
 
 def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match streamed page creations with other accounts' edits in the next two hours."""
-    warehouse = Warehouse.scratch(spark)
-    events = Extract(spark, data_dir).store_valid(warehouse).read_stream()
+    """How soon new pages are looked at: one row per edit by someone else within two hours."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
     start_new_page_followups(warehouse, events).awaitTermination()
     return warehouse.table(tables.NEW_PAGE_FOLLOWUPS).read()
 
 
 def stream_page_state_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Build up each page's latest state from the valid table, a share of its files at a time."""
-    warehouse = Warehouse.scratch(spark)
-    valid = Extract(spark, data_dir).store_valid(warehouse)
+    """The present state of every page: one row each, with its size and last editor.
+
+    The events are worked off in several batches, as after a long stop.
+    """
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    valid = extract.store_valid(warehouse, tables.ACTIVITY)
     events = valid.read_stream(files_per_batch=math.ceil(len(valid.read().inputFiles()) / batches))
     totals.start_page_state(warehouse, events).awaitTermination()
     return warehouse.table(tables.PAGE_STATE).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep an hourly scorecard of rejections and lateness while raw events stream in."""
-    warehouse = Warehouse.scratch(spark)
-    staged = Extract(spark, data_dir).staged_stream()
-    totals.start_quality_scorecard(warehouse, staged).awaitTermination()
+    """The feed's health as it comes in: one row of rejections and lateness per ingestion hour."""
+    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
+    totals.start_quality_scorecard(warehouse, extract.staged_stream()).awaitTermination()
     return warehouse.table(tables.QUALITY_SCORECARD).read()

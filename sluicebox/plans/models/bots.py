@@ -1,8 +1,9 @@
-"""Recognizing automated accounts by their behaviour, to catch those whose flag is missing or wrong."""
+"""Telling bots from people by pace, reach and size of edits, whatever their flag says."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.columns import named
 from sluicebox.functions.times import HOUR, seconds_between, slot_number
 from sluicebox.operators.scoring import fit_and_score
 from sluicebox.plans.events import PAGE, is_type, size_change
@@ -15,7 +16,7 @@ _HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
 
 def score_accounts(valid: DataFrame) -> DataFrame:
-    """Each account's ``label`` by the majority of its flags, and the ``score`` its behaviour earns."""
+    """Each account's ``label``, by the majority of its flags, and its behaviour's ``score``."""
     events = F.col("events")
     features = {
         "events": events,
@@ -42,8 +43,9 @@ def _account_behaviour(valid: DataFrame) -> DataFrame:
         "bot_votes": F.sum(F.when(F.col("bot"), 1).when(~F.col("bot"), -1)),
         **{f"{kind}_events": F.count_if(is_type(kind)) for kind in _TYPES},
     }
-    hours = valid.dropna(subset=["user"]).groupBy("user", slot_number("meta_dt", HOUR)).agg(
-        F.min(EVENT_ID).alias(EVENT_ID), *(total.alias(name) for name, total in totals.items())
+    attributed = valid.dropna(subset=["user"])
+    hours = attributed.groupBy("user", slot_number("meta_dt", HOUR)).agg(
+        F.min(EVENT_ID).alias(EVENT_ID), *named(totals)
     )
     return hours.groupBy("user").agg(
         (F.sum("bot_votes") > 0).alias("label"),

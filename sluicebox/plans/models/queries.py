@@ -1,32 +1,44 @@
-"""The models, learnt and scored on an extract."""
+"""The models, learnt and scored on an extract or a warehouse."""
 
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import open_feed
 from sluicebox.plans.models.bots import score_accounts
 from sluicebox.plans.models.reverts import score_edits
 from sluicebox.plans.models.volume import forecast_volume
 
-TRAINING_DAYS = (date(2024, 1, 1), date(2024, 1, 23))
+# Session settings for the days to learn from, with their defaults.
+FIRST_TRAINING_DAY = ("sluicebox.training.first_day", "2024-01-01")
+LAST_TRAINING_DAY = ("sluicebox.training.last_day", "2024-01-23")
 
 
 def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how much each account behaves like a bot."""
-    return score_accounts(Extract(spark, data_dir).valid())
+    """Bots that do not say so: one row per account, with how automated its behaviour looks.
 
+    A quarter of the accounts are ``held_out`` from training, so that the model can be checked.
+    """
+    return score_accounts(open_feed(spark, data_dir).valid())
 
-def revert_risk_model(
-    spark: SparkSession, data_dir: str, last_training_day: date = TRAINING_DAYS[1]
-) -> DataFrame:
-    """Score each edit's risk of being reverted."""
-    held_out_from = datetime.combine(last_training_day + timedelta(days=1), time())
-    return score_edits(Extract(spark, data_dir).valid(), held_out_from)
 
+def revert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order for the patrol queue: one row per edit, with its chance of being reverted.
 
-def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, training_days: tuple[date, date] = TRAINING_DAYS
-) -> DataFrame:
-    """Forecast each wiki's hourly volume for the week after the training days."""
-    return forecast_volume(Extract(spark, data_dir).valid(), *training_days)
+    Edits after `LAST_TRAINING_DAY` are ``held_out`` from training.
+    """
+    held_out_from = datetime.combine(_day(spark, LAST_TRAINING_DAY) + timedelta(days=1), time())
+    return score_edits(open_feed(spark, data_dir).valid(), held_out_from)
+
+
+def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume to expect, against which an outage or a flood stands out.
+
+    One row per wiki and hour of the week after `LAST_TRAINING_DAY`, beside the actual count.
+    """
+    training_days = _day(spark, FIRST_TRAINING_DAY), _day(spark, LAST_TRAINING_DAY)
+    return forecast_volume(open_feed(spark, data_dir).valid(), *training_days)
+
+
+def _day(spark: SparkSession, setting: tuple[str, str]) -> date:
+    return date.fromisoformat(spark.conf.get(*setting))

@@ -1,4 +1,4 @@
-"""Scoring each edit's risk of being reverted, so that patrollers see the likeliest damage first."""
+"""Predicting which edits will be undone, from what is known when they are made."""
 
 from datetime import datetime
 
@@ -9,7 +9,7 @@ from sluicebox.functions.times import in_utc, seconds_between
 from sluicebox.operators.scoring import fit_and_score
 from sluicebox.operators.sequences import in_sequence
 from sluicebox.plans.events import PAGE, PUBLICATION_ORDER, edits
-from sluicebox.plans.gold.pages import is_reverted, with_next_edit
+from sluicebox.plans.gold.pages import is_reverted, next_edit
 from sluicebox.plans.schemas import EVENT_ID
 
 GUEST_PREFIX = "~"
@@ -21,13 +21,13 @@ def score_edits(valid: DataFrame, held_out_from: datetime) -> DataFrame:
     The model sees the edit itself and the page's earlier edits. The next edit gives only the label.
     """
     own = edits(valid).select(*PAGE, *PUBLICATION_ORDER, "user", "bot", "length_old", "length_new")
-    labelled = with_next_edit(own).withColumn("reverted", is_reverted()).drop("next")
     history = in_sequence(
-        labelled,
+        own,
         PAGE,
         PUBLICATION_ORDER,
         previous={"last": F.struct("meta_dt", "user", "length_old", "length_new")},
         total_before={"earlier_edits": F.lit(1)},
+        following=next_edit(),
     )
     old, new = F.col("length_old").cast("double"), F.col("length_new").cast("double")
     features = {
@@ -42,5 +42,6 @@ def score_edits(valid: DataFrame, held_out_from: datetime) -> DataFrame:
         "last_by_guest": F.col("last.user").startswith(GUEST_PREFIX),
         "undoes_last": (new == F.col("last.length_old")) & (old == F.col("last.length_new")),
     }
-    examples = history.withColumn("held_out", F.col("meta_dt") >= F.lit(in_utc(held_out_from)))
+    held_out = F.col("meta_dt") >= F.lit(in_utc(held_out_from))
+    examples = history.withColumns({"reverted": is_reverted(), "held_out": held_out}).drop("next")
     return fit_and_score(examples, EVENT_ID, "reverted", "held_out", features)

@@ -1,4 +1,4 @@
-"""Forecasting each wiki's hourly volume, as a baseline for spotting drops and surges in the feed."""
+"""A seasonal forecast of each wiki's events per hour."""
 
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -13,7 +13,9 @@ from sluicebox.sources.scratch import materialize
 _PRIOR_EVENTS = 2000
 
 
-def forecast_volume(valid: DataFrame, first_day: date, last_day: date, hours: int = 168) -> DataFrame:
+def forecast_volume(
+    valid: DataFrame, first_day: date, last_day: date, hours: int = 168
+) -> DataFrame:
     """Learn from a period of days, and forecast the hours after it beside their ``actual_count``.
 
     The forecast is the wiki's daily mean, times a weekday factor shared by all wikis, times the
@@ -26,16 +28,17 @@ def forecast_volume(valid: DataFrame, first_day: date, last_day: date, hours: in
         )
     )
     calendar = {"hour": utc_hour("hour_start"), "weekday": F.weekday(utc_date("hour_start"))}
-    training = hourly.where(utc_date("hour_start").between(first_day, last_day)).withColumns(calendar)
+    in_period = utc_date("hour_start").between(first_day, last_day)
+    training = hourly.where(in_period).withColumns(calendar)
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
 
-    start = datetime.combine(last_day + timedelta(days=1), time(), timezone.utc)
+    start = int(datetime.combine(last_day + timedelta(days=1), time(), timezone.utc).timestamp())
     horizon = F.sequence(F.lit(0), F.lit(hours - 1))
     grid = (
         training.groupBy("wiki")
         .agg(F.sum("events").alias("wiki_events"))
         .withColumn("step", F.explode(horizon))
-        .withColumn("hour_start", F.timestamp_seconds(F.col("step") * HOUR + int(start.timestamp())))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("step") * HOUR + start))
         .withColumns(calendar)
     )
     own_rhythm = training.groupBy("wiki", "hour").agg(F.sum("events").alias("own_events"))

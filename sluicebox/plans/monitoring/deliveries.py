@@ -29,7 +29,7 @@ def row_counts(staged: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(staged: DataFrame, watermark_seconds: int = 2 * HOUR) -> DataFrame:
-    """Events accepted more than once, and whether their copies conflict or outlast the watermark."""
+    """Events accepted more than once, and whether the copies differ or outlast the watermark."""
     content = F.struct(*CONTENT)
     remembered = within_seconds(F.min("meta_dt"), F.max("meta_dt"), watermark_seconds)
     return (
@@ -65,7 +65,8 @@ def producer_silences(bronze: DataFrame, longer_than_seconds: int) -> DataFrame:
 
 def length_breaks(valid: DataFrame) -> DataFrame:
     """Edits whose old size is not the size the page last had: the sign of a missed event."""
-    writes = page_writes(valid).select(*PAGE, *PUBLICATION_ORDER, "type", "length_old", "length_new")
+    sizes = ("length_old", "length_new")
+    writes = page_writes(valid).select(*PAGE, *PUBLICATION_ORDER, "type", *sizes)
     chained = in_sequence(
         writes, PAGE, PUBLICATION_ORDER, previous={"before": F.struct(EVENT_ID, "length_new")}
     )

@@ -1,100 +1,146 @@
-"""Monitoring reports over an extract."""
+"""Monitoring reports on an extract or a warehouse."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.functions.times import in_utc
 from sluicebox.operators.profiles import profile_columns, unicode_variants
-from sluicebox.operators.quality import rejected_rows
-from sluicebox.plans.extract import Extract
-from sluicebox.plans.monitoring import deliveries, rejections, timeliness
+from sluicebox.plans.feeds import open_feed
+from sluicebox.plans.monitoring import deliveries, rejections, timeliness, watermarks
 from sluicebox.plans.silver.extra_fields import key_profile
-from sluicebox.plans.silver.refresh import valid_events
 
 
-def failures_by_combination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the combinations of failure reasons among the last week's rejected rows."""
-    extract = Extract(spark, data_dir)
-    counts = rejections.failures_by_combination(rejected_rows(extract.staged()), extract.settings)
-    return rejections.order_failures(counts)
+def failures_by_combination(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """What has been filling the quarantine lately, so that the worst cause is fixed first.
+
+    One ranked row per whole set of reasons, among rows dated from ``days`` before the clock on.
+    """
+    feed = open_feed(spark, data_dir)
+    since = in_utc(feed.settings.as_of).date() - timedelta(days=days)
+    return rejections.order_failures(rejections.failures_by_combination(feed.rejected(since)))
 
 
 def failures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that fail each quality dimension, and those that fail it alone."""
-    return rejections.failures_by_dimension(Extract(spark, data_dir).staged())
+    """How much each quality dimension rejects, and how much would pass if it were lifted.
+
+    Always four rows. A delivery counts under every dimension that it fails.
+    """
+    return rejections.failures_by_dimension(open_feed(spark, data_dir).staged())
 
 
 def rule_failures_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace rejections to the single rule, producer and release behind them."""
-    extract = Extract(spark, data_dir)
-    return rejections.failures_by_rule(extract.changes(), extract.settings)
+    """Whom to tell about a broken rule.
+
+    One row per producer, release and rule that it breaks, with how often and since when.
+    """
+    feed = open_feed(spark, data_dir)
+    return rejections.failures_by_rule(feed.changes(), feed.settings)
 
 
 def rejection_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a producer's rejection rate jumps above that of the week before."""
-    return rejections.rejection_alerts(Extract(spark, data_dir).staged())
+    """An early warning of a producer gone bad.
+
+    One row per producer and day, with an ``alert`` if its share of rejected rows is more than
+    three times that of the seven days before.
+    """
+    return rejections.rejection_alerts(open_feed(spark, data_dir).staged())
 
 
 def rejected_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw rejected rows from every combination of reasons, for people to look at."""
-    return rejections.review_sample(rejected_rows(Extract(spark, data_dir).staged()))
+    """Twenty rejected rows for every set of reasons, for people to look at.
+
+    The draw is even within each set, and the same input always gives the same rows.
+    """
+    return rejections.review_sample(open_feed(spark, data_dir).rejected())
 
 
 def late_arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the percentage of valid events that arrive late, per day and producer."""
-    return timeliness.late_arrival_rate(Extract(spark, data_dir).valid())
+    """How punctual each producer is: its share of late valid events, one row per day."""
+    return timeliness.late_arrival_rate(open_feed(spark, data_dir).valid())
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact ingestion and end-to-end latency statistics per wiki."""
-    return timeliness.latency_summary(Extract(spark, data_dir).valid())
+    """How long each wiki's events take, exactly enough to hold against a service level.
+
+    Two rows per wiki: from publication to the producer, and from publication to silver.
+    """
+    return timeliness.latency_summary(open_feed(spark, data_dir).valid())
+
+
+def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producers whose clock is wrong, which makes their latencies and late flags wrong too.
+
+    One row per producer and day, with how far its median latency lies from that of the others.
+    """
+    return timeliness.clock_offsets(open_feed(spark, data_dir).valid())
 
 
 def watermark_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accepted rows that a two-hour watermark drops, and the events lost that way."""
-    return timeliness.dropped_by_watermark(Extract(spark, data_dir).staged())
+    """The good rows that reach neither silver table, because they come behind the watermark.
+
+    Assumes a run every hour and a delay of two. ``event_lost`` marks rows that no copy makes good.
+    """
+    return watermarks.dropped_by_watermark(open_feed(spark, data_dir).staged())
 
 
 def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare candidate watermark delays by the rows and events each would lose."""
-    return timeliness.compare_delays(Extract(spark, data_dir).staged())
+    """What a short watermark delay costs: rows and whole events lost, one row per candidate."""
+    return watermarks.compare_delays(open_feed(spark, data_dir).staged())
+
+
+def watermark_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a long watermark delay costs: ids in state at the peak, one row per candidate."""
+    return watermarks.peak_state(open_feed(spark, data_dir).valid())
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed row per date as valid, rejected or a duplicate."""
-    staged = Extract(spark, data_dir).staged()
-    return deliveries.row_counts(staged, valid_events(staged))
+    """Proof that nothing goes missing between bronze and silver.
+
+    One row per date, whose input equals its rejected, duplicate and valid rows together.
+    """
+    feed = open_feed(spark, data_dir)
+    return deliveries.row_counts(feed.staged(), feed.valid())
 
 
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the duplicates that deduplication removes without a word."""
-    return deliveries.duplicate_deliveries(Extract(spark, data_dir).staged())
+    """The repeats that deduplication leaves no trace of.
+
+    One row per event accepted more than once, flagged if its copies disagree or lie too far
+    apart for the stream to catch.
+    """
+    return deliveries.duplicate_deliveries(open_feed(spark, data_dir).staged())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of source offsets that never landed."""
-    return deliveries.offset_gaps(Extract(spark, data_dir).changes())
+    """What to ask the source to send again: one row per run of offsets that never landed."""
+    return deliveries.offset_gaps(open_feed(spark, data_dir).changes())
 
 
 def producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a producer was quiet for longer than the lateness threshold."""
-    extract = Extract(spark, data_dir)
-    return deliveries.producer_silences(extract.changes(), extract.settings.late_threshold_seconds)
+    """Likely outages: one row per pause of a producer that outlasts the lateness threshold."""
+    feed = open_feed(spark, data_dir)
+    return deliveries.producer_silences(feed.changes(), feed.settings.late_threshold_seconds)
 
 
 def page_length_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the places where a page's sizes show that an edit was missed."""
-    return deliveries.length_breaks(Extract(spark, data_dir).valid())
+    """Signs of lost events: one row per edit that starts from a size its page was not left at."""
+    return deliveries.length_breaks(open_feed(spark, data_dir).valid())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every landing column for NULLs, empty text, distinct values and length."""
-    return profile_columns(Extract(spark, data_dir).changes())
+    """A first look at the raw feed, as a basis for rules.
+
+    One row per column or struct field: its NULLs, distinct values, empty texts and longest text.
+    """
+    return profile_columns(open_feed(spark, data_dir).changes())
 
 
 def unicode_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the titles and user names that Unicode normalization changes or merges."""
-    return unicode_variants(Extract(spark, data_dir).changes(), ["title", "user"])
+    """What normalization does to the data: one row per title or name with a non-NFC spelling."""
+    return unicode_variants(open_feed(spark, data_dir).changes(), ["title", "user"])
 
 
 def extra_fields_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which keys each producer release puts into the extra fields, and since when."""
-    return key_profile(Extract(spark, data_dir).changes())
+    """Candidates for new columns: one row per producer release and key of its extra fields."""
+    return key_profile(open_feed(spark, data_dir).changes())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import percent
-from sluicebox.functions.times import clock, utc_date
+from sluicebox.functions.times import utc_date
 from sluicebox.operators.quality import DIMENSIONS, REASONS, Rule, is_rejected, reasons_text
 from sluicebox.operators.sampling import stratified_sample
 from sluicebox.plans.schemas import EVENT_ID, PRODUCER
@@ -15,10 +15,9 @@ from sluicebox.plans.silver.staging import prepare
 _REVIEWED = (EVENT_ID, "type", "title", "wiki", "meta_dt", PRODUCER, "dt")
 
 
-def failures_by_combination(rejected: DataFrame, settings: Settings, days: int = 7) -> DataFrame:
-    """Rejected rows per whole combination of reasons, from ``days`` before the clock's date on."""
-    recent = rejected.where(F.col("dt") >= F.date_sub(utc_date(clock(settings.as_of)), days))
-    return recent.groupBy(reasons_text().alias(REASONS)).agg(F.count("*").alias("failure_count"))
+def failures_by_combination(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per whole combination of reasons."""
+    return rejected.groupBy(reasons_text().alias(REASONS)).agg(F.count("*").alias("failure_count"))
 
 
 def order_failures(counts: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def order_failures(counts: DataFrame) -> DataFrame:
 
 
 def failures_by_dimension(staged: DataFrame) -> DataFrame:
-    """For each dimension, the rows that fail it, those that fail only it, and their share of all."""
+    """For each dimension, the rows that fail it, their share of all, and those failing it alone."""
 
     def figures(dimension: str) -> Column:
         fails = F.array_contains(REASONS, dimension)
@@ -68,7 +67,10 @@ def failures_by_rule(bronze: DataFrame, settings: Settings) -> DataFrame:
 
 
 def rejection_alerts(staged: DataFrame, factor: int = 3, baseline_days: int = 7) -> DataFrame:
-    """Flag days on which a producer's rejection rate is over ``factor`` times that of the days before."""
+    """Flag days on which a producer's rejection rate is over ``factor`` times its recent one.
+
+    The window holds one row per day of a producer.
+    """
     daily = (
         staged.dropna(subset=["_ingested_at"])
         .groupBy(PRODUCER, utc_date("_ingested_at").alias("ingest_date"))
@@ -76,7 +78,8 @@ def rejection_alerts(staged: DataFrame, factor: int = 3, baseline_days: int = 7)
     )
     by_day = Window.partitionBy(PRODUCER).orderBy(F.unix_date("ingest_date"))
     before = by_day.rangeBetween(-baseline_days, -1)
-    usual_rejected, usual_rows = (F.sum(name).over(before) for name in ("rejected_count", "row_count"))
+    usual_rejected = F.sum("rejected_count").over(before)
+    usual_rows = F.sum("row_count").over(before)
     # Cross-multiplied in decimals, so that neither rounding nor overflow can decide an alert.
     today = F.col("rejected_count") * usual_rows.cast("decimal(19,0)")
     usual = F.col("row_count") * usual_rejected.cast("decimal(19,0)")

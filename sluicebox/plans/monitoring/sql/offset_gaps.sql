@@ -2,7 +2,9 @@
 WITH steps AS (
     SELECT
         meta_topic, meta_partition, meta_offset,
-        lag(meta_offset) OVER (PARTITION BY meta_topic, meta_partition ORDER BY meta_offset) AS below
+        lag(meta_offset) OVER (
+            PARTITION BY meta_topic, meta_partition ORDER BY meta_offset
+        ) AS below
     FROM flat_changes
     WHERE meta_topic IS NOT NULL AND meta_partition IS NOT NULL AND meta_offset IS NOT NULL
 )

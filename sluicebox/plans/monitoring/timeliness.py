@@ -1,20 +1,14 @@
-"""How late events arrive, and what the watermark costs."""
+"""How late events arrive."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import percent
-from sluicebox.functions.times import DAY, HOUR, MINUTE, seconds_between, slot_start
-from sluicebox.operators.joins import lookup_join
-from sluicebox.operators.lateness import is_too_late, watermark, with_high_mark
+from sluicebox.functions.times import seconds_between
 from sluicebox.operators.percentiles import exact_summary
-from sluicebox.operators.quality import accepted_rows
-from sluicebox.plans.schemas import EVENT_ID, LATENCY, PRODUCER
-from sluicebox.sources.scratch import materialize
-
-CANDIDATE_DELAYS = (10 * MINUTE, HOUR, 2 * HOUR, 6 * HOUR, DAY)
+from sluicebox.plans.schemas import LATENCY, PRODUCER
 
 
 def late_arrival_rate(valid: DataFrame, by: Sequence[str] = ("dt", PRODUCER)) -> DataFrame:
@@ -39,53 +33,20 @@ def latency_summary(valid: DataFrame, by: Sequence[str] = ("wiki",)) -> DataFram
     return summary.withColumnsRenamed(names | {"count": "value_count"})
 
 
-def dropped_by_watermark(staged: DataFrame, delay_seconds: int = 2 * HOUR) -> DataFrame:
-    """The accepted rows that a stream fed once an hour drops, and whether no copy gets through."""
-    rows = _with_hourly_marks(materialize(_arrivals(staged)))
-    too_late = is_too_late("meta_dt", delay_seconds)
-    saved = (
-        rows.groupBy(EVENT_ID)
-        .agg((F.bool_or(too_late) & ~F.bool_and(too_late)).alias("_saved_by_copy"))
-        .where("_saved_by_copy")
-    )
-    return lookup_join(rows.where(too_late), saved, [EVENT_ID]).select(
-        EVENT_ID,
-        "wiki",
-        "meta_dt",
-        "arrival_hour",
-        watermark(delay_seconds).alias("watermark"),
-        F.isnull("_saved_by_copy").alias("event_lost"),
+def clock_offsets(valid: DataFrame) -> DataFrame:
+    """Each producer's median latency per day, and its distance from the median of all producers.
+
+    Producers read the same source, so a lasting offset is a clock error. One that usually handles
+    events before they were published is certainly behind. The window holds one row per producer.
+    """
+    timed = valid.select(PRODUCER, "dt", LATENCY).dropna()
+    medians = exact_summary(timed, [PRODUCER, "dt"], LATENCY, {"median_seconds": 0.5})
+    own = F.col("median_seconds")
+    return medians.select(
+        PRODUCER,
+        "dt",
+        F.col("count").alias("event_count"),
+        own,
+        (own - F.median(own).over(Window.partitionBy("dt"))).alias("offset_seconds"),
+        (own < 0).alias("clock_behind"),
     )
-
-
-def compare_delays(staged: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """The rows and whole events that each watermark delay would lose, all in one aggregation."""
-
-    def figures(delay: int) -> Column:
-        dropped = F.col(f"_dropped_{delay}")
-        return F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.zeroifnull(F.sum("_copies")).alias("considered_rows"),
-            F.zeroifnull(F.sum(dropped)).alias("dropped_rows"),
-            F.count_if(dropped == F.col("_copies")).alias("lost_events"),
-            percent(F.sum(dropped), F.sum("_copies")).alias("dropped_pct"),
-        )
-
-    drops = [F.count_if(is_too_late("meta_dt", delay)).alias(f"_dropped_{delay}") for delay in delays]
-    return (
-        _with_hourly_marks(_arrivals(staged))
-        .groupBy(EVENT_ID)
-        .agg(F.count("*").alias("_copies"), *drops)
-        .agg(F.array(*map(figures, delays)).alias("rows"))
-        .select(F.inline("rows"))
-    )
-
-
-def _arrivals(staged: DataFrame) -> DataFrame:
-    timed = accepted_rows(staged).dropna(subset=["_ingested_at"])
-    arrival_hour = slot_start("_ingested_at", HOUR).alias("arrival_hour")
-    return timed.select(EVENT_ID, "wiki", "meta_dt", arrival_hour)
-
-
-def _with_hourly_marks(arrivals: DataFrame) -> DataFrame:
-    return with_high_mark(arrivals, "meta_dt", "arrival_hour")

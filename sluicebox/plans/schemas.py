@@ -23,6 +23,7 @@ DATE, TIME = DateType(), TimestampType()
 EVENT_ID = "_event_id"
 PRODUCER = "_producer_instance"
 LATENCY = "_ingestion_latency_seconds"
+LOADED_AT = "_bronze_loaded_at"
 
 
 def declare(*parts: StructType, required: Collection[str] = (), **columns: DataType) -> StructType:
@@ -117,7 +118,7 @@ BRONZE_CHANGES = TableSpec(
     "bronze_changes",
     "bronze",
     "Every delivery of a change event as it landed, repeats included.",
-    declare(LANDING, _rescued_data=TEXT, _bronze_loaded_at=TIME, required={"_bronze_loaded_at"}),
+    declare(LANDING, _rescued_data=TEXT, _bronze_loaded_at=TIME, required={LOADED_AT}),
     keys=(EVENT_ID,),
     date_column="dt",
     tags={"source_format": "parquet"},
@@ -127,7 +128,8 @@ BRONZE_REFERENCE = TableSpec(
     "bronze_reference",
     "bronze",
     "The list of wikis, one row per wiki and snapshot.",
-    declare(WIKI_SNAPSHOT, _bronze_loaded_at=TIME, required={"_bronze_loaded_at"}),
+    declare(WIKI_SNAPSHOT, _bronze_loaded_at=TIME, required={LOADED_AT}),
+    keys=("wiki_code",),
     tags={"source_format": "json", "inferred_schema": "false"},
 )
 
@@ -138,6 +140,7 @@ SILVER_VALID = TableSpec(
     SILVER_EVENT,
     keys=(EVENT_ID,),
     date_column="dt",
+    sort_by=("wiki",),
 )
 
 SILVER_REJECTED = TableSpec(
@@ -147,5 +150,8 @@ SILVER_REJECTED = TableSpec(
     JUDGED_EVENT,
     keys=(EVENT_ID,),
     date_column="dt",
+    sort_by=("wiki",),
     tags={"subtype": "rejected"},
 )
+
+CORE_TABLES = (BRONZE_CHANGES, BRONZE_REFERENCE, SILVER_VALID, SILVER_REJECTED)

@@ -1,9 +1,9 @@
-"""Silver jobs over an extract."""
+"""Silver jobs, run on an extract in a scratch warehouse, and reports on the rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.quality import rejected_rows
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.schemas import EVENT_ID, JUDGED_EVENT, SILVER_REJECTED, SILVER_VALID
 from sluicebox.plans.settings import FUTURE_TOLERANCE, LATE_THRESHOLD, Settings
 from sluicebox.plans.silver.extra_fields import with_extra_columns
@@ -15,54 +15,70 @@ from sluicebox.sources.tables import TableSpec, Warehouse
 from sluicebox.streaming.sinks import resume_incremental
 
 SILVER_STAGED = TableSpec(
-    "silver_staged", "silver", "Every delivery with its verdict, for inspection.", JUDGED_EVENT
+    "silver_staged",
+    "silver",
+    "Every delivery with its verdict, for inspection.",
+    JUDGED_EVENT,
+    rebalance=False,
 )
 
 TRIAL_SETTINGS = {FUTURE_TOLERANCE: "299", LATE_THRESHOLD: "3600"}
 
 
 def silver_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every event through staging and show it with its verdict."""
+    """Why each delivery goes where it goes: every raw row, flat and typed, with its verdict.
+
+    The rows are streamed through the same staging that feeds both silver tables.
+    """
     staged = Warehouse.scratch(spark).table(SILVER_STAGED)
     resume_incremental(Extract(spark, data_dir).staged_stream(), staged)
     return with_reasons_text(staged.read())
 
 
 def silver_valid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream accepted events into the valid table, dropping repeats within the watermark."""
+    """The table that analysts read, filled by a stream: one accepted row per event id.
+
+    The stream remembers ids only as far back as its watermark, which keeps its state bounded.
+    """
     extract, valid = Extract(spark, data_dir), Warehouse.scratch(spark).table(SILVER_VALID)
     resume_incremental(valid_stream(extract.staged_stream(), extract.settings), valid)
     return valid.read()
 
 
 def silver_rejected_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every delivery that fails a quality dimension into the rejected table."""
+    """The quarantine, filled by a stream: every failed delivery with its reasons, repeats too."""
     rejected = Warehouse.scratch(spark).table(SILVER_REJECTED)
     resume_incremental(rejected_rows(Extract(spark, data_dir).staged_stream()), rejected)
     return with_reasons_text(rejected.read())
 
 
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both silver tables in batch and show the valid one."""
+    """A fresh start for silver, after a rule change or lost state.
+
+    Replaces both tables in batch and returns the valid one: each event's first accepted delivery.
+    """
     return rebuild_silver(Warehouse.scratch(spark), Extract(spark, data_dir).staged()).read()
 
 
 def silver_settings_override(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how verdicts and late flags shift from the defaults under `TRIAL_SETTINGS`."""
-    extract = Extract(spark, data_dir)
-    default = Settings(extract.settings.as_of)
+    """What other thresholds would do, before they are put in force.
+
+    Counts the rows by their verdict and late flag under the defaults and under `TRIAL_SETTINGS`.
+    """
+    feed = open_feed(spark, data_dir)
+    default = Settings(feed.settings.as_of)
     with overriding(spark, TRIAL_SETTINGS):
         custom = Settings.from_session(spark, default.as_of)
-    return compare_settings(extract.changes(), default, custom)
+    return compare_settings(feed.changes(), default, custom)
 
 
 def strict_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row that the strict rule set rejects, beside its default verdict."""
-    extract = Extract(spark, data_dir)
-    return strict_profile(extract.changes(), extract.settings)
+    """What strict mode would cost: one row per delivery it rejects, with both verdicts."""
+    feed = open_feed(spark, data_dir)
+    return strict_profile(feed.changes(), feed.settings)
 
 
 def extra_fields_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lift typed columns out of the JSON that each valid event carries along."""
-    carried = Extract(spark, data_dir).valid().select(EVENT_ID, "_extra_fields")
+    """The extra fields made fit to query: one row per valid event, its JSON as typed columns."""
+    carried = open_feed(spark, data_dir).valid().select(EVENT_ID, "_extra_fields")
     return with_extra_columns(carried).drop("_extra_fields")

@@ -7,7 +7,8 @@ from sluicebox.operators.quality import accepted_rows, rejected_rows
 from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, SILVER_REJECTED, SILVER_VALID
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.staging import stage
-from sluicebox.sources.tables import Table, Warehouse
+from sluicebox.sources.loads import REPLACE
+from sluicebox.sources.tables import Table, Warehouse, write_together
 
 _COVERS = "bronze."
 
@@ -27,19 +28,19 @@ def rebuild_silver(warehouse: Warehouse, staged: DataFrame, bronze_version: int
     """Replace both silver tables with the staged rows, and return the valid one.
 
     The silver stream loses its progress and its remembered ids, and goes on with what bronze
-    gained after ``bronze_version``. Both writes evaluate ``staged``, so its clock must be fixed.
+    gained after ``bronze_version``. One query writes both tables, so they share its clock.
     """
-    warehouse.table(SILVER_REJECTED).replace(rejected_rows(staged))
-    valid = warehouse.table(SILVER_VALID)
-    valid.replace(valid_events(staged), f"{_COVERS}{bronze_version}")
+    valid, rejected = warehouse.table(SILVER_VALID), warehouse.table(SILVER_REJECTED)
+    parts = {rejected: rejected_rows(staged), valid: valid_events(staged)}
+    write_together(REPLACE, parts, f"{_COVERS}{bronze_version}")
     return valid
 
 
 def full_refresh(warehouse: Warehouse, settings: Settings) -> Table:
-    """Rebuild both silver tables from the stored bronze table, after a rule change or lost state."""
+    """Rebuild both silver tables from the bronze table, after a rule change or lost state."""
     bronze = warehouse.table(BRONZE_CHANGES)
     version = bronze.version()
-    return rebuild_silver(warehouse, stage(bronze.read(version), settings.pinned()), version)
+    return rebuild_silver(warehouse, stage(bronze.read(version), settings), version)
 
 
 def refreshed_up_to(valid: Table) -> int | None:

@@ -29,6 +29,7 @@ def default_rules(settings: Settings) -> list[Rule]:
     """The nine rules that every event must pass."""
     happened = happened_at()
     in_future = rule_not_future(happened, settings.future_tolerance_seconds, settings.as_of)
+    out_of_range = rule_in_range("timestamp", COMPUTABLE_EPOCHS)
     new_is_empty = rule_implies(F.col("type") == "new", F.col("length_old") == 0)
     return [
         Rule("missing_event_id", "completeness", rule_required([EVENT_ID])),
@@ -38,13 +39,13 @@ def default_rules(settings: Settings) -> list[Rule]:
         Rule("bad_type", "validity", rule_allowed_values("type", settings.allowed_types)),
         Rule("control_in_title", "validity", rule_no_control_chars(["title"])),
         Rule("new_with_old_length", "accuracy", new_is_empty),
-        Rule("bad_timestamp", "accuracy", rule_in_range("timestamp", COMPUTABLE_EPOCHS) | in_future),
+        Rule("bad_timestamp", "accuracy", out_of_range | in_future),
         Rule("wrong_date", "consistency", rule_partition_date("dt", happened)),
     ]
 
 
 def strict_rules(settings: Settings) -> list[Rule]:
-    """Further rules. ``future_meta_dt`` keeps a single bad clock from pushing the watermark ahead."""
+    """Further rules. ``future_meta_dt`` keeps one bad clock from pushing the watermark ahead."""
     happened = happened_at()
     details = rule_required(["id", "type", "timestamp", "_ingested_at"])
     published_ahead = rule_not_future("meta_dt", settings.future_tolerance_seconds, settings.as_of)

@@ -1,5 +1,6 @@
-"""Staging: every bronze row flattened, typed and judged. Nothing is dropped and nothing shuffled."""
+"""Staging: every bronze row flattened, typed and judged. Nothing is dropped or shuffled."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,18 @@ def prepare(bronze: DataFrame) -> DataFrame:
     )
 
 
-def stage(bronze: DataFrame, settings: Settings) -> DataFrame:
-    """Bronze rows, batch or stream, in the silver columns and with their failure reasons."""
+def stage(bronze: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze rows, batch or stream, in the silver columns and with their failure reasons.
+
+    Columns that silver does not have are dropped, except for those in ``keep``.
+    """
     return (
         prepare(bronze)
         .transform(tag_failures, event_rules(settings))
         .transform(shape.epoch_to_timestamp, "timestamp")
         .transform(shape.flag_late, settings.late_threshold_seconds)
         .transform(shape.stamp_load_time, "_silver_loaded_at", settings.as_of)
-        .selectExpr(*JUDGED_EVENT.names)
+        .selectExpr(*JUDGED_EVENT.names, *keep)
     )
 
 

@@ -25,7 +25,11 @@ def valid_stream(staged: DataFrame, settings: Settings) -> DataFrame:
 
 
 def route_staged(
-    staged: DataFrame, valid: Table, rejected: Table, settings: Settings, interval: str | None = None
+    staged: DataFrame,
+    valid: Table,
+    rejected: Table,
+    settings: Settings,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Feed both tables from one staged stream, so that each delivery has a single verdict."""
     observed = staged.observe(
@@ -33,7 +37,7 @@ def route_staged(
         F.count_if(~is_rejected()).alias("accepted_rows"),
         F.max(F.unix_seconds("_ingested_at")).alias("newest_ingested_seconds"),
     )
-    routes = [(rejected_rows(staged), rejected), (valid_stream(observed, settings), valid)]
+    routes = {rejected: rejected_rows(staged), valid: valid_stream(observed, settings)}
     return route_stream(routes, interval)
 
 

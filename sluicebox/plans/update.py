@@ -1,33 +1,20 @@
 """The entry points that take landed files through bronze to the valid and rejected tables."""
 
 import time
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox.operators.shape import union_by_name
 from sluicebox.plans.bronze.ingest import start_ingest
 from sluicebox.plans.bronze.wiki_list import refresh_snapshot
-from sluicebox.plans.schemas import (
-    BRONZE_CHANGES,
-    BRONZE_REFERENCE,
-    EVENT_ID,
-    SILVER_REJECTED,
-    SILVER_VALID,
-)
+from sluicebox.plans.schemas import BRONZE_CHANGES, CORE_TABLES
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.streams import start_silver
 from sluicebox.sources.landing import list_files
 from sluicebox.sources.tables import Warehouse
-from sluicebox.streaming.progress import ProgressLog, batch_accounts, batch_metrics, watermark_lag
-
-_SUMMARIZED = (
-    (BRONZE_CHANGES, EVENT_ID),
-    (BRONZE_REFERENCE, "wiki_code"),
-    (SILVER_VALID, EVENT_ID),
-    (SILVER_REJECTED, EVENT_ID),
-)
+from sluicebox.streaming.health import batch_accounts, batch_metrics, watermark_lag
+from sluicebox.streaming.progress import ProgressLog, read_progress
 
 
 def update(warehouse: Warehouse, landing: str, snapshots: str, settings: Settings) -> None:
@@ -39,12 +26,12 @@ def update(warehouse: Warehouse, landing: str, snapshots: str, settings: Setting
 
 def update_bronze(warehouse: Warehouse, landing: str, settings: Settings) -> None:
     """Append the landing files that no earlier run took to the bronze table."""
-    _run_to_end(warehouse, "bronze", start_ingest(warehouse, landing, settings))
+    ProgressLog(warehouse, "bronze", start_ingest(warehouse, landing, settings)).record_until_done()
 
 
 def update_silver(warehouse: Warehouse, settings: Settings) -> None:
     """Route new bronze rows to the silver tables, as one arrival under one watermark."""
-    _run_to_end(warehouse, "silver", start_silver(warehouse, settings))
+    ProgressLog(warehouse, "silver", start_silver(warehouse, settings)).record_until_done()
 
 
 class LiveUpdate:
@@ -59,49 +46,49 @@ class LiveUpdate:
             "bronze": lambda: start_ingest(warehouse, landing, settings, interval),
             "silver": lambda: start_silver(warehouse, settings, interval),
         }
-        self._log = ProgressLog(warehouse)
-        self._queries: dict[str, StreamingQuery] = {}
+        self._warehouse = warehouse
+        self._logs: list[ProgressLog] = []
 
     def __enter__(self) -> "LiveUpdate":
         try:
             for stream, start in self._starters.items():
-                self._queries[stream] = start()
+                self._logs.append(ProgressLog(self._warehouse, stream, start()))
         except BaseException:
             self.__exit__()
             raise
         return self
 
     def __exit__(self, *_error: object) -> None:
-        for query in self._queries.values():
-            query.stop()
+        for log in self._logs:
+            log.query.stop()
         self._record()
 
     def catch_up(self) -> None:
         """Wait until everything that has landed so far is in the silver tables."""
-        for query in self._queries.values():
-            query.processAllAvailable()
+        for log in self._logs:
+            log.query.processAllAvailable()
         self._record()
 
     def watch(self, poll_seconds: float = 10) -> None:
         """Record progress until a stream ends, and raise its error if it failed."""
-        while all(query.isActive for query in self._queries.values()):
+        while all(log.query.isActive for log in self._logs):
             self._record()
             time.sleep(poll_seconds)
-        for query in self._queries.values():
-            if not query.isActive:
-                query.awaitTermination()
+        for log in self._logs:
+            if not log.query.isActive:
+                log.query.awaitTermination()
 
     def _record(self) -> None:
-        for stream, query in self._queries.items():
-            self._log.record(stream, query)
+        for log in self._logs:
+            log.record()
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """The layer, width, size and key counts of the four tables."""
     summaries = []
-    for spec, key in _SUMMARIZED:
+    for spec in CORE_TABLES:
         table = warehouse.table(spec)
-        rows = table.read()
+        rows, (key,) = table.read(), spec.keys
         summaries.append(
             rows.agg(
                 F.lit(spec.name).alias("table_name"),
@@ -112,7 +99,7 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
                 F.count_if(F.isnull(key)).alias("null_keys"),
             )
         )
-    return reduce(DataFrame.unionByName, summaries)
+    return union_by_name(summaries)
 
 
 def silver_health(warehouse: Warehouse) -> DataFrame:
@@ -131,15 +118,8 @@ def stream_metrics(warehouse: Warehouse, landing: str) -> DataFrame:
         "bronze": list_files(warehouse.spark, landing),
         "silver": warehouse.table(BRONZE_CHANGES).appended_files(),
     }
-    return batch_metrics(ProgressLog(warehouse).read(), sources)
+    return batch_metrics(read_progress(warehouse), sources)
 
 
 def _silver_progress(warehouse: Warehouse) -> DataFrame:
-    return ProgressLog(warehouse).read().where(F.col("stream") == "silver")
-
-
-def _run_to_end(warehouse: Warehouse, stream: str, query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        ProgressLog(warehouse).record(stream, query)
+    return read_progress(warehouse).where(F.col("stream") == "silver")

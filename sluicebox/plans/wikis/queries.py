@@ -1,9 +1,9 @@
-"""Wiki dimension jobs over an extract."""
+"""Wiki dimension jobs on an extract or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.bronze.wiki_list import usable_records
-from sluicebox.plans.extract import Extract
+from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.schemas import EVENT_ID, WIKI_SNAPSHOT
 from sluicebox.plans.wikis import dimension
 from sluicebox.plans.wikis.dimension import DESCRIPTION, FETCHED_AT
@@ -11,37 +11,37 @@ from sluicebox.sources.snapshots import parse_lines
 
 
 def wiki_dimension_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the stacked snapshots to one current record per wiki."""
-    return dimension.current_wikis(Extract(spark, data_dir).wiki_snapshots())
+    """The list of wikis made safe to join: one row per code, its newest record."""
+    return dimension.current_wikis(open_feed(spark, data_dir).wiki_snapshots())
 
 
 def wiki_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the snapshots into a history of each wiki's description."""
-    return dimension.wiki_history(Extract(spark, data_dir).wiki_snapshots())
+    """When wikis closed, reopened or were relabelled: one row per wiki and period."""
+    return dimension.wiki_history(open_feed(spark, data_dir).wiki_snapshots())
 
 
 def reference_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which wikis the next refresh of the wiki list would add, remove or change."""
+    """A preview of the next refresh of an extract's wiki list: one row per wiki that differs."""
     extract = Extract(spark, data_dir)
     incoming = usable_records(parse_lines(extract.read("wiki_snapshot_lines"), WIKI_SNAPSHOT))
     return dimension.wiki_changes(extract.wiki_snapshots(), incoming)
 
 
 def enrich_with_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each wiki's current language, project type and closed flag to the valid events."""
-    extract = Extract(spark, data_dir)
-    enriched = dimension.with_wiki(extract.valid(), extract.wiki_snapshots())
+    """Every valid event with what its wiki is today. Events of unlisted wikis stay."""
+    feed = open_feed(spark, data_dir)
+    enriched = dimension.with_wiki(feed.valid(), feed.wiki_snapshots())
     return enriched.select(EVENT_ID, "wiki", "type", "title", "dt", *DESCRIPTION, "wiki_listed")
 
 
 def enrich_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each valid event by the snapshot that was in force when it was published."""
-    extract = Extract(spark, data_dir)
-    enriched = dimension.with_wiki_as_published(extract.valid(), extract.wiki_snapshots())
+    """Every valid event with what its wiki was then, so that old reports never shift."""
+    feed = open_feed(spark, data_dir)
+    enriched = dimension.with_wiki_as_published(feed.valid(), feed.wiki_snapshots())
     return enriched.select(EVENT_ID, "wiki", "meta_dt", FETCHED_AT, *DESCRIPTION)
 
 
 def wiki_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find wikis that send events but are unlisted or closed, and listed wikis that send none."""
-    extract = Extract(spark, data_dir)
-    return dimension.coverage(extract.valid(), extract.wiki_snapshots())
+    """Whether the list and the feed agree: one row per wiki in either, with its ``status``."""
+    feed = open_feed(spark, data_dir)
+    return dimension.coverage(feed.valid(), feed.wiki_snapshots())

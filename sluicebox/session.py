@@ -5,25 +5,53 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# These count only when a session is created.
+_AT_STARTUP = {
+    # Recording the Python call site of every expression costs more than running a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the update compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _PREFERRED = {
     # The default INT96 timestamps carry no statistics, so a time filter could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hours of event ids do not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # JSON allows a repeated key. The last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# A local disk renames atomically by itself, and Hadoop already keeps checksums of its files.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that cannot be changed once a session is running."""
+    return SparkSession.builder.appName("sluicebox").config(map=_AT_STARTUP)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the preferred settings, leaving alone any that the session has set itself."""
+    tasks = str(max(8, spark.sparkContext.defaultParallelism))
     # Spark otherwise spends one task on every file that a micro-batch names.
-    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for key, value in (_PREFERRED | listing).items():
+    settings = _PREFERRED | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    if is_single_machine(spark):
+        settings |= _ON_LOCAL_DISK | {"spark.sql.shuffle.partitions": tasks}
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

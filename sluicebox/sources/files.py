@@ -1,7 +1,8 @@
 """File system calls on any path that Spark can read, through its Hadoop configuration."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -38,7 +39,10 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        # Joined in the JVM, because a call per entry is slow on a folder of many thousands.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (line.rpartition("/")[2] for line in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
     def make_folder(self) -> None:
@@ -67,11 +71,29 @@ class Location:
             stream.write(bytearray(text.encode()))
         draft.rename(self)
 
-    def remove_at_exit(self) -> None:
-        """Have Hadoop remove this folder when the application ends."""
-        system, path = self._resolve()
-        system.deleteOnExit(path)
-
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+
+def session_folder(parent: Location, purpose: str) -> Location:
+    """Make a new, uniquely named folder, which is removed when the application ends."""
+    folder = parent / f"sluicebox-{purpose}-{uuid4().hex}"
+    system, path = folder._resolve()
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(parent: Location) -> Iterator[Location]:
+    """A new, unique name for a folder, which is removed at the end of the ``with`` block."""
+    folder = parent / f"sluicebox-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)

@@ -1,0 +1,59 @@
+"""The names of a table's load folders, and partition filters that pick among them."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+LOAD = "_load"
+
+# Loads that change a table: they add rows, replace the rows of some keys, or replace all rows.
+APPEND, MERGE, REPLACE = "append", "merge", "replace"
+# Loads that store the same data afresh: all of it, or the dates that their label names.
+REWRITE, COMPACT = "rewrite", "compact"
+
+
+class Load(NamedTuple):
+    """One write. As text it is a partition value, which sorts in the order of writing."""
+
+    version: int
+    kind: str
+    label: str
+
+    @classmethod
+    def parse(cls, value: str) -> "Load":
+        """The load that a partition value stands for."""
+        version, kind, label = value.split("-", 2)
+        return cls(int(version), kind, unquote(label.replace("~", "%")))
+
+    def __str__(self) -> str:
+        # Spark decodes percent signs in folder names, so the label is escaped with tildes.
+        label = quote(self.label, safe="").replace("~", "%7E").replace("%", "~")
+        return f"{self.version:09d}-{self.kind}-{label}"
+
+
+def last_version(loads: Sequence[Load], *kinds: str) -> int:
+    """The version of the latest load, or of the latest of some kinds; 0 if there is none."""
+    return max((load.version for load in loads if not kinds or load.kind in kinds), default=0)
+
+
+def since_last(loads: Sequence[Load], *kinds: str) -> list[Load]:
+    """The loads from the latest one of these kinds on."""
+    first = last_version(loads, *kinds)
+    return [load for load in loads if load.version >= first]
+
+
+def after_version(version: int) -> str:
+    """SQL that is true for the loads after a version."""
+    return f"{LOAD} >= '{version + 1:09d}'"
+
+
+def spanned_by(loads: Sequence[Load]) -> str:
+    """SQL that is true from the first of these loads to the last."""
+    if not loads:
+        return "false"
+    return f"{after_version(loads[0].version - 1)} AND NOT {after_version(loads[-1].version)}"
+
+
+def of_kind(*kinds: str) -> str:
+    """SQL that is true for loads of these kinds."""
+    return f"split_part({LOAD}, '-', 2) IN ({', '.join(map(repr, kinds))})"

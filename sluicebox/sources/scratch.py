@@ -1,29 +1,44 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.sources.files import Location
+from sluicebox.session import is_single_machine
+from sluicebox.sources.files import Location, session_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[Location | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"sluicebox-{purpose}-{uuid4().hex}"
-    folder.make_folder()
-    folder.remove_at_exit()
-    return folder.path
+    """Make an empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return session_folder(_shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them from storage, without lineage and with a known size."""
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    spark, steps = rows.sparkSession, _step_folder.get()
+    path = (steps / uuid4().hex).path if steps else f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what `materialize` stores only for a ``with`` block, such as one batch of a stream."""
+    with temporary_folder(_shared_folder(spark)) as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,13 +46,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not configured and not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder()
+    return Location(spark, configured or _single_machine_folder())
 
 
 @cache

@@ -1,9 +1,9 @@
-"""Parquet tables that can be appended to, replaced and merged into without a table format.
+"""Plain Parquet tables that jobs can append to, replace and merge into safely.
 
-A table is a Parquet dataset partitioned by *load*. Every write adds one load folder, which
-appears by a single rename, so readers see all of a write or none of it and nothing stored is ever
-changed. A catalog view, which carries the table's name, comment and tags, selects the rows that
-are current. A merge therefore costs as much as its changes, whatever the size of the table.
+A table is a Parquet dataset partitioned by *load*. Every write adds one load folder, which appears
+by a single rename, so readers see all of a write or none of it and nothing stored is ever changed.
+A catalog view, which carries the table's name, comment and tags, selects the current rows. A merge
+therefore costs as much as its changes, whatever the size of the table.
 
 Like Spark's own checkpoints, this needs storage that renames atomically and one writer per table.
 """
@@ -11,8 +11,7 @@ Like Spark's own checkpoints, this needs storage that renames atomically and one
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
-from urllib.parse import quote
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +19,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from sluicebox.functions.columns import quoted
-from sluicebox.operators.shape import conform_schema
+from sluicebox.operators.changes import CHANGE_OP, DELETE, INSERT
+from sluicebox.operators.shape import conform_schema, union_by_name
 from sluicebox.session import apply_defaults
-from sluicebox.sources.files import Location
+from sluicebox.sources import ddl
+from sluicebox.sources.files import Location, temporary_folder
 from sluicebox.sources.landing import ingest_files, list_files
+from sluicebox.sources.loads import (
+    APPEND,
+    COMPACT,
+    LOAD,
+    MERGE,
+    REPLACE,
+    REWRITE,
+    Load,
+    after_version,
+    last_version,
+    of_kind,
+    since_last,
+    spanned_by,
+)
 from sluicebox.sources.scratch import scratch_folder
 
-# Kinds of load. A rewrite stores the same data afresh; a replacement starts the table anew.
-APPEND, MERGE, REWRITE, REPLACE = "append", "merge", "rewrite", "replace"
-
-_LOAD = "_load"
+_TABLE = "_table"
 _REMOVED = "_removed"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. ``keys`` are what merges match on; they need not be unique.
+    """What a table holds and how it is laid out.
 
-    With ``merges_per_rewrite``, the table is rewritten whenever that many merges have piled up.
+    ``keys`` are what merges match on; they need not be unique. Files lie in a folder per
+    ``date_column`` value and are sorted by ``sort_by``. With ``rebalance``, each write shuffles its
+    rows into few, large files. With ``merges_per_rewrite``, the table is rewritten whenever that
+    many merges have piled up.
     """
 
     name: str
@@ -47,25 +61,15 @@ class TableSpec:
     schema: StructType
     keys: tuple[str, ...] = ()
     date_column: str | None = None
+    sort_by: tuple[str, ...] = ()
     tags: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = True
     merges_per_rewrite: int | None = None
 
-
-class Load(NamedTuple):
-    """One write. Its folder name sorts in the order of writing."""
-
-    version: int
-    kind: str
-    label: str
-
-    @classmethod
-    def parse(cls, name: str) -> "Load":
-        """The load that a folder name stands for."""
-        version, kind, label = name.split("-", 2)
-        return cls(int(version), kind, label)
-
-    def __str__(self) -> str:
-        return f"{_prefix(self.version)}-{self.kind}-{self.label}"
+    @property
+    def partition_by(self) -> list[str]:
+        """The columns that name the folders within a load."""
+        return [self.date_column] if self.date_column else []
 
 
 class Warehouse:
@@ -75,9 +79,7 @@ class Warehouse:
         self.spark = apply_defaults(spark)
         self.root = Location(spark, root).qualified()
         self.database = database
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(self.root.path)}"
-        )
+        ddl.declare_database(database, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -90,234 +92,249 @@ class Warehouse:
 
 
 class Table:
-    """One stored table. Get it from `Warehouse.table`."""
+    """One stored table. Get it from `Warehouse.table`.
+
+    A write may carry a label, by which a retried job can tell that it has been completed.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spark = warehouse.spark
         self.name = f"{quoted(warehouse.database)}.{quoted(spec.name)}"
-        self._home = warehouse.root / spec.name
-        self.folder = self._home / "loads"
-        self.spec = self._with_added_columns(spec)
+        self.home = warehouse.root / spec.name
+        self.spec = spec
+        self._folder = self.home / "loads"
         self._dataset = f"{quoted(warehouse.database)}.{quoted(spec.name + '_loads')}"
-        self._dates = [spec.date_column] if spec.date_column else []
+        self._published = ddl.read_tags(self.spark, self.name)
         self._declare()
 
     def loads(self) -> list[Load]:
-        """Every write so far, oldest first."""
-        names = (child.partition("=") for child in self.folder.children())
-        return [Load.parse(value) for column, _, value in names if column == _LOAD]
+        """Every write so far, oldest first. The folders decide, and the catalog follows them."""
+        names = (child.partition("=") for child in self._folder.children())
+        loads = [Load.parse(value) for column, _, value in names if column == LOAD]
+        self._publish(loads)
+        return loads
 
     def version(self) -> int:
         """The number of the latest load, 0 before the first."""
-        return max((load.version for load in self.loads()), default=0)
+        return last_version(self.loads())
 
     def origin(self) -> Load | None:
         """The latest replacement, if there has been one."""
         return max((load for load in self.loads() if load.kind == REPLACE), default=None)
 
+    def labels(self) -> list[str]:
+        """The labels of the latest replacement and of the writes since, oldest first."""
+        return [load.label for load in since_last(self.loads(), REPLACE)]
+
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has been completed since the latest replacement."""
-        return bool(self._labelled(label))
+        return label in self.labels()
 
     def tags(self) -> dict[str, str]:
         """The tags as the catalog has them."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return ddl.read_tags(self.spark, self.name)
 
     def checkpoint(self, stream: str) -> str:
-        """Where a stream into this table keeps its progress. Replacing the table starts a new one."""
-        origin = self.origin()
-        return (self._home / "checkpoints" / f"{stream}-{origin.version if origin else 0}").path
+        """Where a stream into this table keeps its progress. A replacement starts a new one."""
+        return (self.home / "checkpoints" / f"{stream}-{last_version(self.loads(), REPLACE)}").path
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they stand now, or stood at a version. Later writes do not alter them."""
         loads = [load for load in self.loads() if version is None or load.version <= version]
         return self.spark.sql(self._current_rows(loads))
 
-    def read_appended(self, after: int) -> DataFrame:
-        """The rows appended since a version, up to now."""
-        return self._read_loads(
-            [load for load in self.loads() if load.version > after and load.kind == APPEND]
-        )
-
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""
-        return self._read_loads(self._labelled(label))
+        loads = [str(load) for load in since_last(self.loads(), REPLACE) if load.label == label]
+        stored = self.spark.table(self._dataset)
+        return stored.where(F.col(LOAD).isin(loads)).select(self._columns())
+
+    def read_changes(self, after: int, until: int | None = None) -> DataFrame:
+        """The change feed between two versions, as whole rows with a `CHANGE_OP`.
 
-    def read_stream(self, after: int | None = None, files_per_batch: int | None = None) -> DataFrame:
+        Rows that came are inserts and rows that went are deletes, so an update is one of each.
+        """
+        until = self.version() if until is None else until
+        later = [load for load in self.loads() if after < load.version <= until]
+        if last_version(later, REPLACE):
+            came, went = self.read(until), self.read(after)
+        else:
+            came = self.spark.sql(self._unsuperseded(later, of_kind(APPEND, MERGE)))
+            merges = [load for load in later if load.kind == MERGE]
+            merged = self.spark.sql(self._merged_keys(merges)).alias("merged")
+            went = self.read(after).alias("stored").join(merged, F.expr(self._same_key()), "semi")
+        return came.select(F.lit(INSERT).alias(CHANGE_OP), "*").union(
+            went.select(F.lit(DELETE), "*")
+        )
+
+    def read_stream(
+        self, after: int | None = None, files_per_batch: int | None = None
+    ) -> DataFrame:
         """Stream appended rows, leaving out merges and rewrites.
 
         Starts after the given version, or else with the rows of the latest replacement.
         """
-        origin = self.origin() if after is None else None
-        start = origin.version if origin else after or 0
-        wanted = (F.col(_LOAD) >= _prefix(start + 1)) & F.expr(_kind_test(APPEND))
-        if origin:
-            wanted |= F.col(_LOAD) == str(origin)
-        files = ingest_files(self.spark, self.folder.path, self._stored_schema(), files_per_batch)
-        return files.where(wanted).selectExpr(*self._columns())
+        if after is None:
+            after, kinds = max(0, last_version(self.loads(), REPLACE) - 1), (APPEND, REPLACE)
+        else:
+            kinds = (APPEND,)
+        files = ingest_files(self.spark, self._folder.path, self._stored_schema(), files_per_batch)
+        return files.where(f"{after_version(after)} AND {of_kind(*kinds)}").select(self._columns())
 
     def appended_files(self) -> DataFrame:
         """The data files that appends have written."""
-        files = list_files(self.spark, self.folder.path)
-        return files.where(F.col("path").rlike(rf"/{_LOAD}=\d+-{APPEND}-"))
+        files = list_files(self.spark, self._folder.path)
+        return files.where(F.col("path").rlike(rf"/{LOAD}=\d+-{APPEND}-"))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
-        self._write(conform_schema(rows, self.spec.schema), APPEND, label)
+        write_together(APPEND, {self: rows}, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Swap all rows for new ones. The old ones stay current until the write has succeeded."""
-        self._write(conform_schema(rows, self.spec.schema), REPLACE, label)
+        write_together(REPLACE, {self: rows}, label)
 
     def merge(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> None:
         """Replace all stored rows of the keys found in ``rows`` or ``remove`` by ``rows``."""
-        if not self.spec.keys:
-            raise ValueError(f"{self.spec.name} declares no keys to merge on")
-        changes = conform_schema(rows, self.spec.schema)
-        if remove is not None:
-            removed = remove.select(*self.spec.keys, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._write(changes, MERGE, label)
-        limit = self.spec.merges_per_rewrite
-        if limit and sum(load.kind == MERGE for load in _in_force(self.loads())) >= limit:
-            self.rewrite()
+        write_together(MERGE, {self: rows}, label, remove)
 
     def rewrite(self, rows: DataFrame | None = None) -> None:
-        """Store the current rows, or a new form of them, as one load. Streams carry on unaffected.
+        """Store the current rows, or a new form of them, as one load. Streams are not affected.
 
-        This compacts small appends and folds merges in, so that reads are plain scans again.
+        This folds all merges in, so that reads are plain scans again.
         """
-        rows = self.read() if rows is None else rows
-        self._write(conform_schema(rows, self.spec.schema), REWRITE, "")
+        write_together(REWRITE, {self: self.read() if rows is None else rows})
+
+    def compact(self, first_day: date, last_day: date) -> None:
+        """Store the rows of some dates afresh in large files, without reading the other dates."""
+        rows = self.read().where(F.col(self.spec.date_column).between(first_day, last_day))
+        write_together(COMPACT, {self: rows}, f"{first_day}.{last_day}")
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Widen the table for good: it has these columns whichever spec it is opened with."""
-        added = StructType([column for column in fields if column.name not in self.spec.schema.names])
-        if added.fields:
-            note = self._home / "columns" / f"{_prefix(len(self.spec.schema))}.json"
-            note.write_text(added.json())
-            self.spec = self._with_added_columns(self.spec)
+        if added := [column for column in fields if column.name not in self.spec.schema.names]:
+            note = self.home / "columns" / f"{len(self.spec.schema):04d}.json"
+            note.write_text(StructType(added).json())
             self._declare()
 
-    def _with_added_columns(self, spec: TableSpec) -> TableSpec:
-        notes, fields = self._home / "columns", {column.name: column for column in spec.schema}
+    def adopt(self, folder: Location, kind: str, label: str) -> None:
+        """Make a finished folder the next load.
+
+        An empty append is left out, and so is an empty merge unless it has a label to record.
+        """
+        if not folder.exists() and (kind == APPEND or (kind == MERGE and not label)):
+            return
+        folder.make_folder()
+        folder.rename(self._folder / f"{LOAD}={Load(self.version() + 1, kind, label)}")
+        merges = sum(load.kind == MERGE for load in since_last(self.loads(), REPLACE, REWRITE))
+        if self.spec.merges_per_rewrite and merges >= self.spec.merges_per_rewrite:
+            self.rewrite()
+
+    def _declare(self) -> None:
+        notes, fields = self.home / "columns", {column.name: column for column in self.spec.schema}
         for note in notes.children():
             for column in StructType.fromJson(json.loads((notes / note).read_text())):
                 fields.setdefault(column.name, column)
-        return replace(spec, schema=StructType(list(fields.values())))
-
-    def _labelled(self, label: str) -> list[Load]:
-        return [load for load in _since_last(self.loads(), REPLACE) if load.label == _safe(label)]
-
-    def _read_loads(self, loads: list[Load]) -> DataFrame:
-        wanted = F.col(_LOAD).isin([str(load) for load in loads])
-        return self.spark.table(self._dataset).where(wanted).selectExpr(*self._columns())
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        pending = self._home / "pending" / uuid4().hex
-        sized = rows.hint("rebalance", *self._dates)
-        sized.write.partitionBy(*self._dates).parquet(pending.path)
-        loads = self.loads()
-        load = Load(loads[-1].version + 1 if loads else 1, kind, _safe(label))
-        folder = self.folder / f"{_LOAD}={load}"
-        pending.rename(folder)
-        self._add_partitions(load, folder)
-        self._publish([*loads, load])
-
-    def _add_partitions(self, load: Load, folder: Location) -> None:
-        partitions = [f"{quoted(_LOAD)} = {_text(str(load))}"]
-        if self._dates:
-            dates = [child.partition("=")[2] for child in folder.children() if "=" in child]
-            values = ["NULL" if date == _NULL_FOLDER else _text(date) for date in dates]
-            partitions = [f"{partitions[0]}, {quoted(self._dates[0])} = {day}" for day in values]
-        if partitions:
-            listed = " ".join(f"PARTITION ({partition})" for partition in partitions)
-            self.spark.sql(f"ALTER TABLE {self._dataset} ADD IF NOT EXISTS {listed}")
+        self.spec = replace(self.spec, schema=StructType(list(fields.values())))
+        partition_by = [LOAD, *self.spec.partition_by]
+        ddl.declare_dataset(self._dataset, self._folder, self._stored_schema(), partition_by)
+        self.loads()
 
-    def _declare(self) -> None:
-        """Bring the catalog in line with the spec and the folders, which are what counts."""
-        loads = self.loads()
-        stored = self._stored_schema()
-        if self.spark.catalog.tableExists(self.name):
-            known = self.spark.table(self._dataset).columns
-            added = [column for column in stored if column.name not in known]
-            if added:
-                self.spark.sql(f"ALTER TABLE {self._dataset} ADD COLUMNS ({_ddl(added)})")
-            elif self.tags().get("version") == str(loads[-1].version if loads else 0):
-                return
-        else:
-            self.folder.make_folder()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._dataset} ({_ddl(stored.fields)}) USING parquet"
-                f" PARTITIONED BY ({', '.join(map(quoted, [_LOAD, *self._dates]))})"
-                f" LOCATION {_text(self.folder.path)}"
-            )
-        if loads:
+    def _publish(self, loads: list[Load]) -> None:
+        """Register the loads that the catalog lacks, and point the view at the current rows."""
+        version = last_version(loads)
+        state = {"version": str(version), "columns": str(len(self.spec.schema))}
+        tags = {"layer": self.spec.layer, "quality": self.spec.layer, **self.spec.tags, **state}
+        if tags.items() <= self._published.items():
+            return
+        missing = version - int(self._published.get("version", 0))
+        if missing == 1:
+            ddl.add_partitions(self.spark, self._dataset, self._partitions(loads[-1]))
+        elif missing:
             self.spark.catalog.recoverPartitions(self._dataset)
-        self._publish(loads)
+        ddl.replace_view(self.spark, self.name, self._current_rows(loads), self.spec.comment, tags)
+        self._published = tags
 
-    def _publish(self, loads: list[Load]) -> None:
-        version = str(loads[-1].version if loads else 0)
-        layer = self.spec.layer
-        tags = {"layer": layer, "quality": layer, **self.spec.tags, "version": version}
-        properties = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in tags.items())
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT {_text(self.spec.comment)}"
-            f" TBLPROPERTIES ({properties}) AS {self._current_rows(loads)}"
-        )
+    def _partitions(self, load: Load) -> list[str]:
+        name = f"{LOAD}={load}"
+        if not self.spec.date_column:
+            return [name]
+        return [f"{name}/{day}" for day in (self._folder / name).children()]
 
     def _current_rows(self, loads: list[Load]) -> str:
-        """SQL for the rows since the last whole copy whose key no later merge has touched."""
-        loads = _in_force(loads)
-        first, last = (loads[0].version, loads[-1].version) if loads else (0, 0)
-        in_force = (
-            f"SELECT * FROM {self._dataset}"
-            f" WHERE {_LOAD} >= '{_prefix(first)}' AND {_LOAD} < '{_prefix(last + 1)}'"
-        )
-        query = f"SELECT {', '.join(self._columns())} FROM ({in_force}) AS stored"
-        if not any(load.kind == MERGE for load in loads):
+        """SQL for the rows since the last whole copy, less the folders compacted since."""
+        in_force = since_last(loads, REPLACE, REWRITE)
+        wanted = ["true"]
+        for load in in_force:
+            if load.kind == COMPACT:
+                first, last = (f"DATE '{day}'" for day in load.label.split("."))
+                covered = f"{quoted(self.spec.date_column)} BETWEEN {first} AND {last}"
+                wanted.append(f"({after_version(load.version - 1)} OR ({covered}) IS NOT TRUE)")
+        return self._unsuperseded(in_force, " AND ".join(wanted))
+
+    def _unsuperseded(self, loads: list[Load], folders: str) -> str:
+        """SQL for the rows in some folders of these loads whose key no later merge has touched."""
+        stored = f"SELECT * FROM {self._dataset} WHERE {spanned_by(loads)} AND {folders}"
+        query = f"SELECT {', '.join(self._columns())} FROM ({stored}) AS stored"
+        if not last_version(loads, MERGE):
             return query
-        keys = " AND ".join(f"stored.{key} <=> merged.{key}" for key in map(quoted, self.spec.keys))
         return (
-            f"{query} LEFT ANTI JOIN ({in_force} AND {_kind_test(MERGE)}) AS merged"
-            f" ON {keys} AND stored.{_LOAD} < merged.{_LOAD} WHERE {_REMOVED} IS NULL"
+            f"{query} LEFT ANTI JOIN ({self._merged_keys(loads)}) AS merged"
+            f" ON {self._same_key()} AND stored.{LOAD} < merged.{LOAD} WHERE {_REMOVED} IS NULL"
         )
 
+    def _merged_keys(self, loads: list[Load]) -> str:
+        """SQL for each key's latest merge. One row per key keeps a hot key's join linear."""
+        keys = "".join(f"{quoted(key)}, " for key in self.spec.keys)
+        return (
+            f"SELECT {keys}max({LOAD}) AS {LOAD} FROM {self._dataset}"
+            f" WHERE {spanned_by(loads)} AND {of_kind(MERGE)} GROUP BY ALL"
+        )
+
+    def _same_key(self) -> str:
+        matches = [f"stored.{key} <=> merged.{key}" for key in map(quoted, self.spec.keys)]
+        return " AND ".join(matches or ["false"])
+
     def _columns(self) -> list[str]:
         return [quoted(name) for name in self.spec.schema.names]
 
     def _stored_schema(self) -> StructType:
-        fields = [column for column in self.spec.schema if column.name not in self._dates]
-        fields += [StructField(_REMOVED, BooleanType()), StructField(_LOAD, StringType())]
-        return StructType(fields + [self.spec.schema[name] for name in self._dates])
-
-
-def _since_last(loads: list[Load], *kinds: str) -> list[Load]:
-    """The loads from the last one of these kinds on."""
-    first = max((load.version for load in loads if load.kind in kinds), default=0)
-    return [load for load in loads if load.version >= first]
-
-
-def _in_force(loads: list[Load]) -> list[Load]:
-    return _since_last(loads, REPLACE, REWRITE)
-
-
-def _safe(label: str) -> str:
-    """The label as it can stand in a folder name."""
-    return quote(label, safe="").replace("%", "~")
-
-
-def _prefix(version: int) -> str:
-    return f"{version:09d}"
-
-
-def _kind_test(kind: str) -> str:
-    return f"split_part({_LOAD}, '-', 2) = '{kind}'"
-
-
-def _ddl(fields: list[StructField]) -> str:
-    return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in fields)
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        schema, dates = self.spec.schema, self.spec.partition_by
+        fields = [column for column in schema if column.name not in dates]
+        fields += [StructField(_REMOVED, BooleanType()), StructField(LOAD, StringType())]
+        return StructType(fields + [schema[name] for name in dates])
+
+
+def write_together(
+    kind: str, parts: Mapping[Table, DataFrame], label: str = "", remove: DataFrame | None = None
+) -> None:
+    """Write to one table, or to several of the same layout, in a single Spark job."""
+    for table in parts:
+        if kind == MERGE and not table.spec.keys:
+            raise ValueError(f"{table.spec.name} declares no keys to merge on")
+    write_addressed(kind, address(parts, remove), list(parts), label)
+
+
+def address(parts: Mapping[Table, DataFrame], remove: DataFrame | None = None) -> DataFrame:
+    """Rows for several tables, and keys to remove from them all, as one batch or stream."""
+    addressed = []
+    for table, rows in parts.items():
+        name = F.lit(table.spec.name).alias(_TABLE)
+        addressed.append(conform_schema(rows, table.spec.schema).select("*", name))
+        if remove is not None:
+            addressed.append(remove.select(*table.spec.keys, F.lit(True).alias(_REMOVED), name))
+    return union_by_name(addressed)
+
+
+def write_addressed(kind: str, rows: DataFrame, tables: Sequence[Table], label: str) -> None:
+    """Write rows from `address`, and then give each of the tables its share, in order."""
+    layout = tables[0].spec
+    folders = [_TABLE, *layout.partition_by]
+    if layout.rebalance:
+        rows = rows.hint("rebalance", *layout.partition_by)
+    if layout.sort_by:
+        rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+    with temporary_folder(tables[0].home / "pending") as pending:
+        rows.write.partitionBy(*folders).parquet(pending.path)
+        for table in tables:
+            table.adopt(pending / f"{_TABLE}={table.spec.name}", kind, label)

@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EVENT_TIME = "_event_time"
+_LANE = "_lane"
+
+# A key is hot if it has this many copies among some ten thousand neighbouring rows.
+_HOT_COPIES = 4
+_LANES = 256
 
 
 def event_watermark(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
@@ -18,10 +24,40 @@ def event_watermark(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
 def dedup_events(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass one row per key, and forget the key once the watermark is a further delay past it.
 
-    Rows at or behind the watermark are dropped, unique ones too. Spark's operator has no map-side
-    step, so a first pass, salted by input split and micro-batch, thins out the copies: an event
-    that is delivered millions of times reaches its own task only once per split.
+    Rows at or behind the watermark are dropped, unique ones too.
+
+    Spark's operator has no map-side step, so all copies of a key would meet in one task. Of a hot
+    key's neighbouring copies, only the newest therefore goes by its key. The others go by the
+    number of a *lane*: they spread over all tasks, where the watermark still counts the late ones,
+    and are thrown away afterwards. Each batch reports its ``written_rows`` and, as
+    ``lanes_until``, when the lanes that it opened will leave the state.
     """
-    salts = {"_split": F.spark_partition_id(), "_batch_time": F.current_timestamp()}
-    thinned = rows.withColumns(salts).dropDuplicatesWithinWatermark([*keys, *salts]).drop(*salts)
-    return thinned.dropDuplicatesWithinWatermark(list(keys)).drop(_EVENT_TIME)
+    ordinary = F.isnull(_LANE)
+    routing = {f"_routed_{key}": F.when(ordinary, F.col(key)) for key in keys}
+    delay_ms = rows.schema[_EVENT_TIME].metadata["spark.watermarkDelayMs"]
+    expires = F.unix_micros(_EVENT_TIME) + 1000 * delay_ms
+    return (
+        rows.withColumn(_LANE, _surplus_lane(keys))
+        .withColumns(routing)
+        .dropDuplicatesWithinWatermark([*routing, _LANE])
+        .observe(
+            "dedup",
+            F.count_if(ordinary).alias("written_rows"),
+            F.collect_list(F.when(~ordinary, expires)).alias("lanes_until"),
+        )
+        .where(ordinary)
+        .drop(_EVENT_TIME, _LANE, *routing)
+    )
+
+
+def _surplus_lane(keys: Sequence[str]) -> Column:
+    """A lane for all but the newest copy of each key that is hot within an Arrow batch."""
+
+    # Defined in here so that it is shipped by value and executors need not have this package.
+    def lanes(key: pd.DataFrame, micros: pd.Series) -> pd.Series:
+        copies = micros.groupby([key[name] for name in key], dropna=False, sort=False)
+        age = copies.rank(method="first", ascending=False).astype("Int32")
+        return (age % _LANES).where((age > 1) & (copies.transform("size") >= _HOT_COPIES))
+
+    assign = F.pandas_udf(lanes, "int").asNondeterministic()
+    return assign(F.struct(*keys), F.unix_micros(_EVENT_TIME))

@@ -1,16 +1,13 @@
-"""A lasting record of what each micro-batch did, and the health reports drawn from it."""
+"""A lasting record of what each micro-batch did. Spark itself keeps only the last 100."""
 
 import json
 import time
-from collections.abc import Mapping
-from functools import reduce
-from uuid import uuid4
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.operators.sequences import in_sequence
 from sluicebox.sources.tables import Warehouse
 
 _ENTRY = """
@@ -35,149 +32,71 @@ def observe_input(stream: DataFrame, rows: Column, file_time: Column) -> DataFra
     return observed.drop("_file_ms")
 
 
-class ProgressLog:
-    """The progress of a warehouse's streams. Spark itself keeps only the last 100 batches."""
+def read_progress(warehouse: Warehouse) -> DataFrame:
+    """One row per recorded batch, and one with a NULL ``batch_id`` per run that began idle."""
+    folder = warehouse.root / "stream-progress"
+    folder.make_folder()
+    return warehouse.spark.read.schema(_ENTRY).json(folder.path, recursiveFileLookup=True)
 
-    def __init__(self, warehouse: Warehouse):
-        self._folder = warehouse.root / "stream-progress"
-        self._folder.make_folder()
-        self._recorded: dict[str, int] = {}
 
-    def record(self, stream: str, query: StreamingQuery) -> None:
+class ProgressLog:
+    """Saves the progress of one run of a stream in its warehouse, as small JSON files."""
+
+    def __init__(self, warehouse: Warehouse, stream: str, query: StreamingQuery):
+        self.query = query
+        self._header = {"stream": stream, "query_id": str(query.id), "run_id": str(query.runId)}
+        self._folder = warehouse.root / "stream-progress" / str(query.id)
+        self._last_batch: int | None = None
+        earlier = self._folder.children()
+        lines = (self._folder / earlier[-1]).read_text().splitlines() if earlier else ["{}"]
+        self._lanes_until: list[int] = json.loads(lines[-1]).get("lanes_until", [])
+
+    def record(self) -> None:
         """Save the batches finished since the last call. A run without any is noted too."""
-        run = str(query.runId)
-        reports = [json.loads(progress.json) for progress in query.recentProgress]
+        after = -1 if self._last_batch is None else self._last_batch
+        reports = [json.loads(progress.json) for progress in self.query.recentProgress]
         entries = [
-            _figures(report)
+            self._entry(report)
             for report in reports
-            if "addBatch" in report["durationMs"] and report["batchId"] > self._recorded.get(run, -1)
+            if "addBatch" in report["durationMs"] and report["batchId"] > after
         ]
-        if not entries and run in self._recorded:
-            return
-        header = {
-            "stream": stream,
-            "query_id": str(query.id),
-            "run_id": run,
-            "recorded_ms": time.time_ns() // 1_000_000,
+        if entries or self._last_batch is None:
+            now = time.time_ns()
+            header = self._header | {"recorded_ms": now // 1_000_000}
+            idle = {"lanes_until": self._lanes_until}
+            lines = [json.dumps(header | entry) for entry in entries or [idle]]
+            (self._folder / f"{now}.json").write_text("\n".join(lines))
+            self._last_batch = entries[-1]["batch_id"] if entries else after
+
+    def record_until_done(self, poll_seconds: int = 60) -> None:
+        """Wait for the run to end, and raise its error if it failed."""
+        try:
+            while not self.query.awaitTermination(poll_seconds):
+                self.record()
+        finally:
+            self.record()
+
+    def _entry(self, report: dict) -> dict:
+        """One of Spark's progress reports as a flat entry."""
+        entry = {}
+        for observed in report.get("observedMetrics", {}).values():
+            entry |= observed
+        watermark = report.get("eventTime", {}).get("watermark", _NO_WATERMARK)
+        passed = 1000 * round(datetime.fromisoformat(watermark).timestamp() * 1000)
+        # The lanes of `dedup.dedup_events` share the state with the ids until they expire.
+        opened = self._lanes_until + (entry.get("lanes_until") or [])
+        self._lanes_until = [micros for micros in opened if micros > passed]
+
+        def total(figure: str) -> int:
+            return sum(state[figure] for state in report["stateOperators"])
+
+        return entry | {
+            "batch_id": report["batchId"],
+            "started_at": report["timestamp"],
+            "duration_ms": report["batchDuration"],
+            "late_dropped": total("numRowsDroppedByWatermark"),
+            "remembered_ids": total("numRowsTotal") - len(self._lanes_until),
+            "lanes_until": self._lanes_until,
+            "state_bytes": total("memoryUsedBytes"),
+            "watermark": None if watermark == _NO_WATERMARK else watermark,
         }
-        lines = [json.dumps(header | entry) for entry in entries or [{}]]
-        (self._folder / f"{uuid4().hex}.json").write_text("\n".join(lines))
-        self._recorded[run] = entries[-1]["batch_id"] if entries else -1
-
-    def read(self) -> DataFrame:
-        """One row per batch, and one with a NULL ``batch_id`` per run that began without any."""
-        return self._folder.spark.read.schema(_ENTRY).json(self._folder.path)
-
-
-def watermark_lag(progress: DataFrame) -> DataFrame:
-    """One row per run of a deduplicating stream: what it dropped, and where its watermark stands.
-
-    The lag is the newest ingestion time seen minus the watermark. It turns negative when an event
-    from the future has pushed the watermark ahead, after which ordinary rows are dropped.
-    """
-    counts = ("input_rows", "accepted_rows", "late_dropped", "written_rows")
-    runs = progress.groupBy("stream", "query_id", "run_id").agg(
-        F.min("recorded_ms").alias("recorded_ms"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        F.max("watermark").alias("watermark"),
-        F.max("newest_ingested_seconds").alias("newest_ingested_seconds"),
-        F.max_by("remembered_ids", "batch_id").alias("remembered_ids"),
-    )
-    since_checkpoint = Window.partitionBy("stream", "query_id").orderBy("recorded_ms")
-    watermark = F.max("watermark").over(since_checkpoint)
-    lag = F.max("newest_ingested_seconds").over(since_checkpoint) - F.unix_seconds(watermark)
-    return runs.select(
-        F.row_number().over(Window.partitionBy("stream").orderBy("recorded_ms")).alias("run"),
-        *counts,
-        _duplicates_dropped(),
-        watermark.alias("watermark_after"),
-        lag.alias("lag_seconds"),
-        F.zeroifnull(F.last("remembered_ids", True).over(since_checkpoint)).alias("remembered_ids"),
-    )
-
-
-def batch_accounts(progress: DataFrame) -> DataFrame:
-    """Account for each batch of a deduplicating stream: rejected, late, repeated or written."""
-    counts = progress.where(F.isnotnull("batch_id")).fillna(0, ["input_rows", "accepted_rows"])
-    return counts.select(
-        "batch_id",
-        "input_rows",
-        F.expr("input_rows - accepted_rows").alias("rejected_rows"),
-        "late_dropped",
-        _duplicates_dropped(),
-        "written_rows",
-        "watermark",
-        "remembered_ids",
-    )
-
-
-def batch_metrics(progress: DataFrame, source_files: Mapping[str, DataFrame]) -> DataFrame:
-    """Duration, throughput, backlog, state size and wall-clock latency of every batch.
-
-    ``source_files`` lists each stream's input files. The backlog is the files that were waiting
-    when a batch ended, and the latency runs from the writing of its oldest file to its end.
-    """
-    batches = progress.where(F.isnotnull("batch_id")).withColumn(
-        "ended_ms", F.unix_millis("started_at") + F.col("duration_ms")
-    )
-    backlog = _waiting_files(batches, source_files)
-    return batches.join(backlog, ["stream", "run_id", "batch_id"]).select(
-        "stream",
-        "run_id",
-        "batch_id",
-        "started_at",
-        (F.col("duration_ms") / 1000).alias("duration_seconds"),
-        F.zeroifnull("input_rows").alias("input_rows"),
-        F.try_divide(F.zeroifnull("input_rows") * 1000, "duration_ms").alias("rows_per_second"),
-        "backlog_files",
-        F.zeroifnull("remembered_ids").alias("remembered_ids"),
-        "state_bytes",
-        ((F.col("ended_ms") - F.col("oldest_file_ms")) / 1000).alias("processing_latency_seconds"),
-        "watermark",
-    )
-
-
-def _duplicates_dropped() -> Column:
-    return F.expr("accepted_rows - late_dropped - written_rows").alias("duplicate_dropped")
-
-
-def _waiting_files(batches: DataFrame, source_files: Mapping[str, DataFrame]) -> DataFrame:
-    """Files written by the end of each batch, less those up to the newest one taken so far."""
-    taken = F.max("newest_file_ms").over(Window.partitionBy("query_id").orderBy("batch_id"))
-    moments = F.array(
-        F.struct(F.col("ended_ms").alias("at_ms"), F.lit(1).alias("sign")),
-        F.struct(F.zeroifnull("taken_ms").alias("at_ms"), F.lit(-1).alias("sign")),
-    )
-    marks = batches.withColumn("taken_ms", taken).select(
-        "stream", "run_id", "batch_id", F.inline(moments)
-    )
-    written = [
-        files.groupBy(F.lit(stream).alias("stream"), F.unix_millis("modificationTime").alias("at_ms"))
-        .agg(F.count("*").alias("files"))
-        for stream, files in source_files.items()
-    ]
-    timeline = reduce(lambda left, right: left.unionByName(right, True), written, marks)
-    order = ["at_ms", F.asc_nulls_first("run_id"), "batch_id", "sign"]
-    counted = in_sequence(timeline, ["stream"], order, total_before={"so_far": F.col("files")})
-    return counted.groupBy("stream", "run_id", "batch_id").agg(
-        F.sum(F.col("sign") * F.col("so_far")).alias("backlog_files")
-    )
-
-
-def _figures(report: dict) -> dict:
-    """One of Spark's progress reports as a flat entry. It lists the last stateful operator first."""
-    states = report["stateOperators"]
-    watermark = report.get("eventTime", {}).get("watermark")
-    entry = {
-        "batch_id": report["batchId"],
-        "started_at": report["timestamp"],
-        "duration_ms": report["batchDuration"],
-        "late_dropped": sum(state["numRowsDroppedByWatermark"] for state in states),
-        "written_rows": states[0]["numRowsUpdated"] if states else None,
-        "remembered_ids": states[0]["numRowsTotal"] if states else None,
-        "state_bytes": sum(state["memoryUsedBytes"] for state in states),
-        "watermark": None if watermark == _NO_WATERMARK else watermark,
-    }
-    for observed in report.get("observedMetrics", {}).values():
-        entry |= observed
-    return entry

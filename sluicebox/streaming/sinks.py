@@ -1,16 +1,14 @@
 """Writing streams to tables exactly once."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.session import overriding
-from sluicebox.sources.tables import Table
-
-_ROUTE = "_route"
+from sluicebox.sources.loads import APPEND
+from sluicebox.sources.scratch import temporary_steps
+from sluicebox.sources.tables import Table, address, write_addressed
 
 
 def start_stream(
@@ -36,7 +34,7 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         # Spark turns adaptive execution off for stateful streams, but sizing files needs it.
-        with overriding(spark, {"spark.sql.adaptive.enabled": "true"}):
+        with overriding(spark, {"spark.sql.adaptive.enabled": "true"}), temporary_steps(spark):
             write(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -67,25 +65,16 @@ def resume_incremental(rows: DataFrame, target: Table) -> StreamingQuery:
     return query
 
 
-def route_stream(
-    routes: Sequence[tuple[DataFrame, Table]], interval: str | None = None
-) -> StreamingQuery:
+def route_stream(routes: Mapping[Table, DataFrame], interval: str | None = None) -> StreamingQuery:
     """Append the branches of one stream to a table each.
 
     The branches run as a single query, so they share its offsets and its batch clock, on a retry
-    too. After a failure between two writes, only the tables that lack the batch are written.
+    too. After a failure between two tables, only those that lack the batch receive it.
     """
-    tagged = [rows.withColumn(_ROUTE, F.lit(number)) for number, (rows, _) in enumerate(routes)]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    tables = list(routes)
 
     def write(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            present = batch.agg(F.collect_set(_ROUTE)).first()[0]
-            for number, (_, table) in enumerate(routes):
-                if number in present and not table.has_label(label):
-                    table.append(batch.where(F.col(_ROUTE) == number), label)
-        finally:
-            batch.unpersist()
-
-    return start_stream(together, write, routes[-1][1], "route", interval)
+        lacking = [table for table in tables if not table.has_label(label)]
+        write_addressed(APPEND, batch, lacking, label)
+
+    return start_stream(address(routes), write, tables[-1], "route", interval)

@@ -6,11 +6,11 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
 
 from sluicebox.operators.joins import BROADCAST_BYTES, ROWS_PER_TASK
-from sluicebox.session import apply_defaults, overriding
+from sluicebox.session import apply_defaults, overriding, session_builder
 from sluicebox.sources.tables import Warehouse
+from tests.dirty_extract import write_dirty_extract
 
 
 @pytest.fixture(scope="session")
@@ -20,10 +20,12 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -40,6 +42,17 @@ def extracts() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dirty_extract(tmp_path_factory) -> Path:
+    return write_dirty_extract(tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture(params=["ordinary", "dirty"])
+def extract(request, extracts, dirty_extract) -> Path:
+    """The largest ordinary extract, and then the small one full of odd rows."""
+    return dirty_extract if request.param == "dirty" else extracts / "sf0.1"
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex}")

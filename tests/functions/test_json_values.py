@@ -25,4 +25,5 @@ def test_only_one_whole_valid_object_is_parsed(spark):
 def test_values_of_another_json_type_are_null(spark, data_type, fitting):
     values = ["7", '"7"', "7.5", "true", '"true"', "2147483648", "1" * 40, "null", "[7]", "{}"]
     cases = {f'{{"k": {text}}}': value for text, value in (dict.fromkeys(values) | fitting).items()}
-    assert evaluate(spark, lambda text: typed_value(parse_object(text)["k"], data_type), cases) == cases
+    found = evaluate(spark, lambda text: typed_value(parse_object(text)["k"], data_type), cases)
+    assert found == cases

@@ -38,7 +38,8 @@ def test_applying_a_feed_once_or_twice_gives_the_new_state(spark, large_scale):
 
     def state():
         keys = generator.sample(range(300), 200)
-        return spark.createDataFrame([(str(k), generator.choice([None, 1, 2])) for k in keys], STATE)
+        entries = [(str(key), generator.choice([None, 1, 2])) for key in keys]
+        return spark.createDataFrame(entries, STATE)
 
     old, new = state(), state()
     once = changes.apply_changes(old, log_between(old, new), ["key"])
@@ -81,7 +82,8 @@ def test_audit_trail_compares_only_neighbouring_rows(spark, large_scale):
     entries = [(1, "insert", 1), (2, "update", 1), (2, "update", 1), (4, "update", None)]
     entries += [(5, "delete", None), (9, "insert", 2)]
     history = spark.createDataFrame([(seq, op, "a", value) for seq, op, value in entries], LOG)
-    trail = changes.audit_trail(history.withColumn("at", F.col("change_seq")), ["key"], "at", ["value"])
+    timed = history.withColumn("at", F.col("change_seq"))
+    trail = changes.audit_trail(timed, ["key"], "at", ["value"])
     assert rows(trail, "version", "valid_from", "valid_to", "is_current", "changed_fields") == [
         (1, 1, 2, False, None),
         (2, 2, 4, False, ""),

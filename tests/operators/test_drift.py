@@ -12,7 +12,7 @@ def fit(spark, values, found, declared):
 
 
 def test_text_converts_only_if_it_plainly_is_the_declared_type(spark):
-    values = [(" -7 ", " TRUE "), ("1.5", "yes"), ("9223372036854775808", "1"), ("", ""), (None, None)]
+    values = [(" -7 ", " TRUE "), ("1.5", "yes"), (str(2**63), "1"), ("", ""), (None, None)]
     assert fit(spark, values, "id string, bot string", "id bigint, bot boolean") == [
         (-7, True, None),
         (None, None, {"id": "1.5", "bot": "yes"}),

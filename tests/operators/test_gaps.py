@@ -9,7 +9,8 @@ from tests.compare import rows
 
 
 def timed(spark, seconds):
-    values = spark.createDataFrame([("k", second) for second in seconds], "key string, second double")
+    entries = [("k", second) for second in seconds]
+    values = spark.createDataFrame(entries, "key string, second double")
     return values.select("key", F.timestamp_seconds("second").alias("at"))
 
 
@@ -19,7 +20,9 @@ def as_seconds(result, *columns):
 
 def test_missing_ranges_cross_block_borders(spark, large_scale):
     generator = random.Random(4)
-    numbers = [n for n in range(-5000, 13000) if generator.random() < 0.99 and n not in (4095, 8192)]
+    numbers = [
+        n for n in range(-5000, 13000) if generator.random() < 0.99 and n not in (4095, 8192)
+    ]
     numbers += [10**12, 2**63 - 2, 2**63 - 1]
     values = [("k", n) for n in [*numbers, *numbers[:99], None]] + [("lone", 7)]
     found = gaps.missing_ranges(spark.createDataFrame(values, "key string, n bigint"), ["key"], "n")
@@ -46,5 +49,6 @@ def test_spans_join_at_exactly_the_gap_and_no_later(spark):
 def test_rows_at_the_watermark_of_earlier_arrivals_are_dropped(spark):
     arrivals = [(1, 1000), (1, 0), (2, 900), (2, 901), (2, 5000), (7, 4900), (7, 4901)]
     events = spark.createDataFrame(arrivals, "arrival int, second int")
-    kept = drop_too_late(events.withColumn("at", F.timestamp_seconds("second")), "at", "arrival", 100)
+    timed = events.withColumn("at", F.timestamp_seconds("second"))
+    kept = drop_too_late(timed, "at", "arrival", 100)
     assert rows(kept, "second") == [(0,), (901,), (1000,), (4901,), (5000,)]

@@ -20,7 +20,8 @@ def skewed(spark):
     generator = random.Random(2)
     keys = generator.choices(["hot", None, *"abcdefgh"], [30, 10, *[1] * 8], k=2000)
     values = [generator.choice([None, None, generator.randint(-50, 50)]) for _ in keys]
-    return spark.createDataFrame(list(zip(keys, range(2000), values)), "key string, turn int, value int")
+    entries = list(zip(keys, range(2000), values, strict=True))
+    return spark.createDataFrame(entries, "key string, turn int, value int")
 
 
 def test_first_per_key_thins_rows_before_the_shuffle(skewed):
@@ -30,9 +31,11 @@ def test_first_per_key_thins_rows_before_the_shuffle(skewed):
 
 def test_total_order_puts_nulls_last_and_breaks_every_tie(spark):
     source = spark.createDataFrame(
-        [("k", "a", None), ("k", None, 1), ("k", "c", 1), ("k", "b", 1)], "key string, x string, y int"
+        [("k", "a", None), ("k", None, 1), ("k", "c", 1), ("k", "b", 1)],
+        "key string, x string, y int",
     )
-    assert rows(first_per_key(source, ["key"], total_order(source, ["key"], ["y"]))) == [("k", "b", 1)]
+    order = total_order(source, ["key"], ["y"])
+    assert rows(first_per_key(source, ["key"], order)) == [("k", "b", 1)]
 
 
 def test_a_small_lookup_is_broadcast(spark):
@@ -67,6 +70,7 @@ def test_sequences_equal_plain_windows_across_slices(skewed, large_scale, order)
         [order("turn")],
         previous={"neighbour": F.struct("value"), "last_rare": rare},
         total_before={"total": F.col("value"), "position": F.lit(1)},
+        following={"next_value": F.col("value"), "next_turn": F.col("turn")},
     )
     window = Window.partitionBy("key").orderBy(order("turn"))
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -75,6 +79,8 @@ def test_sequences_equal_plain_windows_across_slices(skewed, large_scale, order)
         "last_rare": F.last(rare, True).over(earlier),
         "total": F.zeroifnull(F.sum("value").over(earlier)),
         "position": F.row_number().over(window) - 1,
+        "next_value": F.lead("value").over(window),
+        "next_turn": F.lead("turn").over(window),
     }
     assert_same_rows(result, skewed.withColumns(expected))
 

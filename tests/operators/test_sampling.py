@@ -19,7 +19,9 @@ def test_small_strata_are_kept_whole_and_order_does_not_matter(spark):
 
 def test_every_row_has_the_same_chance_even_among_copies(spark):
     # In each of 300 strata, 30 of the 90 rows are exact copies of the value 0.
-    source = spark.range(27_000).selectExpr("id div 90 AS stratum", "greatest(id % 90 - 29, 0) AS value")
+    source = spark.range(27_000).selectExpr(
+        "id div 90 AS stratum", "greatest(id % 90 - 29, 0) AS value"
+    )
     drawn = [row.value for row in stratified_sample(source, ["stratum"], 10).collect()]
     assert len(drawn) == 3000
     assert drawn.count(0) == pytest.approx(1000, abs=90)

@@ -6,9 +6,10 @@ from sluicebox.sources.scratch import materialize
 
 
 def test_combined_sketches_count_shared_values_once(spark):
-    values = spark.range(300_000).select((F.col("id") % 7).alias("day"), (F.col("id") % 90_001).alias("v"))
+    values = spark.range(300_000).selectExpr("id % 7 AS day", "id % 90001 AS v")
     daily = values.groupBy("day").agg(sketches.distinct_sketch("v").alias("sketch"))
-    assert daily.agg(sketches.estimate_distinct("sketch")).first()[0] == pytest.approx(90_001, rel=0.03)
+    (estimate,) = daily.agg(sketches.estimate_distinct("sketch")).first()
+    assert estimate == pytest.approx(90_001, rel=0.03)
     assert daily.agg(F.max(F.length("sketch"))).first()[0] < 17_000
 
 
@@ -44,5 +45,6 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
 
 def test_an_empty_bloom_filter_holds_nothing(spark):
     keys = spark.createDataFrame([("a",), ("",), (None,)], "key string")
-    answers = sketches.might_contain(keys, "key", sketches.bloom_filter(keys.limit(0), "key"), "maybe")
+    empty = sketches.bloom_filter(keys.limit(0), "key")
+    answers = sketches.might_contain(keys, "key", empty, "maybe")
     assert [row.maybe for row in answers.collect()] == [False] * 3

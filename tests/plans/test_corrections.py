@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from sluicebox.plans.bronze.ingest import as_bronze
 from sluicebox.plans.corrections import apply, history
 from sluicebox.plans.corrections.backfill import merge_backfill
+from sluicebox.plans.corrections.mend import MENDED, events_won_by_mending
 from sluicebox.plans.corrections.queries import silver_destinations
 from sluicebox.plans.corrections.readmit import readmit
 from sluicebox.plans.gold import summaries
@@ -14,7 +15,7 @@ from sluicebox.plans.silver.refresh import full_refresh
 from sluicebox.sources.landing import ingest_files
 from sluicebox.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows
-from tests.events import SETTINGS, at, correction, event, land, log, raw
+from tests.events import NOON, SETTINGS, at, correction, epoch, event, land, log, raw, staged
 from tests.faults import failing_once
 
 
@@ -40,7 +41,11 @@ def test_corrections_move_events_and_an_older_one_undoes_nothing(warehouse, star
     with failing_once("silver_rejected"), pytest.raises(StreamingQueryException):
         arrive(correction(5, "update", "breaks", title=None), correction(6, "update", "heals"))
     arrive(correction(7, "delete", "goes"), correction(8, "delete", None))
-    arrive(correction(1, "update", "goes"), correction(2, "update", "breaks"), correction(3, "insert", "new"))
+    arrive(
+        correction(1, "update", "goes"),
+        correction(2, "update", "breaks"),
+        correction(3, "insert", "new"),
+    )
     assert silver(warehouse) == [
         (None, "rejected"),
         ("breaks", "rejected"),
@@ -55,7 +60,8 @@ def test_corrections_move_events_and_an_older_one_undoes_nothing(warehouse, star
 def test_merging_a_log_twice_writes_nothing_more(spark, warehouse, start_with):
     start_with(event("a"), event("a"), event("b"))
     for _ in range(2):
-        apply.merge_into_bronze(warehouse, log(spark, [correction(4, "update", "a", user=None)]), SETTINGS)
+        entries = log(spark, [correction(4, "update", "a", user=None)])
+        apply.merge_into_bronze(warehouse, entries, SETTINGS)
     merged = apply.bronze_with_change_seq(warehouse)
     assert rows(merged, "_event_id", "user", "change_seq") == [("a", None, 4), ("b", "Ann", None)]
     assert warehouse.table(BRONZE_CHANGES).version() == 2
@@ -63,7 +69,7 @@ def test_merging_a_log_twice_writes_nothing_more(spark, warehouse, start_with):
 
 def test_an_insert_repeated_in_a_later_run_is_appended_once(spark, warehouse, tmp_path):
     inserted = warehouse.table(apply.INSERTED_EVENTS)
-    first = [correction(1, "insert", "a"), correction(1, "insert", "a"), correction(2, "delete", "a")]
+    first = [*[correction(1, "insert", "a")] * 2, correction(2, "delete", "a")]
     for entries in (first, [first[0], correction(3, "insert", "a"), correction(4, "insert", None)]):
         land(tmp_path / "log", entries, CORRECTION_LOG)
         stream = ingest_files(spark, str(tmp_path / "log"), CORRECTION_LOG)
@@ -127,19 +133,57 @@ def test_only_rows_that_now_pass_everything_are_readmitted(warehouse, start_with
 
 def test_the_summary_follows_a_change_feed_group_by_group(spark, warehouse, start_with):
     valid = start_with(
-        event("a"), event("b"), event("c", wiki="gone"), event("d", wiki="still"), event("e", dt=None)
+        event("a"),
+        event("b"),
+        event("c", wiki="gone"),
+        event("d", wiki="still"),
+        event("e", dt=None),
     )
-    summary = summaries.refresh_edit_summary(warehouse, valid.read())
+    summary = summaries.update_edit_summary(warehouse)
     before = summary.read()
     entries = [correction(1, "update", "b", wiki="fresh"), correction(2, "delete", "c")]
     entries.append(correction(3, "update", "e", dt=None, length=None))
     feed = materialize(history.valid_change_feed(valid.read(), log(spark, entries), SETTINGS))
     for _ in range(2):
         history.apply_feed(valid, feed)
-        summaries.update_edit_summary(summary, valid.read(), feed)
+        summaries.update_edit_summary(warehouse)
         assert rows(summaries.mark_changed(before, summary.read())) == [
             ("aawiki", None, 1, 1, None, True),
             ("aawiki", at(0).date(), 1, 1, 20, True),
             ("fresh", at(0).date(), 1, 1, 20, True),
             ("still", at(0).date(), 1, 1, 20, False),
         ]
+    assert "still" not in {wiki for (wiki,) in rows(summary.read_changes(after=1), "wiki")}
+
+
+def test_the_summary_follows_appends_and_rests_when_nothing_changes(spark, warehouse, start_with):
+    valid = start_with(event("a"), event("b", at(1, day=2)))
+    summary = summaries.update_edit_summary(warehouse)
+    valid.append(staged(spark, [event("c", user="Bob")]))
+    summaries.update_edit_summary(warehouse)
+    valid.rewrite()
+    summaries.update_edit_summary(warehouse)
+    assert_same_rows(summary.read(), summaries.edit_summary(valid.read()))
+    assert [load.kind for load in summary.loads()] == ["replace", "merge"]
+
+
+def test_only_certain_slips_are_mended(spark):
+    landed = [
+        event("case", type=" EDIT"),
+        event("millis", timestamp=1000 * epoch(NOON) + 999, title="Al\x00pha"),
+        event("misfiled", dt=at(0, day=29).date()),
+        event("doubtful", timestamp=epoch(at(0, day=3))),
+        event("unknown type", type="external"),
+        event("still bad", type="EDIT", wiki=None),
+        event("had", type="EDIT"),
+        event("had"),
+        event(None, type="EDIT"),
+    ]
+    won = events_won_by_mending(raw(spark, landed * 2), SETTINGS)
+    assert rows(won, "_event_id", MENDED) == [
+        ("case", "type"),
+        ("millis", "title,timestamp"),
+        ("misfiled", "dt"),
+    ]
+    clean = ("edit", "Alpha", NOON, NOON.date())
+    assert rows(won, "type", "title", "timestamp", "dt") == [clean] * 3

@@ -31,6 +31,14 @@ def test_a_revert_comes_within_a_day_from_another_known_account(spark):
     assert rows(reverts, "_event_id", "revert_user", "seconds_to_revert") == [("1", "Bob", 86400)]
 
 
+def test_an_edit_war_ends_with_a_pause_of_over_a_day(spark):
+    times = [at(0, day=1), *(at(1, day=day) for day in (1, 2, 3)), at(1, 1, day=4), at(2, day=4)]
+    back = {"user": "Bob", "length_old": 120, "length_new": 100}
+    events = [event(f"{n}", when, **(back if n % 2 else {})) for n, when in enumerate(times)]
+    wars = pages.edit_wars(valid(spark, events))
+    assert rows(wars) == [("aawiki", "Alpha", at(1, day=1), at(1, day=3), 3)]
+
+
 def test_moves_are_followed_forward_in_time_on_one_wiki(spark):
     events = [
         move("0", 0, "Bé", "Earlier"),

@@ -13,7 +13,9 @@ from tests.events import at, event, valid
 
 def test_a_held_out_account_is_scored_by_its_pace_and_not_its_flag(spark):
     def account(name, ending, flag, pause):
-        return [event(f"{name}.{n}{ending}", at(1, 0, n * pause), user=name, bot=flag) for n in range(6)]
+        return [
+            event(f"{name}.{n}{ending}", at(1, 0, n * pause), user=name, bot=flag) for n in range(6)
+        ]
 
     events = [row for n in range(20) for row in account(f"bot{n}", "f", True, 2)]
     events += [row for n in range(20) for row in account(f"human{n}", "f", False, 5000)]
@@ -21,16 +23,19 @@ def test_a_held_out_account_is_scored_by_its_pace_and_not_its_flag(spark):
     events += account("unflagged", "f", None, 2)
     scored = {row.user: row for row in score_accounts(valid(spark, events)).collect()}
     assert scored["disguised"][1:3] == (False, True) and scored["unflagged"][1:3] == (None, False)
-    assert scored["disguised"].score == scored["unflagged"].score > 0.8 > 0.2 > scored["slandered"].score
+    assert scored["disguised"].score == scored["unflagged"].score > 0.8
+    assert scored["slandered"].score < 0.2
 
 
 def test_an_edit_scores_the_same_whatever_happens_later(spark):
     def page(name, day, user, reverted):
         first = event(name, at(1, day=day), title=name, user=user)
-        undo = event(f"{name} undo", at(2, day=day), title=name, user="Bob", length_old=120, length_new=100)
+        back = {"length_old": 120, "length_new": 100}
+        undo = event(f"{name} undo", at(2, day=day), title=name, user="Bob", **back)
         return [first, undo] if reverted else [first]
 
-    events = [row for n in range(40) for row in page(f"p{n}", 1, "~guest" if n % 2 else "Ann", n % 2)]
+    users = ["Ann", "~guest"]
+    events = [row for n in range(40) for row in page(f"p{n}", 1, users[n % 2], n % 2)]
     events += page("undone", 25, "~guest", True) + page("stays", 25, "~guest", False)
     events += page("trusted", 25, "Ann", False) + [event("bare", user=None, bot=None, length=None)]
     scored = {row[0]: row for row in score_edits(valid(spark, events), at(0, day=24)).collect()}
@@ -45,11 +50,12 @@ def test_a_single_outcome_gives_the_base_rate(spark):
 
 def test_the_forecast_learns_the_rhythm_and_sees_nothing_later(spark):
     events = [event(f"{day}.{n}", at(9, n, day=day)) for day in range(1, 15) for n in range(3)]
-    later = [event(f"later{n}", at(5, day=15), wiki=wiki) for n, wiki in enumerate(["aawiki", "new"])]
+    later = [event(f"later on {wiki}", at(5, day=15), wiki=wiki) for wiki in ("aawiki", "new")]
     period = (date(2024, 1, 1), date(2024, 1, 14))
     forecast = forecast_volume(valid(spark, events + later), *period)
     busy = rows(forecast.where("forecast_count > 0"), "hour_start", "forecast_count")
     assert busy == [(at(9, day=day), 3) for day in range(15, 22)]
-    assert rows(forecast.where("actual_count > 0"), "wiki", "hour_start") == [("aawiki", at(5, day=15))]
+    active = rows(forecast.where("actual_count > 0"), "wiki", "hour_start")
+    assert active == [("aawiki", at(5, day=15))]
     unaware = forecast_volume(valid(spark, events), *period)
     assert_same_rows(forecast.drop("actual_count"), unaware.drop("actual_count"))

@@ -6,22 +6,25 @@ import math
 import pandas as pd
 import pytest
 
-from sluicebox.plans.catalog import extract_queries
+from sluicebox.plans.catalog import all_queries
 from sluicebox.plans.definitions import SqlDefinitions
 from tests.compare import bag, records, rows, run_sql
 
+# The dirty rows are random, so there is nothing in them for a model to learn.
+on_ordinary_feed = pytest.mark.parametrize("extract", ["ordinary"], indirect=True)
+
 
 @pytest.fixture
-def query(spark, extracts):
-    return lambda name: extract_queries()[name](spark, str(extracts / "sf0.1")).toArrow()
+def query(spark, extract):
+    return lambda name: all_queries()[name](spark, str(extract)).toArrow()
 
 
 @pytest.fixture
-def exact(extracts):
+def exact(extract):
     definitions = SqlDefinitions()
     names = ("silver_staging", "valid_events", "gold_edit_reverts")
     known = ", ".join(f"{name} AS (\n{definitions.statement(name)})" for name in names)
-    return lambda select: run_sql(f"WITH {known} {select}", extracts / "sf0.1")
+    return lambda select: run_sql(f"WITH {known} {select}", extract)
 
 
 def area_under_curve(scored, label):
@@ -33,14 +36,16 @@ def area_under_curve(scored, label):
 
 def test_the_valid_stream_keeps_one_whole_accepted_copy_per_event(query, exact):
     kept = query("silver_valid_stream")
-    accepted = exact("FROM silver_staging WHERE _dq_failure_reasons = ''").drop("_dq_failure_reasons")
+    passing = exact("FROM silver_staging WHERE _dq_failure_reasons = ''")
+    accepted = passing.drop("_dq_failure_reasons")
     assert not bag(kept) - bag(accepted)
     assert rows(kept, "_event_id") == sorted(bag(accepted, "_event_id"))
 
 
 def test_the_review_sample_shows_real_rows_of_every_combination(query, exact):
     sample, rejected = query("rejected_review_sample"), exact("FROM silver_staging")
-    sizes = {reasons: size for (reasons,), size in bag(rejected, "_dq_failure_reasons").items() if reasons}
+    verdicts = bag(rejected, "_dq_failure_reasons")
+    sizes = {reasons: size for (reasons,), size in verdicts.items() if reasons}
     picks = [(name, n + 1, size) for name, size in sizes.items() for n in range(min(size, 20))]
     assert rows(sample, "_dq_failure_reasons", "pick", "stratum_rows") == sorted(picks)
     shown = sample.drop(["pick", "stratum_rows"])
@@ -48,13 +53,16 @@ def test_the_review_sample_shows_real_rows_of_every_combination(query, exact):
 
 
 def test_sized_table_has_one_file_per_small_date(query, exact):
-    figures = "dt, count(*), count(DISTINCT wiki), sum(length_new)::BIGINT, 1 AS files, count(*) AS n"
-    assert rows(query("write_sized_table")) == rows(exact(f"SELECT {figures} FROM valid_events GROUP BY dt"))
+    expected = exact("""
+        SELECT dt, count(*) AS n, count(DISTINCT wiki), sum(length_new)::BIGINT, 1, count(*)
+        FROM valid_events GROUP BY dt""")
+    assert rows(query("write_sized_table")) == rows(expected)
 
 
 def test_a_clustered_wiki_touches_few_files(query, exact):
     report = query("cluster_by_wiki_time")
-    expected = exact("SELECT wiki, count(*), min(meta_dt), max(meta_dt) FROM valid_events GROUP BY 1")
+    expected = exact("""
+        SELECT wiki, count(*), min(meta_dt), max(meta_dt) FROM valid_events GROUP BY 1""")
     assert rows(report.drop(["files_touched", "table_files"])) == rows(expected)
     (files,) = set(report["table_files"].to_pylist())
     assert files >= 8 and sum(report["files_touched"].to_pylist()) < report.num_rows + files
@@ -76,7 +84,8 @@ def test_latency_estimates_are_values_near_their_rank(query, exact):
     truth = exact("""
         SELECT _producer_instance, dt, list_sort(list(_ingestion_latency_seconds))
         FROM valid_events WHERE _ingestion_latency_seconds IS NOT NULL GROUP BY ALL""")
-    for found, (*group, values) in zip(rows(query("approx_latency_percentiles")), rows(truth), strict=True):
+    estimates = rows(query("approx_latency_percentiles"))
+    for found, (*group, values) in zip(estimates, rows(truth), strict=True):
         assert found[:3] == (*group, len(values))
         slack = 0.005 * len(values) + 1
         for estimate, fraction in zip(found[3:], (0.5, 0.95, 0.99), strict=True):
@@ -95,7 +104,8 @@ def test_hot_pages_keep_their_bounds(query, exact):
 
 def test_no_landed_id_is_taken_for_new(query, exact):
     truth = exact("""
-        SELECT _event_id, count(*), coalesce(_event_id IN (SELECT _event_id FROM recent_changes), false)
+        SELECT _event_id, count(*),
+            coalesce(_event_id IN (SELECT _event_id FROM recent_changes), false)
         FROM replayed_changes WHERE _event_id IS NOT NULL GROUP BY 1""")
     pairs = list(zip(rows(query("approx_seen_events")), rows(truth), strict=True))
     assert all(found[:2] == true[:2] and found[2] >= true[2] for found, true in pairs)
@@ -103,6 +113,7 @@ def test_no_landed_id_is_taken_for_new(query, exact):
     assert len(new) > 100 and sum(new) <= 0.02 * len(new)
 
 
+@on_ordinary_feed
 def test_bots_are_recognized_among_held_out_accounts(query, exact):
     scored = query("bot_account_classifier")
     labels = exact("""
@@ -113,16 +124,19 @@ def test_bots_are_recognized_among_held_out_accounts(query, exact):
     assert area_under_curve(scored, "label") > 0.9
 
 
+@on_ordinary_feed
 def test_reverts_are_foreseen_among_held_out_edits(query, exact):
     scored = query("revert_risk_model")
     labels = exact("""
-        SELECT _event_id, _event_id IN (SELECT _event_id FROM gold_edit_reverts), meta_dt >= '2024-01-24'
+        SELECT _event_id, _event_id IN (SELECT _event_id FROM gold_edit_reverts),
+            meta_dt >= '2024-01-24'
         FROM valid_events WHERE type = 'edit'""")
     assert rows(scored.drop("score")) == rows(labels)
     assert all(0 <= row["score"] <= 1 for row in records(scored))
     assert area_under_curve(scored, "reverted") > 0.75
 
 
+@on_ordinary_feed
 def test_the_forecast_beats_repeating_last_week(query, exact):
     counts = bag(exact("SELECT wiki, date_trunc('hour', meta_dt) AS hour FROM valid_events"))
     start, end = pd.Timestamp("2024-01-01"), pd.Timestamp("2024-01-24")
@@ -133,5 +147,6 @@ def test_the_forecast_beats_repeating_last_week(query, exact):
     assert [row[:3] for row in forecast] == [(w, h, counts[w, h]) for w in wikis for h in hours]
     actual, estimates = [row[2] for row in forecast], [row[3] for row in forecast]
     last_week = [counts[wiki, hour - pd.Timedelta(weeks=1)] for wiki, hour, *_ in forecast]
-    assert min(estimates) >= 0 and math.dist(estimates, actual) < 0.85 * math.dist(last_week, actual)
+    assert min(estimates) >= 0
+    assert math.dist(estimates, actual) < 0.85 * math.dist(last_week, actual)
     assert sum(estimates) == pytest.approx(7 * sum(training.values()) / 23, rel=0.1)

@@ -2,17 +2,25 @@
 
 import pytest
 
-from sluicebox.plans.catalog import extract_queries
+from sluicebox.plans.catalog import all_queries
 from sluicebox.plans.definitions import SqlDefinitions
 from tests.compare import assert_same_rows, run_sql
 
 DEFINITIONS = SqlDefinitions()
-QUERIES = {name: query for name, query in extract_queries().items() if name in DEFINITIONS}
+QUERIES = {name: query for name, query in all_queries().items() if name in DEFINITIONS}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, extracts, name):
-    extract = extracts / "sf0.01"
+def assert_as_defined(spark, name, extract):
     expected = run_sql(DEFINITIONS.statement(name), extract)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, str(extract)), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_an_ordinary_feed(spark, extracts, name):
+    assert_as_defined(spark, name, extracts / "sf0.01")
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_dirty_rows_with_the_plans_of_a_large_cluster(spark, dirty_extract, large_scale, name):
+    assert_as_defined(spark, name, dirty_extract)

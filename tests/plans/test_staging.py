@@ -31,7 +31,11 @@ CASES = {
     "unreadable ingestion time": ({"_ingested_at": ""}, "", "completeness"),
     "unknown type": ({"type": "external"}, "validity", "validity"),
     "type in upper case": ({"type": "EDIT"}, "validity", "validity"),
-    "no type and a control": ({"type": None, "title": "a\x00"}, "validity", "completeness+validity"),
+    "no type and a control": (
+        {"type": None, "title": "a\x00"},
+        "validity",
+        "completeness+validity",
+    ),
     "allowed controls": ({"title": "a\t\n\r\x7f"}, "", ""),
     "control in user": ({"user": "a\x01"}, "", "validity"),
     "new with a size": ({"type": "new"}, "accuracy", "accuracy"),
@@ -95,7 +99,9 @@ def test_session_settings_move_the_boundaries(spark):
     texts = {settings.FUTURE_TOLERANCE: "299", settings.ALLOWED_TYPES: "edit, external"}
     with overriding(spark, texts):
         custom = Settings.from_session(spark, CLOCK)
-    assert custom == Settings(CLOCK, future_tolerance_seconds=299, allowed_types=("edit", "external"))
+    assert custom == Settings(
+        CLOCK, future_tolerance_seconds=299, allowed_types=("edit", "external")
+    )
     judged = verdicts(spark, custom)
     assert (judged["at the future limit"], judged["unknown type"]) == ("accuracy", "")
     assert Settings.from_session(spark) == Settings()
@@ -130,4 +136,5 @@ def test_the_earliest_accepted_copy_is_the_valid_one(spark):
         event("", title="\U0001f600"),
         event("", title="Ａ"),
     ]
-    assert rows(valid(spark, events), "title") == [("earliest accepted",), ("least offset",), ("Ａ",)]
+    kept = rows(valid(spark, events), "title")
+    assert kept == [("earliest accepted",), ("least offset",), ("Ａ",)]

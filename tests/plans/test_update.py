@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from sluicebox.plans import update
 from sluicebox.plans.bronze.ingest import add_columns, start_ingest
 from sluicebox.plans.bronze.wiki_list import UNUSABLE_LINES, refresh_snapshot
+from sluicebox.plans.corrections.recover import recover_dropped
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
     BRONZE_REFERENCE,
@@ -58,7 +59,8 @@ def ids(warehouse, spec):
 
 
 def test_one_call_fills_four_tables_and_a_second_changes_nothing(warehouse, landing, snapshots):
-    events = arrow([event("a"), event("a"), event("b", title=None), event(None)]).drop(["dt", "hour"])
+    delivered = [event("a"), event("a"), event("b", title=None), event(None)]
+    events = arrow(delivered).drop(["dt", "hour"])
     land(landing / "dt=2024-01-30" / "hour=12", events)
     land(landing / "dt=__HIVE_DEFAULT_PARTITION__" / "hour=03", events.slice(0, 1))
     for _ in range(2):
@@ -75,7 +77,7 @@ def test_one_call_fills_four_tables_and_a_second_changes_nothing(warehouse, land
 
 @pytest.mark.parametrize("after_writing", [False, True])
 @pytest.mark.parametrize("table", ["bronze_changes", "silver_valid"])
-def test_a_crash_at_any_write_is_made_good_by_the_next_run(warehouse, deliver, table, after_writing):
+def test_the_next_run_makes_good_a_crash_at_any_write(warehouse, deliver, table, after_writing):
     with failing_once(table, after_writing), pytest.raises(StreamingQueryException):
         deliver(event("a"), event("bad", wiki=None))
     deliver(event("a"), event("b"))
@@ -85,9 +87,11 @@ def test_a_crash_at_any_write_is_made_good_by_the_next_run(warehouse, deliver, t
 
 def test_health_report_accounts_for_every_run(warehouse, deliver):
     deliver()
-    deliver(event("a", at(10)), event("a", at(10)), event("b", at(15)), event("x", at(23), wiki=None))
+    deliver(*[event("a", at(10))] * 2, event("b", at(15)), event("x", at(23), wiki=None))
     deliver()
-    deliver(event("late", at(13)), event("b", at(15)), event("a", at(14)), event("y", at(1), wiki=None))
+    deliver(
+        event("late", at(13)), event("b", at(15)), event("a", at(14)), event("y", at(1), wiki=None)
+    )
     assert rows(update.silver_health(warehouse)) == [
         (1, 0, 0, 0, 0, 0, None, None, 0),
         (2, 4, 3, 0, 2, 1, at(13), 36005, 1),
@@ -98,6 +102,31 @@ def test_health_report_accounts_for_every_run(warehouse, deliver):
     assert ids(warehouse, SILVER_REJECTED) == ["x", "y"]
 
 
+def test_health_figures_stay_exact_under_a_flood_of_copies(warehouse, deliver):
+    deliver(*(event("hot", at(10, minute)) for minute in range(50)))
+    deliver()
+    deliver(event("a", at(12)))
+    deliver(*(event("hot", at(9, 2 * minute)) for minute in range(50)), event("b", at(15)))
+    figures = ("run", "late_dropped", "written_rows", "duplicate_dropped", "remembered_ids")
+    assert rows(update.silver_health(warehouse), *figures) == [
+        (1, 0, 1, 49, 1),
+        (2, 0, 0, 0, 1),
+        (3, 0, 1, 0, 2),
+        (4, 31, 1, 19, 2),
+    ]
+
+
+def test_dropped_events_are_recovered_once_and_quarantined_ones_never(warehouse, deliver, landing):
+    noon = replace(SETTINGS, as_of=at(12))
+    deliver(event("a", at(11)), event("future", at(20)), settings=noon)
+    deliver(*[event("late", at(1))] * 2, event("a", at(1)), event("old", at(1, day=2)))
+    land(landing, [event("waiting", at(11))])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    sweeps = [recover_dropped(warehouse, SETTINGS, since) for since in (at(0).date(), None, None)]
+    assert [rows(sweep, "_event_id") for sweep in sweeps] == [[("late",)], [("old",)], []]
+    assert ids(warehouse, SILVER_VALID) == ["a", "late", "old", "waiting"]
+
+
 @pytest.mark.parametrize(("strict", "kept"), [(False, ["future"]), (True, ["ordinary"])])
 def test_strict_rules_guard_the_watermark_against_a_bad_clock(warehouse, deliver, strict, kept):
     settings = replace(SETTINGS, strict=strict)
@@ -125,7 +154,8 @@ def test_full_refresh_recovers_late_rows_and_the_stream_goes_on_after_it(warehou
 def test_drifted_values_are_rescued_and_can_become_columns(warehouse, landing, deliver):
     def drifted(event_id):
         table = arrow([event(event_id)]).drop(["id", "bot"])
-        return table.append_column("id", pa.array(["abc"])).append_column("comment", pa.array(["hi"]))
+        table = table.append_column("id", pa.array(["abc"]))
+        return table.append_column("comment", pa.array(["hi"]))
 
     land(landing, drifted("before"))
     deliver(event("plain"))
@@ -138,7 +168,8 @@ def test_drifted_values_are_rescued_and_can_become_columns(warehouse, landing, d
     land(landing, drifted("later"))
     deliver()
     warehouse.table(BRONZE_CHANGES).rewrite()
-    assert rows(warehouse.table(BRONZE_CHANGES).read(), "_event_id", "comment", "_rescued_data") == [
+    widened = warehouse.table(BRONZE_CHANGES).read()
+    assert rows(widened, "_event_id", "comment", "_rescued_data") == [
         ("before", "hi", '{"id":"abc"}'),
         ("later", "hi", '{"id":"abc"}'),
         ("plain", None, None),
@@ -183,8 +214,7 @@ def test_batch_metrics_show_a_backlog_shrinking(warehouse, landing):
     for _ in range(3):
         land(landing, [event("a")])
     query = start_ingest(warehouse, str(landing), SETTINGS, files_per_batch=1)
-    query.awaitTermination()
-    ProgressLog(warehouse).record("bronze", query)
+    ProgressLog(warehouse, "bronze", query).record_until_done()
     update.update_silver(warehouse, SETTINGS)
     metrics = update.stream_metrics(warehouse, str(landing)).where("input_rows > 0")
     assert rows(metrics, "stream", "batch_id", "input_rows", "backlog_files", "remembered_ids") == [

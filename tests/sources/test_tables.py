@@ -1,12 +1,13 @@
 from dataclasses import replace
 from datetime import date
+from itertools import combinations_with_replacement
 
 import pytest
 
 from sluicebox.plans.schemas import DATE, INT, TEXT, declare
 from sluicebox.sources.tables import TableSpec, Warehouse
 from sluicebox.streaming.sinks import resume_incremental
-from tests.compare import plan_of, rows
+from tests.compare import bag, plan_of, rows
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 SPEC = TableSpec(
@@ -34,7 +35,8 @@ def test_a_new_table_is_empty_and_described_in_the_catalog(spark, table):
     assert spark.table(table.name).columns == ["key", "day", "value"]
     assert rows(table.read()) == []
     assert spark.catalog.getTable(table.name).description == "Someone's things."
-    assert {"layer": "silver", "quality": "silver", "owner": "tests"}.items() <= table.tags().items()
+    expected = {"layer": "silver", "quality": "silver", "owner": "tests"}
+    assert expected.items() <= table.tags().items()
 
 
 def test_a_merge_replaces_all_earlier_rows_of_its_keys(spark, table, things):
@@ -52,7 +54,8 @@ def test_readers_keep_the_version_they_opened(table, things):
     table.merge(things(("a", MONDAY, 2)))
     table.replace(things(("z", MONDAY, 3)))
     assert rows(opened, "value") == [(1,)]
-    assert [rows(table.read(version), "value") for version in range(4)] == [[], [(1,)], [(2,)], [(3,)]]
+    history = [rows(table.read(version), "value") for version in range(4)]
+    assert history == [[], [(1,)], [(2,)], [(3,)]]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, things):
@@ -95,3 +98,56 @@ def test_streams_see_appends_but_neither_merges_nor_rewrites(warehouse, table, t
     table.append(things(("c", TUESDAY, 3)))
     resume_incremental(table.read_stream(), copy)
     assert rows(copy.read()) == [("a", MONDAY, 1), ("b", None, 2), ("c", TUESDAY, 3)]
+
+
+def test_compacting_some_dates_keeps_the_rows_and_leaves_other_files_alone(table, things):
+    for value in range(3):
+        table.append(things(*[(f"{day}{value}", day, value) for day in (MONDAY, TUESDAY, None)]))
+    table.merge(things((f"{TUESDAY}0", MONDAY, 9), (f"{MONDAY}0", TUESDAY, 9)))
+    before = table.read()
+    table.compact(MONDAY, MONDAY)
+    assert rows(table.read()) == rows(before)
+    new_files = set(table.read().inputFiles()) - set(before.inputFiles())
+    unread = set(before.inputFiles()) - set(table.read().inputFiles())
+    assert (len(new_files), len(unread)) == (1, 3)
+    assert all(f"day={MONDAY}" in file for file in new_files | unread)
+
+
+def test_the_change_feed_leads_from_any_version_to_any_later_one(table, things):
+    table.append(things(("a", MONDAY, 1), ("a", MONDAY, 1), (None, None, 2), ("b", MONDAY, 3)))
+    table.merge(things(("a", TUESDAY, 4), ("c", MONDAY, 5)), remove=things((None, None, None)))
+    table.rewrite()
+    table.merge(things(("c", None, 6)))
+    table.replace(things(("z", MONDAY, 7)))
+    states = [bag(table.read(version)) for version in range(6)]
+    for old, new in combinations_with_replacement(range(6), 2):
+        state = states[old].copy()
+        for (operation, *row), times in bag(table.read_changes(old, new)).items():
+            state[tuple(row)] += times if operation == "insert" else -times
+        assert state == states[new]
+
+
+def test_a_merge_of_many_rows_of_one_key_reads_in_linear_time(spark, table):
+    copies = spark.range(300_000).selectExpr("'hot' AS key", "NULL AS day", "1 AS value")
+    table.append(copies)
+    table.merge(copies)
+    assert table.read().count() == 300_000
+
+
+def test_any_label_survives_as_a_folder_name(table, things):
+    label = "week 3/2024: 50% ~done-é"
+    table.append(things(("a", MONDAY, 1)), label)
+    assert table.labels() == [label]
+    assert rows(table.read_labelled(label)) == rows(table.read()) == [("a", MONDAY, 1)]
+
+
+def test_a_database_cannot_describe_two_folders(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="describes"):
+        Warehouse(spark, str(tmp_path / "another"), warehouse.database)
+
+
+def test_a_warehouse_may_have_a_space_in_its_path(spark, warehouse, things, tmp_path):
+    for _ in range(2):
+        spaced = Warehouse(spark, f"{tmp_path}/our tables/", f"{warehouse.database}_spaced")
+        spaced.table(SPEC).append(things(("a", MONDAY, 1)))
+    assert spaced.table(SPEC).read().count() == 2

@@ -68,9 +68,20 @@ def test_nothing_is_late_in_the_first_batch(feed):
     assert rows(feed.table.read()) == events("A 10:00", day="1969-07-20")
 
 
-def test_copies_of_a_hot_event_are_thinned_per_split(feed):
+def test_copies_of_a_hot_event_are_spread_over_all_tasks(spark, feed):
     for _ in range(4):
         feed.deliver(events("A 10:00") * 5000)
-    final, first = feed.run(files_per_batch=None).recentProgress[0].stateOperators
+    feed.run(files_per_batch=None)
     assert rows(feed.table.read()) == events("A 10:00")
-    assert final.numRowsUpdated == 1 and first.numRowsUpdated <= 4
+    state = spark.read.format("statestore").load(feed.table.checkpoint("append"))
+    assert state.select("partition_id").distinct().count() == 8
+    assert state.count() < 300
+
+
+def test_a_hot_event_passes_if_any_copy_is_on_time_and_its_late_copies_are_counted(feed):
+    feed.deliver(events("A 15:00"))
+    feed.run()
+    feed.deliver(events("B 13:00, C 12:00") * 400 + events("B 13:01") + events("B 09:00") * 400)
+    (state,) = feed.run().recentProgress[0].stateOperators
+    assert rows(feed.table.read()) == events("A 15:00, B 13:01")
+    assert state.numRowsDroppedByWatermark == 1200

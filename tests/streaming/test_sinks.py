@@ -1,6 +1,8 @@
 """Failures at the worst moments neither lose rows nor repeat them."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sluicebox.plans.schemas import LONG, TIME, declare
 from sluicebox.sources.landing import ingest_files
+from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import TableSpec
-from sluicebox.streaming.sinks import route_stream, upsert_stream
+from sluicebox.streaming.sinks import route_stream, start_stream, upsert_stream
 from tests.compare import rows
 from tests.events import land
 from tests.faults import failing_once
@@ -30,7 +33,7 @@ def test_a_retried_batch_has_the_same_clock_and_skips_finished_tables(warehouse,
     spec = TableSpec("odd", "silver", "", declare(n=LONG, judged_at=TIME))
     odd, even = warehouse.table(spec), warehouse.table(replace(spec, name="even"))
     stream = deliver(1, 2, 3, 4).withColumn("judged_at", F.current_timestamp())
-    routes = [(stream.where("n % 2 = 1"), odd), (stream.where("n % 2 = 0"), even)]
+    routes = {odd: stream.where("n % 2 = 1"), even: stream.where("n % 2 = 0")}
     with failing_once("even"), pytest.raises(StreamingQueryException):
         route_stream(routes).awaitTermination()
     assert (odd.read().count(), even.read().count()) == (2, 0)
@@ -42,10 +45,24 @@ def test_a_retried_batch_has_the_same_clock_and_skips_finished_tables(warehouse,
 
 def test_state_survives_a_failure_after_the_write(warehouse, deliver):
     counts = warehouse.table(TableSpec("counts", "gold", "", declare(n=LONG, count=LONG), ("n",)))
-    totals = deliver(1, 1, None).groupBy("n").count()
+    totals = deliver(1, 1, 7, None).groupBy("n").count()
     with failing_once("counts", after_writing=True), pytest.raises(StreamingQueryException):
         upsert_stream(totals, counts).awaitTermination()
     deliver(1, 2, None)
     upsert_stream(totals, counts).awaitTermination()
-    assert rows(counts.read()) == [(None, 2), (1, 3), (2, 1)]
+    assert rows(counts.read()) == [(None, 2), (1, 3), (2, 1), (7, 1)]
     assert counts.version() == 2
+
+
+def test_a_batch_leaves_no_intermediate_files_behind(warehouse, deliver):
+    table, steps = warehouse.table(TableSpec("numbers", "gold", "", NUMBERS)), []
+
+    def write(batch, label):
+        stored = materialize(batch)
+        steps.extend(Path(urlparse(file).path) for file in stored.inputFiles())
+        table.append(stored, label)
+
+    start_stream(deliver(1, 2), write, table, "copy").awaitTermination()
+    assert rows(table.read()) == [(1,), (2,)]
+    assert steps and not any(file.exists() for file in steps)
+    assert (table.home / "pending").children() == []

@@ -1,5 +1,6 @@
 from uuid import uuid4
 
+import pytest
 from pyarrow import parquet
 
 from sluicebox.cli import main
@@ -7,34 +8,56 @@ from sluicebox.plans.schemas import CORRECTION_LOG
 from sluicebox.plans.settings import ALLOWED_TYPES
 from sluicebox.session import overriding
 from tests.compare import rows
-from tests.events import correction, event, land
+from tests.events import at, correction, event, land
 
 
 def test_a_warehouse_is_kept_from_the_command_line(spark, tmp_path, capsys):
-    database = f"test_{uuid4().hex}"
+    database, warehouse = f"test_{uuid4().hex}", tmp_path / "warehouse"
+    landing, snapshots = tmp_path / "landing", tmp_path / "snapshots"
 
-    def run(command, *folders):
-        paths = [str(tmp_path / name) for name in ("warehouse", *folders)]
-        main([command, *paths, "--database", database, "--as-of", "2024-01-31"])
+    def run(*arguments):
+        main([*map(str, arguments), "--database", database, "--as-of", "2024-01-31"])
+        return capsys.readouterr().out
 
-    land(tmp_path / "landing", [event("kept"), event("deleted"), event("readmitted", type="move")])
+    land(landing, [event("kept"), event("deleted"), event("readmitted", type="move")])
     land(tmp_path / "log", [correction(1, "delete", "deleted")], CORRECTION_LOG)
     land(tmp_path / "refetched", [event("backfilled")])
-    (tmp_path / "snapshots").mkdir()
-    run("update", "landing", "snapshots")
-    run("refresh")
-    run("correct", "log")
-    run("backfill", "refetched", "first")
+    snapshots.mkdir()
+    run("refresh", warehouse)
+    run("update", warehouse, landing, snapshots)
+    land(landing, [event("late", at(0, day=1), title="Old")])
+    run("update", warehouse, landing, snapshots)
+    run("correct", warehouse, tmp_path / "log")
+    run("backfill", warehouse, tmp_path / "refetched", "first")
     with overriding(spark, {ALLOWED_TYPES: "edit,move"}):
-        run("readmit")
-    for command in ("compact", "health", "summary"):
-        run(command)
+        run("readmit", warehouse)
+    run("recover", warehouse)
+    run("widen", warehouse, "comment string")
+    run("compact", warehouse)
+    run("compact", warehouse, "--first-day", "2024-01-30")
     stored = spark.sql(f"SELECT _event_id FROM {database}.silver_valid")
-    assert rows(stored) == [("backfilled",), ("kept",), ("readmitted",)]
-    assert "silver_rejected" in capsys.readouterr().out
+    assert rows(stored) == [("backfilled",), ("kept",), ("late",), ("readmitted",)]
+    assert "comment" in spark.table(f"{database}.bronze_changes").columns
+    assert "silver_rejected" in run("summary", warehouse)
+    assert "late_dropped" in run("health", warehouse)
+    assert "rows_per_second" in run("metrics", warehouse, landing)
+    assert "|delete " in run("changes", warehouse, "silver_valid", 2)
+    top = run("query", "gold_top_pages", warehouse, "--last-day", "2024-01-29")
+    assert "Old" in top and "Alpha" not in top
 
 
 def test_a_query_result_is_written_to_a_folder(spark, tmp_path):
     land(tmp_path / "recent_changes.parquet", [event("a"), event("b", user="Bob")])
     main(["query", "gold_page_edit_summary", str(tmp_path), "--output", str(tmp_path / "out")])
     assert rows(parquet.read_table(tmp_path / "out"), "total_edits", "unique_editors") == [(2, 2)]
+
+
+def test_a_range_of_days_is_never_silently_ignored(spark, tmp_path):
+    with pytest.raises(ValueError, match="only a warehouse"):
+        main(["query", "gold_top_pages", str(tmp_path), "--first-day", "2024-01-30"])
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["list"])
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "silver_staging" in listed and all(listed.values())
