@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName
 
+UNDECIDED = "_undecided"
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
@@ -29,3 +31,20 @@ def total_order(rows: DataFrame, keys: Sequence[str], first: Sequence[str]) -> l
     """Ascending by ``first`` and then by all other columns, so that row order never decides."""
     rest = [name for name in rows.columns if name not in (*keys, *first)]
     return [F.asc_nulls_last(name) for name in (*first, *rest)]
+
+
+def leading_values(
+    rows: DataFrame, keys: Sequence[str], ranks: Sequence[Column], columns: Sequence[str]
+) -> DataFrame:
+    """Per key, some columns of the row with the least integer ``ranks``, NULLs last.
+
+    `UNDECIDED` marks the keys for which several rows lead and differ in those columns. The ranks
+    are inverted bit by bit, so that a maximum finds the greatest values among the leading rows.
+    """
+    order = [part for rank in ranks for part in (F.isnull(rank).cast("int"), F.zeroifnull(rank))]
+    values = F.struct(*columns).alias("values")
+    bounds = rows.groupBy(*keys).agg(
+        F.min(F.struct(*order, values))["values"].alias("_least"),
+        F.max(F.struct(*map(F.bitwise_not, order), values))["values"].alias("_greatest"),
+    )
+    return bounds.select(*keys, "_least.*", F.expr("_least != _greatest").alias(UNDECIDED))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import all_of
+from sluicebox.functions.columns import ColumnOrName, all_of
 from sluicebox.sources.scratch import estimated_bytes, materialize
 
 # Session settings, with their defaults.
@@ -35,6 +35,14 @@ def lookup_join(
     return _join(facts, lookup, [*on, "_salt"], how, where).drop("_salt")
 
 
+def day_numbers(rows: DataFrame, day: ColumnOrName) -> list[int]:
+    """The dates that occur among the rows, as days since 1970. The calendar bounds their number.
+
+    As a literal filter they prune the date folders of the table that the rows are joined to.
+    """
+    return rows.agg(F.collect_set(F.unix_date(day))).first()[0]
+
+
 def _salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

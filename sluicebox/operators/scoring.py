@@ -7,6 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.columns import named
 from sluicebox.sources.scratch import materialize
 
 
@@ -15,27 +16,41 @@ def fit_and_score(
 ) -> DataFrame:
     """Train a random forest on the labelled rows that are not held out, and ``score`` every row.
 
-    Features are numbers of 0 or more, or flags; an unknown one is coded as -1, which trees can
-    split off. With fewer than two outcomes to learn from, all rows get the smoothed base rate.
+    Features are flags or numbers of 0 or more. They are rounded to a grid, and the rows of a cell
+    become one weighted example, so the forest learns from all rows but passes over few. With fewer
+    than two outcomes to learn from, every row gets the smoothed base rate.
     """
-    values = [F.coalesce(value.cast("double"), F.lit(-1.0)) for value in features.values()]
-    examples = materialize(rows.select(key, label, held_out, F.array(*values).alias("_values")))
-    examples = examples.withColumns(
-        {"_features": array_to_vector("_values"), "_label": F.col(label).cast("double")}
+    measured = rows.select(key, label, held_out, *named(features))
+    cell = F.array(*(_on_grid(F.col(name).cast("double")) for name in features))
+    examples = materialize(measured.select(key, label, held_out, cell.alias("_cell")))
+    cells = materialize(
+        examples.where(~F.col(held_out) & F.isnotnull(label))
+        .groupBy("_cell")
+        .agg(F.count_if(label).alias("_positive"), F.count("*").alias("_rows"))
     )
-    training = examples.where(~F.col(held_out) & F.isnotnull(label))
-    positive, total = training.agg(F.count_if(label), F.count("*")).first()
+    positive, total = cells.agg(*(F.zeroifnull(F.sum(name)) for name in cells.columns[1:])).first()
     if positive in (0, total):
         base_rate = F.lit((positive + 1) / (total + 2))
         return examples.select(key, label, held_out, base_rate.alias("score"))
-    # Regressing on 0 and 1 makes each prediction a probability.
+    # Regressing on each cell's share of positives makes every prediction a probability.
     forest = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol="_label",
+        featuresCol="_cell",
+        labelCol="_share",
+        weightCol="_rows",
         predictionCol="score",
         numTrees=30,
         maxDepth=7,
-        minInstancesPerNode=5,
+        minWeightFractionPerNode=min(5 / total, 0.25),
+        bootstrap=False,
         seed=0,
     )
-    return forest.fit(training).transform(examples).select(key, label, held_out, "score")
+    as_vector = {"_cell": array_to_vector("_cell")}
+    model = forest.fit(cells.withColumns(as_vector | {"_share": F.expr("_positive / _rows")}))
+    # Rounded, because sums of weighted shares can stray beyond 0 and 1 in their last digit.
+    score = F.round("score", 9).alias("score")
+    return model.transform(examples.withColumns(as_vector)).select(key, label, held_out, score)
+
+
+def _on_grid(value: Column) -> Column:
+    """The nearest power of two. Zero stays, and unknown becomes -1, which trees can split off."""
+    return F.when(value > 0, F.pow(2, F.round(F.log2(value)))).when(value == 0, 0.0).otherwise(-1.0)

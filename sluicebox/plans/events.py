@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.plans.schemas import EVENT_ID
+from sluicebox.plans.schemas import EVENT_ID, LATENCY, PRODUCER
 
 PAGE = ("wiki", "title")
 
@@ -13,6 +13,10 @@ PUBLICATION_ORDER = ("meta_dt", EVENT_ID)
 # What an event says, as opposed to how it was delivered.
 CONTENT = ("type", "title", "user", "bot", "wiki", "timestamp", "length_old", "length_new")
 
+# The columns that reports use: those on who did what and when, and those on how fast it came.
+ACTIVITY = ("type", "wiki", "title", "user", "bot", "meta_dt", "length_old", "length_new", "dt")
+TIMING = ("wiki", PRODUCER, "meta_dt", LATENCY, "_is_late_arrival", "_silver_loaded_at", "dt")
+
 
 def is_type(*types: str) -> Column:
     """Whether the event is of one of these types."""

@@ -11,13 +11,14 @@ from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
     BRONZE_REFERENCE,
     CORRECTION_LOG,
+    EVENT_ID,
     LANDING,
     SILVER_REJECTED,
     SILVER_VALID,
     WIKI_SNAPSHOT,
 )
 from sluicebox.plans.settings import Settings
-from sluicebox.plans.silver.refresh import valid_events
+from sluicebox.plans.silver.refresh import valid_columns, valid_events
 from sluicebox.plans.silver.staging import stage
 from sluicebox.session import apply_defaults
 from sluicebox.sources.files import Location, escape_glob
@@ -80,8 +81,10 @@ class Extract:
         """`staged` as a stream."""
         return stage(self.stream("recent_changes", LANDING), self.settings)
 
-    def valid(self) -> DataFrame:
-        """The first accepted delivery of every event."""
+    def valid(self, *columns: str) -> DataFrame:
+        """The first accepted delivery of every event: whole, or its id and some columns."""
+        if columns:
+            return valid_columns(self.changes(), self.settings, columns)
         return valid_events(self.staged())
 
     def rejected(self, since: date | None = None) -> DataFrame:
@@ -92,7 +95,8 @@ class Extract:
     def store_valid(self, warehouse: Warehouse, spec: TableSpec = SILVER_VALID) -> Table:
         """Fill a warehouse's valid table, or one of fewer columns, with the valid events."""
         table = warehouse.table(spec)
-        table.replace(self.valid())
+        columns = [name for name in spec.schema.names if name != EVENT_ID]
+        table.replace(self.valid() if spec is SILVER_VALID else self.valid(*columns))
         return table
 
 
@@ -122,9 +126,10 @@ class StoredFeed:
         """Every bronze event with its verdict under today's settings."""
         return stage(self.changes(), self.settings)
 
-    def valid(self) -> DataFrame:
-        """The rows of the valid table."""
-        return self._events(SILVER_VALID)
+    def valid(self, *columns: str) -> DataFrame:
+        """The rows of the valid table: whole, or their id and some columns."""
+        events = self._events(SILVER_VALID)
+        return events.select(EVENT_ID, *columns) if columns else events
 
     def rejected(self, since: date | None = None) -> DataFrame:
         """The rows of the rejected table, of all dates or from one on."""

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.corrections.history import apply_feed, valid_change_feed
+from sluicebox.plans.events import ACTIVITY, PAGE
 from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.gold import categories, editors, pages, summaries
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import Warehouse
 
+_WITH_EXTRA_FIELDS = ("type", *PAGE, "meta_dt", "_extra_fields")
+
 
 def gold_page_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: edits, distinct editors and growth, one row per wiki and day.
@@ -15,7 +18,7 @@ def gold_page_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Only valid edits count. The result is stored as a gold table and read back.
     """
     summary = Warehouse.scratch(spark).table(summaries.EDIT_SUMMARY)
-    summary.replace(summaries.edit_summary(open_feed(spark, data_dir).valid()))
+    summary.replace(summaries.edit_summary(open_feed(spark, data_dir).valid(*ACTIVITY)))
     return summary.read()
 
 
@@ -38,52 +41,52 @@ def gold_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Editors are counted anew at each level, since one account works on many wikis.
     """
     feed = open_feed(spark, data_dir)
-    return summaries.project_rollup(feed.valid(), feed.wiki_snapshots())
+    return summaries.project_rollup(feed.valid(*ACTIVITY), feed.wiki_snapshots())
 
 
 def gold_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each wiki's attention goes: its ten pages with the most edits, ranked."""
-    return pages.top_pages(open_feed(spark, data_dir).valid())
+    return pages.top_pages(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def gold_edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely vandalism and mistakes: one row per edit that the page's next editor took back."""
-    return pages.edit_reverts(open_feed(spark, data_dir).valid())
+    return pages.edit_reverts(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def gold_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that may need protecting: one row per run of three or more reverts close together."""
-    return pages.edit_wars(open_feed(spark, data_dir).valid())
+    return pages.edit_wars(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def page_move_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to find a renamed page today: one row per move, with the title its chain ends at."""
-    return pages.resolve_moves(open_feed(spark, data_dir).valid())
+    return pages.resolve_moves(open_feed(spark, data_dir).valid(*_WITH_EXTRA_FIELDS))
 
 
 def gold_editor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the editors are: one row per account, with its output, reach and home wiki."""
-    return editors.editor_profiles(open_feed(spark, data_dir).valid())
+    return editors.editor_profiles(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def gold_rolling_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each community: active, trailing-week and new editors per wiki and day."""
-    return editors.rolling_editors(open_feed(spark, data_dir).valid())
+    return editors.rolling_editors(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def gold_editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether newcomers stay: one row per wiki, week of joining and number of weeks since."""
-    return editors.editor_retention(open_feed(spark, data_dir).valid())
+    return editors.editor_retention(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def coediting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who works with whom: one row per wiki and human editor, with their connected group."""
-    return editors.coediting_groups(open_feed(spark, data_dir).valid())
+    return editors.coediting_groups(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def gold_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category holds now: one row per member that was added and not removed since."""
-    return categories.category_members(open_feed(spark, data_dir).valid())
+    return categories.category_members(open_feed(spark, data_dir).valid(*_WITH_EXTRA_FIELDS))
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:

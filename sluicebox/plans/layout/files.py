@@ -44,7 +44,7 @@ def compact_landing(spark: SparkSession, landing: str, target: str) -> DataFrame
 
 
 def cluster_by_wiki(valid: DataFrame, target: str) -> DataFrame:
-    """Write stored valid events sorted by wiki and time, and report the files of each wiki."""
+    """Write valid events sorted by wiki and time, and report the files of each wiki."""
     cluster_files(valid, target, ["wiki", "meta_dt", EVENT_ID])
     written = _with_file(scan_partitioned(valid.sparkSession, target, valid.schema))
     return written.groupBy("wiki").agg(

@@ -15,7 +15,7 @@ def write_sized_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_by_wiki_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export sorted for reading one wiki at a time: one row per wiki, with its file count."""
-    return cluster_by_wiki(materialize(open_feed(spark, data_dir).valid()), _new_target(spark))
+    return cluster_by_wiki(open_feed(spark, data_dir).valid(), _new_target(spark))
 
 
 def landing_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from sluicebox.sources.tables import Warehouse
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulse of each wiki for a live dashboard: one row of counts per wiki and hour."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
+    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
     totals.start_hourly_activity(warehouse, events, extract.wiki_snapshots()).awaitTermination()
     return warehouse.table(tables.HOURLY_ACTIVITY).read()
 
@@ -23,7 +23,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaking news and disputes: one row per page and sliding hour with five edits or more."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
+    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
     start_trending_pages(warehouse, events).awaitTermination()
     return warehouse.table(tables.TRENDING_PAGES).read()
 
@@ -31,7 +31,7 @@ def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long people work at a stretch: one row per session, ended by a half-hour pause."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
+    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
     start_editor_sessions(warehouse, events).awaitTermination()
     return warehouse.table(tables.EDITOR_SESSIONS).read()
 
@@ -39,7 +39,7 @@ def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon new pages are looked at: one row per edit by someone else within two hours."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.ACTIVITY).read_stream()
+    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
     start_new_page_followups(warehouse, events).awaitTermination()
     return warehouse.table(tables.NEW_PAGE_FOLLOWUPS).read()
 
@@ -50,7 +50,7 @@ def stream_page_state_upsert(spark: SparkSession, data_dir: str, batches: int =
     The events are worked off in several batches, as after a long stop.
     """
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    valid = extract.store_valid(warehouse, tables.ACTIVITY)
+    valid = extract.store_valid(warehouse, tables.VALID_ACTIVITY)
     events = valid.read_stream(files_per_batch=math.ceil(len(valid.read().inputFiles()) / batches))
     totals.start_page_state(warehouse, events).awaitTermination()
     return warehouse.table(tables.PAGE_STATE).read()

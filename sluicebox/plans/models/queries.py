@@ -4,6 +4,7 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.plans.events import ACTIVITY
 from sluicebox.plans.feeds import open_feed
 from sluicebox.plans.models.bots import score_accounts
 from sluicebox.plans.models.reverts import score_edits
@@ -19,7 +20,7 @@ def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A quarter of the accounts are ``held_out`` from training, so that the model can be checked.
     """
-    return score_accounts(open_feed(spark, data_dir).valid())
+    return score_accounts(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def revert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def revert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Edits after `LAST_TRAINING_DAY` are ``held_out`` from training.
     """
     held_out_from = datetime.combine(_day(spark, LAST_TRAINING_DAY) + timedelta(days=1), time())
-    return score_edits(open_feed(spark, data_dir).valid(), held_out_from)
+    return score_edits(open_feed(spark, data_dir).valid(*ACTIVITY), held_out_from)
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per wiki and hour of the week after `LAST_TRAINING_DAY`, beside the actual count.
     """
     training_days = _day(spark, FIRST_TRAINING_DAY), _day(spark, LAST_TRAINING_DAY)
-    return forecast_volume(open_feed(spark, data_dir).valid(), *training_days)
+    return forecast_volume(open_feed(spark, data_dir).valid("wiki", "meta_dt"), *training_days)
 
 
 def _day(spark: SparkSession, setting: tuple[str, str]) -> date:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.times import in_utc
 from sluicebox.operators.profiles import profile_columns, unicode_variants
+from sluicebox.plans.events import ACTIVITY, TIMING
 from sluicebox.plans.feeds import open_feed
 from sluicebox.plans.monitoring import deliveries, rejections, timeliness, watermarks
 from sluicebox.plans.silver.extra_fields import key_profile
@@ -57,7 +58,7 @@ def rejected_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How punctual each producer is: its share of late valid events, one row per day."""
-    return timeliness.late_arrival_rate(open_feed(spark, data_dir).valid())
+    return timeliness.late_arrival_rate(open_feed(spark, data_dir).valid(*TIMING))
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two rows per wiki: from publication to the producer, and from publication to silver.
     """
-    return timeliness.latency_summary(open_feed(spark, data_dir).valid())
+    return timeliness.latency_summary(open_feed(spark, data_dir).valid(*TIMING))
 
 
 def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per producer and day, with how far its median latency lies from that of the others.
     """
-    return timeliness.clock_offsets(open_feed(spark, data_dir).valid())
+    return timeliness.clock_offsets(open_feed(spark, data_dir).valid(*TIMING))
 
 
 def watermark_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a long watermark delay costs: ids in state at the peak, one row per candidate."""
-    return watermarks.peak_state(open_feed(spark, data_dir).valid())
+    return watermarks.peak_state(open_feed(spark, data_dir).valid("meta_dt"))
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per date, whose input equals its rejected, duplicate and valid rows together.
     """
     feed = open_feed(spark, data_dir)
-    return deliveries.row_counts(feed.staged(), feed.valid())
+    return deliveries.row_counts(feed.staged(), feed.valid("dt"))
 
 
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_length_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost events: one row per edit that starts from a size its page was not left at."""
-    return deliveries.length_breaks(open_feed(spark, data_dir).valid())
+    return deliveries.length_breaks(open_feed(spark, data_dir).valid(*ACTIVITY))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The declared schemas of the feed and of the four bronze and silver tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql.types import (
     ArrayType,
@@ -26,7 +26,9 @@ LATENCY = "_ingestion_latency_seconds"
 LOADED_AT = "_bronze_loaded_at"
 
 
-def declare(*parts: StructType, required: Collection[str] = (), **columns: DataType) -> StructType:
+def declare(
+    *parts: Iterable[StructField], required: Collection[str] = (), **columns: DataType
+) -> StructType:
     """A schema of the fields of ``parts`` and then ``columns``, NOT NULL where ``required``."""
     own = [StructField(name, kind, name not in required) for name, kind in columns.items()]
     return StructType([field for part in parts for field in part] + own)

@@ -1,13 +1,18 @@
 """Rebuilding the silver tables from all of bronze."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sluicebox.operators.dedup import first_per_key, total_order
+from sluicebox.operators.dedup import UNDECIDED, first_per_key, leading_values, total_order
+from sluicebox.operators.joins import lookup_join
 from sluicebox.operators.quality import accepted_rows, rejected_rows
 from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, SILVER_REJECTED, SILVER_VALID
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.staging import stage
 from sluicebox.sources.loads import REPLACE
+from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import Table, Warehouse, write_together
 
 _COVERS = "bronze."
@@ -24,6 +29,23 @@ def valid_events(staged: DataFrame) -> DataFrame:
     return first_deliveries(accepted_rows(staged))
 
 
+def valid_columns(bronze: DataFrame, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    """The id and some columns of `valid_events`, without reading or shuffling the others.
+
+    The others only decide between copies of the same ingestion time and offset. They are read in
+    a second pass, and only if there are events for which that choice makes a difference.
+    """
+    ranks = [F.unix_micros("_ingested_at"), F.col("meta_offset")]
+    accepted = accepted_rows(stage(bronze, settings))
+    leading = materialize(leading_values(accepted, [EVENT_ID], ranks, columns))
+    decided = leading.where(~F.col(UNDECIDED)).drop(UNDECIDED)
+    undecided = leading.where(UNDECIDED).select(EVENT_ID)
+    if undecided.isEmpty():
+        return decided
+    copies = stage(lookup_join(bronze, undecided, [EVENT_ID], "left_semi"), settings)
+    return decided.union(materialize(valid_events(copies).select(decided.columns)))
+
+
 def rebuild_silver(warehouse: Warehouse, staged: DataFrame, bronze_version: int = 0) -> Table:
     """Replace both silver tables with the staged rows, and return the valid one.
 

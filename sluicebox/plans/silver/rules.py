@@ -1,5 +1,7 @@
 """The quality rules for change events. They apply to the rows of `staging.prepare`."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from sluicebox.plans.schemas import EVENT_ID
 from sluicebox.plans.settings import Settings
 
 
-def event_rules(settings: Settings) -> list[Rule]:
+# Cached, since building the rules takes hundreds of calls to the JVM and streams do it per batch.
+@lru_cache(maxsize=8)
+def event_rules(settings: Settings) -> tuple[Rule, ...]:
     """The rules in force: the default ones, and the strict ones if the settings ask for them."""
-    return default_rules(settings) + (strict_rules(settings) if settings.strict else [])
+    return (*default_rules(settings), *(strict_rules(settings) if settings.strict else ()))
 
 
 def default_rules(settings: Settings) -> list[Rule]:

@@ -68,7 +68,7 @@ def write_dirty_extract(folder: Path, seed: int = 0, size: int = 900) -> Path:
         }
         for _ in range(size // 30)
     ]
-    land(folder / "recent_changes.parquet", events(size))
+    land(folder / "recent_changes.parquet", events(size) + _edit_war(size // 100))
     land(folder / "replayed_changes.parquet", events(size // 3))
     land(folder / "drifted_changes.parquet", _drifted(generator, arrow(events(size // 10))))
     land(folder / "bronze_corrections.parquet", log + log[::4], CORRECTION_LOG)
@@ -109,6 +109,14 @@ def _dirty_event(generator: random.Random, ids: int) -> dict:
     return _damaged(generator, row) if generator.random() < 0.4 else row
 
 
+def _edit_war(turns: int) -> list[dict]:
+    sides = [{"user": "Ann"}, {"user": "Bob", "length_old": 120, "length_new": 100}]
+    return [
+        event(f"war {turn}", at(turn // 2, day=12), title="Disputed", **sides[turn % 2])
+        for turn in range(turns)
+    ]
+
+
 def _damaged(generator: random.Random, row: dict) -> dict:
     name = generator.choice(list(DAMAGE))
     value = generator.choice(DAMAGE[name])

@@ -7,11 +7,14 @@ import pytest
 
 from sluicebox.operators.quality import REASONS, accepted_rows, rejected_rows
 from sluicebox.plans import settings
+from sluicebox.plans.events import ACTIVITY, TIMING
+from sluicebox.plans.feeds import Extract
 from sluicebox.plans.schemas import JUDGED_EVENT
 from sluicebox.plans.settings import Settings
+from sluicebox.plans.silver.refresh import valid_columns
 from sluicebox.session import overriding
-from tests.compare import plan_of, rows
-from tests.events import CLOCK, NOON, SETTINGS, at, epoch, event, iso, staged, valid
+from tests.compare import assert_same_rows, plan_of, rows
+from tests.events import CLOCK, NOON, SETTINGS, at, epoch, event, iso, raw, staged, valid
 
 ALL = "completeness+validity+accuracy+consistency"
 LIMIT = {"timestamp": epoch(CLOCK) + 300, "dt": CLOCK.date(), "hour": 0}
@@ -138,3 +141,25 @@ def test_the_earliest_accepted_copy_is_the_valid_one(spark):
     ]
     kept = rows(valid(spark, events), "title")
     assert kept == [("earliest accepted",), ("least offset",), ("Ａ",)]
+
+
+def test_columns_that_are_not_asked_for_still_break_ties(spark):
+    events = [
+        event("tied", title="A", user="winner"),
+        event("tied", title="B", user="loser"),
+        event("tied with a null", title="A", user=None),
+        event("tied with a null", title="B", user="loser"),
+        event("extreme", meta_offset=2**63 - 1, user="winner"),
+        event("extreme", meta_offset=None, user="loser"),
+    ]
+    assert rows(valid_columns(raw(spark, events), SETTINGS, ["user"])) == [
+        ("extreme", "winner"),
+        ("tied", "winner"),
+        ("tied with a null", None),
+    ]
+
+
+@pytest.mark.parametrize("columns", [ACTIVITY, TIMING, ["hour"]])
+def test_some_columns_of_the_valid_events_equal_those_of_whole_rows(spark, dirty_extract, columns):
+    extract = Extract(spark, str(dirty_extract))
+    assert_same_rows(extract.valid(*columns), extract.valid().select("_event_id", *columns))
