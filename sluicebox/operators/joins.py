@@ -9,7 +9,7 @@ from sluicebox.functions.columns import ColumnOrName, all_of
 from sluicebox.sources.scratch import estimated_bytes, materialize
 
 # Session settings, with their defaults.
-BROADCAST_BYTES = ("sluicebox.join.broadcast_bytes", str(32 * 1024 * 1024))
+BROADCAST_BYTES = ("sluicebox.join.broadcast_bytes", str(16 * 1024 * 1024))
 ROWS_PER_TASK = ("sluicebox.join.rows_per_task", "1000000")
 
 

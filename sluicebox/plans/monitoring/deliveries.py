@@ -9,7 +9,7 @@ from sluicebox.operators.quality import accepted_rows, is_rejected
 from sluicebox.operators.sequences import in_sequence
 from sluicebox.operators.shape import flatten_structs
 from sluicebox.plans.events import CONTENT, PAGE, PUBLICATION_ORDER, page_writes
-from sluicebox.plans.schemas import EVENT_ID, PRODUCER
+from sluicebox.plans.schemas import EVENT_ID, LOADED_AT, PRODUCER
 
 
 def row_counts(staged: DataFrame, valid: DataFrame) -> DataFrame:
@@ -28,6 +28,23 @@ def row_counts(staged: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def rows_per_load(bronze: DataFrame) -> DataFrame:
+    """What each batch of the ingestion added to each date, which shows how far back it reached."""
+    return bronze.groupBy(LOADED_AT, "dt").agg(
+        F.count("*").alias("row_count"), F.count_distinct(EVENT_ID).alias("distinct_events")
+    )
+
+
+def rows_per_event(valid: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each event id's rows in the two silver tables, to check them after an incident."""
+    in_valid = valid.select(EVENT_ID, F.lit(True).alias("is_valid"))
+    in_either = in_valid.union(rejected.select(EVENT_ID, F.lit(False)))
+    return in_either.groupBy(EVENT_ID).agg(
+        F.count_if("is_valid").alias("valid_rows"),
+        F.count_if(~F.col("is_valid")).alias("rejected_rows"),
+    )
+
+
 def duplicate_deliveries(staged: DataFrame, watermark_seconds: int = 2 * HOUR) -> DataFrame:
     """Events accepted more than once, and whether the copies differ or outlast the watermark."""
     content = F.struct(*CONTENT)

@@ -19,8 +19,12 @@ from sluicebox.streaming.progress import ProgressLog, read_progress
 
 def update(warehouse: Warehouse, landing: str, snapshots: str, settings: Settings) -> None:
     """Bring all four tables up to date and stop. A rerun handles only new landing files."""
-    update_bronze(warehouse, landing, settings)
-    refresh_snapshot(warehouse, snapshots, settings)
+    ingest = ProgressLog(warehouse, "bronze", start_ingest(warehouse, landing, settings))
+    try:
+        # The wiki list does not depend on the events, so it is refreshed while they stream in.
+        refresh_snapshot(warehouse, snapshots, settings)
+    finally:
+        ingest.record_until_done()
     update_silver(warehouse, settings)
 
 

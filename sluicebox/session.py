@@ -25,8 +25,9 @@ _PREFERRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# A local disk renames atomically by itself, and Hadoop already keeps checksums of its files.
+# A local disk lists faster than a job starts, renames atomically, and has Hadoop's checksums.
 _ON_LOCAL_DISK = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

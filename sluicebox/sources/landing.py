@@ -1,11 +1,13 @@
 """Reading a landing folder of Parquet files, in batch or as they arrive."""
 
 import hashlib
+import posixpath
 import re
 from collections.abc import Iterator
 
-from pyarrow import parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyarrow import ArrowException, parquet
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -42,7 +44,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def discover_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """`list_files` as a stream, each file once, whatever schema it has.
 
-    Executors read each file's footer and add its ``rows`` and a digest of its ``schema``.
+    Executors read each file's footer and add its ``rows`` and a digest of its ``schema``. Both are
+    NULL where PyArrow cannot read it, as on storage that only Spark's own connectors reach.
     """
     reader = _file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     files = reader.load(escape_glob(path), "binaryFile", _FILE_LISTING).drop("content")
@@ -55,11 +58,29 @@ def read_by_schema(files: DataFrame, base_path: str) -> Iterator[DataFrame]:
     A single scan would drop unknown columns and fail on a column of conflicting type. Only the
     batch's file names are collected, which any file stream holds anyway.
     """
-    by_schema: dict[str, list[str]] = {}
+    reader = files.sparkSession.read.option("basePath", base_path)
+    by_schema: dict[str | None, list[str]] = {}
     for path, schema in files.select("path", "schema").collect():
         by_schema.setdefault(schema, []).append(escape_glob(path))
+    undescribed = by_schema.pop(None, [])
     for paths in by_schema.values():
-        yield files.sparkSession.read.option("basePath", base_path).parquet(*paths)
+        yield reader.parquet(*paths)
+    if undescribed:
+        # A writer gives its files similar names, so this order keeps like schemas together.
+        yield from _read_mergeable(reader, sorted(undescribed, key=posixpath.basename))
+
+
+def _read_mergeable(reader: DataFrameReader, paths: list[str]) -> Iterator[DataFrame]:
+    """Have Spark merge the files' schemas, halving the list for as long as they conflict."""
+    try:
+        merged = reader.parquet(*paths, mergeSchema=True)
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+        yield from _read_mergeable(reader, paths[: len(paths) // 2])
+        yield from _read_mergeable(reader, paths[len(paths) // 2 :])
+    else:
+        yield merged
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -69,12 +90,12 @@ def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStream
 
 def _footer(path: Column) -> Column:
     # Defined in here so that it is shipped by value and executors need not have this package.
-    def describe(location: str) -> tuple[str, int]:
+    def describe(location: str) -> tuple[str | None, int | None]:
         arrow_location = re.sub("^s3a:", "s3:", location).removeprefix("file:")
         try:
             footer = parquet.read_metadata(arrow_location)
-        except (OSError, ValueError) as error:
-            raise OSError(f"cannot read the Parquet footer of {location}") from error
+        except (OSError, ArrowException):
+            return None, None
         schema = footer.schema.to_arrow_schema().remove_metadata()
         return hashlib.sha256(schema.serialize()).hexdigest(), footer.num_rows
 

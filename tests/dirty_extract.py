@@ -69,7 +69,7 @@ def write_dirty_extract(folder: Path, seed: int = 0, size: int = 900) -> Path:
         for _ in range(size // 30)
     ]
     land(folder / "recent_changes.parquet", events(size) + _edit_war(size // 100))
-    land(folder / "replayed_changes.parquet", events(size // 3))
+    land(folder / "replayed_changes.parquet", events(size))
     land(folder / "drifted_changes.parquet", _drifted(generator, arrow(events(size // 10))))
     land(folder / "bronze_corrections.parquet", log + log[::4], CORRECTION_LOG)
     land(folder / "wiki_reference.parquet", listed, WIKI_SNAPSHOT)

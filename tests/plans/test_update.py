@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -21,6 +22,7 @@ from sluicebox.plans.schemas import (
     declare,
 )
 from sluicebox.plans.silver.refresh import full_refresh
+from sluicebox.sources.tables import Warehouse
 from sluicebox.streaming.progress import ProgressLog
 from tests.compare import rows
 from tests.events import SETTINGS, arrow, at, event, land
@@ -177,6 +179,20 @@ def test_drifted_values_are_rescued_and_can_become_columns(warehouse, landing, d
     assert ids(warehouse, SILVER_VALID) == ["before", "later", "plain"]
 
 
+def test_the_update_works_on_storage_that_only_hadoop_can_reach(spark, tmp_path, snapshots):
+    mount = uuid4().hex
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+    for number in range(5):
+        plain = arrow([event(f"{number}")]).drop(["id", "dt", "hour"])
+        delivery = plain.append_column("id", pa.array([str(number) if number % 2 else number]))
+        land(tmp_path / "in" / "dt=2024-01-30" / "hour=12", delivery)
+    root = f"viewfs://{mount}/data"
+    remote = Warehouse(spark, f"{root}/tables", f"test_{mount}")
+    update.update(remote, f"{root}/in", f"{root}/snapshots", SETTINGS)
+    assert rows(remote.table(SILVER_VALID).read(), "id", "hour") == [(n, 12) for n in range(5)]
+
+
 def test_an_unreadable_landing_file_stops_ingestion_by_name(warehouse, landing):
     # Not Parquet, on purpose for this test.
     (landing / "torn.parquet").write_text("torn")
