@@ -69,6 +69,11 @@ def _update(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> N
         live.watch()
 
 
+def _ingest(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> None:
+    """Take new landing files into bronze, and no further."""
+    update.update_bronze(warehouse, arguments.landing, settings)
+
+
 def _refresh(warehouse: Warehouse, settings: Settings, _: Arguments) -> None:
     """Rebuild both silver tables from all of bronze."""
     full_refresh(warehouse, settings)
@@ -163,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = "the folder of landed Parquet files"
     options = on_warehouse(_update, landing=landing, snapshots="the folder of wiki list snapshots")
     options.add_argument("--every", help="keep running, with a batch this often, say '1 minute'")
+    on_warehouse(_ingest, landing=landing)
     on_warehouse(_gold)
     on_warehouse(_refresh)
     on_warehouse(_correct, log="the folder of the correction log")

@@ -28,7 +28,8 @@ def fit_and_score(
         .groupBy("_cell")
         .agg(F.count_if(label).alias("_positive"), F.count("*").alias("_rows"))
     )
-    positive, total = cells.agg(*(F.zeroifnull(F.sum(name)) for name in cells.columns[1:])).first()
+    sums = cells.agg(F.zeroifnull(F.sum("_positive")), F.zeroifnull(F.sum("_rows")))
+    positive, total = sums.first()
     if positive in (0, total):
         base_rate = F.lit((positive + 1) / (total + 2))
         return examples.select(key, label, held_out, base_rate.alias("score"))

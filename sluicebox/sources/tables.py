@@ -12,6 +12,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,9 @@ from sluicebox.sources.scratch import scratch_folder
 _TABLE = "_table"
 _REMOVED = "_removed"
 
+# A running stream and a reader of its table may both find the catalog behind the folders.
+_CATALOG_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -104,14 +108,15 @@ class Table:
         self.spec = spec
         self._folder = self.home / "loads"
         self._dataset = f"{quoted(warehouse.database)}.{quoted(spec.name + '_loads')}"
-        self._published = ddl.read_tags(self.spark, self.name)
+        self._published: dict[str, str] = {}
         self._declare()
 
     def loads(self) -> list[Load]:
         """Every write so far, oldest first. The folders decide, and the catalog follows them."""
-        names = (child.partition("=") for child in self._folder.children())
-        loads = [Load.parse(value) for column, _, value in names if column == LOAD]
-        self._publish(loads)
+        with _CATALOG_LOCK:
+            names = (child.partition("=") for child in self._folder.children())
+            loads = [Load.parse(value) for column, _, value in names if column == LOAD]
+            self._publish(loads)
         return loads
 
     def version(self) -> int:
@@ -207,8 +212,8 @@ class Table:
 
     def compact(self, first_day: date, last_day: date) -> None:
         """Store the rows of some dates afresh in large files, without reading the other dates."""
-        rows = self.read().where(F.col(self.spec.date_column).between(first_day, last_day))
-        write_together(COMPACT, {self: rows}, f"{first_day}.{last_day}")
+        days = f"{first_day}.{last_day}"
+        write_together(COMPACT, {self: self.read().where(self._on_days(days))}, days)
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Widen the table for good: it has these columns whichever spec it is opened with."""
@@ -245,14 +250,17 @@ class Table:
         version = last_version(loads)
         state = {"version": str(version), "columns": str(len(self.spec.schema))}
         tags = {"layer": self.spec.layer, "quality": self.spec.layer, **self.spec.tags, **state}
-        if tags.items() <= self._published.items():
+        if tags == self._published:
             return
-        missing = version - int(self._published.get("version", 0))
+        known = self.tags()
+        missing = version - int(known.get("version", 0))
         if missing == 1:
             ddl.add_partitions(self.spark, self._dataset, self._partitions(loads[-1]))
         elif missing:
             self.spark.catalog.recoverPartitions(self._dataset)
-        ddl.replace_view(self.spark, self.name, self._current_rows(loads), self.spec.comment, tags)
+        if not tags.items() <= known.items():
+            query = self._current_rows(loads)
+            ddl.replace_view(self.spark, self.name, query, self.spec.comment, tags)
         self._published = tags
 
     def _partitions(self, load: Load) -> list[str]:
@@ -264,13 +272,16 @@ class Table:
     def _current_rows(self, loads: list[Load]) -> str:
         """SQL for the rows since the last whole copy, less the folders compacted since."""
         in_force = since_last(loads, REPLACE, REWRITE)
-        wanted = ["true"]
-        for load in in_force:
-            if load.kind == COMPACT:
-                first, last = (f"DATE '{day}'" for day in load.label.split("."))
-                covered = f"{quoted(self.spec.date_column)} BETWEEN {first} AND {last}"
-                wanted.append(f"({after_version(load.version - 1)} OR ({covered}) IS NOT TRUE)")
-        return self._unsuperseded(in_force, " AND ".join(wanted))
+        compacted = [
+            f"NOT {after_version(load.version - 1)} AND {self._on_days(load.label)}"
+            for load in in_force
+            if load.kind == COMPACT
+        ]
+        return self._unsuperseded(in_force, f"({' OR '.join(compacted or ['false'])}) IS NOT TRUE")
+
+    def _on_days(self, label: str) -> str:
+        first, last = label.split(".")
+        return f"{quoted(self.spec.date_column)} BETWEEN DATE '{first}' AND DATE '{last}'"
 
     def _unsuperseded(self, loads: list[Load], folders: str) -> str:
         """SQL for the rows in some folders of these loads whose key no later merge has touched."""

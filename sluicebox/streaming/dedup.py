@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +55,16 @@ def _surplus_lane(keys: Sequence[str]) -> Column:
     """A lane for all but the newest copy of each key that is hot within an Arrow batch."""
 
     # Defined in here so that it is shipped by value and executors need not have this package.
-    def lanes(key: pd.DataFrame, micros: pd.Series) -> pd.Series:
-        copies = micros.groupby([key[name] for name in key], dropna=False, sort=False)
-        age = copies.rank(method="first", ascending=False).astype("Int32")
-        return (age % _LANES).where((age > 1) & (copies.transform("size") >= _HOT_COPIES))
+    def lanes(key: pa.Array, micros: pa.Array) -> pa.Array:
+        group = np.zeros(len(key), np.int64)
+        for part in key.flatten():
+            codes = part.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            _, group = np.unique(group * len(key) + codes, return_inverse=True)
+        copies = np.bincount(group)
+        newest = np.lexsort((micros.to_numpy(), group))[copies.cumsum() - 1]
+        surplus = copies[group] >= _HOT_COPIES
+        surplus[newest] = False
+        return pa.array(surplus.cumsum() % _LANES, pa.int32(), mask=~surplus)
 
-    assign = F.pandas_udf(lanes, "int").asNondeterministic()
+    assign = F.arrow_udf(lanes, "int").asNondeterministic()
     return assign(F.struct(*keys), F.unix_micros(_EVENT_TIME))

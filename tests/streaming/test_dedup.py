@@ -10,7 +10,7 @@ from sluicebox.sources.landing import ingest_files
 from sluicebox.sources.tables import TableSpec
 from sluicebox.streaming.dedup import dedup_events, event_watermark
 from sluicebox.streaming.sinks import resume_incremental
-from tests.compare import rows
+from tests.compare import bag, rows
 from tests.events import land
 
 SPEC = TableSpec("events", "silver", "", declare(key=TEXT, at=TIME))
@@ -85,3 +85,11 @@ def test_a_hot_event_passes_if_any_copy_is_on_time_and_its_late_copies_are_count
     (state,) = feed.run().recentProgress[0].stateOperators
     assert rows(feed.table.read()) == events("A 15:00, B 13:01")
     assert state.numRowsDroppedByWatermark == 1200
+
+
+def test_odd_keys_are_never_taken_for_copies_of_each_other(feed):
+    keys = [None, "", *(f"a\x00{number}" for number in range(9)), "\u00e9", "e\u0301"]
+    noon = datetime(2024, 1, 30, 12)
+    feed.deliver([(key, noon) for key in keys * 5])
+    feed.run()
+    assert bag(feed.table.read(), "key") == {(key,): 1 for key in keys}

@@ -24,6 +24,7 @@ def test_a_warehouse_is_kept_from_the_command_line(spark, tmp_path, capsys):
     land(tmp_path / "refetched", [event("backfilled")])
     snapshots.mkdir()
     run("refresh", warehouse)
+    run("ingest", warehouse, landing)
     run("update", warehouse, landing, snapshots)
     land(landing, [event("late", at(0, day=1), title="Old")])
     run("update", warehouse, landing, snapshots)
@@ -35,6 +36,7 @@ def test_a_warehouse_is_kept_from_the_command_line(spark, tmp_path, capsys):
     run("widen", warehouse, "comment string")
     run("compact", warehouse)
     run("compact", warehouse, "--first-day", "2024-01-30")
+    run("compact", warehouse, "--last-day", "2024-01-29")
     stored = spark.sql(f"SELECT _event_id FROM {database}.silver_valid")
     assert rows(stored) == [("backfilled",), ("kept",), ("late",), ("readmitted",)]
     assert "comment" in spark.table(f"{database}.bronze_changes").columns
