@@ -1,7 +1,5 @@
 """The live streams, run to the end of an extract in a scratch warehouse."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.feeds import Extract
@@ -44,18 +42,6 @@ def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(tables.NEW_PAGE_FOLLOWUPS).read()
 
 
-def stream_page_state_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The present state of every page: one row each, with its size and last editor.
-
-    The events are worked off in several batches, as after a long stop.
-    """
-    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    valid = extract.store_valid(warehouse, tables.VALID_ACTIVITY)
-    events = valid.read_stream(files_per_batch=math.ceil(len(valid.read().inputFiles()) / batches))
-    totals.start_page_state(warehouse, events).awaitTermination()
-    return warehouse.table(tables.PAGE_STATE).read()
-
-
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's health as it comes in: one row of rejections and lateness per ingestion hour."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)

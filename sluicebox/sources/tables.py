@@ -172,9 +172,7 @@ class Table:
             went.select(F.lit(DELETE), "*")
         )
 
-    def read_stream(
-        self, after: int | None = None, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def read_stream(self, after: int | None = None) -> DataFrame:
         """Stream appended rows, leaving out merges and rewrites.
 
         Starts after the given version, or else with the rows of the latest replacement.
@@ -183,7 +181,7 @@ class Table:
             after, kinds = max(0, last_version(self.loads(), REPLACE) - 1), (APPEND, REPLACE)
         else:
             kinds = (APPEND,)
-        files = ingest_files(self.spark, self._folder.path, self._stored_schema(), files_per_batch)
+        files = ingest_files(self.spark, self._folder.path, self._stored_schema())
         return files.where(f"{after_version(after)} AND {of_kind(*kinds)}").select(self._columns())
 
     def appended_files(self) -> DataFrame:
