@@ -113,7 +113,7 @@ def silver_health(warehouse: Warehouse) -> DataFrame:
 
 def silver_batches(warehouse: Warehouse) -> DataFrame:
     """Where the rows of each micro-batch of the silver stream went, and the state it left."""
-    return batch_accounts(_silver_progress(warehouse))
+    return batch_accounts(_silver_progress(warehouse).orderBy("started_at"))
 
 
 def stream_metrics(warehouse: Warehouse, landing: str) -> DataFrame:
