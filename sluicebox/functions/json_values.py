@@ -42,8 +42,3 @@ def typed_value(value: Column, data_type: DataType) -> Column:
         if isinstance(data_type, family):
             return F.when(F.schema_of_variant(value) == kind, converted)
     return converted
-
-
-def text_value(value: Column) -> Column:
-    """A JSON string, decoded; NULL for any other value."""
-    return typed_value(value, StringType())

@@ -10,7 +10,6 @@ from sluicebox.functions.columns import ColumnOrName, as_column
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 # Epoch seconds of the years 1 to 9999, which every consumer can represent.
 CALENDAR_EPOCHS = (-62_135_596_800, 253_402_300_799)

@@ -20,6 +20,7 @@ from sluicebox.operators.quality import accepted_rows
 from sluicebox.plans.schemas import EVENT_ID, LONG, SILVER_EVENT, TEXT, declare
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.staging import stage
+from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import Table, TableSpec
 
 VALID_CHANGES = TableSpec(
@@ -50,16 +51,16 @@ AUDITED_FIELDS = (
 
 
 def corrected_only(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows of events that the log corrects."""
-    corrected = latest_changes(corrections, [EVENT_ID]).select(EVENT_ID)
-    return lookup_join(rows, corrected, [EVENT_ID], "left_semi")
+    """The rows of events that the log names."""
+    named = corrections.select(EVENT_ID).dropna().distinct()
+    return lookup_join(rows, named, [EVENT_ID], "left_semi")
 
 
 def valid_change_feed(valid: DataFrame, corrections: DataFrame, settings: Settings) -> DataFrame:
     """What the corrections do to the valid events. Only corrected events are compared."""
-    winners = latest_changes(corrections, [EVENT_ID])
+    winners = materialize(latest_changes(corrections, [EVENT_ID]))
     after = accepted_rows(stage(without_deletes(winners), settings))
-    feed = derive_changes(corrected_only(valid, corrections), after, [EVENT_ID])
+    feed = derive_changes(corrected_only(valid, winners), after, [EVENT_ID])
     return feed.join(winners.select(EVENT_ID, CHANGE_SEQ), EVENT_ID)
 
 

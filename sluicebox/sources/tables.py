@@ -328,7 +328,8 @@ def address(parts: Mapping[Table, DataFrame], remove: DataFrame | None = None) -
     """Rows for several tables, and keys to remove from them all, as one batch or stream."""
     addressed = []
     for table, rows in parts.items():
-        name = F.lit(table.spec.name).alias(_TABLE)
+        # Spark would take a plain literal out of the sort, and then sort by the folders alone.
+        name = F.explode(F.lit([table.spec.name])).alias(_TABLE)
         addressed.append(conform_schema(rows, table.spec.schema).select("*", name))
         if remove is not None:
             addressed.append(remove.select(*table.spec.keys, F.lit(True).alias(_REMOVED), name))

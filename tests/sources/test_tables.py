@@ -1,11 +1,14 @@
 from dataclasses import replace
 from datetime import date
 from itertools import combinations_with_replacement
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow import parquet
 
 from sluicebox.plans.schemas import DATE, INT, TEXT, declare
-from sluicebox.sources.tables import TableSpec, Warehouse
+from sluicebox.sources.loads import APPEND
+from sluicebox.sources.tables import TableSpec, Warehouse, write_together
 from sluicebox.streaming.sinks import resume_incremental
 from tests.compare import bag, plan_of, rows
 
@@ -79,6 +82,20 @@ def test_a_date_filter_prunes_partitions(table, things):
     assert "day=2024-01-02" in plan and "day=2024-01-01" not in plan
 
 
+@pytest.mark.parametrize("names", [["alone"], ["one", "other"]])
+def test_each_date_gets_one_sorted_file(spark, warehouse, names):
+    tables = [warehouse.table(replace(SPEC, name=name, sort_by=("value",))) for name in names]
+    shuffled = spark.range(500, numPartitions=5).selectExpr(
+        "'k' AS key", "DATE '2024-01-01' + int(id % 2) AS day", "hash(id) AS value"
+    )
+    write_together(APPEND, dict.fromkeys(tables, shuffled))
+    for table in tables:
+        files = [urlparse(file).path for file in table.read().inputFiles()]
+        stored = [parquet.ParquetFile(file).read()["value"].to_pylist() for file in files]
+        assert [len(values) for values in stored] == [250, 250]
+        assert all(values == sorted(values) for values in stored)
+
+
 def test_piled_up_merges_are_folded_in(warehouse, things):
     table = warehouse.table(replace(SPEC, merges_per_rewrite=3))
     for value in range(3):
