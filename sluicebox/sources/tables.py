@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from sluicebox.functions.columns import quoted
 from sluicebox.operators.changes import CHANGE_OP, DELETE, INSERT
 from sluicebox.operators.shape import conform_schema, union_by_name
-from sluicebox.session import apply_defaults
+from sluicebox.session import apply_defaults, overriding
 from sluicebox.sources import ddl
 from sluicebox.sources.files import Location, temporary_folder
 from sluicebox.sources.landing import ingest_files, list_files
@@ -45,6 +45,9 @@ from sluicebox.sources.scratch import scratch_folder
 _TABLE = "_table"
 _REMOVED = "_removed"
 
+# Each date gets its own file anyway, so even a small write is faster spread over many tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # A running stream and a reader of its table may both find the catalog behind the folders.
 _CATALOG_LOCK = Lock()
 
@@ -345,6 +348,7 @@ def write_addressed(kind: str, rows: DataFrame, tables: Sequence[Table], label:
     if layout.sort_by:
         rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
     with temporary_folder(tables[0].home / "pending") as pending:
-        rows.write.partitionBy(*folders).parquet(pending.path)
+        with overriding(rows.sparkSession, _SMALL_TASKS if layout.date_column else {}):
+            rows.write.partitionBy(*folders).parquet(pending.path)
         for table in tables:
             table.adopt(pending / f"{_TABLE}={table.spec.name}", kind, label)
