@@ -35,6 +35,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def spare_names(taken: Iterable[str], *stems: str) -> list[str]:
+    """Names for working columns that differ from all the taken ones, whatever their case."""
+    lowered, prefix = {name.lower() for name in taken}, "_"
+    while any((prefix + stem).lower() in lowered for stem in stems):
+        prefix += "_"
+    return [prefix + stem for stem in stems]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The SQL ``OR`` of one or more conditions."""
     return reduce(operator.or_, conditions)

@@ -1,6 +1,7 @@
 """Iterative graph jobs. Each step goes to shared storage, so a lost executor costs one step."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import lookup_join, pair_join
+from sluicebox.sources.code import supply_package
 from sluicebox.sources.scratch import materialize
 
 EDGES_IN_MEMORY = 1_000_000
@@ -52,7 +54,7 @@ def shortest_paths(edges: DataFrame, within: Sequence[str], source: str, target:
         first_legs = longest.select(*within, source, F.col(target).alias("_via"))
         second_legs = known.withColumnRenamed(source, "_via")
         newest = materialize(
-            lookup_join(first_legs, second_legs, [*within, "_via"], "inner")
+            pair_join(first_legs, second_legs, [*within, "_via"])
             .groupBy(*pair)
             .agg((F.min("depth") + reach).alias("depth"))
             .join(known, pair, "left_anti")
@@ -67,10 +69,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_IN_MEMORY) -
     Tasks contract equal ranges of the edges, at most ``chunk_edges`` at a time. A node that turns
     up in several chunks links their roots, and those links are the next, much smaller graph.
     """
+    supply_package(edges.sparkSession)
     remaining = materialize(edges.toDF("node", "root").dropna().distinct())
     levels = []
     while True:
-        local = materialize(_contract(remaining.repartitionByRange("node", "root"), chunk_edges))
+        ranges = remaining.repartitionByRange("node", "root")
+        local = materialize(ranges.mapInArrow(partial(_contract, chunk_edges), ranges.schema))
         least = materialize(local.groupBy("node").agg(F.min("root").alias("root")))
         levels.append(least)
         remaining = materialize(
@@ -88,31 +92,33 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_IN_MEMORY) -
     return roots
 
 
-def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    # Defined in here so that they are shipped by value and executors need not have this package.
-    def components(chunk):
-        ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in chunk])
-        nodes = pc.unique(ends).sort()
-        left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
-
-    def in_chunks(batches):
-        chunk, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk_edges):
-                piece = batch.slice(start, chunk_edges)
-                if size + piece.num_rows > chunk_edges:
-                    yield components(chunk)
-                    chunk, size = [], 0
-                chunk.append(piece)
-                size += piece.num_rows
-        if chunk:
-            yield components(chunk)
-
-    return edges.mapInArrow(in_chunks, edges.schema)
+def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For edges between nodes numbered from 0, the least node that each node is connected to."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        low, high = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _contract(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, chunk_edges):
+            piece = batch.slice(start, chunk_edges)
+            if size + piece.num_rows > chunk_edges:
+                yield _components(chunk)
+                chunk, size = [], 0
+            chunk.append(piece)
+            size += piece.num_rows
+    if chunk:
+        yield _components(chunk)
+
+
+def _components(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in chunk])
+    nodes = pc.unique(ends).sort()
+    roots = least_connected(*pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
+    return pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])

@@ -1,11 +1,11 @@
-"""Joining many rows per key to few, when a single key may hold much of the table."""
+"""Joins that stay even when a single key holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import ColumnOrName, all_of
+from sluicebox.functions.columns import ColumnOrName, all_of, spare_names
 from sluicebox.sources.scratch import estimated_bytes, materialize
 
 # Session settings, with their defaults.
@@ -26,13 +26,32 @@ def lookup_join(
     condition. The lookup is broadcast if it is known to be small, if need be after storing it to
     learn its size. Otherwise both sides are shuffled, with the hot keys of the facts salted.
     """
-    limit = int(facts.sparkSession.conf.get(*BROADCAST_BYTES))
-    if estimated_bytes(lookup) > limit:
+    if not _fits_broadcast(lookup):
         lookup = materialize(lookup)
-    if estimated_bytes(lookup) <= limit:
+    if _fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), on, how, where)
-    facts, lookup = _salt_hot_keys(facts, lookup, on)
-    return _join(facts, lookup, [*on, "_salt"], how, where).drop("_salt")
+    work = facts.groupBy(*on).agg(F.count("*"))
+    return _salted_join(facts, lookup, on, how, where, work, F.spark_partition_id())
+
+
+def pair_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """The inner join of two tables that may both have many rows per key. NULL keys match.
+
+    A key is spread over as many tasks as the product of its two row counts needs. Both inputs are
+    read twice, so they should be stored rows.
+    """
+    own, other = spare_names(left.columns + right.columns, "left", "right")
+    counts = _join(
+        left.groupBy(*on).agg(F.count("*").alias(own)),
+        right.groupBy(*on).agg(F.count("*").alias(other)),
+        on,
+        "inner",
+    )
+    # A single left row is the finest that the work can be cut.
+    pairs = F.col(own) * F.least(other, F.lit(_rows_per_task(left)))
+    return _salted_join(left, right, on, "inner", where, counts.select(*on, pairs), F.xxhash64("*"))
 
 
 def day_numbers(rows: DataFrame, day: ColumnOrName) -> list[int]:
@@ -43,26 +62,52 @@ def day_numbers(rows: DataFrame, day: ColumnOrName) -> list[int]:
     return rows.agg(F.collect_set(F.unix_date(day))).first()[0]
 
 
-def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key's facts over several salts and copy its lookup rows to all of them."""
-    rows_per_task = int(facts.sparkSession.conf.get(*ROWS_PER_TASK))
-    shares = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-    # There is at most one hot key per `rows_per_task` facts: 100,000 for 100 billion rows.
-    hot = F.broadcast(materialize(shares.where(F.col("_salts") > 1)))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = _join(facts, hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = _join(lookup, hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    where: Column | None,
+    work: DataFrame,
+    spread_by: Column,
+) -> DataFrame:
+    """Spread each hot key's left rows over several salts, and copy its right rows to all of them.
+
+    ``work`` has the keys and then the number of rows that each makes.
+    """
+    salt, salts = spare_names(left.columns + right.columns, "salt", "salts")
+    needed = F.ceil(F.col(salts) / _rows_per_task(left))
+    hot = materialize(work.toDF(*on, salts).withColumn(salts, needed).where(F.col(salts) > 1))
+    if hot.isEmpty():
+        return _join(left, right, on, how, where)
+    if _fits_broadcast(hot):
+        hot = F.broadcast(hot)
+    count = F.coalesce(salts, F.lit(1))
+    spread = _join(left, hot, on, "left").withColumn(salt, F.pmod(spread_by, count))
+    copied = _join(right, hot, on, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
+    # Few bytes can make much work here, so Spark must neither merge the salts nor skip the shuffle.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread, copied = (
+        side.withColumn(salt, F.struct(*on, salt)).drop(salts).repartition(tasks, salt)
+        for side in (spread, copied)
     )
-    return spread.drop("_salts"), copied.drop("_salts")
+    same_salt = spread[salt] == copied[salt]
+    joined = spread.join(copied.drop(*on), same_salt if where is None else same_salt & where, how)
+    return joined.drop(salt)
 
 
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None
 ) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in on}
+    renamed = dict(zip(on, spare_names(left.columns + right.columns, *(f"other{key}" for key in on))))
     conditions = [F.equal_null(key, other) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)

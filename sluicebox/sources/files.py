@@ -64,11 +64,15 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        """Create a small text file, which appears whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
         system, path = draft._resolve()
         with closing(system.create(path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         draft.rename(self)
 
     def _resolve(self):
