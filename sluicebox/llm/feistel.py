@@ -1,52 +1,56 @@
 """Keyed permutations of numbers and strings: Feistel networks made of built-in expressions."""
 
 import hashlib
-import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.llm.columns import let
 
-#: The key appears in query plans after this mark, so ``spark.sql.redaction.string.regex`` can hide it.
+#: In plans the key follows this mark, so that ``spark.sql.redaction.string.regex`` can hide it.
 KEY_MARK = "pseudonym-key-"
 
-_DOUBLE_ROUNDS = 5
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+_ROUNDS = 10
+# The first and last character of each run within which characters are exchanged.
+_ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ")
 
 
 class Feistel:
     """Ten alternating rounds, each adding a keyed SHA-512 of one half to the other.
 
-    Every domain is exactly a product of two halves, so no result falls outside it and none has to
-    be permuted again. Each ``tweak`` gives an unrelated permutation. With ``inverse`` the rounds are
-    undone, which takes a pseudonym back to its value.
+    A value goes through the rounds, is moved on by a keyed step, and goes back through them, so it
+    is never its own pseudonym. ``inverse`` moves it back instead. Every domain is exactly a product
+    of two halves, so no result falls outside it. Each ``tweak`` gives an unrelated permutation.
     """
 
     def __init__(self, key: str, inverse: bool = False):
         if not key:
             raise ValueError("the key must not be empty")
         self._key = F.lit(KEY_MARK + hashlib.sha256(key.encode()).hexdigest())
-        self._sign = -1 if inverse else 1
-        self._rounds = F.lit(list(range(2 * _DOUBLE_ROUNDS))[:: self._sign])
+        self._direction = -1 if inverse else 1
 
-    def number(self, value: Column, upper: Column | int, lower: Column | int, tweak: Column) -> Column:
+    def number(
+        self, value: Column, upper: Column | int, lower: Column | int, tweak: Column
+    ) -> Column:
         """Permute the whole numbers from 0 up to ``upper * lower``, which must fit in a long."""
 
-        def add(half: Column, size: Column | int, digest: Column) -> Column:
-            return F.pmod(half + self._sign * _hex_value(digest, F.lit(1), 15), F.lit(size))
+        def added(halves: Column, to_high: Column | int, to_low: Column | int) -> Column:
+            high, low = halves[0] + to_high, halves[1] + to_low
+            return F.array(F.pmod(high, F.lit(upper)), F.pmod(low, F.lit(lower)))
 
-        def one_round(halves: Column, turn: Column) -> Column:
-            high, low = halves[0], halves[1]
-            return F.when(
-                turn % 2 == 0, F.array(add(high, upper, self._digest(tweak, turn, low)), low)
-            ).otherwise(F.array(high, add(low, lower, self._digest(tweak, turn, high))))
+        def one_round(halves: Column, turn: Column, sign: int) -> Column:
+            amount = sign * _hex_value(self._digest(tweak, turn, halves[turn % 2]), F.lit(1), 15)
+            return let(amount, lambda by: added(halves, by * (turn % 2), by * (1 - turn % 2)))
 
-        halves = let(
-            value.cast("long"),
-            lambda whole: F.array(F.call_function("div", whole, F.lit(lower)), whole % lower),
-        )
-        return F.aggregate(self._rounds, halves, one_round, lambda end: end[0] * lower + end[1])
+        def split(whole: Column) -> Column:
+            return F.array(F.call_function("div", whole, F.lit(lower)), whole % lower)
+
+        def move_on(halves: Column) -> Column:
+            return added(halves, 0, self._step(tweak, lower))
+
+        permuted = _there_and_back(let(value.cast("long"), split), one_round, move_on)
+        return let(permuted, lambda halves: halves[0] * lower + halves[1])
 
     def digits(self, value: Column, tweak: Column) -> Column:
         """Permute the strings of 2 to 18 decimal digits, keeping the length."""
@@ -60,38 +64,61 @@ class Feistel:
         return let(value, permute)
 
     def characters(self, value: Column, tweak: Column) -> Column:
-        """Permute strings of up to 64 characters. ASCII digits stay digits, letters keep their case.
+        """Permute strings of up to 64 characters. Digits stay digits, and letters keep their case.
 
-        The halves are the characters at even and at odd places. Other characters do not change, and
-        strings that differ only in case have pseudonyms that differ only in case.
+        The halves are the characters at even and at odd places. Only digits and Latin-1 letters
+        change, and strings that differ only in case have pseudonyms that differ only in case.
         """
 
-        def shift(character: Column, amount: Column) -> Column:
-            for_each = []
-            for alphabet in _ALPHABETS:
-                place = F.pmod(F.ascii(character) - ord(alphabet[0]) + amount, len(alphabet))
-                is_in = character.between(alphabet[0], alphabet[-1])
-                for_each.append(F.when(is_in, F.char(place + ord(alphabet[0]))))
-            return F.coalesce(*for_each, character)
-
-        def one_round(characters: Column, turn: Column) -> Column:
+        def one_round(characters: Column, turn: Column, sign: int) -> Column:
             def add(digest: Column) -> Column:
-                return F.transform(
-                    characters,
-                    lambda character, at: F.when(
-                        at % 2 == turn % 2,
-                        shift(character, self._sign * _hex_value(digest, 2 * (at - at % 2) + 1, 4)),
-                    ).otherwise(character),
-                )
+                def changed(character: Column, at: Column) -> Column:
+                    amount = sign * _hex_value(digest, 2 * (at - at % 2) + 1, 4)
+                    return _shifted(character, F.when(at % 2 == turn % 2, amount).otherwise(0))
+
+                return F.transform(characters, changed)
 
             resting = F.filter(characters, lambda _, at: at % 2 != turn % 2)
             return let(self._digest(tweak, turn, F.lower(F.array_join(resting, ""))), add)
 
-        return F.array_join(F.aggregate(self._rounds, F.split(value, ""), one_round), "")
+        def move_on(characters: Column) -> Column:
+            step = self._step(tweak, min(ord(last) - ord(first) + 1 for first, last in _ALPHABETS))
+            return F.transform(characters, lambda character: _shifted(character, step))
+
+        return F.array_join(_there_and_back(F.split(value, ""), one_round, move_on), "")
+
+    def _step(self, tweak: Column, cycle: Column | int) -> Column:
+        """A keyed distance that is less than a whole cycle and never zero."""
+        drawn = _hex_value(self._digest(tweak, F.lit(_ROUNDS), F.lit("")), F.lit(1), 15)
+        return self._direction * (1 + drawn % (cycle - 1))
 
     def _digest(self, tweak: Column, turn: Column, half: Column) -> Column:
         return F.sha2(F.concat_ws("|", self._key, tweak, turn, half, self._key), 512)
 
 
+def _there_and_back(
+    state: Column,
+    one_round: Callable[[Column, Column, int], Column],
+    move_on: Callable[[Column], Column],
+) -> Column:
+    turns = F.lit(list(range(_ROUNDS)))
+    moved = F.aggregate(turns, state, lambda at, turn: one_round(at, turn, 1), move_on)
+    return F.aggregate(F.reverse(turns), moved, lambda at, turn: one_round(at, turn, -1))
+
+
+def _shifted(character: Column, amount: Column | int) -> Column:
+    """The character so many places further on in its alphabet; one that is in none stays."""
+
+    def within(code: Column, places: Column) -> Column:
+        runs = (map(ord, alphabet) for alphabet in _ALPHABETS)
+        moved = (
+            F.when(code.between(low, high), low + F.pmod(code - low + places, high - low + 1))
+            for low, high in runs
+        )
+        return F.coalesce(F.char(F.coalesce(*moved)), character)
+
+    return let(F.lit(amount), lambda places: within(F.ascii(character), places))
+
+
 def _hex_value(digest: Column, start: Column, length: int) -> Column:
     return F.conv(F.substring(digest, start, length), 16, 10).cast("long")

@@ -18,6 +18,8 @@ _FIRST_DAY, _DAY_HALVES = "1900-01-01", (17, 4297)
 # Social security numbers have areas 1 to 899 but 666, groups 1 to 99 and serials 1 to 9999.
 _AREAS, _UNUSED_AREA, _GROUPS, _SERIALS = 898, 666, 99, 9999
 
+_MAILBOX = r"[\w\p{L}][\w\p{L}.%+-]{0,63}+"
+_TEN_DIGIT_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 
@@ -40,11 +42,12 @@ def pseudonymize(
     - ``phone``: the last ten digits are permuted, so the country code stays.
     - ``card``: 13 to 19 digits. The first stays and so does the Luhn remainder: a valid card number
       stays valid, and a mistyped one, which gives away nearly as much, stays invalid.
+    - ``iban``: another account in the same country, with its right check digits.
 
-    What only looks like one of these, such as 2023-02-30 or 1.2.3.456, is left alone. Lengths do
-    not change, so the spans, in code points from 0 with the end excluded, fit both texts. Where two
-    kinds match, the earlier start wins and then the order above. NULL stays NULL; it and the empty
-    text have no spans. Equal texts give equal results, and a long text is scanned to its end.
+    What only looks like one of these, such as 2023-02-30 or 1.2.3.456, is left alone. The spans
+    are those of the new text, in code points from 0 with the end excluded. Where two kinds match,
+    the earlier start wins and then the order above. NULL stays NULL; it and the empty text have no
+    spans. Equal texts give equal results, and a long text is scanned to its end.
     """
     return _rewrite(docs, Feistel(key), text, kinds)
 
@@ -56,13 +59,15 @@ def restore(
     return _rewrite(docs, Feistel(key, inverse=True), text, kinds)
 
 
-def _rewrite(docs: DataFrame, cipher: Feistel, text: str, kinds: Collection[str] | None) -> DataFrame:
+def _rewrite(
+    docs: DataFrame, cipher: Feistel, text: str, kinds: Collection[str] | None
+) -> DataFrame:
     formats = {kind: form for kind, form in _FORMATS.items() if kinds is None or kind in kinds}
     if not formats or set(kinds or ()) - set(formats):
         raise ValueError(f"kinds must be some of {', '.join(_FORMATS)}")
     # A value neither starts nor ends inside a word or a decimal number.
     choices = "|".join(form.pattern for form in formats.values())
-    pattern = rf"(?<![\w+])(?=[\d+(]|[\w.%+-]{{1,64}}+@)(?<!\d\.)(?:{choices})(?!\w|\.\d)"
+    pattern = rf"(?<![\w+])(?<!\d\.)(?:{choices})(?!\w|\.\d)"
 
     def replace(value: Column) -> Column:
         cases = (
@@ -87,7 +92,7 @@ def _assemble(gaps: Column, matches: Column, name: str) -> Column:
     """The text with its matches replaced, and the spans of those that were valid."""
 
     def span(match: Column, end: Column) -> Column:
-        start = end - F.char_length(match["value"])
+        start = end - F.char_length(match["pseudonym"])
         fields = F.struct(match["kind"].alias("kind"), start.alias("start"), end.alias("end"))
         return F.when(match["pseudonym"].isNotNull(), fields)
 
@@ -127,7 +132,7 @@ def _ipv4(cipher: Feistel, value: Column) -> Column:
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda total, octet: total * 256 + octet)
     return let(
         cipher.number(address, 2**16, 2**16, F.lit("ipv4")),
-        lambda other: F.concat_ws(".", *(F.shiftright(other, bits) % 256 for bits in (24, 16, 8, 0))),
+        lambda other: F.concat_ws(".", *(F.shiftright(other, n) % 256 for n in (24, 16, 8, 0))),
     )
 
 
@@ -147,8 +152,9 @@ def _ssn(cipher: Feistel, value: Column) -> Column:
 def _date(cipher: Feistel, value: Column) -> Column:
     def written(day: Column) -> Column:
         layouts = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
-        cases = (F.when(value.contains(mark), F.date_format(day, form)) for mark, form in layouts.items())
-        return F.coalesce(*cases)
+        return F.coalesce(
+            *(F.when(value.contains(mark), F.date_format(day, layouts[mark])) for mark in layouts)
+        )
 
     month_first = F.regexp_replace(value, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
     day = F.regexp_replace(month_first, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1").try_cast("date")
@@ -163,7 +169,7 @@ def _phone(cipher: Feistel, value: Column) -> Column:
         subscriber = cipher.digits(F.substr(digits, kept + 1), F.lit("phone"))
         return F.concat(F.left(digits, kept), subscriber)
 
-    return _with_digits(value, permute)
+    return _with_punctuation(value, permute)
 
 
 def _card(cipher: Feistel, value: Column) -> Column:
@@ -176,7 +182,7 @@ def _card(cipher: Feistel, value: Column) -> Column:
         account = cipher.digits(middle, F.concat(F.lit("card"), network))
         return let(F.concat(network, account), with_check_digit)
 
-    return _with_digits(value, permute)
+    return _with_punctuation(value, permute)
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -188,22 +194,42 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(worths, F.lit(0), lambda total, one: total + one)
 
 
-def _with_digits(value: Column, permute: Callable[[Column], Column]) -> Column:
-    """Permute a value's digits as one string, leaving its punctuation where it is."""
-    digits = F.split(let(F.regexp_replace(value, r"\D", ""), permute), "")
-    in_turn = F.zip_with(F.split(value, r"\d"), digits, lambda gap, digit: F.concat_ws("", gap, digit))
-    return F.array_join(in_turn, "")
+def _iban(cipher: Feistel, value: Column) -> Column:
+    def permute(compact: Column) -> Column:
+        def with_check_digits(account: Column) -> Column:
+            check = 98 - _remainder_by_97(F.concat(account, country, F.lit("00")))
+            return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+        country, given = F.left(compact, F.lit(2)), F.substr(compact, F.lit(5))
+        other = let(cipher.characters(given, country), with_check_digits)
+        return F.when(with_check_digits(given) == compact, other)
+
+    return _with_punctuation(value, permute)
+
+
+def _remainder_by_97(characters: Column) -> Column:
+    """The remainder of the number in which A stands for 10, B for 11 and so on."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    return F.aggregate(F.split(characters, ""), F.lit(0), append)
+
+
+def _with_punctuation(value: Column, permute: Callable[[Column], Column]) -> Column:
+    """Permute a value's digits and capitals as one string, leaving the rest where it is."""
+    permuted = F.split(let(F.regexp_replace(value, "[^0-9A-Z]", ""), permute), "")
+    gaps = F.split(value, "[0-9A-Z]")
+    return F.array_join(F.zip_with(gaps, permuted, lambda gap, own: F.concat_ws("", gap, own)), "")
 
 
 _FORMATS = {
-    "email": _Format(r"\w[\w.%+-]{0,63}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}", _email),
+    "email": _Format(rf"{_MAILBOX}@[A-Za-z0-9][A-Za-z0-9.-]{{0,250}}\.[A-Za-z]{{2,24}}", _email),
     "ipv4": _Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
     "ssn": _Format(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
     "date": _Format(rf"{_YEAR}-\d\d-\d\d|\d\d/\d\d/{_YEAR}|\d\d\.\d\d\.{_YEAR}", _date),
-    "phone": _Format(
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ().-]{0,2}\d){7,14}",
-        _phone,
-    ),
+    "phone": _Format(rf"{_TEN_DIGIT_PHONE}|\+\d(?:[ ().-]{{0,2}}\d){{7,14}}", _phone),
     "card": _Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": _Format(r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?", _iban),
 }
 KINDS = tuple(_FORMATS)
