@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sluicebox.operators.joins import lookup_join
 from sluicebox.sources.scratch import materialize
 
-_REWEIGHTING_COVERAGE = 0.975
+# Many outliers make the raw estimate too wide, and one reweighting undoes only part of that.
+_INLIER_SHARE, _REWEIGHTINGS = 0.975, 2
 _BANDS_PER_LOG_DISTANCE = 64
 _SETTLED_LOG_DETERMINANT = 0.01
 
@@ -24,7 +25,7 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, max_steps: int =
 
     Concentration steps start both from the classical estimate and from the medians. Each refits on
     the share ``support`` of the points that are closest under the last fit, until the determinants
-    stop falling. The fit with the lower determinant wins, and is reweighted: fitted once more on
+    stop falling. The fit with the lower determinant wins, and is reweighted: fitted again on
     all points that are not far out under it. Coordinates must lie on a grid, which bounds the
     state of the exact medians.
     """
@@ -36,11 +37,13 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, max_steps: int =
         if fits.where(F.isnull(gain) | (gain > _SETTLED_LOG_DETERMINANT)).isEmpty():
             break
     best = F.min(F.struct("log_determinant", "start", "model"))["model"].alias("model")
-    inliers = lookup_join(points, fits.groupBy("pool").agg(best), ["pool"], "inner").where(
-        squared_distance(dimensions) <= chi_square_quantile(_REWEIGHTING_COVERAGE, dimensions)
-    )
-    sums = inliers.groupBy("pool").agg(*shape.sums())
-    return materialize(shape.estimate(sums, _REWEIGHTING_COVERAGE).select("pool", "model"))
+    models = fits.groupBy("pool").agg(best)
+    is_inlier = squared_distance(dimensions) <= chi_square_quantile(_INLIER_SHARE, dimensions)
+    for _ in range(_REWEIGHTINGS):
+        inliers = lookup_join(points, models, ["pool"], "inner").where(is_inlier)
+        sums = inliers.groupBy("pool").agg(*shape.sums())
+        models = materialize(shape.estimate(sums, _INLIER_SHARE).select("pool", "model"))
+    return models
 
 
 def squared_distance(dimensions: int, point: str = "point", model: str = "model") -> Column:
@@ -96,7 +99,8 @@ class _Shape:
             f"array({', '.join(f'sum_{i} / n' for i in self.axes)}) AS centre",
             "0D AS log_determinant",
             *(
-                f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {int(i == j)} AS {_cell(i, j)}"
+                f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {int(i == j)}"
+                f" AS {_cell(i, j)}"
                 for i, j in self.cells
             ),
         )
@@ -142,9 +146,9 @@ def _concentrate(points: DataFrame, fits: DataFrame, shape: _Shape, support: flo
     """
     fit = ["pool", "start", "previous"]
     band = F.floor(F.log(squared_distance(len(shape.axes)) + 0.01) * _BANDS_PER_LOG_DISTANCE)
+    models = fits.select("pool", "start", "model", F.col("log_determinant").alias("previous"))
     bands = (
-        lookup_join(points, fits.select("pool", "start", "model", "log_determinant"), ["pool"], "inner")
-        .withColumnRenamed("log_determinant", "previous")
+        lookup_join(points, models, ["pool"], "inner")
         .groupBy(*fit, band.alias("band"))
         .agg(*shape.sums())
     )
