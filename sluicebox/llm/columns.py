@@ -23,7 +23,7 @@ def word_count(text: ColumnOrName) -> Column:
 
 
 def uniform_draw(seed: int, *values: ColumnOrName) -> Column:
-    """A number strictly between 0 and 1 that the values decide, so a retried task draws it again."""
+    """A number between 0 and 1 that the values decide, so that a retried task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2.0**52
 
 

@@ -61,7 +61,7 @@ def close_in_buckets(members: DataFrame, radius: int, limit: int = BUCKET_LIMIT)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that hold different fingerprints, with their ``size`` and the ``varying`` bits."""
+    """The buckets that hold different fingerprints, with their ``size`` and ``varying`` bits."""
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
     return buckets.where(F.col("varying") != 0)
@@ -86,7 +86,8 @@ def _deal(members: DataFrame, crowded: DataFrame, radius: int) -> DataFrame:
         dealt = F.filter(varying, lambda _, place: place % (radius + 1) == number)
         return F.aggregate(dealt, bit_mask([]), lambda mask, bit: mask.bitwiseOR(bit))
 
-    hands = crowded.select("bucket", F.explode(F.array(*map(hand, range(radius + 1)))).alias("hand"))
+    masks = F.array(*map(hand, range(radius + 1)))
+    hands = crowded.select("bucket", F.explode(masks).alias("hand"))
     smaller = F.xxhash64("bucket", "hand", F.col("fingerprint").bitwiseAND(F.col("hand")))
     return lookup_join(members, hands, ["bucket"], "inner").select(
         smaller.alias("bucket"), "fingerprint"

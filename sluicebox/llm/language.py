@@ -58,7 +58,8 @@ class LanguageModel:
         shares = shares.round(4)
         best = np.where(lengths > 0, shares.argmax(axis=1), len(self.languages))
         places = labelled - np.repeat(words.bounds[:-1], lengths)
-        return [names.take(best), pa.array(shares.max(axis=1)), _spans(names, labels, places, bounds)]
+        spans = _spans(names, labels, places, bounds)
+        return [names.take(best), pa.array(shares.max(axis=1)), spans]
 
     def scores(self, words: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
         """For each of ``count`` words and each language, the summed weights of its features."""
@@ -110,7 +111,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return with_computed(docs, model.label, text, _RESULT)
 
 
-def fit_language_model(texts: Mapping[str, Sequence[str]], steps: int, seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    texts: Mapping[str, Sequence[str]], steps: int, seed: int = 0
+) -> LanguageModel:
     """Maximize the conditional likelihood by AdaGrad, given some texts of each language.
 
     Whole documents are labelled, not words, so code-switched chains are spliced from their runs.

@@ -45,7 +45,7 @@ def mix_sources(
     id_column: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
-    """Add each document's ``size``, ``rate`` and ``copies``, and its ``source_size`` and ``target``.
+    """Add each document's ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     The sources share ``scale`` times all tokens by `capped_targets`. The tilt grows with the size
     to the ``length_power``: at 1 long documents are the first to be repeated or left out, and at 0
@@ -59,7 +59,8 @@ def mix_sources(
     """
     spark, names = docs.sparkSession, list_sources(docs, source)
     number, name = spare_names(docs.columns, "number", "name")
-    listed = pa.table({name: pa.array(names, pa.string()), number: np.arange(len(names), dtype="i4")})
+    numbers = np.arange(len(names), dtype=np.int32)
+    listed = pa.table({name: pa.array(names, pa.string()), number: numbers})
     sized = (
         docs.join(
             F.broadcast(spark.createDataFrame(listed)),
@@ -125,7 +126,9 @@ class _Tilt:
         return F.when(F.col("size") > 0, capped).otherwise(0.0)
 
 
-def _solve_dual(cells: DataFrame, sizes: np.ndarray, targets: np.ndarray, tilt: _Tilt) -> np.ndarray:
+def _solve_dual(
+    cells: DataFrame, sizes: np.ndarray, targets: np.ndarray, tilt: _Tilt
+) -> np.ndarray:
     """Newton's method, with one aggregation per step for the dual's gradient and Hessian.
 
     A document has one source, so the Hessian is diagonal. A step that would leave the interval
@@ -169,6 +172,7 @@ def _rounding_cuts(rated: DataFrame, targets: np.ndarray) -> np.ndarray:
     owed, at_edge = np.maximum(targets - certain, 0), np.zeros(len(targets))
     low, high = np.full(len(targets), -np.inf), np.full(len(targets), np.inf)
     ranked = rated.select("source", "size", _priority(F.col("draw")).alias("priority"))
+    band = {"low": F.min("priority"), "high": F.max("priority"), "size": F.sum("size")}
     before = F.sum("size").over(Window.partitionBy("source").orderBy("low")) - F.col("size")
     for resolution in _BAND_RESOLUTIONS:
         states = pa.StructArray.from_arrays([low, high, owed], ["low", "high", "owed"])
@@ -176,7 +180,7 @@ def _rounding_cuts(rated: DataFrame, targets: np.ndarray) -> np.ndarray:
         edges = (
             ranked.where(F.col("priority").between(state["low"], state["high"]))
             .groupBy("source", F.floor(F.col("priority") * resolution))
-            .agg(*named({"low": F.min("priority"), "high": F.max("priority"), "size": F.sum("size")}))
+            .agg(*named(band))
             .withColumn("before", before)
             .where(F.col("before") <= state["owed"])
             .groupBy("source")

@@ -32,7 +32,7 @@ def judge_quality(
     support: float = 0.6,
     false_alarms: float = 1e-4,
 ) -> DataFrame:
-    """Add ``base_failed``, the robust ``distance`` and ``kept`` to rows from `with_text_statistics`.
+    """Add ``base_failed``, a robust ``distance`` and ``kept`` to rows from `with_text_statistics`.
 
     A text fails the base rules if it has under 20 words, as NULL and empty ones do, or if over 30%
     of them are in repeated windows. It has no distance and takes no part in the estimates. The
@@ -42,14 +42,16 @@ def judge_quality(
     not a feature, so a very long text is judged like any other.
 
     A group of under ``min_group_size`` borrows the estimate of the next wider one: without the last
-    grouping column, and so on up to the whole corpus. NULL is a group value like any other. Repeated
-    rows all count and get one verdict. The rows are stored once, so drop the text if it is not needed.
+    grouping column, and so on up to the whole corpus. NULL is a group value like any other.
+    Repeated rows all count and get one verdict. The rows are stored once, so drop the text first
+    if it is not needed.
     """
     point, pools, model = spare_names(measured.columns, "point", "pools", "model")
     fails = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    on_grid = (F.rint(F.expr(term) / unit * _GRID_STEPS) / _GRID_STEPS for term, unit in FEATURES.items())
+    scaled = (F.expr(term) / unit for term, unit in FEATURES.items())
+    on_grid = (F.rint(value * _GRID_STEPS) / _GRID_STEPS for value in scaled)
     working = {"base_failed": fails, point: F.when(~fails, F.array(*on_grid))}
     stored = materialize(measured.withColumns(working)).withColumn(pools, _pools(groups))
     points = stored.where(~F.col("base_failed")).select(
@@ -74,17 +76,14 @@ def judge_quality(
 
 def _pools(groups: Sequence[str]) -> Column:
     """Numbers for a row's own group and for each wider one, ending with the whole corpus."""
-    return F.array(
-        *(
-            F.xxhash64(F.lit(width), *(part for name in groups[:width] for part in (F.isnull(name), name)))
-            for width in range(len(groups), -1, -1)
-        )
-    )
+    widening = (groups[:width] for width in range(len(groups), -1, -1))
+    return F.array(*(F.xxhash64(F.lit(len(by)), *map(F.isnull, by), *by) for by in widening))
 
 
 def _choose_pools(points: DataFrame, min_size: int) -> DataFrame:
     """For each group's list of ``pools``, the first ``pool`` that is large enough, or the last."""
-    levels = points.groupBy("pools").count().select("*", F.posexplode("pools").alias("level", "pool"))
+    groups = points.groupBy("pools").count()
+    levels = groups.select("*", F.posexplode("pools").alias("level", "pool"))
     sizes = levels.groupBy("pool").agg(F.sum("count").alias("size"))
     return (
         lookup_join(levels, sizes, ["pool"], "inner")

@@ -53,7 +53,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language, from a model that never saw the third that is held out."""
+    """Each document's predicted language, from a model that never saw the held-out third."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_documents(spark, data_dir)
     model = train_language_model(docs.where(~held_out))
@@ -112,7 +112,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of fixed kinds."""
     docs = read_documents(spark, data_dir)
     model = secret_scan.train_secret_model(example_findings(docs))
     fixed = F.filter("secrets", lambda span: span["kind"] != secret_scan.LEARNED_KIND)
@@ -131,7 +131,8 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 
 def _count_of(kind: str, spans: str) -> Column:
-    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    of_kind = F.filter(spans, lambda span: span["kind"] == kind)
+    return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
 
 def _listed(spans: Column) -> Column:

@@ -17,7 +17,8 @@ def sample_per_label(rows: DataFrame, label: Column, example: Column, size: int)
     so that only about twice the sample is shuffled.
     """
     labelled = rows.select(label.alias("label"), example.alias("example")).dropna()
-    counts = materialize(labelled.groupBy("label").agg(F.approx_count_distinct("example").alias("n")))
+    examples = F.approx_count_distinct("example").alias("n")
+    counts = materialize(labelled.groupBy("label").agg(examples))
     if counts.count() > MAX_LABELS:
         raise ValueError(f"a classifier can learn at most {MAX_LABELS} labels")
     draw = uniform_draw(0, "example")

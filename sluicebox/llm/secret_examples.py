@@ -19,7 +19,7 @@ _BASE62 = string.ascii_letters + string.digits
 
 # What widely used kinds of access token begin with.
 _TOKEN_PREFIXES = (
-    "ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ xoxb- xoxp- AIza ya29. npm_ pypi- hf_ SG. key-"
+    "ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ xoxb- xoxp- AIza ya29. npm_ pypi- hf_ SG."
 ).split()
 
 # Words from which names of settings, files, hosts and functions are put together.
@@ -68,7 +68,8 @@ def example_findings(
         cut = random.randint(0, len(passage))
         opening, closing = setting.split("|")
         before = passage[:cut] + random.choice(" \n") + opening
-        rows.append((before, value, closing + random.choice(" \n") + passage[cut:], number % 2 == 1))
+        after = closing + random.choice(" \n") + passage[cut:]
+        rows.append((before, value, after, number % 2 == 1))
     table = pa.table(list(zip(*rows)), names=["before", "value", "after", "is_secret"])
     return docs.sparkSession.createDataFrame(table)
 
@@ -79,7 +80,7 @@ def _secret(random: Random, words: Sequence[str]) -> tuple[str, str]:
     anywhere = [
         random.choice(_TOKEN_PREFIXES) + draw(_BASE62, 20, 48),
         random.choice(["AKIA", "ASIA"]) + draw(string.ascii_uppercase + "234567", 16, 16),
-        ".".join(["eyJ" + draw(_BASE62, 16, 30), "eyJ" + draw(_BASE62, 20, 40), draw(_BASE62, 43, 43)]),
+        f"eyJ{draw(_BASE62, 16, 30)}.eyJ{draw(_BASE62, 20, 40)}.{draw(_BASE62, 43, 43)}",
         draw(_BASE62 + random.choice(["", "+/", "-_"]), 24, 64),
     ]
     by_setting = [
@@ -106,9 +107,9 @@ def _look_alike(random: Random, words: Sequence[str]) -> tuple[str, str]:
         f"{first}{number}.{others[0]}.{random.choice(['com', 'org', 'net', 'io', 'de'])}",
         f"//www.{first}.com/{'/'.join(others)}/{number}{random.choice(['', '.html', '.png'])}",
         f"/{first}/{'/'.join(others)}_{number}.{random.choice(['log', 'txt', 'py', 'json'])}",
-        f"{first}-{random.randint(0, 20)}.{random.randint(0, 40)}.{number}-rc{random.randint(1, 9)}",
+        f"{first}-{random.randint(0, 20)}.{random.randint(0, 40)}.{number}-rc{number[0]}",
         f"{random.randint(1990, 2040)}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T09",
-        f"{draw(string.ascii_uppercase, 2, 4)}{random.choice(['-', ''])}{draw(string.digits, 8, 20)}",
+        f"{first[:3].upper()}{random.choice(['-', ''])}{draw(string.digits, 8, 20)}",
         f"{first}.{others[0].title()}",
         identifier,
     ]

@@ -22,7 +22,7 @@ from sluicebox.llm.workers import with_computed
 
 # Each fixed kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 12),
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
@@ -53,7 +53,7 @@ class SecretModel:
     threshold: float
 
     def probabilities(self, passages: Sequence[Passage]) -> np.ndarray:
-        """The chance that each is a secret, where secrets are as common as in the training sample."""
+        """The chance that each is a secret, if secrets are as common as in the training sample."""
         return sigmoid(np.polyval(self.calibration, self.network.logits(passages)))
 
 
@@ -89,7 +89,7 @@ def train_secret_model(
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:
-    """Add ``secrets``: every `Finding` in the whole text, by start and then in the order of `KINDS`.
+    """Add ``secrets``: every `Finding` in the whole text, by start and then as in `KINDS`.
 
     Each pattern's matches are taken from the left without overlap, and have probability 1. The
     network judges every candidate that does not lie within one of them. Findings of different
@@ -103,7 +103,8 @@ def redact_secrets(
     docs: DataFrame, model: SecretModel, text: str = "text", mark: str = "[SECRET]"
 ) -> DataFrame:
     """Put one mark in place of each stretch of text that `find_secrets` covers. NULL stays NULL."""
-    return with_computed(docs, partial(_redacted_texts, model, mark), text, f"{quoted(text)} string")
+    redact = partial(_redacted_texts, model, mark)
+    return with_computed(docs, redact, text, f"{quoted(text)} string")
 
 
 def _secret_lists(model: SecretModel, texts: pa.Array) -> list[pa.Array]:
@@ -123,7 +124,7 @@ def _scan(model: SecretModel, texts: pa.Array) -> list[list[Finding]]:
     for kind, (pattern, least) in PATTERNS.items():
         for row, text in _texts_with(pattern, texts):
             spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            found[row] += [Finding(kind, *span, 1.0) for span in spans if span[1] - span[0] >= least]
+            found[row] += [Finding(kind, at, end, 1.0) for at, end in spans if end - at >= least]
     places, passages = [], []
     for row, text in _texts_with(_MIXED, texts):
         for start, end in _candidates(text, found[row]):

@@ -67,7 +67,7 @@ def _measure(ranged: DataFrame, count: int) -> np.ndarray:
 def _quantile_keys(ranged: DataFrame, share: float, seed: int, drawn_by: str) -> pa.StructArray:
     """Sampled keys, in order and with their ranges, that lie about ``share`` apart."""
     stride = max(1, int(share / SAMPLES_PER_RANGE))
-    # A drawn row stands for a whole stride, or for itself if it is so large that it is always drawn.
+    # A drawn row stands for a whole stride, or for itself if it is large enough to be always drawn.
     entry = F.struct("key", "range", F.greatest("size", F.lit(stride)).alias("weight"))
     drawn = ranged.where(uniform_draw(seed, drawn_by) * stride < F.col("size"))
     sample = drawn.agg(F.sort_array(F.collect_list(entry))).toArrow()[0][0].values

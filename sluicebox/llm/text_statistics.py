@@ -45,7 +45,8 @@ def _window_starts(words: Column) -> Column:
 
 def _may_repeat(words: Column) -> Column:
     """Whether two windows have the same hash. Most texts are spared the sort by this."""
-    hashes = F.transform(_window_starts(words), lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
+    starts = _window_starts(words)
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
     has_twins = F.size(F.array_distinct(hashes)) < F.size(words) - (WINDOW_WORDS - 1)
     return F.when(F.size(words) > WINDOW_WORDS, has_twins)
 

@@ -1,6 +1,7 @@
 """Cutting words into the pieces of a vocabulary, by a Viterbi search over many words at once."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -113,7 +114,7 @@ class _MergeOrder:
         self._seen = np.full(1 << _SLOT_BITS, -1, np.int64)
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The verdict on each pair. Recent ones are remembered in the lowest bit beside the pair."""
+        """The verdict on each pair. Recent pairs are remembered, with it as their lowest bit."""
         pairs = left.astype(np.int64) % self._size * self._size + right
         slots = _slots(pairs.view(np.uint64) * np.uint64(_MULTIPLIER))
         entries = self._seen[slots]
@@ -147,7 +148,7 @@ def _before_last_merge(piece: str, times: Mapping[str, float]) -> list[str]:
     """The two parts that a piece is merged from, or more if merging never gets that far."""
     parts = list(piece)
     while len(parts) > 2:
-        time, at = min((times.get(parts[i] + parts[i + 1], np.inf), i) for i in range(len(parts) - 1))
+        time, at = min((times.get(a + b, np.inf), i) for i, (a, b) in enumerate(pairwise(parts)))
         if time == np.inf:
             break
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
