@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of every secret and recount ``n_chars``. All rows stay, NULL texts too."""
+    """Put a mark in place of each secret and recount ``n_chars``. All rows stay, NULL texts too."""
     model = train_secret_model(example_findings(docs))
     return redact_secrets(docs, model).withColumn("n_chars", F.char_length("text").cast("long"))
 
@@ -77,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carrying(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole row as ``document``, which they cannot overwrite."""
+    """What the operators read, and the whole row as ``document``, which they cannot overwrite."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
