@@ -10,48 +10,43 @@ from pyspark.sql import functions as F
 from sluicebox.functions.columns import named
 from sluicebox.sources.scratch import materialize
 
+TRAINING_ROWS = 1_000_000
+
 
 def fit_and_score(
-    rows: DataFrame, key: str, label: str, held_out: str, features: Mapping[str, Column]
+    rows: DataFrame,
+    key: str,
+    label: str,
+    held_out: str,
+    features: Mapping[str, Column],
+    training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """Train a random forest on the labelled rows that are not held out, and ``score`` every row.
 
-    Features are flags or numbers of 0 or more. They are rounded to a grid, and the rows of a cell
-    become one weighted example, so the forest learns from all rows but passes over few. With fewer
-    than two outcomes to learn from, every row gets the smoothed base rate.
+    Where there are more than ``training_rows`` of those, about so many are drawn by their keys.
+    Features are flags or numbers of 0 or more; an unknown one becomes -1, which trees can split
+    off. With fewer than two outcomes to learn from, every row gets the smoothed base rate.
     """
     measured = rows.select(key, label, held_out, *named(features))
-    cell = F.array(*(_on_grid(F.col(name).cast("double")) for name in features))
-    examples = materialize(measured.select(key, label, held_out, cell.alias("_cell")))
-    cells = materialize(
-        examples.where(~F.col(held_out) & F.isnotnull(label))
-        .groupBy("_cell")
-        .agg(F.count_if(label).alias("_positive"), F.count("*").alias("_rows"))
-    )
-    sums = cells.agg(F.zeroifnull(F.sum("_positive")), F.zeroifnull(F.sum("_rows")))
-    positive, total = sums.first()
+    values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in features))
+    examples = materialize(measured.select(key, label, held_out, values.alias("_features")))
+    examples = examples.withColumn("_features", array_to_vector("_features"))
+    labelled = examples.where(~F.col(held_out) & F.isnotnull(label))
+    positive, total = labelled.agg(F.count_if(label), F.count("*")).first()
     if positive in (0, total):
         base_rate = F.lit((positive + 1) / (total + 2))
         return examples.select(key, label, held_out, base_rate.alias("score"))
-    # Regressing on each cell's share of positives makes every prediction a probability.
+    drawn = labelled.where(F.pmod(F.xxhash64(key), F.lit(total)) < training_rows)
+    # Regressing on a label of 0 or 1 makes every prediction a probability.
     forest = RandomForestRegressor(
-        featuresCol="_cell",
-        labelCol="_share",
-        weightCol="_rows",
+        featuresCol="_features",
+        labelCol="_outcome",
         predictionCol="score",
         numTrees=30,
         maxDepth=7,
-        minWeightFractionPerNode=min(5 / total, 0.25),
+        minInstancesPerNode=max(1, min(5, total // 4)),
         bootstrap=False,
         seed=0,
     )
-    as_vector = {"_cell": array_to_vector("_cell")}
-    model = forest.fit(cells.withColumns(as_vector | {"_share": F.expr("_positive / _rows")}))
-    # Rounded, because sums of weighted shares can stray beyond 0 and 1 in their last digit.
-    score = F.round("score", 9).alias("score")
-    return model.transform(examples.withColumns(as_vector)).select(key, label, held_out, score)
-
-
-def _on_grid(value: Column) -> Column:
-    """The nearest power of two. Zero stays, and unknown becomes -1, which trees can split off."""
-    return F.when(value > 0, F.pow(2, F.round(F.log2(value)))).when(value == 0, 0.0).otherwise(-1.0)
+    model = forest.fit(drawn.withColumn("_outcome", F.col(label).cast("double")))
+    return model.transform(examples).select(key, label, held_out, "score")

@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from sluicebox.operators.scoring import fit_and_score
 from sluicebox.plans.models.bots import score_accounts
 from sluicebox.plans.models.reverts import score_edits
 from sluicebox.plans.models.volume import forecast_volume
@@ -44,6 +46,14 @@ def test_an_edit_scores_the_same_whatever_happens_later(spark):
     assert 0 <= scored["bare"].score <= 1
 
 
+def test_close_values_of_a_feature_are_told_apart_even_from_a_sample(spark):
+    shares = spark.range(2000).selectExpr(
+        "id", "0.75 + id / 8000 AS share", "share > 0.9 AS label", "id % 4 = 0 AS held_out"
+    )
+    scored = fit_and_score(shares, "id", "label", "held_out", {"x": F.col("share")}, 500)
+    assert scored.where("held_out AND label <> (score > 0.5)").count() < 20
+
+
 def test_a_single_outcome_gives_the_base_rate(spark):
     assert rows(score_accounts(valid(spark, [event("f")])), "score") == [(pytest.approx(1 / 3),)]
 
