@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox.functions.times import in_utc
 from sluicebox.operators.changes import CHANGE_OP
 from sluicebox.plans import feeds, update
 from sluicebox.plans.bronze.ingest import add_columns
-from sluicebox.plans.bronze.wiki_list import refresh_snapshot
 from sluicebox.plans.catalog import all_queries
-from sluicebox.plans.corrections.apply import start_corrections
 from sluicebox.plans.corrections.backfill import merge_backfill
+from sluicebox.plans.corrections.purge import purge_duplicates
 from sluicebox.plans.corrections.readmit import readmit
 from sluicebox.plans.corrections.recover import recover_dropped
 from sluicebox.plans.live.update import update_gold
-from sluicebox.plans.schemas import CORE_TABLES, LANDING
+from sluicebox.plans.schemas import CORE_TABLES, LANDING, VALID_CHANGES
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import full_refresh
 from sluicebox.session import overriding, session_builder
 from sluicebox.sources.landing import scan_partitioned
+from sluicebox.sources.scratch import temporary_steps
 from sluicebox.sources.tables import Warehouse
 
 Arguments = argparse.Namespace
@@ -37,15 +38,19 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     spark = session_builder().getOrCreate()
-    if arguments.command == "query":
-        result = _query(spark, arguments)
-    else:
-        warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
-        result = arguments.run(warehouse, Settings.from_session(spark, arguments.as_of), arguments)
-    if result is not None and arguments.output:
-        result.write.parquet(arguments.output)
-    elif result is not None:
-        result.show(truncate=False)
+    with temporary_steps(spark):
+        if arguments.command == "query":
+            result = _query(spark, arguments)
+        else:
+            warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
+            settings = Settings.from_session(spark, arguments.as_of)
+            result = arguments.run(warehouse, settings, arguments)
+        if result is not None and arguments.output:
+            result.write.parquet(arguments.output)
+        elif result is not None:
+            # Every row is printed, as a line of JSON, with one partition in memory at a time.
+            for (line,) in result.select(F.to_json(F.struct("*"))).toLocalIterator():
+                print(line)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -60,12 +65,13 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _update(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> None:
-    """Take new landing files and the snapshots through to the silver tables."""
+    """Take new landing files, snapshots and corrections through to the silver tables."""
+    landing, snapshots, corrections = arguments.landing, arguments.snapshots, arguments.corrections
     if not arguments.every:
-        update.update(warehouse, arguments.landing, arguments.snapshots, settings)
+        update.update(warehouse, landing, snapshots, settings, corrections)
         return
-    refresh_snapshot(warehouse, arguments.snapshots, settings)
-    with update.LiveUpdate(warehouse, arguments.landing, settings, arguments.every) as live:
+    live = update.LiveUpdate(warehouse, landing, settings, arguments.every, snapshots, corrections)
+    with live:
         live.watch()
 
 
@@ -84,13 +90,6 @@ def _gold(warehouse: Warehouse, settings: Settings, _: Arguments) -> None:
     update_gold(warehouse, settings)
 
 
-def _correct(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> None:
-    """Merge the new files of a correction log into bronze and silver."""
-    # Otherwise silver could receive a corrected event's original row after its correction.
-    update.update_silver(warehouse, settings)
-    start_corrections(warehouse, arguments.log, settings).awaitTermination()
-
-
 def _backfill(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> DataFrame:
     """Upsert events that were fetched again into the valid table."""
     events = scan_partitioned(warehouse.spark, arguments.events, LANDING)
@@ -108,24 +107,32 @@ def _recover(warehouse: Warehouse, settings: Settings, arguments: Arguments) ->
     return recovered.agg(F.count("*").alias("recovered_events"))
 
 
+def _purge(warehouse: Warehouse, _settings: Settings, _: Arguments) -> DataFrame:
+    """Remove the repeats that came too late for the stream to recognize."""
+    removed = F.zeroifnull(F.sum("removed_rows")).alias("removed_rows")
+    return purge_duplicates(warehouse).agg(removed)
+
+
 def _widen(warehouse: Warehouse, _: Settings, arguments: Arguments) -> None:
     """Add columns to the bronze table and fill them from the rescued values."""
     add_columns(warehouse, StructType.fromDDL(arguments.columns).fields)
 
 
 def _compact(warehouse: Warehouse, _: Settings, arguments: Arguments) -> None:
-    """Rewrite the event tables in large files: some dates, or all with their merges folded in."""
-    for table in (warehouse.table(spec) for spec in CORE_TABLES if spec.date_column):
-        if arguments.first_day or arguments.last_day:
-            table.compact(arguments.first_day or date.min, arguments.last_day or date.max)
-        else:
-            table.rewrite()
+    """Rewrite the event tables in large files, for some dates or all."""
+    dates = F.lit(True)
+    if arguments.first_day or arguments.last_day:
+        first, last = arguments.first_day or date.min, arguments.last_day or date.max
+        dates = F.expr(f"dt BETWEEN DATE '{first}' AND DATE '{last}'")
+    for spec in CORE_TABLES:
+        if spec.date_column:
+            warehouse.table(spec).compact(dates)
 
 
 def _changes(warehouse: Warehouse, _: Settings, arguments: Arguments) -> DataFrame:
-    """Show the rows that a table has gained and lost since a version."""
-    spec = next(spec for spec in CORE_TABLES if spec.name == arguments.table)
-    return warehouse.table(spec).read_changes(arguments.version)
+    """Show the rows that corrections and repairs have put into the valid table or taken out."""
+    changes = warehouse.table(VALID_CHANGES).read()
+    return changes.where(F.col("changed_at") >= F.lit(in_utc(arguments.since)))
 
 
 def _summary(warehouse: Warehouse, _settings: Settings, _: Arguments) -> DataFrame:
@@ -168,18 +175,18 @@ def _parser() -> argparse.ArgumentParser:
     landing = "the folder of landed Parquet files"
     options = on_warehouse(_update, landing=landing, snapshots="the folder of wiki list snapshots")
     options.add_argument("--every", help="keep running, with a batch this often, say '1 minute'")
+    options.add_argument("--corrections", help="the folder of the source's correction log")
     on_warehouse(_ingest, landing=landing)
     on_warehouse(_gold)
     on_warehouse(_refresh)
-    on_warehouse(_correct, log="the folder of the correction log")
     on_warehouse(_backfill, events="the folder of refetched events", name="this backfill's name")
     on_warehouse(_readmit)
+    on_warehouse(_purge)
     add_day(on_warehouse(_recover), "first")
     on_warehouse(_widen, columns="names and types, say 'comment string, namespace int'")
     add_day(on_warehouse(_compact), "first", "last")
     options = on_warehouse(_changes)
-    options.add_argument("table", choices=[spec.name for spec in CORE_TABLES])
-    options.add_argument("version", type=int, help="the table's version tag when last read")
+    options.add_argument("since", type=datetime.fromisoformat, help="the earliest time of change")
     on_warehouse(_summary)
     on_warehouse(_health)
     on_warehouse(_metrics, landing=landing)

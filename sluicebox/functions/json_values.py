@@ -1,18 +1,28 @@
 """Strict reading of JSON text: whole objects only, and no guessing between types."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, TimestampType
 
 from sluicebox.functions.columns import ColumnOrName
 from sluicebox.functions.times import parse_iso
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _MEMBERS = "map<string,variant>"
 
 # What Spark calls the one JSON type that each of these column types accepts.
 _JSON_KINDS = {IntegralType: "BIGINT", BooleanType: "BOOLEAN", StringType: "STRING"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have `parse_object` take the last value of a repeated key, unless the session says otherwise.
+
+    Spark looks this setting up only when a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(_REPEATED_KEYS, None) is None:
+        spark.conf.set(_REPEATED_KEYS, "true")
+
+
 def parse_object(text: ColumnOrName) -> Column:
     """A map from key to variant, or NULL unless the text is exactly one valid JSON object.
 

@@ -57,9 +57,14 @@ def as_change_log(feed: DataFrame, sequence: Column) -> DataFrame:
     return rows.select(sequence.alias(CHANGE_SEQ), CHANGE_OP, "_row.*")
 
 
+def usable_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that count: those with a key and a known operation."""
+    return changes.where(F.col(CHANGE_OP).isin(INSERT, UPDATE, DELETE)).dropna(subset=list(keys))
+
+
 def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest change of each key. Those with a NULL key or an unknown operation do not count."""
-    return first_per_key(_usable(changes, keys), keys, [F.desc(CHANGE_SEQ)])
+    """The newest of the `usable_changes` of each key."""
+    return first_per_key(usable_changes(changes, keys), keys, [F.desc(CHANGE_SEQ)])
 
 
 def without_deletes(changes: DataFrame) -> DataFrame:
@@ -67,16 +72,21 @@ def without_deletes(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE_OP) != DELETE)
 
 
+def replace_keys(base: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The table without any row of some keys, and with these rows."""
+    untouched = lookup_join(base, keys, keys.columns, "left_anti")
+    return untouched.unionByName(rows.select(*base.columns))
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after a change log, in which the newest change replaces or deletes all of a key.
 
     The result has the `CHANGE_SEQ` of the change behind each row, NULL for untouched rows.
     """
-    winners = latest_changes(changes, keys)
-    untouched = lookup_join(base, winners.select(*keys), keys, "left_anti")
-    columns = [name for name in base.columns if name != CHANGE_SEQ]
-    changed = without_deletes(winners).select(*columns, CHANGE_SEQ)
-    return untouched.unionByName(changed, allowMissingColumns=True)
+    if CHANGE_SEQ not in base.columns:
+        base = base.withColumn(CHANGE_SEQ, F.lit(None).cast(changes.schema[CHANGE_SEQ].dataType))
+    changed = usable_changes(changes, keys).select(*keys).distinct()
+    return replace_keys(base, changed, without_deletes(latest_changes(changes, keys)))
 
 
 def state_as_of(
@@ -101,7 +111,7 @@ def audit_trail(
 ) -> DataFrame:
     """Number each key's changes, and say when each held and which of ``fields`` it altered."""
     roots = sorted({field.partition(".")[0] for field in fields})
-    versions = distinct_changes(_usable(changes, keys)).select(
+    versions = distinct_changes(usable_changes(changes, keys)).select(
         CHANGE_SEQ, *keys, CHANGE_OP, committed_at, F.struct(CHANGE_OP, *roots).alias("_now")
     )
     chained = in_sequence(
@@ -125,7 +135,3 @@ def audit_trail(
         (F.isnull("_next") & is_row).alias("is_current"),
         F.when(comparable, altered).alias("changed_fields"),
     )
-
-
-def _usable(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return changes.where(F.col(CHANGE_OP).isin(INSERT, UPDATE, DELETE)).dropna(subset=list(keys))

@@ -38,13 +38,15 @@ def leading_values(
 ) -> DataFrame:
     """Per key, some columns of the row with the least integer ``ranks``, NULLs last.
 
-    `UNDECIDED` marks the keys for which several rows lead and differ in those columns. The ranks
-    are inverted bit by bit, so that a maximum finds the greatest values among the leading rows.
+    `UNDECIDED` marks the keys for which several rows lead and differ in those columns, going by
+    the least and the greatest digest among them. The ranks are inverted bit by bit to find the
+    greatest, so the columns themselves are shuffled only once.
     """
     order = [part for rank in ranks for part in (F.isnull(rank).cast("int"), F.zeroifnull(rank))]
-    values = F.struct(*columns).alias("values")
+    digest = F.xxhash64(*map(F.isnull, columns), *columns).alias("digest")
+    least = F.min(F.struct(*order, digest, F.struct(*columns).alias("values")))
+    greatest = F.max(F.struct(*map(F.bitwise_not, order), digest))
     bounds = rows.groupBy(*keys).agg(
-        F.min(F.struct(*order, values))["values"].alias("_least"),
-        F.max(F.struct(*map(F.bitwise_not, order), values))["values"].alias("_greatest"),
+        least["values"].alias("_values"), (least["digest"] != greatest["digest"]).alias(UNDECIDED)
     )
-    return bounds.select(*keys, "_least.*", F.expr("_least != _greatest").alias(UNDECIDED))
+    return bounds.select(*keys, "_values.*", UNDECIDED)

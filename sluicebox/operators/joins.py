@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import ColumnOrName, all_of, spare_names
+from sluicebox.functions.columns import all_of, spare_names
 from sluicebox.sources.scratch import estimated_bytes, materialize
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("sluicebox.join.broadcast_bytes", str(16 * 1024 * 1024))
 ROWS_PER_TASK = ("sluicebox.join.rows_per_task", "1000000")
 
+_HASH_SLOTS = 1 << 20
+
 
 def lookup_join(
     facts: DataFrame,
@@ -54,12 +56,10 @@ def pair_join(
     return _salted_join(left, right, on, "inner", where, counts.select(*on, pairs), F.xxhash64("*"))
 
 
-def day_numbers(rows: DataFrame, day: ColumnOrName) -> list[int]:
-    """The dates that occur among the rows, as days since 1970. The calendar bounds their number.
-
-    As a literal filter they prune the date folders of the table that the rows are joined to.
-    """
-    return rows.agg(F.collect_set(F.unix_date(day))).first()[0]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than one task should get."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") > _rows_per_task(rows)).drop("_rows")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -81,33 +81,43 @@ def _salted_join(
 ) -> DataFrame:
     """Spread each hot key's left rows over several salts, and copy its right rows to all of them.
 
-    ``work`` has the keys and then the number of rows that each makes.
+    ``work`` has the keys and then the number of rows that each makes. Salts are given per slot of
+    the key's hash, so the list that is broadcast has at most `_HASH_SLOTS` pairs of numbers.
     """
-    salt, salts = spare_names(left.columns + right.columns, "salt", "salts")
-    needed = F.ceil(F.col(salts) / _rows_per_task(left))
-    hot = materialize(work.toDF(*on, salts).withColumn(salts, needed).where(F.col(salts) > 1))
+    taken = left.columns + right.columns
+    slot, salt, salts, task = spare_names(taken, "slot", "salt", "salts", "task")
+    alike = (F.col(key).try_cast(dict(left.dtypes)[key]) for key in on)
+    key_slot = F.pmod(F.xxhash64(*alike), F.lit(_HASH_SLOTS)).alias(slot)
+    heavy = work.toDF(*on, salts).where(F.col(salts) > _rows_per_task(left))
+    needed = F.ceil(F.max(salts) / _rows_per_task(left)).alias(salts)
+    hot = materialize(heavy.groupBy(key_slot).agg(needed))
     if hot.isEmpty():
         return _join(left, right, on, how, where)
-    if _fits_broadcast(hot):
-        hot = F.broadcast(hot)
     count = F.coalesce(salts, F.lit(1))
-    spread = _join(left, hot, on, "left").withColumn(salt, F.pmod(spread_by, count))
-    copied = _join(right, hot, on, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
     # Few bytes can make much work here, so Spark must neither merge the salts nor skip the shuffle.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread, copied = (
-        side.withColumn(salt, F.struct(*on, salt)).drop(salts).repartition(tasks, salt)
-        for side in (spread, copied)
-    )
-    same_salt = spread[salt] == copied[salt]
-    joined = spread.join(copied.drop(*on), same_salt if where is None else same_salt & where, how)
-    return joined.drop(salt)
+
+    def salted(side: DataFrame, number: Column) -> DataFrame:
+        numbered = _join(side.select("*", key_slot), F.broadcast(hot), [slot], "left")
+        # A key's salts go to consecutive tasks, since their hashes could collide.
+        in_turn = ((F.col(slot) + F.col(salt)) % tasks).cast("int")
+        placing = {task: in_turn, salt: F.struct(*on, salt)}
+        placed = numbered.withColumn(salt, number).withColumns(placing).drop(slot, salts)
+        return placed.repartitionById(tasks, task)
+
+    spread = salted(left, F.pmod(spread_by, count))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), count - 1))).drop(*on)
+    conditions = [spread[name] == copied[name] for name in (task, salt)]
+    if where is not None:
+        conditions.append(where)
+    return spread.join(copied, all_of(conditions), how).drop(salt, task)
 
 
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None
 ) -> DataFrame:
-    renamed = dict(zip(on, spare_names(left.columns + right.columns, *(f"other{key}" for key in on))))
+    others = spare_names(left.columns + right.columns, *(f"other_{key}" for key in on))
+    renamed = dict(zip(on, others, strict=True))
     conditions = [F.equal_null(key, other) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)

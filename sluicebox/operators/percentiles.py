@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluicebox.functions.columns import any_of
 from sluicebox.operators.joins import lookup_join
-from sluicebox.operators.sequences import in_sequence
+
+_BLOCK_BITS = 14
 
 
 def exact_summary(
@@ -15,28 +17,58 @@ def exact_summary(
     """Per group, the ``count``, ``min``, ``mean``, named percentiles and ``max`` of an integer.
 
     Percentiles are interpolated linearly, and NULL values are skipped. Spark's ``percentile``
-    holds all of a group's values in one task's memory; this ranks a distributed histogram instead.
+    holds all of a group's values in one task's memory. Here a first pass counts them in blocks of
+    16,384 neighbouring integers, and a second ranks only the blocks that hold a wanted position.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("_times"))
-    ranked = in_sequence(histogram, keys, [value], total_before={"_below": F.col("_times")})
-    sizes = ranked.groupBy(*keys).agg(F.sum("_times").alias("count"))
-    total = F.sum(F.col(value).cast("decimal(38,0)") * F.col("_times")).cast("double")
+    values = rows.select(*keys, value, F.shiftright(value, _BLOCK_BITS).alias("_block"))
+    wanted = [F.col("count") == 0]
+    for fraction in percentiles.values():
+        for rounded in (F.floor, F.ceil):
+            offset = rounded(_rank(fraction)) - F.col("_below")
+            wanted.append((offset >= 0) & (offset < F.col("_size")))
+    blocks = _ranked_blocks(values, keys, value).where(any_of(wanted))
+    figures = ["count", "min", "mean", "max"]
+    so_far = F.sum("_times").over(Window.partitionBy(*keys, "_below").orderBy(value))
+    ranked = (
+        lookup_join(values, blocks, [*keys, "_block"], "inner")
+        .groupBy(*keys, *figures, "_below", value)
+        .agg(F.count(value).alias("_times"))
+        .withColumn("_first_rank", F.col("_below") + so_far - F.col("_times"))
+    )
 
     def at_rank(rank: Column) -> Column:
-        return F.max(F.when(F.col("_below") <= rank, F.col(value))).cast("double")
+        return F.max(F.when(F.col("_first_rank") <= rank, F.col(value))).cast("double")
 
-    def percentile(fraction: float) -> Column:
-        rank = fraction * (F.col("count") - 1)
+    def percentile(rank: Column) -> Column:
         lower, upper = at_rank(F.floor(rank)), at_rank(F.ceil(rank))
         return lower + (rank - F.floor(rank)) * (upper - lower)
 
-    return (
-        lookup_join(ranked, sizes, keys, "inner")
-        .groupBy(*keys, "count")
-        .agg(
-            F.min(value).alias("min"),
-            F.try_divide(total, "count").alias("mean"),
-            *(percentile(fraction).alias(name) for name, fraction in percentiles.items()),
-            F.max(value).alias("max"),
-        )
+    found = (percentile(_rank(fraction)).alias(name) for name, fraction in percentiles.items())
+    summary = ranked.groupBy(*keys, *figures).agg(*found)
+    return summary.select(*keys, "count", "min", "mean", *percentiles, "max")
+
+
+def _rank(fraction: float) -> Column:
+    return fraction * (F.col("count") - 1)
+
+
+def _ranked_blocks(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each block's size, the number of values below it, and the figures of its whole group."""
+    blocks = values.groupBy(*keys, "_block").agg(
+        F.count(value).alias("_size"),
+        F.sum(F.col(value).cast("decimal(38,0)")).alias("total"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    group = Window.partitionBy(*keys)
+    count = F.sum("_size").over(group)
+    return blocks.select(
+        *keys,
+        "_block",
+        "_size",
+        (F.sum("_size").over(group.orderBy("_block")) - F.col("_size")).alias("_below"),
+        count.alias("count"),
+        F.min("min").over(group).alias("min"),
+        F.try_divide(F.sum("total").over(group).cast("double"), count).alias("mean"),
+        F.max("max").over(group).alias("max"),
     )

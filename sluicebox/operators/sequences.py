@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName, named
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import hot_keys, lookup_join
 from sluicebox.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -26,18 +26,48 @@ def in_sequence(
     ``total_before`` adds their sum, 0 for the first row. ``following`` adds the value of the very
     next row, like ``lead``. ``order`` must have no ties.
 
-    A plain window sends each key to one task. Here rows are cut into equal slices by range, so a
-    hot key spans many. The window runs within a slice, and each slice's first and last row hand
-    their values to the slices beside it. Every range ends at a sampled row, so no slice between
-    two others is empty.
+    Keys are counted first. Those that fit a task get a plain window: one shuffle, nothing stored.
+    Only the rows of the others are cut into slices.
     """
-    previous, total_before, following = previous or {}, total_before or {}, following or {}
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    local = {
+    wanted = (previous or {}, total_before or {}, following or {})
+    plain = _neighbours(Window.partitionBy(*keys).orderBy(*order), *wanted)
+    hot = hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows.withColumns(plain)
+    hot = materialize(hot)
+    sliced = _in_slices(lookup_join(rows, hot, keys, "left_semi"), keys, order, *wanted)
+    return lookup_join(rows, hot, keys, "left_anti").withColumns(plain).unionByName(sliced)
+
+
+def _neighbours(
+    window: WindowSpec,
+    previous: Mapping[str, Column],
+    total_before: Mapping[str, Column],
+    following: Mapping[str, Column],
+) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
         **{name: F.last(value, True).over(earlier) for name, value in previous.items()},
         **{name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in total_before.items()},
-        **{name: F.lead(value).over(in_slice) for name, value in following.items()},
+        **{name: F.lead(value).over(window) for name, value in following.items()},
+    }
+
+
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    previous: Mapping[str, Column],
+    total_before: Mapping[str, Column],
+    following: Mapping[str, Column],
+) -> DataFrame:
+    """Cut the rows into equal slices by range, so that a hot key spans many.
+
+    The window runs within a slice, and each slice's first and last row hand their values to the
+    slices beside it. Every range ends at a sampled row, so no slice between two others is empty.
+    """
+    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    local = _neighbours(in_slice, previous, total_before, following) | {
         "_opens_key": F.lag(_SLICE).over(in_slice).isNull(),
         "_closes_key": F.lead(_SLICE).over(in_slice).isNull(),
     }

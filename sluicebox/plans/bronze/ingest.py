@@ -1,6 +1,7 @@
 """Landing files into the bronze table, and widening that table later."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,18 @@ from sluicebox.operators.shape import stamp_load_time, union_by_name
 from sluicebox.plans.schemas import BRONZE_CHANGES, LOADED_AT
 from sluicebox.plans.settings import Settings
 from sluicebox.sources.landing import discover_files, read_by_schema
-from sluicebox.sources.tables import Table, TableSpec, Warehouse
+from sluicebox.sources.tables import Table, Warehouse, Write
 from sluicebox.streaming.progress import observe_input
 from sluicebox.streaming.sinks import start_stream
 
-FILES_PER_BATCH = 20_000
+FILES_PER_READ = 20_000
 
 
-def as_bronze(landed: DataFrame, settings: Settings, spec: TableSpec = BRONZE_CHANGES) -> DataFrame:
+def as_bronze(
+    landed: DataFrame, settings: Settings, schema: StructType = BRONZE_CHANGES.schema
+) -> DataFrame:
     """Landed rows of any schema as bronze rows. What does not fit is rescued."""
-    delivered = [field for field in spec.schema if field.name not in (RESCUED, LOADED_AT)]
+    delivered = [field for field in schema if field.name not in (RESCUED, LOADED_AT)]
     return stamp_load_time(rescue_drift(landed, StructType(delivered)), LOADED_AT, settings.as_of)
 
 
@@ -30,22 +33,27 @@ def start_ingest(
     landing: str,
     settings: Settings,
     interval: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_read: int = FILES_PER_READ,
 ) -> StreamingQuery:
     """Stream the Parquet files under ``landing`` into the bronze table, each file once.
 
     Folder names such as ``dt=2024-01-05/hour=03`` become columns. Files may differ in schema.
+    A backlog is read ``files_per_read`` at a time but appears in bronze all at once, so that silver
+    takes it as one arrival and its watermark drops none of it.
     """
     bronze = warehouse.table(BRONZE_CHANGES)
-    files = discover_files(warehouse.spark, landing, files_per_batch)
 
-    def append_files(batch: DataFrame, label: str) -> None:
-        parts = [as_bronze(rows, settings, bronze.spec) for rows in read_by_schema(batch, landing)]
-        if parts:
-            bronze.append(union_by_name(parts), label)
+    def plan(batch: DataFrame) -> list[Write]:
+        write = bronze.adding()
+        slices = (
+            union_by_name(as_bronze(rows, settings, write.schema) for rows in by_schema)
+            for by_schema in read_by_schema(batch, landing, files_per_read)
+        )
+        return [replace(write, parts=slices)]
 
+    files = discover_files(warehouse.spark, landing)
     observed = observe_input(files, F.col("rows"), F.col("modificationTime"))
-    return start_stream(observed, append_files, bronze, "ingest", interval)
+    return start_stream(observed, plan, bronze, "ingest", interval)
 
 
 def add_columns(warehouse: Warehouse, fields: Sequence[StructField]) -> Table:
@@ -54,6 +62,10 @@ def add_columns(warehouse: Warehouse, fields: Sequence[StructField]) -> Table:
     Later runs of the ingestion fill them directly. The silver stream is not disturbed.
     """
     bronze = warehouse.table(BRONZE_CHANGES)
-    bronze.add_columns(fields)
-    bronze.rewrite(promote_rescued(bronze.read(), fields))
+    with warehouse.writing():
+        rows = bronze.read()
+        added = [field for field in fields if field.name not in rows.columns]
+        wider = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added})
+        write = bronze.rewriting(bronze.days_of(rows), promote_rescued(wider, fields))
+        warehouse.commit([replace(write, schema=StructType([*write.schema, *added]))])
     return bronze

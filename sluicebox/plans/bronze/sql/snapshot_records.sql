@@ -1,8 +1,10 @@
 -- The wiki records in the lines of the snapshot files.
 WITH objects AS (
-    SELECT CASE WHEN json_valid(line) THEN line::JSON END AS record FROM wiki_snapshot_lines
+    SELECT file_name, CASE WHEN json_valid(line) THEN line::JSON END AS record
+    FROM wiki_snapshot_lines
 )
 SELECT
+    file_name,
     record ->> 'wiki_code' AS wiki_code,
     record ->> 'language_name' AS language_name,
     record ->> 'project_type' AS project_type,

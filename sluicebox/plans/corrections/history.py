@@ -2,29 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sluicebox.functions.times import in_utc, parse_iso
 from sluicebox.operators.changes import (
+    CHANGE_OP,
     CHANGE_SEQ,
+    DELETE,
+    INSERT,
     audit_trail,
     derive_changes,
     latest_changes,
     state_as_of,
+    usable_changes,
     without_deletes,
 )
+from sluicebox.operators.dedup import first_per_key
 from sluicebox.operators.joins import lookup_join
-from sluicebox.operators.quality import accepted_rows
+from sluicebox.operators.quality import accepted_rows, is_rejected
 from sluicebox.plans.schemas import EVENT_ID, LONG, SILVER_EVENT, TEXT, declare
 from sluicebox.plans.settings import Settings
+from sluicebox.plans.silver.refresh import valid_events
 from sluicebox.plans.silver.staging import stage
 from sluicebox.sources.scratch import materialize
-from sluicebox.sources.tables import Table, TableSpec
+from sluicebox.sources.tables import TableSpec
 
-VALID_CHANGES = TableSpec(
-    "silver_valid_changes",
+VALID_FEED = TableSpec(
+    "silver_valid_feed",
     "silver",
     "What corrections did to the valid table: each event's whole row before and after.",
     declare(
@@ -64,9 +70,10 @@ def valid_change_feed(valid: DataFrame, corrections: DataFrame, settings: Settin
     return feed.join(winners.select(EVENT_ID, CHANGE_SEQ), EVENT_ID)
 
 
-def apply_feed(table: Table, feed: DataFrame) -> None:
-    """Bring a table from the old state of a change feed to the new one."""
-    table.merge(feed.where(F.isnotnull("after")).select("after.*"), remove=feed)
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that a table with repeats has lost (``delete``) and gained (``insert``)."""
+    lost = before.exceptAll(after).select(F.lit(DELETE).alias(CHANGE_OP), "*")
+    return lost.union(after.exceptAll(before).select(F.lit(INSERT), "*"))
 
 
 def bronze_as_of(landed: DataFrame, corrections: DataFrame, moment: datetime) -> DataFrame:
@@ -79,3 +86,39 @@ def bronze_as_of(landed: DataFrame, corrections: DataFrame, moment: datetime) ->
 def correction_trail(corrections: DataFrame) -> DataFrame:
     """Each corrected event's numbered versions, when they held and what they changed."""
     return audit_trail(corrections, [EVENT_ID], "committed_at", AUDITED_FIELDS)
+
+
+def valid_versions(landed: DataFrame, corrections: DataFrame, settings: Settings) -> DataFrame:
+    """Every period in which an event had one same valid ``row``, and what ended it.
+
+    An event's first accepted delivery holds from its ingestion until a correction is committed.
+    Copies are thinned out first, so the windows hold at most one row per commit for an event.
+    """
+    row = F.struct(*SILVER_EVENT.names)
+    delivered = valid_events(stage(landed, settings).dropna(subset=["_ingested_at"])).select(
+        EVENT_ID, F.col("_ingested_at").alias("valid_from"), row.alias("row")
+    )
+    usable = usable_changes(corrections, [EVENT_ID])
+    per_commit = first_per_key(usable, [EVENT_ID, "committed_at"], [F.desc(CHANGE_SEQ)])
+    ending = F.when(F.col(CHANGE_OP) == DELETE, "deleted").when(is_rejected(), "rejected")
+    corrected = stage(per_commit, settings, keep=[CHANGE_SEQ, CHANGE_OP, "committed_at"]).select(
+        EVENT_ID,
+        F.col("committed_at").alias("valid_from"),
+        F.when(F.isnull(ending), row).alias("row"),
+        CHANGE_SEQ,
+        ending.otherwise("updated").alias("effect"),
+    )
+    in_time = Window.partitionBy(EVENT_ID).orderBy("valid_from", F.desc_nulls_last(CHANGE_SEQ))
+    newest_before = F.max(CHANGE_SEQ).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        delivered.unionByName(corrected, allowMissingColumns=True)
+        .withColumn("wins", F.isnull(newest_before) | (F.col(CHANGE_SEQ) > newest_before))
+        .where("wins")
+        .withColumn("differs", ~F.equal_null("row", F.lag("row").over(in_time)))
+        .where("differs")
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
+        .withColumn("ended_by", F.lead("effect").over(in_time))
+        .where(F.isnotnull("row"))
+        .withColumn("version", F.row_number().over(in_time))
+        .select(EVENT_ID, "version", "valid_from", "valid_to", CHANGE_SEQ, "ended_by", "row")
+    )

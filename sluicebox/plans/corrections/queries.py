@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from sluicebox.operators.changes import CHANGE_OP, CHANGE_SEQ, INSERT, UPDATE, old_and_new
 from sluicebox.operators.quality import REASONS
 from sluicebox.operators.shape import flatten_structs
-from sluicebox.plans.bronze.ingest import as_bronze
 from sluicebox.plans.corrections import apply, backfill, history
 from sluicebox.plans.corrections.mend import MENDED, events_won_by_mending
 from sluicebox.plans.corrections.readmit import readmit
 from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.schemas import (
-    BRONZE_CHANGES,
     CORRECTION_LOG,
     EVENT_ID,
     PRODUCER,
@@ -40,11 +38,9 @@ def corrections_merge_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     An event's newest correction replaces or deletes all its rows. ``change_seq`` says which
     correction a row comes from, and is NULL for rows as they landed.
     """
-    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    bronze = warehouse.table(BRONZE_CHANGES)
-    bronze.append(as_bronze(extract.changes(), extract.settings))
-    apply.merge_into_bronze(warehouse, extract.corrections(), extract.settings)
-    return _flat(apply.bronze_with_change_seq(warehouse)).select(*_RAW_VALUES, CHANGE_SEQ)
+    feed = open_feed(spark, data_dir)
+    merged = apply.merge_into_bronze(Warehouse.scratch(spark), feed.changes(), feed.corrections())
+    return _flat(merged.read()).select(*_RAW_VALUES, CHANGE_SEQ)
 
 
 def corrections_appends_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +60,7 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = extract.corrections()
     affected = history.corrected_only(extract.changes(), corrections)
     before = valid_events(stage(affected, extract.settings))
-    feed = Warehouse.scratch(spark).table(history.VALID_CHANGES)
+    feed = Warehouse.scratch(spark).table(history.VALID_FEED)
     feed.append(history.valid_change_feed(before, corrections, extract.settings))
     return feed.read().select(
         EVENT_ID,
@@ -83,24 +79,37 @@ def rejected_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     rejected = warehouse.table(SILVER_REJECTED)
     rejected.replace(extract.rejected())
-    before = rejected.version()
-    apply.merge_into_silver(warehouse, extract.corrections(), extract.settings)
-    feed = with_reasons_text(rejected.read_changes(after=before))
-    return feed.select(CHANGE_OP, EVENT_ID, "wiki", "title", "dt", REASONS)
+    before, corrections = rejected.read(), extract.corrections()
+    apply.take_corrections(warehouse, corrections, extract.settings)
+    shown = (EVENT_ID, "wiki", "title", "dt", REASONS)
+    states = (history.corrected_only(rows, corrections) for rows in (before, rejected.read()))
+    return with_reasons_text(history.row_changes(*states)).select(CHANGE_OP, *shown)
 
 
 def bronze_state_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT
 ) -> DataFrame:
     """What was known at a past moment: the rows ingested by then, as corrected by then."""
-    extract = Extract(spark, data_dir)
-    rows = history.bronze_as_of(extract.changes(), extract.corrections(), moment)
+    feed = open_feed(spark, data_dir)
+    rows = history.bronze_as_of(feed.changes(), feed.corrections(), moment)
     return _flat(rows).select(*_RAW_VALUES, CHANGE_SEQ)
 
 
 def correction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every corrected event: one row per version, with its period and changes."""
-    return history.correction_trail(Extract(spark, data_dir).corrections())
+    return history.correction_trail(open_feed(spark, data_dir).corrections())
+
+
+def silver_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the valid table would have said of an event at any moment: one row per version.
+
+    A version holds from ``valid_from`` until before ``valid_to``, when it was updated, rejected or
+    deleted. It is worked out from the stored bronze rows and correction log alone.
+    """
+    feed = open_feed(spark, data_dir).in_bronze()
+    versions = history.valid_versions(feed.changes(), feed.corrections(), feed.settings)
+    shown = (f"row.{name}" for name in (*_EVENT, *_LENGTHS, "dt"))
+    return versions.select("*", *shown).drop("row")
 
 
 def replay_reconciliation(
@@ -118,7 +127,8 @@ def replay_reconciliation(
 def replay_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid table after a backfill, each row marked as inserted, updated or kept."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    valid = extract.store_valid(warehouse)
+    valid = warehouse.table(SILVER_VALID)
+    valid.replace(extract.valid())
     feed = backfill.merge_backfill(warehouse, extract.replay(), "replay", extract.settings)
     operation = F.col(CHANGE_OP)
     action = F.when(operation == INSERT, "inserted").when(operation == UPDATE, "updated")

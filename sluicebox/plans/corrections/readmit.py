@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import lookup_join
 from sluicebox.operators.quality import REASONS, is_rejected, verdict
 from sluicebox.plans.schemas import EVENT_ID, SILVER_REJECTED, SILVER_VALID
 from sluicebox.plans.settings import Settings
@@ -20,23 +19,22 @@ def readmit(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Move the rejected rows that pass under ``settings``, say with a new type allowed, to valid.
 
     Returns each released event's first row, with its ``released_rows`` and an ``outcome``:
-    ``inserted``, or ``already_valid`` if the valid table has the id. The valid table is written
-    first, so a failure in between loses nothing and a second run completes the move.
+    ``inserted``, or ``already_valid`` if the valid table has the id.
     """
     valid, rejected = warehouse.table(SILVER_VALID), warehouse.table(SILVER_REJECTED)
     rules = [rule for rule in event_rules(settings) if rule.dimension == _DIMENSION]
     passes = (F.col(REASONS) == F.lit([_DIMENSION])) & ~is_rejected(verdict(rules))
-    quarantined = rejected.read()
-
-    released = quarantined.where(passes).drop(REASONS)
-    counts = released.groupBy(EVENT_ID).agg(F.count("*").alias("released_rows"))
-    events = materialize(first_deliveries(released).join(counts, EVENT_ID))
-    ids = events.select(EVENT_ID)
-    known = lookup_join(valid.read().select(EVENT_ID), ids, [EVENT_ID], "left_semi").distinct()
-    outcomes = events.join(known.withColumn("outcome", F.lit("already_valid")), EVENT_ID, "left")
-    outcomes = materialize(outcomes.fillna("inserted", ["outcome"]))
-
-    valid.append(outcomes.where(F.col("outcome") == "inserted"))
-    staying = lookup_join(quarantined.where(~passes), ids, [EVENT_ID], "left_semi")
-    rejected.merge(staying, remove=ids)
+    with warehouse.writing():
+        released = materialize(rejected.read().where(passes).drop(REASONS))
+        counts = released.groupBy(EVENT_ID).agg(F.count("*").alias("released_rows"))
+        known = valid.matching(counts.select(EVENT_ID)).select(EVENT_ID).distinct()
+        outcomes = materialize(
+            first_deliveries(released)
+            .join(counts, EVENT_ID)
+            .join(known.withColumn("outcome", F.lit("already_valid")), EVENT_ID, "left")
+            .fillna("inserted", ["outcome"])
+        )
+        days = rejected.days_of(released)
+        gained = valid.adding(outcomes.where(F.col("outcome") == "inserted"))
+        warehouse.commit([gained, rejected.rewriting(days, rejected.read(days).where(~passes))])
     return outcomes

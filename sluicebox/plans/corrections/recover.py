@@ -12,6 +12,7 @@ from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import valid_events
 from sluicebox.plans.silver.rules import happened_at
 from sluicebox.plans.silver.staging import stage
+from sluicebox.plans.silver.store import without_corrected
 from sluicebox.plans.update import update_silver
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import Warehouse
@@ -33,7 +34,7 @@ def recover_dropped(
         delivered = delivered.where(F.col("dt") >= since)
     valid = warehouse.table(SILVER_VALID)
     ids = delivered.select(EVENT_ID).dropna().distinct()
-    missing = ids.join(valid.read(), EVENT_ID, "left_anti")
+    missing = without_corrected(warehouse, ids.join(valid.read(), EVENT_ID, "left_anti"))
     # A row from the future was quarantined, and stays so although its time may since have come.
     was_due = within_seconds(LOADED_AT, happened_at(), settings.future_tolerance_seconds)
     due = delivered.where(F.coalesce(was_due, F.lit(True)))

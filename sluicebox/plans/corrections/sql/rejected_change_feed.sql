@@ -1,8 +1,9 @@
--- uses: winning_corrections, silver_rejected_stream, corrected, silver_rejected_stream(corrected)
+-- uses: silver_rejected_stream, corrected, silver_rejected_stream(corrected)
 SELECT change_op, _event_id, wiki, title, dt, _dq_failure_reasons
 FROM (
-    SELECT 'delete' AS change_op, * FROM silver_rejected_stream
+    SELECT 'delete' AS change_op, *
+    FROM (FROM silver_rejected_stream EXCEPT ALL FROM silver_rejected_stream_of_corrected)
     UNION ALL
-    SELECT 'insert', * FROM silver_rejected_stream_of_corrected
+    SELECT 'insert', *
+    FROM (FROM silver_rejected_stream_of_corrected EXCEPT ALL FROM silver_rejected_stream)
 )
-WHERE _event_id IN (SELECT _event_id FROM winning_corrections)

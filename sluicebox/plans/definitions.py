@@ -3,13 +3,14 @@
 Each ``sql/<name>.sql`` beside a job is one ``SELECT`` over the datasets of an extract. A line
 ``-- uses: a, b`` makes other definitions available under their names, and ``a(source)`` stands for
 definition ``a`` read from ``source`` in place of ``recent_changes``, named ``a_of_source``.
+``a(b=c)`` is definition ``a`` with ``c`` in place of the ``b`` that it uses, named ``a_of_c``.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_REFERENCE = re.compile(r"(\w+)(?:\((\w+)\))?")
+_REFERENCE = re.compile(r"(\w+)(?:\((?:(\w+)=)?(\w+)\))?")
 
 
 class SqlDefinitions:
@@ -22,16 +23,20 @@ class SqlDefinitions:
     def __contains__(self, name: str) -> bool:
         return name in self._files
 
-    def statement(self, name: str) -> str:
-        """One definition as a statement that stands on its own."""
+    def statement(self, name: str, replaced: str = "", substitute: str = "") -> str:
+        """One definition as a statement that stands on its own, but for any substitute."""
         text = self._files[name].read_text(encoding="utf-8")
         used = [part for line in _USES.findall(text) for part in _REFERENCE.findall(line)]
         if not used:
             return text
-        named = ",\n".join(self._named(other, source) for other, source in used)
+        named = ",\n".join(
+            f"{replaced} AS (FROM {substitute})" if part[0] == replaced else self._named(*part)
+            for part in used
+        )
         return f"WITH {named}\nSELECT * FROM (\n{text})"
 
-    def _named(self, name: str, source: str) -> str:
-        if not source:
-            return f"{name} AS (\n{self.statement(name)})"
-        return f"{name}_of_{source} AS (\n{self.statement(name).replace('recent_changes', source)})"
+    def _named(self, name: str, replaced: str, source: str) -> str:
+        statement = self.statement(name, replaced, source)
+        if source and not replaced:
+            statement = statement.replace("recent_changes", source)
+        return f"{name}{source and '_of_'}{source} AS (\n{statement})"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.estimates import summaries
-from sluicebox.plans.events import ACTIVITY, TIMING
-from sluicebox.plans.feeds import Extract, open_feed
+from sluicebox.plans.feeds import Extract, open_feed, valid_of_type
+from sluicebox.plans.schemas import LATENCY, PRODUCER
 from sluicebox.sources.tables import Warehouse
 
 
@@ -14,13 +14,14 @@ def approx_unique_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     Stores a sketch per wiki and day, and combines those into one row per day, week and wiki.
     """
     sketches = Warehouse.scratch(spark).table(summaries.EDITOR_SKETCHES)
-    sketches.replace(summaries.daily_editor_sketches(open_feed(spark, data_dir).valid(*ACTIVITY)))
+    edits = valid_of_type(open_feed(spark, data_dir), "edit", "wiki", "dt", "user")
+    sketches.replace(summaries.daily_editor_sketches(edits))
     return summaries.editors_by_period(sketches.read())
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency for a dashboard, without a sort: p50, p95 and p99 per producer and day."""
-    return summaries.latency_percentiles(open_feed(spark, data_dir).valid(*TIMING))
+    return summaries.latency_percentiles(open_feed(spark, data_dir).valid(PRODUCER, "dt", LATENCY))
 
 
 def approx_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:

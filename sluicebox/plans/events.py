@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.plans.schemas import EVENT_ID, LATENCY, PRODUCER
+from sluicebox.plans.schemas import EVENT_ID
 
 PAGE = ("wiki", "title")
 
@@ -13,9 +13,8 @@ PUBLICATION_ORDER = ("meta_dt", EVENT_ID)
 # What an event says, as opposed to how it was delivered.
 CONTENT = ("type", "title", "user", "bot", "wiki", "timestamp", "length_old", "length_new")
 
-# The columns that reports use: those on who did what and when, and those on how fast it came.
-ACTIVITY = ("type", "wiki", "title", "user", "bot", "meta_dt", "length_old", "length_new", "dt")
-TIMING = ("wiki", PRODUCER, "meta_dt", LATENCY, "_is_late_arrival", "_silver_loaded_at", "dt")
+# A page's size before and after an event.
+SIZES = ("length_old", "length_new")
 
 
 def is_type(*types: str) -> Column:
@@ -33,9 +32,14 @@ def page_writes(valid: DataFrame) -> DataFrame:
     return valid.where(is_type("edit", "new"))
 
 
+def is_human_write() -> Column:
+    """Whether it is an edit or page creation by a named account that is known not to be a bot."""
+    return is_type("edit", "new") & ~F.col("bot") & F.isnotnull("user")
+
+
 def human_writes(valid: DataFrame) -> DataFrame:
-    """The edits and page creations of named accounts that are known not to be bots."""
-    return page_writes(valid).where(~F.col("bot") & F.isnotnull("user"))
+    """The events for which `is_human_write` holds."""
+    return valid.where(is_human_write())
 
 
 def size_change() -> Column:

@@ -2,16 +2,18 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.operators.quality import rejected_rows
+from sluicebox.plans.bronze.ingest import as_bronze
+from sluicebox.plans.events import is_type
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
+    BRONZE_CORRECTIONS,
     BRONZE_REFERENCE,
     CORRECTION_LOG,
-    EVENT_ID,
     LANDING,
     SILVER_REJECTED,
     SILVER_VALID,
@@ -20,10 +22,9 @@ from sluicebox.plans.schemas import (
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import valid_columns, valid_events
 from sluicebox.plans.silver.staging import stage
-from sluicebox.session import apply_defaults
 from sluicebox.sources.files import Location, escape_glob
 from sluicebox.sources.landing import ingest_files, scan_partitioned
-from sluicebox.sources.tables import Table, TableSpec, Warehouse
+from sluicebox.sources.tables import TableSpec, Warehouse
 
 # Session settings, with their defaults.
 CLOSED_AT = ("sluicebox.extract.closed_at", "2024-01-31T00:00:00+00:00")
@@ -40,7 +41,7 @@ class Extract:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = folder.rstrip("/")
         closed_at = datetime.fromisoformat(spark.conf.get(*CLOSED_AT))
         self.settings = Settings.from_session(spark, closed_at)
@@ -73,31 +74,39 @@ class Extract:
         """The stacked snapshots of the list of wikis."""
         return self.read("wiki_reference", WIKI_SNAPSHOT)
 
-    def staged(self) -> DataFrame:
-        """Every landed event with its verdict."""
-        return stage(self.changes(), self.settings)
+    def staged(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """Every landed event with its verdict, of all dates or between two."""
+        # The dates are picked first, since Spark moves no filter below the staging.
+        return stage(_on_days(self.changes(), first, last), self.settings)
 
     def staged_stream(self) -> DataFrame:
         """`staged` as a stream."""
         return stage(self.stream("recent_changes", LANDING), self.settings)
 
-    def valid(self, *columns: str) -> DataFrame:
-        """The first accepted delivery of every event: whole, or its id and some columns."""
+    def valid(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """The first accepted delivery of every event, whole or in some columns.
+
+        ``where`` picks among those deliveries by the same columns.
+        """
+        wanted = F.lit(True) if where is None else where
         if columns:
-            return valid_columns(self.changes(), self.settings, columns)
-        return valid_events(self.staged())
+            return valid_columns(self.changes(), self.settings, columns, wanted)
+        return valid_events(self.staged()).where(wanted)
+
+    def valid_stream(self, *columns: str, where: Column) -> DataFrame:
+        """`valid` as a stream."""
+        return valid_columns(self.changes(), self.settings, columns, where, as_stream=True)
 
     def rejected(self, since: date | None = None) -> DataFrame:
         """The deliveries that fail a quality dimension, of all dates or from one on."""
-        # The dates are picked first, since Spark moves no filter below the staging.
-        return rejected_rows(stage(_on_days(self.changes(), since), self.settings))
+        return rejected_rows(self.staged(since))
 
-    def store_valid(self, warehouse: Warehouse, spec: TableSpec = SILVER_VALID) -> Table:
-        """Fill a warehouse's valid table, or one of fewer columns, with the valid events."""
-        table = warehouse.table(spec)
-        columns = [name for name in spec.schema.names if name != EVENT_ID]
-        table.replace(self.valid() if spec is SILVER_VALID else self.valid(*columns))
-        return table
+    def in_bronze(self) -> "StoredFeed":
+        """The landed events and their corrections, loaded into a scratch warehouse."""
+        warehouse = Warehouse.scratch(self.spark)
+        landed = warehouse.table(BRONZE_CHANGES).adding(as_bronze(self.changes(), self.settings))
+        warehouse.commit([landed, warehouse.table(BRONZE_CORRECTIONS).adding(self.corrections())])
+        return StoredFeed(warehouse, self.settings.as_of)
 
 
 class StoredFeed:
@@ -107,17 +116,21 @@ class StoredFeed:
     columns that it uses.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, as_of: datetime | None = None):
         self._warehouse = warehouse
         self._days = [warehouse.spark.conf.get(*bound) for bound in (FIRST_DAY, LAST_DAY)]
         closed_at = warehouse.spark.conf.get(CLOSED_AT[0], None)
-        as_of = datetime.fromisoformat(closed_at) if closed_at else None
+        as_of = datetime.fromisoformat(closed_at) if closed_at else as_of
         self.settings = Settings.from_session(warehouse.spark, as_of).pinned()
 
     def changes(self) -> DataFrame:
         """The bronze events in the landing columns."""
         return self._events(BRONZE_CHANGES).select(*LANDING.names)
 
+    def corrections(self) -> DataFrame:
+        """The stored log of corrections."""
+        return self._warehouse.table(BRONZE_CORRECTIONS).read()
+
     def wiki_snapshots(self) -> DataFrame:
         """The stored snapshots of the list of wikis."""
         return self._warehouse.table(BRONZE_REFERENCE).read()
@@ -126,15 +139,19 @@ class StoredFeed:
         """Every bronze event with its verdict under today's settings."""
         return stage(self.changes(), self.settings)
 
-    def valid(self, *columns: str) -> DataFrame:
-        """The rows of the valid table: whole, or their id and some columns."""
-        events = self._events(SILVER_VALID)
-        return events.select(EVENT_ID, *columns) if columns else events
+    def valid(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """The rows of the valid table, or those that meet a condition, whole or in some columns."""
+        events = self._events(SILVER_VALID).select(*columns or "*")
+        return events if where is None else events.where(where)
 
     def rejected(self, since: date | None = None) -> DataFrame:
         """The rows of the rejected table, of all dates or from one on."""
         return _on_days(self._events(SILVER_REJECTED), since)
 
+    def in_bronze(self) -> "StoredFeed":
+        """This feed, whose bronze layer is loaded already."""
+        return self
+
     def _events(self, spec: TableSpec) -> DataFrame:
         return _on_days(self._warehouse.table(spec).read(), *self._days)
 
@@ -148,7 +165,14 @@ def open_feed(spark: SparkSession, folder: str) -> Extract | StoredFeed:
     return Extract(spark, folder)
 
 
-def _on_days(events: DataFrame, first: date | str | None, last: str | None = None) -> DataFrame:
+def valid_of_type(feed: Extract | StoredFeed, kind: str, *columns: str) -> DataFrame:
+    """The ``type`` and some other columns of the valid events of one type."""
+    return feed.valid("type", *columns, where=is_type(kind))
+
+
+def _on_days(
+    events: DataFrame, first: date | str | None, last: date | str | None = None
+) -> DataFrame:
     if first:
         events = events.where(F.col("dt") >= F.lit(first).cast("date"))
     if last:

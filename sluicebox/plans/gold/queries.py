@@ -1,15 +1,16 @@
 """Gold tables and reports on an extract or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluicebox.plans.corrections.history import apply_feed, valid_change_feed
-from sluicebox.plans.events import ACTIVITY, PAGE
-from sluicebox.plans.feeds import Extract, open_feed
+from sluicebox.plans.corrections.apply import take_corrections
+from sluicebox.plans.events import PAGE, PUBLICATION_ORDER, SIZES, is_human_write
+from sluicebox.plans.feeds import Extract, open_feed, valid_of_type
 from sluicebox.plans.gold import categories, editors, pages, summaries
-from sluicebox.sources.scratch import materialize
+from sluicebox.plans.schemas import SILVER_VALID
 from sluicebox.sources.tables import Warehouse
 
-_WITH_EXTRA_FIELDS = ("type", *PAGE, "meta_dt", "_extra_fields")
+_PAGE_HISTORY = (*PAGE, *PUBLICATION_ORDER)
 
 
 def gold_page_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,8 @@ def gold_page_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Only valid edits count. The result is stored as a gold table and read back.
     """
     summary = Warehouse.scratch(spark).table(summaries.EDIT_SUMMARY)
-    summary.replace(summaries.edit_summary(open_feed(spark, data_dir).valid(*ACTIVITY)))
+    edits = valid_of_type(open_feed(spark, data_dir), "edit", "wiki", "dt", "user", *SIZES)
+    summary.replace(summaries.edit_summary(edits))
     return summary.read()
 
 
@@ -28,10 +30,9 @@ def gold_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per wiki and day, marked if the corrections ``changed`` its figures.
     """
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    valid = extract.store_valid(warehouse)
+    warehouse.table(SILVER_VALID).replace(extract.valid())
     before = summaries.update_edit_summary(warehouse).read()
-    feed = valid_change_feed(valid.read(), extract.corrections(), extract.settings)
-    apply_feed(valid, materialize(feed))
+    take_corrections(warehouse, extract.corrections(), extract.settings)
     return summaries.mark_changed(before, summaries.update_edit_summary(warehouse).read())
 
 
@@ -41,52 +42,62 @@ def gold_project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Editors are counted anew at each level, since one account works on many wikis.
     """
     feed = open_feed(spark, data_dir)
-    return summaries.project_rollup(feed.valid(*ACTIVITY), feed.wiki_snapshots())
+    edits = valid_of_type(feed, "edit", "wiki", "user", "bot", *SIZES)
+    return summaries.project_rollup(edits, feed.wiki_snapshots())
 
 
 def gold_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each wiki's attention goes: its ten pages with the most edits, ranked."""
-    return pages.top_pages(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed = open_feed(spark, data_dir)
+    return pages.top_pages(valid_of_type(feed, "edit", *PAGE, "user", *SIZES))
 
 
 def gold_edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely vandalism and mistakes: one row per edit that the page's next editor took back."""
-    return pages.edit_reverts(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed = open_feed(spark, data_dir)
+    return pages.edit_reverts(valid_of_type(feed, "edit", *_PAGE_HISTORY, "user", *SIZES))
 
 
 def gold_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that may need protecting: one row per run of three or more reverts close together."""
-    return pages.edit_wars(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed = open_feed(spark, data_dir)
+    return pages.edit_wars(valid_of_type(feed, "edit", *_PAGE_HISTORY, "user", *SIZES))
 
 
 def page_move_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to find a renamed page today: one row per move, with the title its chain ends at."""
-    return pages.resolve_moves(open_feed(spark, data_dir).valid(*_WITH_EXTRA_FIELDS))
+    feed = open_feed(spark, data_dir)
+    return pages.resolve_moves(valid_of_type(feed, "log", *_PAGE_HISTORY, "_extra_fields"))
 
 
 def gold_editor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the editors are: one row per account, with its output, reach and home wiki."""
-    return editors.editor_profiles(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed, used = open_feed(spark, data_dir), ("type", *PAGE, "user", "bot", "meta_dt", *SIZES)
+    return editors.editor_profiles(feed.valid(*used, where=F.isnotnull("user")))
 
 
 def gold_rolling_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each community: active, trailing-week and new editors per wiki and day."""
-    return editors.rolling_editors(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed = open_feed(spark, data_dir)
+    return editors.rolling_editors(valid_of_type(feed, "edit", "wiki", "user", "dt"))
 
 
 def gold_editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether newcomers stay: one row per wiki, week of joining and number of weeks since."""
-    return editors.editor_retention(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed, used = open_feed(spark, data_dir), ("type", "bot", "user", "wiki", "meta_dt")
+    return editors.editor_retention(feed.valid(*used, where=is_human_write()))
 
 
 def coediting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who works with whom: one row per wiki and human editor, with their connected group."""
-    return editors.coediting_groups(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed, used = open_feed(spark, data_dir), ("type", "bot", "user", *PAGE)
+    return editors.coediting_groups(feed.valid(*used, where=is_human_write()))
 
 
 def gold_category_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category holds now: one row per member that was added and not removed since."""
-    return categories.category_members(open_feed(spark, data_dir).valid(*_WITH_EXTRA_FIELDS))
+    feed, used = open_feed(spark, data_dir), (*_PAGE_HISTORY, "_extra_fields")
+    return categories.category_members(valid_of_type(feed, "categorize", *used))
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:

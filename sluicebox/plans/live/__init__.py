@@ -1 +1 @@
-"""Gold tables that streams keep current. No event is dropped as late, and arrival order is free."""
+"""Gold tables that streams keep current, through late events, backfills and corrections."""

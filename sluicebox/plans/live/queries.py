@@ -1,49 +1,52 @@
 """The live streams, run to the end of an extract in a scratch warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluicebox.plans.events import is_type
 from sluicebox.plans.feeds import Extract
-from sluicebox.plans.live import tables, totals
-from sluicebox.plans.live.followups import start_new_page_followups
-from sluicebox.plans.live.sessions import start_editor_sessions
-from sluicebox.plans.live.trending import start_trending_pages
-from sluicebox.sources.tables import Warehouse
+from sluicebox.plans.live import tables
+from sluicebox.plans.live.scorecard import start_quality_scorecard
+from sluicebox.plans.live.totals import labelled_hours
+from sluicebox.plans.live.update import read_live_table, start_live_tables
+from sluicebox.sources.tables import TableSpec, Warehouse
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulse of each wiki for a live dashboard: one row of counts per wiki and hour."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
-    totals.start_hourly_activity(warehouse, events, extract.wiki_snapshots()).awaitTermination()
-    return warehouse.table(tables.HOURLY_ACTIVITY).read()
+    extract, spec = Extract(spark, data_dir), tables.HOURLY_ACTIVITY
+    hours = _streamed(extract, spec, F.lit(True)).table(spec).read()
+    return labelled_hours(hours, extract.wiki_snapshots())
 
 
 def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaking news and disputes: one row per page and sliding hour with five edits or more."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
-    start_trending_pages(warehouse, events).awaitTermination()
-    return warehouse.table(tables.TRENDING_PAGES).read()
+    extract, spec = Extract(spark, data_dir), tables.TRENDING_PAGES
+    return read_live_table(_streamed(extract, spec, is_type("edit")), spec)
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long people work at a stretch: one row per session, ended by a half-hour pause."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
-    start_editor_sessions(warehouse, events).awaitTermination()
-    return warehouse.table(tables.EDITOR_SESSIONS).read()
+    extract, spec = Extract(spark, data_dir), tables.EDITOR_SESSIONS
+    return read_live_table(_streamed(extract, spec, F.isnotnull("user")), spec)
 
 
 def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon new pages are looked at: one row per edit by someone else within two hours."""
-    extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    events = extract.store_valid(warehouse, tables.VALID_ACTIVITY).read_stream()
-    start_new_page_followups(warehouse, events).awaitTermination()
-    return warehouse.table(tables.NEW_PAGE_FOLLOWUPS).read()
+    extract, spec = Extract(spark, data_dir), tables.NEW_PAGE_FOLLOWUPS
+    return read_live_table(_streamed(extract, spec, is_type("edit", "new")), spec)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's health as it comes in: one row of rejections and lateness per ingestion hour."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    totals.start_quality_scorecard(warehouse, extract.staged_stream()).awaitTermination()
-    return warehouse.table(tables.QUALITY_SCORECARD).read()
+    start_quality_scorecard(warehouse, extract.staged_stream(), extract.settings).awaitTermination()
+    return read_live_table(warehouse, tables.QUALITY_SCORECARD)
+
+
+def _streamed(extract: Extract, spec: TableSpec, relevant: Column) -> Warehouse:
+    """A scratch warehouse in which one live table has taken in the extract's valid events."""
+    warehouse = Warehouse.scratch(extract.spark)
+    events = extract.valid_stream(*tables.ACTIVITY, where=relevant)
+    start_live_tables(warehouse, events, [spec]).awaitTermination()
+    return warehouse

@@ -3,9 +3,10 @@
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluicebox.plans.events import ACTIVITY
-from sluicebox.plans.feeds import open_feed
+from sluicebox.plans.events import PAGE, PUBLICATION_ORDER, SIZES
+from sluicebox.plans.feeds import open_feed, valid_of_type
 from sluicebox.plans.models.bots import score_accounts
 from sluicebox.plans.models.reverts import score_edits
 from sluicebox.plans.models.volume import forecast_volume
@@ -14,13 +15,16 @@ from sluicebox.plans.models.volume import forecast_volume
 FIRST_TRAINING_DAY = ("sluicebox.training.first_day", "2024-01-01")
 LAST_TRAINING_DAY = ("sluicebox.training.last_day", "2024-01-23")
 
+_BEHAVIOUR = (*PAGE, *PUBLICATION_ORDER, "user", "bot", *SIZES)
+
 
 def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bots that do not say so: one row per account, with how automated its behaviour looks.
 
     A quarter of the accounts are ``held_out`` from training, so that the model can be checked.
     """
-    return score_accounts(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed = open_feed(spark, data_dir)
+    return score_accounts(feed.valid("type", *_BEHAVIOUR, where=F.isnotnull("user")))
 
 
 def revert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +33,8 @@ def revert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Edits after `LAST_TRAINING_DAY` are ``held_out`` from training.
     """
     held_out_from = datetime.combine(_day(spark, LAST_TRAINING_DAY) + timedelta(days=1), time())
-    return score_edits(open_feed(spark, data_dir).valid(*ACTIVITY), held_out_from)
+    edits = valid_of_type(open_feed(spark, data_dir), "edit", *_BEHAVIOUR)
+    return score_edits(edits, held_out_from)
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,25 @@
 """Accounting for every delivery: what was repeated and what never came."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.times import HOUR, parse_iso, seconds_between, slot_start, within_seconds
+from sluicebox.functions.columns import named
+from sluicebox.functions.times import parse_iso, seconds_between, slot_start, within_seconds
+from sluicebox.operators.changes import CHANGE_SEQ, usable_changes
 from sluicebox.operators.gaps import missing_ranges, silences
+from sluicebox.operators.joins import lookup_join
 from sluicebox.operators.quality import accepted_rows, is_rejected
 from sluicebox.operators.sequences import in_sequence
-from sluicebox.operators.shape import flatten_structs
+from sluicebox.operators.shape import flatten_structs, union_by_name
 from sluicebox.plans.events import CONTENT, PAGE, PUBLICATION_ORDER, page_writes
 from sluicebox.plans.schemas import EVENT_ID, LOADED_AT, PRODUCER
 
 
 def row_counts(staged: DataFrame, valid: DataFrame) -> DataFrame:
-    """Account for every row of each date as rejected, removed as a duplicate, or valid."""
+    """Account for every row of each date as rejected, removed as a duplicate, or valid.
+
+    ``valid`` must be the first accepted deliveries of these very rows; see `stored_row_counts`.
+    """
     delivered = staged.groupBy("dt").agg(
         F.count("*").alias("input_rows"), F.count_if(is_rejected()).alias("rejected_rows")
     )
@@ -28,6 +34,48 @@ def row_counts(staged: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def stored_row_counts(staged: DataFrame, valid: DataFrame, corrections: DataFrame) -> DataFrame:
+    """`row_counts` for a valid table that streams, corrections and backfills have filled.
+
+    An accepted row that is not in the table is a duplicate only if its event is. Otherwise it was
+    ``dropped`` as late, unless a correction overrode it. ``added`` rows are valid but came from a
+    correction or backfill. Input and added rows together equal all the others.
+    """
+    marks = [
+        staged.select(EVENT_ID, "dt", is_rejected().alias("failed")),
+        valid.select(EVENT_ID, "dt", F.lit(True).alias("stored")),
+        usable_changes(corrections, [EVENT_ID]).select(EVENT_ID, F.lit(True).alias("corrected")),
+    ]
+    by_place = union_by_name(marks).groupBy(EVENT_ID, "dt")
+    places = by_place.agg(
+        F.count_if("failed").alias("failed"),
+        F.count_if(~F.col("failed")).alias("accepted"),
+        F.count("stored").alias("stored"),
+        F.count("corrected").alias("corrected"),
+    )
+    # This window holds one row per date of an event.
+    is_stored, is_corrected = (
+        F.sum(name).over(Window.partitionBy(EVENT_ID)) > 0 for name in ("stored", "corrected")
+    )
+    matched = F.when(is_corrected, 0).otherwise(F.least("accepted", "stored"))
+    absent = F.col("accepted") - matched
+    counts = {
+        "input_rows": F.col("failed") + F.col("accepted"),
+        "rejected_rows": F.col("failed"),
+        "duplicate_rows": F.when(is_stored & ~is_corrected, absent),
+        "valid_rows": F.col("stored"),
+        "dropped_rows": F.when(~is_stored & ~is_corrected, absent),
+        "corrected_rows": F.when(is_corrected, absent),
+        "added_rows": F.col("stored") - matched,
+    }
+    return (
+        places.select("dt", *named(counts))
+        .where(F.col("input_rows") + F.col("valid_rows") > 0)
+        .groupBy("dt")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+
+
 def rows_per_load(bronze: DataFrame) -> DataFrame:
     """What each batch of the ingestion added to each date, which shows how far back it reached."""
     return bronze.groupBy(LOADED_AT, "dt").agg(
@@ -45,7 +93,18 @@ def rows_per_event(valid: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_deliveries(staged: DataFrame, watermark_seconds: int = 2 * HOUR) -> DataFrame:
+def correction_accounts(valid: DataFrame, rejected: DataFrame, corrections: DataFrame) -> DataFrame:
+    """`rows_per_event`, with the correction in force and what it made of each corrected event."""
+    shown = ("wiki", "title", "user", "length_new")
+    in_force = usable_changes(corrections, [EVENT_ID]).groupBy(EVENT_ID).agg(F.max(CHANGE_SEQ))
+    rows = union_by_name(table.select(EVENT_ID, *shown) for table in (valid, rejected))
+    corrected = lookup_join(rows, in_force.toDF(EVENT_ID, CHANGE_SEQ), [EVENT_ID], "inner")
+    accounts = rows_per_event(valid, rejected).join(corrected, EVENT_ID, "left")
+    in_valid = (F.col("valid_rows") > 0).alias("in_valid")
+    return accounts.select(EVENT_ID, in_valid, "valid_rows", "rejected_rows", CHANGE_SEQ, *shown)
+
+
+def duplicate_deliveries(staged: DataFrame, watermark_seconds: int) -> DataFrame:
     """Events accepted more than once, and whether the copies differ or outlast the watermark."""
     content = F.struct(*CONTENT)
     remembered = within_seconds(F.min("meta_dt"), F.max("meta_dt"), watermark_seconds)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.times import in_utc
 from sluicebox.operators.profiles import profile_columns, unicode_variants
-from sluicebox.plans.events import ACTIVITY, TIMING
-from sluicebox.plans.feeds import open_feed
+from sluicebox.plans.events import PAGE, PUBLICATION_ORDER, SIZES, is_type
+from sluicebox.plans.feeds import Extract, open_feed
 from sluicebox.plans.monitoring import deliveries, rejections, timeliness, watermarks
+from sluicebox.plans.schemas import LATENCY, PRODUCER
 from sluicebox.plans.silver.extra_fields import key_profile
 
 
@@ -58,7 +59,8 @@ def rejected_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How punctual each producer is: its share of late valid events, one row per day."""
-    return timeliness.late_arrival_rate(open_feed(spark, data_dir).valid(*TIMING))
+    feed = open_feed(spark, data_dir)
+    return timeliness.late_arrival_rate(feed.valid("dt", PRODUCER, LATENCY, "_is_late_arrival"))
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,8 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two rows per wiki: from publication to the producer, and from publication to silver.
     """
-    return timeliness.latency_summary(open_feed(spark, data_dir).valid(*TIMING))
+    feed = open_feed(spark, data_dir)
+    return timeliness.latency_summary(feed.valid("wiki", LATENCY, "meta_dt", "_silver_loaded_at"))
 
 
 def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +77,16 @@ def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per producer and day, with how far its median latency lies from that of the others.
     """
-    return timeliness.clock_offsets(open_feed(spark, data_dir).valid(*TIMING))
+    return timeliness.clock_offsets(open_feed(spark, data_dir).valid(PRODUCER, "dt", LATENCY))
 
 
 def watermark_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good rows that reach neither silver table, because they come behind the watermark.
 
-    Assumes a run every hour and a delay of two. ``event_lost`` marks rows that no copy makes good.
+    Assumes hourly runs under the set delay. ``event_lost`` marks rows that no copy makes good.
     """
-    return watermarks.dropped_by_watermark(open_feed(spark, data_dir).staged())
+    feed = open_feed(spark, data_dir)
+    return watermarks.dropped_by_watermark(feed.staged(), feed.settings.watermark_seconds)
 
 
 def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +96,19 @@ def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a long watermark delay costs: ids in state at the peak, one row per candidate."""
-    return watermarks.peak_state(open_feed(spark, data_dir).valid("meta_dt"))
+    return watermarks.peak_state(open_feed(spark, data_dir).staged())
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that nothing goes missing between bronze and silver.
 
-    One row per date, whose input equals its rejected, duplicate and valid rows together.
+    One row per date, whose input equals its rejected, duplicate and valid rows together. On a
+    warehouse, rows that were dropped as late, corrected, or added by a backfill are shown too.
     """
     feed = open_feed(spark, data_dir)
-    return deliveries.row_counts(feed.staged(), feed.valid("dt"))
+    if isinstance(feed, Extract):
+        return deliveries.row_counts(feed.staged(), feed.valid("dt"))
+    return deliveries.stored_row_counts(feed.staged(), feed.valid(), feed.corrections())
 
 
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +117,8 @@ def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per event accepted more than once, flagged if its copies disagree or lie too far
     apart for the stream to catch.
     """
-    return deliveries.duplicate_deliveries(open_feed(spark, data_dir).staged())
+    feed = open_feed(spark, data_dir)
+    return deliveries.duplicate_deliveries(feed.staged(), feed.settings.watermark_seconds)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +134,8 @@ def producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_length_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost events: one row per edit that starts from a size its page was not left at."""
-    return deliveries.length_breaks(open_feed(spark, data_dir).valid(*ACTIVITY))
+    feed, used = open_feed(spark, data_dir), ("type", *PAGE, *PUBLICATION_ORDER, *SIZES)
+    return deliveries.length_breaks(feed.valid(*used, where=is_type("edit", "new")))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import named, percent
-from sluicebox.functions.times import DAY, HOUR, MINUTE, slot_number, slot_start
+from sluicebox.functions.times import DAY, HOUR, MINUTE, slot_start
 from sluicebox.operators.joins import lookup_join
-from sluicebox.operators.lateness import is_too_late, watermark, with_high_mark
+from sluicebox.operators.lateness import HIGH_MARK, is_too_late, watermark, with_high_mark
 from sluicebox.operators.quality import accepted_rows
+from sluicebox.operators.sequences import in_sequence
 from sluicebox.plans.schemas import EVENT_ID
 from sluicebox.sources.scratch import materialize
 
 CANDIDATE_DELAYS = (10 * MINUTE, HOUR, 2 * HOUR, 6 * HOUR, DAY)
 
 
-def dropped_by_watermark(staged: DataFrame, delay_seconds: int = 2 * HOUR) -> DataFrame:
+def dropped_by_watermark(staged: DataFrame, delay_seconds: int) -> DataFrame:
     """The accepted rows that a stream fed once an hour drops, and whether no copy gets through."""
     rows = _hourly_arrivals(staged, "wiki")
     too_late = is_too_late("meta_dt", delay_seconds)
@@ -58,26 +59,57 @@ def compare_delays(staged: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS)
     )
 
 
-def peak_state(valid: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """For each delay, the most ids that the stream must remember, and the minute it first does.
+def peak_state(staged: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+    """For each delay, the most ids that a stream fed once an hour remembers after a run.
 
-    An id is kept until the watermark is one delay past it, and the watermark trails by another,
-    so the state holds the events of twice the delay. The window holds one row per minute.
+    ``peak_at`` is the first hour whose run leaves that many. The count is the rows written so far,
+    less those that the watermark has passed by the delay. The plain window has a row per hour.
     """
-    minute_end = (slot_number("meta_dt", MINUTE) + 1) * MINUTE
-    minutes = valid.groupBy(minute_end.alias("ends")).count()
-    steps = F.array(
-        F.struct(F.col("ends").alias("at"), F.col("count").alias("step")),
-        F.struct(F.expr("ends + 2 * delay_seconds").alias("at"), (-F.col("count")).alias("step")),
+    arrivals = _hourly_arrivals(staged).withColumn("delay_seconds", F.explode(F.lit(list(delays))))
+    delay = F.col("delay_seconds").cast("long") * 1_000_000
+    written = materialize(_written_rows(arrivals, delay))
+    run = ["delay_seconds", "arrival_hour"]
+    in_time = Window.partitionBy("delay_seconds").orderBy("arrival_hour")
+    runs = materialize(
+        arrivals.groupBy(*run)
+        .agg(F.max(F.unix_micros("meta_dt")).alias("newest"))
+        .join(written.groupBy(*run).count(), run, "left")
+        .select(
+            *run,
+            (F.max("newest").over(in_time) - delay).alias("at"),
+            F.sum("count").over(in_time).alias("written"),
+        )
     )
-    held = F.sum("step").over(Window.partitionBy("delay_seconds").orderBy("at"))
-    first_peak = F.min_by("at", F.struct(-F.col("held"), "at"))
+    expiries = written.groupBy("delay_seconds", F.col("expires").alias("at")).count()
+    timeline = runs.unionByName(expiries, allowMissingColumns=True)
+    order = ["at", F.asc_nulls_first("arrival_hour")]
+    counted = in_sequence(timeline, ["delay_seconds"], order, total_before={"gone": F.col("count")})
+    held = F.col("written") - F.col("gone")
+    first_peak = F.min_by("arrival_hour", F.struct(-held, "arrival_hour"))
     return (
-        minutes.withColumn("delay_seconds", F.explode(F.lit(list(delays))))
-        .select("delay_seconds", F.inline(steps))
-        .withColumn("held", held)
+        counted.dropna(subset=["arrival_hour"])
         .groupBy("delay_seconds")
-        .agg(F.max("held").alias("peak_ids"), F.timestamp_seconds(first_peak).alias("peak_at"))
+        .agg(F.max(held).alias("peak_ids"), first_peak.alias("peak_at"))
+    )
+
+
+def _written_rows(arrivals: DataFrame, delay: Column) -> DataFrame:
+    """The hour of each row that is on time and whose id is not remembered, and when it expires."""
+    mark, published = F.unix_micros(HIGH_MARK) - delay, F.unix_micros("meta_dt")
+
+    def take_if_forgotten(taken: Column, later: Column) -> Column:
+        remembered = F.try_element_at(taken, F.lit(-1))["expires"] > later["mark"]
+        return F.when(remembered, taken).otherwise(F.array_append(taken, later))
+
+    offers = F.sort_array(F.collect_list(F.struct("arrival_hour", "mark", "expires")))
+    none = F.array().cast("array<struct<arrival_hour: timestamp, mark: long, expires: long>>")
+    return (
+        arrivals.where(F.isnull(mark) | (published > mark))
+        .groupBy("delay_seconds", EVENT_ID, "arrival_hour", mark.alias("mark"))
+        .agg(F.min(published + delay).alias("expires"))
+        .groupBy("delay_seconds", EVENT_ID)
+        .agg(offers.alias("offers"))
+        .select("delay_seconds", F.inline(F.aggregate("offers", none, take_if_forgotten)))
     )
 
 

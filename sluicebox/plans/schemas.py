@@ -1,4 +1,4 @@
-"""The declared schemas of the feed and of the four bronze and silver tables."""
+"""The declared schemas of the feed and of the bronze and silver tables."""
 
 from collections.abc import Collection, Iterable
 
@@ -126,6 +126,14 @@ BRONZE_CHANGES = TableSpec(
     tags={"source_format": "parquet"},
 )
 
+BRONZE_CORRECTIONS = TableSpec(
+    "bronze_corrections",
+    "bronze",
+    "The source's log of corrections to landed events, as it was received.",
+    CORRECTION_LOG,
+    tags={"source_format": "parquet"},
+)
+
 BRONZE_REFERENCE = TableSpec(
     "bronze_reference",
     "bronze",
@@ -156,4 +164,11 @@ SILVER_REJECTED = TableSpec(
     tags={"subtype": "rejected"},
 )
 
+VALID_CHANGES = TableSpec(
+    "silver_valid_changes",
+    "silver",
+    "The rows that corrections and repairs put into the valid table (insert) or took out (delete).",
+    declare(SILVER_EVENT, change_op=TEXT, changed_at=TIME),
+)
+
 CORE_TABLES = (BRONZE_CHANGES, BRONZE_REFERENCE, SILVER_VALID, SILVER_REJECTED)

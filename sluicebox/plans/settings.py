@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from sluicebox.functions.times import DAY, HOUR, MINUTE
+
 FUTURE_TOLERANCE = "silver.accuracy.future_tolerance_seconds"
 LATE_THRESHOLD = "silver.timeliness.late_threshold_seconds"
 WATERMARK_DURATION = "silver.dedup.watermark_duration"
@@ -12,6 +14,8 @@ ALLOWED_TYPES = "silver.validity.allowed_types"
 STRICT = "silver.quality.strict"
 MIN_YEAR = "silver.accuracy.min_year"
 
+_UNIT_SECONDS = {"second": 1, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
+
 
 def _word_list(text: str) -> tuple[str, ...]:
     return tuple(word.strip() for word in text.split(","))
@@ -59,6 +63,16 @@ class Settings:
                 raise ValueError(f"cannot read {text!r} as a value of {key}") from None
         return cls(as_of, **values)
 
+    @property
+    def watermark_seconds(self) -> int:
+        """The watermark's delay, such as ``1 hour 30 minutes``, in seconds."""
+        words = self.watermark_duration.lower().removeprefix("interval").split()
+        try:
+            terms = zip(words[::2], words[1::2], strict=True)
+            return sum(int(count) * _UNIT_SECONDS[unit.removesuffix("s")] for count, unit in terms)
+        except (KeyError, ValueError):
+            raise ValueError(f"cannot read {self.watermark_duration!r} as a duration") from None
+
     def pinned(self) -> "Settings":
         """These settings with the clock stopped, so that several queries give the same verdicts."""
         return self if self.as_of else replace(self, as_of=datetime.now(timezone.utc))

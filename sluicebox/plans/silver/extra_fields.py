@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from sluicebox.functions.json_values import members, parse_object, typed_value
+from sluicebox.functions.json_values import allow_repeated_keys, members, parse_object, typed_value
 from sluicebox.plans.schemas import FLAG, INT, LONG, TEXT
 
 _RAW = "_extra_fields"
@@ -13,6 +13,7 @@ _PARSED = "_extra"
 
 def parse_extra_fields(events: DataFrame) -> DataFrame:
     """Parse the JSON once, for `extra_field`. Text that is not one whole object has no fields."""
+    allow_repeated_keys(events.sparkSession)
     return events.withColumn(_PARSED, parse_object(_RAW))
 
 

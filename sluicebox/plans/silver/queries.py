@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.quality import rejected_rows
 from sluicebox.plans.feeds import Extract, open_feed
-from sluicebox.plans.schemas import JUDGED_EVENT, SILVER_REJECTED, SILVER_VALID
+from sluicebox.plans.schemas import EVENT_ID, JUDGED_EVENT, SILVER_REJECTED, SILVER_VALID
 from sluicebox.plans.settings import FUTURE_TOLERANCE, LATE_THRESHOLD, Settings
 from sluicebox.plans.silver.extra_fields import with_extra_columns
 from sluicebox.plans.silver.refresh import rebuild_silver
@@ -80,5 +80,5 @@ def strict_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_fields_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra fields made fit to query: one row per valid event, its JSON as typed columns."""
-    carried = open_feed(spark, data_dir).valid("_extra_fields")
+    carried = open_feed(spark, data_dir).valid(EVENT_ID, "_extra_fields")
     return with_extra_columns(carried).drop("_extra_fields")

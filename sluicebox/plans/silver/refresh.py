@@ -2,26 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.operators.changes import apply_changes
 from sluicebox.operators.dedup import UNDECIDED, first_per_key, leading_values, total_order
 from sluicebox.operators.joins import lookup_join
-from sluicebox.operators.quality import accepted_rows, rejected_rows
-from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, SILVER_REJECTED, SILVER_VALID
+from sluicebox.operators.quality import accepted_rows, is_rejected
+from sluicebox.plans.schemas import (
+    BRONZE_CHANGES,
+    BRONZE_CORRECTIONS,
+    EVENT_ID,
+    LANDING,
+    SILVER_VALID,
+)
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.staging import stage
-from sluicebox.sources.loads import REPLACE
-from sluicebox.sources.scratch import materialize
-from sluicebox.sources.tables import Table, Warehouse, write_together
+from sluicebox.plans.silver.store import routing
+from sluicebox.sources.scratch import materialize, step_folder
+from sluicebox.sources.tables import Table, Warehouse
 
-_COVERS = "bronze."
+#: The valid table's note of the last bronze write that its rebuild took in.
+COVERS_BRONZE_UNTIL = "covers bronze until"
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
+def first_deliveries(rows: DataFrame, keys: Sequence[str] = (EVENT_ID,)) -> DataFrame:
     """Each event's earliest delivery. Ties go to the least offset, then the least other values."""
-    order = total_order(rows, [EVENT_ID], first=["_ingested_at", "meta_offset"])
-    return first_per_key(rows, [EVENT_ID], order)
+    return first_per_key(rows, keys, total_order(rows, keys, first=["_ingested_at", "meta_offset"]))
 
 
 def valid_events(staged: DataFrame) -> DataFrame:
@@ -29,45 +36,53 @@ def valid_events(staged: DataFrame) -> DataFrame:
     return first_deliveries(accepted_rows(staged))
 
 
-def valid_columns(bronze: DataFrame, settings: Settings, columns: Sequence[str]) -> DataFrame:
-    """The id and some columns of `valid_events`, without reading or shuffling the others.
+def valid_columns(
+    bronze: DataFrame,
+    settings: Settings,
+    columns: Sequence[str],
+    wanted: Column,
+    as_stream: bool = False,
+) -> DataFrame:
+    """Some columns of the `valid_events` that meet a condition on them. Only those are stored.
 
-    The others only decide between copies of the same ingestion time and offset. They are read in
-    a second pass, and only if there are events for which that choice makes a difference.
+    The other columns only decide between copies of the same ingestion time and offset. They are
+    read in a second pass, and only if there are events for which that choice makes a difference.
     """
+    spark, folder = bronze.sparkSession, step_folder(bronze.sparkSession)
     ranks = [F.unix_micros("_ingested_at"), F.col("meta_offset")]
-    accepted = accepted_rows(stage(bronze, settings))
-    leading = materialize(leading_values(accepted, [EVENT_ID], ranks, columns))
-    decided = leading.where(~F.col(UNDECIDED)).drop(UNDECIDED)
-    undecided = leading.where(UNDECIDED).select(EVENT_ID)
-    if undecided.isEmpty():
-        return decided
-    copies = stage(lookup_join(bronze, undecided, [EVENT_ID], "left_semi"), settings)
-    return decided.union(materialize(valid_events(copies).select(decided.columns)))
-
-
-def rebuild_silver(warehouse: Warehouse, staged: DataFrame, bronze_version: int = 0) -> Table:
-    """Replace both silver tables with the staged rows, and return the valid one.
-
-    The silver stream loses its progress and its remembered ids, and goes on with what bronze
-    gained after ``bronze_version``. One query writes both tables, so they share its clock.
+    values = [name for name in columns if name != EVENT_ID]
+    leading = (
+        leading_values(accepted_rows(stage(bronze, settings)), [EVENT_ID], ranks, values)
+        .where(wanted | F.col(UNDECIDED))
+        .select(*columns, F.when(F.col(UNDECIDED), F.col(EVENT_ID)).alias(UNDECIDED))
+    )
+    undecided = materialize(leading, folder).where(F.isnotnull(UNDECIDED)).select(UNDECIDED)
+    if not undecided.isEmpty():
+        copies = lookup_join(bronze, undecided.toDF(EVENT_ID), [EVENT_ID], "left_semi")
+        decided = valid_events(stage(copies, settings)).where(wanted).select(*columns)
+        decided.write.mode("append").parquet(folder)
+    stored = (spark.readStream if as_stream else spark.read).schema(leading.schema).parquet(folder)
+    return stored.where(F.isnull(UNDECIDED)).drop(UNDECIDED)
+
+
+def rebuild_silver(warehouse: Warehouse, staged: DataFrame, bronze_until: int = 0) -> Table:
+    """Replace both silver tables with the staged rows, in one pass, and return the valid one.
+
+    Both get their declared schemas anew. The silver stream loses its progress and its remembered
+    ids, and goes on with what bronze gained after ``bronze_until``.
     """
-    valid, rejected = warehouse.table(SILVER_VALID), warehouse.table(SILVER_REJECTED)
-    parts = {rejected: rejected_rows(staged), valid: valid_events(staged)}
-    write_together(REPLACE, parts, f"{_COVERS}{bronze_version}")
-    return valid
+    # Each rejected row is a group of its own, so all of them pass through the deduplication.
+    apart = staged.withColumn("_apart", F.when(is_rejected(), F.monotonically_increasing_id()))
+    write = routing(warehouse, first_deliveries(apart, [EVENT_ID, "_apart"]), replacing=True)
+    warehouse.commit([write], {COVERS_BRONZE_UNTIL: bronze_until})
+    return warehouse.table(SILVER_VALID)
 
 
 def full_refresh(warehouse: Warehouse, settings: Settings) -> Table:
-    """Rebuild both silver tables from the bronze table, after a rule change or lost state."""
-    bronze = warehouse.table(BRONZE_CHANGES)
-    version = bronze.version()
-    return rebuild_silver(warehouse, stage(bronze.read(version), settings), version)
-
-
-def refreshed_up_to(valid: Table) -> int | None:
-    """The bronze version that the valid table's last rebuild covered, if it has had one."""
-    origin = valid.origin()
-    if origin is None or not origin.label.startswith(_COVERS):
-        return None
-    return int(origin.label.removeprefix(_COVERS))
+    """Rebuild both silver tables from bronze and its corrections, after a change or lost state."""
+    bronze, log = warehouse.table(BRONZE_CHANGES), warehouse.table(BRONZE_CORRECTIONS)
+    with warehouse.writing():
+        rows = bronze.read().select(*LANDING.names)
+        if log.written_at():
+            rows = apply_changes(rows, log.read(), [EVENT_ID])
+        return rebuild_silver(warehouse, stage(rows, settings), bronze.written_at())

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.operators.quality import accepted_rows, is_rejected, rejected_rows
-from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, SILVER_REJECTED, SILVER_VALID
+from sluicebox.operators.quality import accepted_rows, is_rejected
+from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, SILVER_VALID
 from sluicebox.plans.settings import Settings
-from sluicebox.plans.silver.refresh import refreshed_up_to
+from sluicebox.plans.silver.refresh import COVERS_BRONZE_UNTIL
 from sluicebox.plans.silver.staging import stage
-from sluicebox.sources.tables import Table, Warehouse
+from sluicebox.plans.silver.store import routing, without_corrected
+from sluicebox.sources.tables import Warehouse, Write
 from sluicebox.streaming.dedup import dedup_events, event_watermark
 from sluicebox.streaming.progress import observe_input
-from sluicebox.streaming.sinks import route_stream
+from sluicebox.streaming.sinks import start_stream
 
 
 def valid_stream(staged: DataFrame, settings: Settings) -> DataFrame:
@@ -24,21 +25,26 @@ def valid_stream(staged: DataFrame, settings: Settings) -> DataFrame:
     return dedup_events(marked, [EVENT_ID])
 
 
-def route_staged(
-    staged: DataFrame,
-    valid: Table,
-    rejected: Table,
-    settings: Settings,
-    interval: str | None = None,
+def route_stream(
+    warehouse: Warehouse, staged: DataFrame, settings: Settings, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed both tables from one staged stream, so that each delivery has a single verdict."""
+    """Feed the valid table as `valid_stream` would, and the rejected table from the same pass.
+
+    A delivery is read and judged once. The whole batch is stored before either table receives it,
+    so the verdicts stand after a crash between the two, even under another clock or other rules.
+    """
     observed = staged.observe(
         "verdicts",
         F.count_if(~is_rejected()).alias("accepted_rows"),
         F.max(F.unix_seconds("_ingested_at")).alias("newest_ingested_seconds"),
     )
-    routes = {rejected: rejected_rows(staged), valid: valid_stream(observed, settings)}
-    return route_stream(routes, interval)
+    marked = event_watermark(observed, "meta_dt", settings.watermark_duration, is_rejected())
+
+    def plan(batch: DataFrame) -> list[Write]:
+        return [routing(warehouse, without_corrected(warehouse, batch))]
+
+    valid = warehouse.table(SILVER_VALID)
+    return start_stream(dedup_events(marked, [EVENT_ID]), plan, valid, "route", interval)
 
 
 def start_silver(
@@ -49,8 +55,8 @@ def start_silver(
     Each batch takes all that is new. Cutting a backlog into batches by file would deliver it out
     of order, and the watermark would drop most of it.
     """
-    valid = warehouse.table(SILVER_VALID)
-    bronze = warehouse.table(BRONZE_CHANGES).read_stream(after=refreshed_up_to(valid))
-    arrived = observe_input(bronze, F.lit(1), F.col("_metadata.file_modification_time"))
-    rejected = warehouse.table(SILVER_REJECTED)
-    return route_staged(stage(arrived, settings), valid, rejected, settings, interval)
+    with warehouse.writing():
+        covered = warehouse.table(SILVER_VALID).note(COVERS_BRONZE_UNTIL)
+        bronze = warehouse.table(BRONZE_CHANGES).read_stream(after=covered)
+        arrived = observe_input(bronze, F.lit(1), F.col("_metadata.file_modification_time"))
+        return route_stream(warehouse, stage(arrived, settings), settings, interval)

@@ -1,30 +1,49 @@
 """The entry points that take landed files through bronze to the valid and rejected tables."""
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.shape import union_by_name
 from sluicebox.plans.bronze.ingest import start_ingest
-from sluicebox.plans.bronze.wiki_list import refresh_snapshot
-from sluicebox.plans.schemas import BRONZE_CHANGES, CORE_TABLES
+from sluicebox.plans.bronze.wiki_list import refresh_snapshot, start_snapshot_refresh
+from sluicebox.plans.corrections.apply import start_corrections
+from sluicebox.plans.monitoring.deliveries import correction_accounts
+from sluicebox.plans.schemas import (
+    BRONZE_CHANGES,
+    BRONZE_CORRECTIONS,
+    CORE_TABLES,
+    SILVER_REJECTED,
+    SILVER_VALID,
+)
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.streams import start_silver
+from sluicebox.session import in_parallel
 from sluicebox.sources.landing import list_files
 from sluicebox.sources.tables import Warehouse
 from sluicebox.streaming.health import batch_accounts, batch_metrics, watermark_lag
 from sluicebox.streaming.progress import ProgressLog, read_progress
-
-
-def update(warehouse: Warehouse, landing: str, snapshots: str, settings: Settings) -> None:
-    """Bring all four tables up to date and stop. A rerun handles only new landing files."""
-    ingest = ProgressLog(warehouse, "bronze", start_ingest(warehouse, landing, settings))
-    try:
-        # The wiki list does not depend on the events, so it is refreshed while they stream in.
-        refresh_snapshot(warehouse, snapshots, settings)
-    finally:
-        ingest.record_until_done()
+from sluicebox.streaming.sinks import catch_up
+
+
+def update(
+    warehouse: Warehouse,
+    landing: str,
+    snapshots: str,
+    settings: Settings,
+    corrections: str | None = None,
+) -> None:
+    """Bring the bronze and silver tables up to date and stop. A rerun handles only new files."""
+    steps = [
+        partial(update_bronze, warehouse, landing, settings),
+        partial(refresh_snapshot, warehouse, snapshots, settings),
+    ]
+    in_parallel(warehouse.spark, steps)
+    # Corrections go first, so that rows which they override are never written to silver.
+    if corrections:
+        start_corrections(warehouse, corrections, settings).awaitTermination()
     update_silver(warehouse, settings)
 
 
@@ -39,17 +58,32 @@ def update_silver(warehouse: Warehouse, settings: Settings) -> None:
 
 
 class LiveUpdate:
-    """Keeps bronze and both silver tables current for the length of a ``with`` block.
+    """Does what `update` does for the length of a ``with`` block, without stopping in between.
 
-    Each stream looks for new input once per ``interval``. Progress is shared with `update`, so a
-    warehouse can switch between scheduled and continuous running.
+    Each stream looks for new input once per ``interval``, and they take turns to write. Progress
+    is shared with `update`, so a warehouse can switch between scheduled and continuous running.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: str, settings: Settings, interval: str):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing: str,
+        settings: Settings,
+        interval: str,
+        snapshots: str | None = None,
+        corrections: str | None = None,
+    ):
+        sources = {
+            "snapshots": (start_snapshot_refresh, snapshots),
+            "corrections": (start_corrections, corrections),
+            "bronze": (start_ingest, landing),
+        }
         self._starters = {
-            "bronze": lambda: start_ingest(warehouse, landing, settings, interval),
-            "silver": lambda: start_silver(warehouse, settings, interval),
+            stream: partial(start, warehouse, folder, settings, interval)
+            for stream, (start, folder) in sources.items()
+            if folder
         }
+        self._starters["silver"] = partial(start_silver, warehouse, settings, interval)
         self._warehouse = warehouse
         self._logs: list[ProgressLog] = []
 
@@ -70,7 +104,7 @@ class LiveUpdate:
     def catch_up(self) -> None:
         """Wait until everything that has landed so far is in the silver tables."""
         for log in self._logs:
-            log.query.processAllAvailable()
+            catch_up(log.query)
         self._record()
 
     def watch(self, poll_seconds: float = 10) -> None:
@@ -106,6 +140,12 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     return union_by_name(summaries)
 
 
+def event_summary(warehouse: Warehouse) -> DataFrame:
+    """Each event's rows in the two silver tables, and the correction that is in force for it."""
+    specs = (SILVER_VALID, SILVER_REJECTED, BRONZE_CORRECTIONS)
+    return correction_accounts(*(warehouse.table(spec).read() for spec in specs))
+
+
 def silver_health(warehouse: Warehouse) -> DataFrame:
     """Watermark, lag, dropped rows and remembered ids after each run of the silver stream."""
     return watermark_lag(_silver_progress(warehouse))
@@ -120,9 +160,9 @@ def stream_metrics(warehouse: Warehouse, landing: str) -> DataFrame:
     """Duration, throughput, backlog, state size and latency of each batch of both streams."""
     sources = {
         "bronze": list_files(warehouse.spark, landing),
-        "silver": warehouse.table(BRONZE_CHANGES).appended_files(),
+        "silver": warehouse.table(BRONZE_CHANGES).streamed_files(),
     }
-    return batch_metrics(read_progress(warehouse), sources)
+    return batch_metrics(read_progress(warehouse).where(F.col("stream").isin(*sources)), sources)
 
 
 def _silver_progress(warehouse: Warehouse) -> DataFrame:

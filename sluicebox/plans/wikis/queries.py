@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.plans.bronze.wiki_list import usable_records
 from sluicebox.plans.feeds import Extract, open_feed
-from sluicebox.plans.schemas import WIKI_SNAPSHOT
+from sluicebox.plans.schemas import EVENT_ID, WIKI_SNAPSHOT
 from sluicebox.plans.wikis import dimension
 from sluicebox.plans.wikis.dimension import DESCRIPTION, FETCHED_AT
 from sluicebox.sources.snapshots import parse_lines
@@ -30,13 +30,14 @@ def reference_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event with what its wiki is today. Events of unlisted wikis stay."""
     feed = open_feed(spark, data_dir)
-    return dimension.with_wiki(feed.valid("wiki", "type", "title", "dt"), feed.wiki_snapshots())
+    events = feed.valid(EVENT_ID, "wiki", "type", "title", "dt")
+    return dimension.with_wiki(events, feed.wiki_snapshots())
 
 
 def enrich_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event with what its wiki was then, so that old reports never shift."""
     feed = open_feed(spark, data_dir)
-    events = feed.valid("wiki", "meta_dt")
+    events = feed.valid(EVENT_ID, "wiki", "meta_dt")
     enriched = dimension.with_wiki_as_published(events, feed.wiki_snapshots())
     return enriched.select(*events.columns, FETCHED_AT, *DESCRIPTION)
 

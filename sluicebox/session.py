@@ -1,8 +1,11 @@
 """Spark session settings that the jobs work best with."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -18,15 +21,15 @@ _AT_STARTUP = {
 _PREFERRED = {
     # The default INT96 timestamps carry no statistics, so a time filter could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each date gets its own file anyway, so even a small write is faster spread over many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Hours of event ids do not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # JSON allows a repeated key. The last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# A local disk lists faster than a job starts, renames atomically, and has Hadoop's checksums.
-_ON_LOCAL_DISK = {
+#: For a warehouse on a local disk, which lists faster than a job starts and renames atomically.
+ON_LOCAL_DISK = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -45,17 +48,17 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the preferred settings, leaving alone any that the session has set itself."""
+@contextmanager
+def preferred_settings(spark: SparkSession) -> Iterator[None]:
+    """For a ``with`` block, fill in the settings for writes and streams that the session lacks."""
     tasks = str(max(8, spark.sparkContext.defaultParallelism))
     # Spark otherwise spends one task on every file that a micro-batch names.
     settings = _PREFERRED | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     if is_single_machine(spark):
-        settings |= _ON_LOCAL_DISK | {"spark.sql.shuffle.partitions": tasks}
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+        settings["spark.sql.shuffle.partitions"] = tasks
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    with overriding(spark, unset):
+        yield
 
 
 @contextmanager
@@ -72,3 +75,16 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def in_parallel(spark: SparkSession, steps: Iterable[Callable]) -> list:
+    """The results of independent steps whose Spark jobs share the cluster, once all have ended."""
+    steps = list(steps)
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in running]

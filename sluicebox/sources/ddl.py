@@ -24,13 +24,13 @@ def declare_database(name: str, folder: Location) -> None:
 def declare_dataset(
     name: str, folder: Location, schema: StructType, partition_by: Sequence[str]
 ) -> None:
-    """Register a folder as an external Parquet table, or add the columns that it lacks."""
+    """Register a folder as an external Parquet table. An entry with other columns is made anew."""
     spark = folder.spark
     if spark.catalog.tableExists(name):
-        known = spark.table(name).columns
-        if added := [field for field in schema if field.name not in known]:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
-        return
+        known = {field.simpleString() for field in spark.table(name).schema}
+        if known == {field.simpleString() for field in schema}:
+            return
+        spark.sql(f"DROP TABLE {name}")
     folder.make_folder()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet"
@@ -39,15 +39,14 @@ def declare_dataset(
 
 
 def add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
-    """Register partitions by their relative paths, such as ``_load=1/dt=2024-01-05``."""
+    """Register partitions by their relative paths, such as ``_written=1/dt=2024-01-05``."""
 
     def assignment(step: str) -> str:
         column, _, value = step.partition("=")
         return f"{quoted(column)} = {'NULL' if value == _NULL_FOLDER else _text(value)}"
 
-    if folders:
-        listed = (f"PARTITION ({', '.join(map(assignment, path.split('/')))})" for path in folders)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(listed)}")
+    listed = (f"PARTITION ({', '.join(map(assignment, path.split('/')))})" for path in folders)
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(listed)}")
 
 
 def replace_view(

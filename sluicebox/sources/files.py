@@ -54,9 +54,23 @@ class Location:
         """Give this file or folder a name that nothing has yet."""
         system, path = self._resolve()
         _, target_path = target._resolve()
+        system.mkdirs(target_path.getParent())
         if system.exists(target_path) or not system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def move_over(self, target: "Location") -> None:
+        """Let a file from `write_text` take another's place. Readers see either, never a mix."""
+        system, path = self._resolve(checksums=False)
+        _, target_path = target._resolve()
+        if not system.rename(path, target_path):
+            # HDFS renames onto an existing file only through this other interface.
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(path.toUri(), system.getConf())
+            context.rename(path, target_path, options)
+
     def read_text(self) -> str:
         """The content of a small file."""
         system, path = self._resolve()
@@ -70,14 +84,18 @@ class Location:
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}")
-        system, path = draft._resolve()
+        system, path = draft._resolve(checksums=False)
         with closing(system.create(path, False)) as stream:
             stream.write(bytearray(content))
         draft.rename(self)
 
-    def _resolve(self):
+    def _resolve(self, checksums: bool = True):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # On a local disk the checksum is a second file, and two files cannot move as one.
+        if not checksums and system.getUri().getScheme() == "file":
+            system = system.getRawFileSystem()
+        return system, path
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
@@ -101,3 +119,13 @@ def temporary_folder(parent: Location) -> Iterator[Location]:
     finally:
         system, path = folder._resolve()
         system.delete(path, True)
+
+
+@contextmanager
+def moved_until_done(draft: Location, parent: Location) -> Iterator[Location]:
+    """Move a `temporary_folder` to where it stays if the ``with`` block fails, and only then."""
+    folder = parent / uuid4().hex
+    draft.rename(folder)
+    yield folder
+    system, path = folder._resolve()
+    system.delete(path, True)

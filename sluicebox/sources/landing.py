@@ -41,33 +41,40 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(escape_glob(path)).drop("content")
 
 
-def discover_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """`list_files` as a stream, each file once, whatever schema it has.
+def stream_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """`list_files` as a stream, each file once."""
+    reader = _file_stream(spark).option("recursiveFileLookup", True)
+    return reader.load(escape_glob(path), "binaryFile", _FILE_LISTING).drop("content")
+
+
+def discover_files(spark: SparkSession, path: str) -> DataFrame:
+    """`stream_file_names` for Parquet files, whatever schema each has.
 
     Executors read each file's footer and add its ``rows`` and a digest of its ``schema``. Both are
     NULL where PyArrow cannot read it, as on storage that only Spark's own connectors reach.
     """
-    reader = _file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    files = reader.load(escape_glob(path), "binaryFile", _FILE_LISTING).drop("content")
+    files = stream_file_names(spark, path)
     return files.withColumn("footer", _footer(F.col("path"))).select(*files.columns, "footer.*")
 
 
-def read_by_schema(files: DataFrame, base_path: str) -> Iterator[DataFrame]:
-    """Read one micro-batch of `discover_files`, as one DataFrame per schema among the files.
+def read_by_schema(
+    files: DataFrame, base_path: str, files_per_read: int
+) -> Iterator[list[DataFrame]]:
+    """Read a micro-batch of `discover_files` in slices, each with a DataFrame per schema in it.
 
     A single scan would drop unknown columns and fail on a column of conflicting type. Only the
-    batch's file names are collected, which any file stream holds anyway.
+    batch's file names are collected, which Spark's file stream holds anyway.
     """
     reader = files.sparkSession.read.option("basePath", base_path)
-    by_schema: dict[str | None, list[str]] = {}
-    for path, schema in files.select("path", "schema").collect():
-        by_schema.setdefault(schema, []).append(escape_glob(path))
-    undescribed = by_schema.pop(None, [])
-    for paths in by_schema.values():
-        yield reader.parquet(*paths)
-    if undescribed:
+    listed = sorted(files.select("path", "schema").collect())
+    for start in range(0, len(listed), files_per_read):
+        by_schema: dict[str | None, list[str]] = {}
+        for path, schema in listed[start : start + files_per_read]:
+            by_schema.setdefault(schema, []).append(escape_glob(path))
         # A writer gives its files similar names, so this order keeps like schemas together.
-        yield from _read_mergeable(reader, sorted(undescribed, key=posixpath.basename))
+        undescribed = sorted(by_schema.pop(None, []), key=posixpath.basename)
+        parts = [reader.parquet(*paths) for paths in by_schema.values()]
+        yield [*parts, *_read_mergeable(reader, undescribed)] if undescribed else parts
 
 
 def _read_mergeable(reader: DataFrameReader, paths: list[str]) -> Iterator[DataFrame]:
@@ -83,7 +90,7 @@ def _read_mergeable(reader: DataFrameReader, paths: list[str]) -> Iterator[DataF
         yield merged
 
 
-def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

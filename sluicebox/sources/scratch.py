@@ -22,12 +22,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return session_folder(_shared_folder(spark), purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def step_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which lasts as long as `temporary_steps` say."""
+    steps = _step_folder.get()
+    return (steps / uuid4().hex).path if steps else f"{scratch_folder(spark, 'step')}/rows"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once and return them from storage, without lineage and with a known size."""
-    spark, steps = rows.sparkSession, _step_folder.get()
-    path = (steps / uuid4().hex).path if steps else f"{scratch_folder(spark, 'step')}/rows"
+    path = path or step_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

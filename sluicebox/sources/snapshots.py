@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sluicebox.functions.json_values import parse_object, typed_value
+from sluicebox.functions.json_values import allow_repeated_keys, parse_object, typed_value
 
 SOURCE_FILE = "file_name"
 LINE = "line"
@@ -33,6 +33,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A value that does not fit its column is NULL, while the rest of its line is kept. `PROBLEM` is
     NULL unless the line is no JSON object or lacks a required column.
     """
+    allow_repeated_keys(lines.sparkSession)
     parsed = lines.where(F.col(LINE).rlike(r"\S")).withColumn("_members", parse_object(LINE))
     records = parsed.withColumns({field.name: _field_value(field) for field in schema})
     problem = F.when(F.isnull("_members"), "not a JSON object")

@@ -1,55 +1,38 @@
-"""Plain Parquet tables that jobs can append to, replace and merge into safely.
+"""Parquet tables that are changed by writing a new folder and then switching to it.
 
-A table is a Parquet dataset partitioned by *load*. Every write adds one load folder, which appears
-by a single rename, so readers see all of a write or none of it and nothing stored is ever changed.
-A catalog view, which carries the table's name, comment and tags, selects the current rows. A merge
-therefore costs as much as its changes, whatever the size of the table.
+A table is a Parquet dataset with a folder per write, and a catalog view of the folders in use. A
+write adds to a table, replaces it, or replaces some of its dates. Reading is always a plain scan.
 
-Like Spark's own checkpoints, this needs storage that renames atomically and one writer per table.
+Like Spark's own checkpoints, this needs storage that renames atomically, and one writing process.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from datetime import date
-from threading import Lock
+import time
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from threading import Lock, RLock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sluicebox.functions.columns import quoted
-from sluicebox.operators.changes import CHANGE_OP, DELETE, INSERT
-from sluicebox.operators.shape import conform_schema, union_by_name
-from sluicebox.session import apply_defaults, overriding
+from sluicebox.operators.changes import replace_keys
+from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.shape import conform_schema
+from sluicebox.session import in_parallel, preferred_settings
 from sluicebox.sources import ddl
-from sluicebox.sources.files import Location, temporary_folder
+from sluicebox.sources.files import Location, moved_until_done, temporary_folder
 from sluicebox.sources.landing import ingest_files, list_files
-from sluicebox.sources.loads import (
-    APPEND,
-    COMPACT,
-    LOAD,
-    MERGE,
-    REPLACE,
-    REWRITE,
-    Load,
-    after_version,
-    last_version,
-    of_kind,
-    since_last,
-    spanned_by,
-)
 from sluicebox.sources.scratch import scratch_folder
 
-_TABLE = "_table"
-_REMOVED = "_removed"
-
-# Each date gets its own file anyway, so even a small write is faster spread over many tasks.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
-# A running stream and a reader of its table may both find the catalog behind the folders.
-_CATALOG_LOCK = Lock()
+# The folder names above the dates: whether streams see a write, and its time in microseconds.
+_STREAMED, _WRITTEN = "_streamed", "_written"
+_DIVERTED = "_diverted"
+_NO_DAY = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -58,8 +41,7 @@ class TableSpec:
 
     ``keys`` are what merges match on; they need not be unique. Files lie in a folder per
     ``date_column`` value and are sorted by ``sort_by``. With ``rebalance``, each write shuffles its
-    rows into few, large files. With ``merges_per_rewrite``, the table is rewritten whenever that
-    many merges have piled up.
+    rows into few, large files.
     """
 
     name: str
@@ -71,21 +53,64 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     tags: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = True
-    merges_per_rewrite: int | None = None
 
     @property
     def partition_by(self) -> list[str]:
-        """The columns that name the folders within a load."""
+        """The columns that name the folders within a write."""
         return [self.date_column] if self.date_column else []
 
 
+@dataclass(frozen=True)
+class Write:
+    """A planned change to a table, for `Warehouse.commit`. The table's methods make these."""
+
+    table: "Table"
+    parts: Iterable[DataFrame]
+    schema: StructType
+    replaces_all: bool = False
+    #: The dates whose stored rows these take the place of. Streams do not see such a write.
+    days: Collection[int] | None = None
+    #: A condition, and a table of the same layout that gets the rows which meet it instead.
+    diverted: tuple[Column, "Table"] | None = None
+
+
+@dataclass(frozen=True)
+class _InUse:
+    """A table's folders in use: from its last replacement, or their date's, to the latest."""
+
+    columns: dict
+    latest: int = 0
+    previous: int = 0
+    streamed: bool = True
+    replaced: int = 0
+    replaced_days: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def latest_folder(self) -> str:
+        return f"{_STREAMED}={str(self.streamed).lower()}/{_WRITTEN}={self.latest}"
+
+    def after(self, write: Write, has_rows: bool, now: int, notes: Mapping[str, int]) -> "_InUse":
+        after = replace(self, columns=write.schema.jsonValue(), notes={**self.notes, **notes})
+        if write.replaces_all:
+            after = replace(after, replaced=now, replaced_days={})
+        elif write.days:
+            rewritten = dict.fromkeys(map(str, write.days), now)
+            after = replace(after, replaced_days={**self.replaced_days, **rewritten})
+        elif not has_rows:
+            return after
+        return replace(after, latest=now, previous=self.latest, streamed=write.days is None)
+
+
 class Warehouse:
     """A folder of tables and the catalog database that describes them."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.root = Location(spark, root).qualified()
         self.database = database
+        self._tables: dict[str, Table] = {}
+        self._writer, self._opener = RLock(), Lock()
         ddl.declare_database(database, self.root)
 
     @classmethod
@@ -95,260 +120,227 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> "Table":
         """Open a table, creating it empty if need be."""
-        return Table(self, spec)
+        with self._opener:
+            if spec.name not in self._tables or self._tables[spec.name].spec != spec:
+                self._tables[spec.name] = Table(self, spec)
+            return self._tables[spec.name]
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Keep other threads from writing, once a commit that was interrupted has been finished."""
+        with self._writer:
+            for name in (self.root / "switching").children():
+                self._switch(self.root / "switching" / name)
+            yield
+
+    def commit(self, writes: Sequence[Write], notes: Mapping[str, int] | None = None) -> None:
+        """Store the rows of all writes, and then switch one table after the other to them.
+
+        After a failure either no table has changed, or the next writer switches the remaining ones
+        to the same stored rows. The tables keep the ``notes``, by which a job tells what is done.
+        """
+        with self.writing(), temporary_folder(self.root / "drafts") as draft:
+            with preferred_settings(self.spark):
+                in_parallel(self.spark, (partial(_store, write, draft) for write in writes))
+            shares = [share for write in writes for share in _shares(write)]
+            befores = [share.table.in_use() for share in shares]
+            now = max(time.time_ns() // 1000, *(before.latest + 1 for before in befores))
+            for share, before in zip(shares, befores, strict=True):
+                name = share.table.spec.name
+                after = before.after(share, bool(_data_in(draft / name)), now, notes or {})
+                (draft / f"{name}.json").write_text(json.dumps(asdict(after)))
+            with moved_until_done(draft, self.root / "switching") as stored:
+                self._switch(stored)
+            in_parallel(self.spark, (share.table.in_use for share in shares))
+
+    def _switch(self, stored: Location) -> None:
+        for name in stored.children():
+            if name.endswith(".json"):
+                table = name.removesuffix(".json")
+                after = _InUse(**json.loads((stored / name).read_text()))
+                if _data_in(stored / table):
+                    (stored / table).rename(self.root / table / "data" / after.latest_folder)
+                (stored / name).move_over(self.root / table / "in-use.json")
 
 
 class Table:
-    """One stored table. Get it from `Warehouse.table`.
-
-    A write may carry a label, by which a retried job can tell that it has been completed.
-    """
+    """One stored table. Get it from `Warehouse.table`."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.spark = warehouse.spark
+        self.warehouse, self.spark, self.spec = warehouse, warehouse.spark, spec
         self.name = f"{quoted(warehouse.database)}.{quoted(spec.name)}"
         self.home = warehouse.root / spec.name
-        self.spec = spec
-        self._folder = self.home / "loads"
-        self._dataset = f"{quoted(warehouse.database)}.{quoted(spec.name + '_loads')}"
-        self._published: dict[str, str] = {}
-        self._declare()
-
-    def loads(self) -> list[Load]:
-        """Every write so far, oldest first. The folders decide, and the catalog follows them."""
-        with _CATALOG_LOCK:
-            names = (child.partition("=") for child in self._folder.children())
-            loads = [Load.parse(value) for column, _, value in names if column == LOAD]
-            self._publish(loads)
-        return loads
-
-    def version(self) -> int:
-        """The number of the latest load, 0 before the first."""
-        return last_version(self.loads())
-
-    def origin(self) -> Load | None:
-        """The latest replacement, if there has been one."""
-        return max((load for load in self.loads() if load.kind == REPLACE), default=None)
-
-    def labels(self) -> list[str]:
-        """The labels of the latest replacement and of the writes since, oldest first."""
-        return [load.label for load in since_last(self.loads(), REPLACE)]
-
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has been completed since the latest replacement."""
-        return label in self.labels()
+        self._dataset = f"{quoted(warehouse.database)}.{quoted(spec.name + '_files')}"
+        self._streamed = self.home / "data" / f"{_STREAMED}=true"
+        dates = [f"unix_date({quoted(name)})" for name in spec.partition_by]
+        self._day = f"coalesce({', '.join([*dates, str(_NO_DAY)])})"
+        self._described: tuple | None = None
+        self._describer = Lock()
+        self.in_use()
+
+    def in_use(self) -> _InUse:
+        """Read which folders are in use, and bring the catalog in line if it is behind."""
+        with self._describer:
+            file, in_use = self.home / "in-use.json", _InUse(self.spec.schema.jsonValue())
+            if file.exists():
+                in_use = _InUse(**json.loads(file.read_text()))
+            if self._described != (in_use.latest, in_use.columns):
+                self._describe(in_use)
+                self._described = (in_use.latest, in_use.columns)
+            return in_use
+
+    def schema(self) -> StructType:
+        """The columns as stored: the declared ones, unless they were widened or declared anew."""
+        return StructType.fromJson(self.in_use().columns)
 
     def tags(self) -> dict[str, str]:
         """The tags as the catalog has them."""
         return ddl.read_tags(self.spark, self.name)
 
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream into this table keeps its progress. A replacement starts a new one."""
-        return (self.home / "checkpoints" / f"{stream}-{last_version(self.loads(), REPLACE)}").path
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they stand now, or stood at a version. Later writes do not alter them."""
-        loads = [load for load in self.loads() if version is None or load.version <= version]
-        return self.spark.sql(self._current_rows(loads))
+    def written_at(self) -> int:
+        """The time of the latest write in microseconds, 0 before the first."""
+        return self.in_use().latest
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows that were appended under a label."""
-        loads = [str(load) for load in since_last(self.loads(), REPLACE) if load.label == label]
-        stored = self.spark.table(self._dataset)
-        return stored.where(F.col(LOAD).isin(loads)).select(self._columns())
+    def note(self, key: str, default: int | None = None) -> int | None:
+        """What the last commit that mentioned this key said."""
+        return self.in_use().notes.get(key, default)
 
-    def read_changes(self, after: int, until: int | None = None) -> DataFrame:
-        """The change feed between two versions, as whole rows with a `CHANGE_OP`.
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream into this table keeps its progress. A replacement starts a new one."""
+        return (self.home / "checkpoints" / f"{stream}-{self.in_use().replaced}").path
 
-        Rows that came are inserts and rows that went are deletes, so an update is one of each.
-        """
-        until = self.version() if until is None else until
-        later = [load for load in self.loads() if after < load.version <= until]
-        if last_version(later, REPLACE):
-            came, went = self.read(until), self.read(after)
-        else:
-            came = self.spark.sql(self._unsuperseded(later, of_kind(APPEND, MERGE)))
-            merges = [load for load in later if load.kind == MERGE]
-            merged = self.spark.sql(self._merged_keys(merges)).alias("merged")
-            went = self.read(after).alias("stored").join(merged, F.expr(self._same_key()), "semi")
-        return came.select(F.lit(INSERT).alias(CHANGE_OP), "*").union(
-            went.select(F.lit(DELETE), "*")
-        )
+    def read(self, days: Collection[int] | None = None, after: int = 0) -> DataFrame:
+        """The rows as they stand now: all, of some `days_of`, or those stored after a time."""
+        query = f"{self._query(self.in_use())} AND {_WRITTEN} > {after}"
+        return self.spark.sql(query if days is None else f"{query} AND {self._on_days(days)}")
 
     def read_stream(self, after: int | None = None) -> DataFrame:
-        """Stream appended rows, leaving out merges and rewrites.
-
-        Starts after the given version, or else with the rows of the latest replacement.
+        """Stream the rows added after a time, by default from the latest replacement on."""
+        self._streamed.make_folder()
+        schema = self.schema()
+        files = ingest_files(self.spark, self._streamed.path, self._with_folders(schema))
+        after = self.in_use().replaced - 1 if after is None else after
+        return files.where(F.col(_WRITTEN) > after).select(*map(quoted, schema.names))
+
+    def streamed_files(self) -> DataFrame:
+        """The data files that streams see."""
+        self._streamed.make_folder()
+        return list_files(self.spark, self._streamed.path)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of some distinct keys, in all columns of those."""
+        return lookup_join(self.read(), keys, keys.columns, "left_semi")
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """A number for each date folder that the rows belong in. The calendar bounds them."""
+        return rows.selectExpr(f"collect_set({self._day})").first()[0]
+
+    def adding(self, *parts: DataFrame) -> Write:
+        """Plan to add rows."""
+        return Write(self, parts, self._writable_schema())
+
+    def replacing(self, *parts: DataFrame) -> Write:
+        """Plan to swap all rows for these, under the declared schema whatever the stored one is."""
+        return Write(self, parts, self.spec.schema, replaces_all=True)
+
+    def rewriting(self, days: Collection[int], rows: DataFrame) -> Write:
+        """Plan to swap the rows of some `days_of` for these. Rows of other dates are added."""
+        return Write(self, [rows], self._writable_schema(), days=days)
+
+    def merging(self, rows: DataFrame, keys: DataFrame, found: DataFrame | None = None) -> Write:
+        """Plan to swap all rows of some keys for these, rewriting only the dates that hold any.
+
+        ``found`` has those dates, if they are known; otherwise the stored keys are scanned.
         """
-        if after is None:
-            after, kinds = max(0, last_version(self.loads(), REPLACE) - 1), (APPEND, REPLACE)
-        else:
-            kinds = (APPEND,)
-        files = ingest_files(self.spark, self._folder.path, self._stored_schema())
-        return files.where(f"{after_version(after)} AND {of_kind(*kinds)}").select(self._columns())
-
-    def appended_files(self) -> DataFrame:
-        """The data files that appends have written."""
-        files = list_files(self.spark, self._folder.path)
-        return files.where(F.col("path").rlike(rf"/{LOAD}=\d+-{APPEND}-"))
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows."""
-        write_together(APPEND, {self: rows}, label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Swap all rows for new ones. The old ones stay current until the write has succeeded."""
-        write_together(REPLACE, {self: rows}, label)
-
-    def merge(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> None:
-        """Replace all stored rows of the keys found in ``rows`` or ``remove`` by ``rows``."""
-        write_together(MERGE, {self: rows}, label, remove)
+        keys, days = keys.select(*self.spec.keys), []
+        if self.written_at():
+            days = self.days_of(self.matching(keys) if found is None else found)
+        return self.rewriting(days, replace_keys(self.read(days), keys, rows) if days else rows)
 
-    def rewrite(self, rows: DataFrame | None = None) -> None:
-        """Store the current rows, or a new form of them, as one load. Streams are not affected.
-
-        This folds all merges in, so that reads are plain scans again.
-        """
-        write_together(REWRITE, {self: self.read() if rows is None else rows})
-
-    def compact(self, first_day: date, last_day: date) -> None:
-        """Store the rows of some dates afresh in large files, without reading the other dates."""
-        days = f"{first_day}.{last_day}"
-        write_together(COMPACT, {self: self.read().where(self._on_days(days))}, days)
-
-    def add_columns(self, fields: Sequence[StructField]) -> None:
-        """Widen the table for good: it has these columns whichever spec it is opened with."""
-        if added := [column for column in fields if column.name not in self.spec.schema.names]:
-            note = self.home / "columns" / f"{len(self.spec.schema):04d}.json"
-            note.write_text(StructType(added).json())
-            self._declare()
-
-    def adopt(self, folder: Location, kind: str, label: str) -> None:
-        """Make a finished folder the next load.
-
-        An empty append is left out, and so is an empty merge unless it has a label to record.
-        """
-        if not folder.exists() and (kind == APPEND or (kind == MERGE and not label)):
-            return
-        folder.make_folder()
-        folder.rename(self._folder / f"{LOAD}={Load(self.version() + 1, kind, label)}")
-        merges = sum(load.kind == MERGE for load in since_last(self.loads(), REPLACE, REWRITE))
-        if self.spec.merges_per_rewrite and merges >= self.spec.merges_per_rewrite:
-            self.rewrite()
-
-    def _declare(self) -> None:
-        notes, fields = self.home / "columns", {column.name: column for column in self.spec.schema}
-        for note in notes.children():
-            for column in StructType.fromJson(json.loads((notes / note).read_text())):
-                fields.setdefault(column.name, column)
-        self.spec = replace(self.spec, schema=StructType(list(fields.values())))
-        partition_by = [LOAD, *self.spec.partition_by]
-        ddl.declare_dataset(self._dataset, self._folder, self._stored_schema(), partition_by)
-        self.loads()
-
-    def _publish(self, loads: list[Load]) -> None:
-        """Register the loads that the catalog lacks, and point the view at the current rows."""
-        version = last_version(loads)
-        state = {"version": str(version), "columns": str(len(self.spec.schema))}
-        tags = {"layer": self.spec.layer, "quality": self.spec.layer, **self.spec.tags, **state}
-        if tags == self._published:
-            return
-        known = self.tags()
-        missing = version - int(known.get("version", 0))
-        if missing == 1:
-            ddl.add_partitions(self.spark, self._dataset, self._partitions(loads[-1]))
-        elif missing:
-            self.spark.catalog.recoverPartitions(self._dataset)
-        if not tags.items() <= known.items():
-            query = self._current_rows(loads)
-            ddl.replace_view(self.spark, self.name, query, self.spec.comment, tags)
-        self._published = tags
-
-    def _partitions(self, load: Load) -> list[str]:
-        name = f"{LOAD}={load}"
-        if not self.spec.date_column:
-            return [name]
-        return [f"{name}/{day}" for day in (self._folder / name).children()]
-
-    def _current_rows(self, loads: list[Load]) -> str:
-        """SQL for the rows since the last whole copy, less the folders compacted since."""
-        in_force = since_last(loads, REPLACE, REWRITE)
-        compacted = [
-            f"NOT {after_version(load.version - 1)} AND {self._on_days(load.label)}"
-            for load in in_force
-            if load.kind == COMPACT
-        ]
-        return self._unsuperseded(in_force, f"({' OR '.join(compacted or ['false'])}) IS NOT TRUE")
-
-    def _on_days(self, label: str) -> str:
-        first, last = label.split(".")
-        return f"{quoted(self.spec.date_column)} BETWEEN DATE '{first}' AND DATE '{last}'"
-
-    def _unsuperseded(self, loads: list[Load], folders: str) -> str:
-        """SQL for the rows in some folders of these loads whose key no later merge has touched."""
-        stored = f"SELECT * FROM {self._dataset} WHERE {spanned_by(loads)} AND {folders}"
-        query = f"SELECT {', '.join(self._columns())} FROM ({stored}) AS stored"
-        if not last_version(loads, MERGE):
-            return query
-        return (
-            f"{query} LEFT ANTI JOIN ({self._merged_keys(loads)}) AS merged"
-            f" ON {self._same_key()} AND stored.{LOAD} < merged.{LOAD} WHERE {_REMOVED} IS NULL"
-        )
-
-    def _merged_keys(self, loads: list[Load]) -> str:
-        """SQL for each key's latest merge. One row per key keeps a hot key's join linear."""
-        keys = "".join(f"{quoted(key)}, " for key in self.spec.keys)
-        return (
-            f"SELECT {keys}max({LOAD}) AS {LOAD} FROM {self._dataset}"
-            f" WHERE {spanned_by(loads)} AND {of_kind(MERGE)} GROUP BY ALL"
-        )
-
-    def _same_key(self) -> str:
-        matches = [f"stored.{key} <=> merged.{key}" for key in map(quoted, self.spec.keys)]
-        return " AND ".join(matches or ["false"])
-
-    def _columns(self) -> list[str]:
-        return [quoted(name) for name in self.spec.schema.names]
-
-    def _stored_schema(self) -> StructType:
-        schema, dates = self.spec.schema, self.spec.partition_by
-        fields = [column for column in schema if column.name not in dates]
-        fields += [StructField(_REMOVED, BooleanType()), StructField(LOAD, StringType())]
-        return StructType(fields + [schema[name] for name in dates])
-
-
-def write_together(
-    kind: str, parts: Mapping[Table, DataFrame], label: str = "", remove: DataFrame | None = None
-) -> None:
-    """Write to one table, or to several of the same layout, in a single Spark job."""
-    for table in parts:
-        if kind == MERGE and not table.spec.keys:
-            raise ValueError(f"{table.spec.name} declares no keys to merge on")
-    write_addressed(kind, address(parts, remove), list(parts), label)
-
-
-def address(parts: Mapping[Table, DataFrame], remove: DataFrame | None = None) -> DataFrame:
-    """Rows for several tables, and keys to remove from them all, as one batch or stream."""
-    addressed = []
-    for table, rows in parts.items():
-        # Spark would take a plain literal out of the sort, and then sort by the folders alone.
-        name = F.explode(F.lit([table.spec.name])).alias(_TABLE)
-        addressed.append(conform_schema(rows, table.spec.schema).select("*", name))
-        if remove is not None:
-            addressed.append(remove.select(*table.spec.keys, F.lit(True).alias(_REMOVED), name))
-    return union_by_name(addressed)
-
-
-def write_addressed(kind: str, rows: DataFrame, tables: Sequence[Table], label: str) -> None:
-    """Write rows from `address`, and then give each of the tables its share, in order."""
-    layout = tables[0].spec
-    folders = [_TABLE, *layout.partition_by]
-    if layout.rebalance:
-        rows = rows.hint("rebalance", *layout.partition_by)
-    if layout.sort_by:
-        rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
-    with temporary_folder(tables[0].home / "pending") as pending:
-        with overriding(rows.sparkSession, _SMALL_TASKS if layout.date_column else {}):
-            rows.write.partitionBy(*folders).parquet(pending.path)
-        for table in tables:
-            table.adopt(pending / f"{_TABLE}={table.spec.name}", kind, label)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self.warehouse.commit([self.adding(rows)])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Swap all rows for new ones. The old ones stay in use until the write has succeeded."""
+        self.warehouse.commit([self.replacing(rows)])
+
+    def compact(self, dates: Column) -> None:
+        """Store the dates that meet a condition afresh in large files, without reading others."""
+        with self.warehouse.writing():
+            days = self.days_of(self.read().where(dates))
+            self.warehouse.commit([self.rewriting(days, self.read(days))])
+
+    def _describe(self, in_use: _InUse) -> None:
+        data, latest = self.home / "data", in_use.latest_folder
+        if self._described != (in_use.previous, in_use.columns):
+            schema = self._with_folders(StructType.fromJson(in_use.columns))
+            folders = [_STREAMED, _WRITTEN, *self.spec.partition_by]
+            ddl.declare_dataset(self._dataset, data, schema.add(_STREAMED, BooleanType()), folders)
+            if in_use.latest:
+                self.spark.catalog.recoverPartitions(self._dataset)
+        elif names := _data_in(data / latest):
+            added = [f"{latest}/{name}" for name in names] if self.spec.date_column else [latest]
+            ddl.add_partitions(self.spark, self._dataset, added)
+        tags = {"layer": self.spec.layer, "quality": self.spec.layer, **self.spec.tags}
+        ddl.replace_view(self.spark, self.name, self._query(in_use), self.spec.comment, tags)
+
+    def _query(self, in_use: _InUse) -> str:
+        days_by_time: dict[int, list[str]] = {in_use.replaced: []}
+        for day, at in in_use.replaced_days.items():
+            days_by_time.setdefault(at, []).append(day)
+        cases = (f"WHEN {self._on_days(days)} THEN {at}" for at, days in days_by_time.items())
+        first = f"CASE {' '.join(cases)} ELSE {in_use.replaced} END"
+        columns = ", ".join(quoted(column["name"]) for column in in_use.columns["fields"])
+        in_range = f"{_WRITTEN} >= {first} AND {_WRITTEN} <= {in_use.latest}"
+        return f"SELECT {columns} FROM {self._dataset} WHERE {in_range}"
+
+    def _on_days(self, days: Collection) -> str:
+        return f"{self._day} IN ({', '.join(map(str, days))})" if days else "false"
+
+    def _with_folders(self, schema: StructType) -> StructType:
+        dates = [schema[name] for name in self.spec.partition_by]
+        in_files = [column for column in schema if column not in dates]
+        return StructType([*in_files, StructField(_WRITTEN, LongType()), *dates])
+
+    def _writable_schema(self) -> StructType:
+        schema = self.schema()
+        stored = {column.simpleString() for column in schema}
+        for column in self.spec.schema:
+            if column.simpleString() not in stored:
+                raise ValueError(f"rebuild {self.spec.name}: it lacks {column.simpleString()}")
+        return schema
+
+
+def _store(write: Write, draft: Location) -> None:
+    """Write the rows into a folder for each table that gets some."""
+    spec, target = write.table.spec, draft / write.table.spec.name
+    folders, schema = spec.partition_by, write.schema
+    if write.diverted:
+        folders, target = [_DIVERTED, *folders], draft / f"{spec.name}-and-diverted"
+        schema = StructType([*schema, StructField(_DIVERTED, BooleanType())])
+    for rows in write.parts:
+        if write.diverted:
+            rows = rows.withColumn(_DIVERTED, write.diverted[0])
+        rows = conform_schema(rows, schema)
+        if spec.rebalance:
+            rows = rows.hint("rebalance", *spec.partition_by)
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *spec.sort_by)
+        rows.write.mode("append").partitionBy(*folders).parquet(target.path)
+    if write.diverted:
+        for flag, table in (("false", write.table), ("true", write.diverted[1])):
+            if (share := target / f"{_DIVERTED}={flag}").exists():
+                share.rename(draft / table.spec.name)
+
+
+def _shares(write: Write) -> list[Write]:
+    """A write as it looks from each table that it changes."""
+    if not write.diverted:
+        return [write]
+    other = write.diverted[1]
+    return [write, other.replacing() if write.replaces_all else other.adding()]
+
+
+def _data_in(folder: Location) -> list[str]:
+    return [name for name in folder.children() if name != "_SUCCESS"]

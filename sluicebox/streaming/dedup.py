@@ -2,69 +2,44 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EVENT_TIME = "_event_time"
-_LANE = "_lane"
 
-# A key is hot if it has this many copies among some ten thousand neighbouring rows.
-_HOT_COPIES = 4
-_LANES = 256
 
+def event_watermark(
+    rows: DataFrame, event_time: str, delay: str, exempt: Column | None = None
+) -> DataFrame:
+    """Set a watermark that trails the greatest event time by ``delay``, for `dedup_events`.
 
-def event_watermark(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
-    """Set a watermark that trails the greatest event time by ``delay``, for `dedup_events`."""
+    ``exempt`` rows neither move it nor fall behind it, and are not deduplicated.
+    """
     # A new stream's watermark stands at 1970, which would drop older rows from its first batch.
-    after_1970 = F.greatest(event_time, F.timestamp_micros(F.lit(1)))
-    return rows.withColumn(_EVENT_TIME, after_1970).withWatermark(_EVENT_TIME, delay)
+    time = F.greatest(event_time, F.timestamp_micros(F.lit(1)))
+    if exempt is not None:
+        time = F.when(~exempt, time)
+    return rows.withColumn(_EVENT_TIME, time).withWatermark(_EVENT_TIME, delay)
 
 
 def dedup_events(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass one row per key, and forget the key once the watermark is a further delay past it.
+    """Pass the first row met of each key, and forget it once the watermark is a delay past it.
 
-    Rows at or behind the watermark are dropped, unique ones too.
+    Rows at or behind the watermark are dropped, unique ones too. Exempt rows all pass, and are
+    forgotten as soon as there is a watermark. Each batch reports the others as ``written_rows``.
 
-    Spark's operator has no map-side step, so all copies of a key would meet in one task. Of a hot
-    key's neighbouring copies, only the newest therefore goes by its key. The others go by the
-    number of a *lane*: they spread over all tasks, where the watermark still counts the late ones,
-    and are thrown away afterwards. Each batch reports its ``written_rows`` and, as
-    ``lanes_until``, when the lanes that it opened will leave the state.
+    Spark's operator has no map-side step, so all copies of a hot key would meet in one task. It
+    therefore runs twice: first per key and input split, which spreads the copies over all tasks,
+    and then per key on the one copy that each split has left.
     """
-    ordinary = F.isnull(_LANE)
-    routing = {f"_routed_{key}": F.when(ordinary, F.col(key)) for key in keys}
-    delay_ms = rows.schema[_EVENT_TIME].metadata["spark.watermarkDelayMs"]
-    expires = F.unix_micros(_EVENT_TIME) + 1000 * delay_ms
+    exempt = F.isnull(_EVENT_TIME)
+    identity = {"_key": F.when(~exempt, F.struct(*keys)), "_exempt": F.when(exempt, F.uuid())}
+    # The batch's time keeps a split from being taken for the same-numbered one of another batch.
+    split = F.xxhash64(F.current_timestamp(), F.spark_partition_id())
     return (
-        rows.withColumn(_LANE, _surplus_lane(keys))
-        .withColumns(routing)
-        .dropDuplicatesWithinWatermark([*routing, _LANE])
-        .observe(
-            "dedup",
-            F.count_if(ordinary).alias("written_rows"),
-            F.collect_list(F.when(~ordinary, expires)).alias("lanes_until"),
-        )
-        .where(ordinary)
-        .drop(_EVENT_TIME, _LANE, *routing)
+        rows.withColumns(identity | {"_split": split})
+        .dropDuplicatesWithinWatermark([*identity, "_split"])
+        .dropDuplicatesWithinWatermark([*identity])
+        .observe("dedup", F.count_if(~exempt).alias("written_rows"))
+        .drop(_EVENT_TIME, "_split", *identity)
     )
-
-
-def _surplus_lane(keys: Sequence[str]) -> Column:
-    """A lane for all but the newest copy of each key that is hot within an Arrow batch."""
-
-    # Defined in here so that it is shipped by value and executors need not have this package.
-    def lanes(key: pa.Array, micros: pa.Array) -> pa.Array:
-        group = np.zeros(len(key), np.int64)
-        for part in key.flatten():
-            codes = part.dictionary_encode(null_encoding="encode").indices.to_numpy()
-            _, group = np.unique(group * len(key) + codes, return_inverse=True)
-        copies = np.bincount(group)
-        newest = np.lexsort((micros.to_numpy(), group))[copies.cumsum() - 1]
-        surplus = copies[group] >= _HOT_COPIES
-        surplus[newest] = False
-        return pa.array(surplus.cumsum() % _LANES, pa.int32(), mask=~surplus)
-
-    assign = F.arrow_udf(lanes, "int").asNondeterministic()
-    return assign(F.struct(*keys), F.unix_micros(_EVENT_TIME))

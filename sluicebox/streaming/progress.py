@@ -2,7 +2,6 @@
 
 import json
 import time
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +46,6 @@ class ProgressLog:
         self._header = {"stream": stream, "query_id": str(query.id), "run_id": str(query.runId)}
         self._folder = warehouse.root / "stream-progress" / str(query.id)
         self._last_batch: int | None = None
-        earlier = self._folder.children()
-        lines = (self._folder / earlier[-1]).read_text().splitlines() if earlier else ["{}"]
-        self._lanes_until: list[int] = json.loads(lines[-1]).get("lanes_until", [])
 
     def record(self) -> None:
         """Save the batches finished since the last call. A run without any is noted too."""
@@ -63,8 +59,7 @@ class ProgressLog:
         if entries or self._last_batch is None:
             now = time.time_ns()
             header = self._header | {"recorded_ms": now // 1_000_000}
-            idle = {"lanes_until": self._lanes_until}
-            lines = [json.dumps(header | entry) for entry in entries or [idle]]
+            lines = [json.dumps(header | entry) for entry in entries or [{}]]
             (self._folder / f"{now}.json").write_text("\n".join(lines))
             self._last_batch = entries[-1]["batch_id"] if entries else after
 
@@ -82,10 +77,10 @@ class ProgressLog:
         for observed in report.get("observedMetrics", {}).values():
             entry |= observed
         watermark = report.get("eventTime", {}).get("watermark", _NO_WATERMARK)
-        passed = 1000 * round(datetime.fromisoformat(watermark).timestamp() * 1000)
-        # The lanes of `dedup.dedup_events` share the state with the ids until they expire.
-        opened = self._lanes_until + (entry.get("lanes_until") or [])
-        self._lanes_until = [micros for micros in opened if micros > passed]
+        # The last operator has a row per id, and until there is a watermark also the exempt rows.
+        remembered = entry.get("written_rows", 0)
+        if watermark != _NO_WATERMARK:
+            remembered = report["stateOperators"][0]["numRowsTotal"]
 
         def total(figure: str) -> int:
             return sum(state[figure] for state in report["stateOperators"])
@@ -95,8 +90,7 @@ class ProgressLog:
             "started_at": report["timestamp"],
             "duration_ms": report["batchDuration"],
             "late_dropped": total("numRowsDroppedByWatermark"),
-            "remembered_ids": total("numRowsTotal") - len(self._lanes_until),
-            "lanes_until": self._lanes_until,
+            "remembered_ids": remembered,
             "state_bytes": total("memoryUsedBytes"),
             "watermark": None if watermark == _NO_WATERMARK else watermark,
         }

@@ -1,61 +1,64 @@
 """Writing streams to tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.session import overriding
-from sluicebox.sources.loads import APPEND
+from sluicebox.session import overriding, preferred_settings
 from sluicebox.sources.scratch import temporary_steps
-from sluicebox.sources.tables import Table, address, write_addressed
+from sluicebox.sources.tables import Table, Write
 
 
 def start_stream(
     rows: DataFrame,
-    write: Callable[[DataFrame, str], None],
+    plan: Callable[[DataFrame], Sequence[Write]],
     target: Table,
     name: str,
     interval: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write``, with a label that stays the same when it is retried.
+    """Commit the writes that ``plan`` makes of each micro-batch, which must include ``target``.
 
-    ``write`` must end with a write to ``target`` under that label. A batch for which it did is
-    not written again. With an ``interval`` such as ``"1 minute"`` the stream keeps running;
-    without one it takes what is new since the last run and stops.
+    The commit notes the batch's number, so a batch that is retried is not written again. With an
+    ``interval`` such as ``"1 minute"`` the stream keeps running; without one it takes what is new
+    since the last run and stops.
     """
+    warehouse = target.warehouse
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{batch_id}"
-        if target.has_label(label):
-            # Stateful operators save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        # Spark turns adaptive execution off for stateful streams, but sizing files needs it.
-        with overriding(spark, {"spark.sql.adaptive.enabled": "true"}), temporary_steps(spark):
-            write(batch, label)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with warehouse.writing():
+            if batch_id <= target.note(stream, -1):
+                # Stateful operators save their state only when their output is consumed.
+                batch.write.format("noop").mode("append").save()
+                return
+            # Spark turns adaptive execution off for stateful streams, but sizing files needs it.
+            with overriding(spark, {"spark.sql.adaptive.enabled": "true"}), temporary_steps(spark):
+                warehouse.commit(plan(batch), {stream: batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.queryName(f"{name} into {target.name}")
-        .outputMode(mode)
-        .foreachBatch(write_once)
-        .option("checkpointLocation", target.checkpoint(name))
-        .trigger(**trigger)
-        .start()
-    )
+    # A stream keeps the settings that it was started under.
+    with warehouse.writing(), preferred_settings(rows.sparkSession):
+        return (
+            rows.writeStream.queryName(f"{name} into {target.name}")
+            .foreachBatch(write_once)
+            .option("checkpointLocation", target.checkpoint(name))
+            .trigger(**trigger)
+            .start()
+        )
 
 
-def append_stream(rows: DataFrame, target: Table, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a table."""
-    return start_stream(rows, target.append, target, "append", interval)
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has taken in every file that is there now."""
+    # The first wait can end on a listing that began before the last file landed.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
-def upsert_stream(totals: DataFrame, target: Table, interval: str | None = None) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, writing only the groups a batch changes."""
-    return start_stream(totals, target.merge, target, "upsert", interval, mode="update")
+def append_stream(rows: DataFrame, target: Table, interval: str | None = None) -> StreamingQuery:
+    """Append a stream to a table."""
+    return start_stream(rows, lambda batch: [target.adding(batch)], target, "append", interval)
 
 
 def resume_incremental(rows: DataFrame, target: Table) -> StreamingQuery:
@@ -63,18 +66,3 @@ def resume_incremental(rows: DataFrame, target: Table) -> StreamingQuery:
     query = append_stream(rows, target)
     query.awaitTermination()
     return query
-
-
-def route_stream(routes: Mapping[Table, DataFrame], interval: str | None = None) -> StreamingQuery:
-    """Append the branches of one stream to a table each.
-
-    The branches run as a single query, so they share its offsets and its batch clock, on a retry
-    too. After a failure between two tables, only those that lack the batch receive it.
-    """
-    tables = list(routes)
-
-    def write(batch: DataFrame, label: str) -> None:
-        lacking = [table for table in tables if not table.has_label(label)]
-        write_addressed(APPEND, batch, lacking, label)
-
-    return start_stream(address(routes), write, tables[-1], "route", interval)

@@ -8,7 +8,7 @@ from uuid import uuid4
 import pytest
 
 from sluicebox.operators.joins import BROADCAST_BYTES, ROWS_PER_TASK
-from sluicebox.session import apply_defaults, overriding, session_builder
+from sluicebox.session import ON_LOCAL_DISK, overriding, session_builder
 from sluicebox.sources.tables import Warehouse
 from tests.dirty_extract import write_dirty_extract
 
@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config(map=ON_LOCAL_DISK)
         .config("spark.driver.memory", "4g")
         # Without its native library, Hadoop starts a `chmod` process for every file it writes.
         .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=vfork")
@@ -34,7 +35,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield apply_defaults(session)
+    yield session
     session.stop()
 
 
@@ -60,6 +61,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex}")
 
 
+@pytest.fixture
+def cluster_checkpoints(spark):
+    """Have streams keep their progress the way they do on shared storage."""
+    with overriding(spark, ON_LOCAL_DISK):
+        for key in ON_LOCAL_DISK:
+            spark.conf.unset(key)
+        yield
+
+
 @pytest.fixture
 def large_scale(spark):
     """Make small data take the paths of large data: many slices, salted joins, no broadcasts."""

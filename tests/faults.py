@@ -10,17 +10,17 @@ from sluicebox.sources.files import Location
 @contextmanager
 def failing_once(table_name: str, after_writing: bool = False) -> Iterator[None]:
     """Fail the next write to a table, just before it becomes visible or just after."""
-    rename = Location.rename
+    move_over = Location.move_over
     failed = []
 
     def interrupted(source: Location, target: Location) -> None:
-        strikes = f"/{table_name}/loads/" in target.path and not failed
+        strikes = f"/{table_name}/" in target.path and not failed
         if after_writing or not strikes:
-            rename(source, target)
+            move_over(source, target)
         if strikes:
             failed.append(target)
             raise OSError("storage outage made up for the test")
 
-    with patch.object(Location, "rename", interrupted):
+    with patch.object(Location, "move_over", interrupted):
         yield
     assert failed, f"nothing was written to {table_name}"

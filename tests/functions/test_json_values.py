@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType
 
-from sluicebox.functions.json_values import parse_object, typed_value
+from sluicebox.functions.json_values import allow_repeated_keys, parse_object, typed_value
 from tests.compare import evaluate
 
 
@@ -11,6 +11,7 @@ def test_only_one_whole_valid_object_is_parsed(spark):
     # Broken on purpose for this test.
     others = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', "{'a': 1}", '{"a": NaN}', "{}{}"]
     cases = objects | dict.fromkeys([*others, "[]", "1", "null", "", None])
+    allow_repeated_keys(spark)
     assert evaluate(spark, lambda text: F.map_keys(parse_object(text)), cases) == cases
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sluicebox.operators.dedup import first_per_key, total_order
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import ROWS_PER_TASK, lookup_join, pair_join
 from sluicebox.operators.percentiles import exact_summary
 from sluicebox.operators.sequences import in_sequence
+from sluicebox.session import overriding
 from tests.compare import assert_same_rows, plan_of, rows
 
 
@@ -61,6 +62,19 @@ def test_a_large_lookup_spreads_the_hot_key_over_tasks(spark, skewed, large_scal
     assert tasks.agg(F.max("rows")).first()[0] < skewed.where("key = 'hot'").count() / 2
 
 
+def test_a_hub_of_few_rows_and_many_pairs_is_spread_over_tasks(spark):
+    left, right = (spark.range(900).selectExpr("0 AS hub", f"id AS {name}") for name in "ab")
+    with overriding(spark, {ROWS_PER_TASK[0]: "20000"}):
+        pairs = pair_join(left, right, ["hub"])
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 900 * 900 and max(per_task) < sum(per_task) / 3
+
+
+def test_keys_that_fit_a_task_are_shuffled_once_and_not_stored(skewed):
+    result = in_sequence(skewed, ["key"], ["turn"], following={"next": F.col("value")})
+    assert plan_of(result).count("Exchange") == 1 and not result.inputFiles()
+
+
 @pytest.mark.parametrize("order", [F.asc, F.desc])
 def test_sequences_equal_plain_windows_across_slices(skewed, large_scale, order):
     rare = F.when(F.col("turn") % 701 == 3, F.col("turn"))

@@ -2,18 +2,21 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sluicebox.plans.bronze.ingest import as_bronze
 from sluicebox.plans.corrections import apply, history
 from sluicebox.plans.corrections.backfill import merge_backfill
 from sluicebox.plans.corrections.mend import MENDED, events_won_by_mending
-from sluicebox.plans.corrections.queries import silver_destinations
+from sluicebox.plans.corrections.purge import purge_duplicates
+from sluicebox.plans.corrections.queries import rejected_change_feed, silver_destinations
 from sluicebox.plans.corrections.readmit import readmit
+from sluicebox.plans.corrections.recover import recover_dropped
 from sluicebox.plans.gold import summaries
 from sluicebox.plans.schemas import BRONZE_CHANGES, CORRECTION_LOG, SILVER_VALID
 from sluicebox.plans.silver.refresh import full_refresh
+from sluicebox.plans.update import update_silver
 from sluicebox.sources.landing import ingest_files
-from sluicebox.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows
 from tests.events import NOON, SETTINGS, at, correction, epoch, event, land, log, raw, staged
 from tests.faults import failing_once
@@ -57,14 +60,78 @@ def test_corrections_move_events_and_an_older_one_undoes_nothing(warehouse, star
     assert_same_rows(propagated, silver_destinations(warehouse))
 
 
-def test_merging_a_log_twice_writes_nothing_more(spark, warehouse, start_with):
-    start_with(event("a"), event("a"), event("b"))
+def test_merging_a_log_twice_changes_nothing_more(spark, warehouse):
+    entries = log(spark, [correction(4, "update", "a", user=None)])
+    merged = raw(spark, [event("a"), event("a"), event("b")])
     for _ in range(2):
-        entries = log(spark, [correction(4, "update", "a", user=None)])
-        apply.merge_into_bronze(warehouse, entries, SETTINGS)
-    merged = apply.bronze_with_change_seq(warehouse)
-    assert rows(merged, "_event_id", "user", "change_seq") == [("a", None, 4), ("b", "Ann", None)]
-    assert warehouse.table(BRONZE_CHANGES).version() == 2
+        merged = apply.merge_into_bronze(warehouse, merged, entries).read()
+        found = rows(merged, "_event_id", "user", "change_seq")
+        assert found == [("a", None, 4), ("b", "Ann", None)]
+
+
+def test_a_correction_outlasts_later_copies_and_every_repair(spark, warehouse, start_with):
+    start_with(event("deleted"), event("updated"))
+    entries = [correction(1, "delete", "deleted"), correction(2, "update", "updated", user="Bob")]
+    apply.take_corrections(warehouse, log(spark, entries), SETTINGS)
+    copies = raw(spark, [event("deleted"), event("deleted", wiki=None), event("updated")])
+    warehouse.table(BRONZE_CHANGES).append(as_bronze(copies, SETTINGS))
+    expected = [("updated", "valid", "Bob")]
+    for job in (update_silver, recover_dropped, full_refresh):
+        job(warehouse, SETTINGS)
+        assert silver(warehouse, "user") == expected
+    merge_backfill(warehouse, copies, "again", SETTINGS)
+    assert silver(warehouse, "user") == expected
+
+
+def test_a_purge_keeps_the_first_delivery_and_lets_the_stream_go_on(spark, warehouse):
+    def deliver(*events):
+        warehouse.table(BRONZE_CHANGES).append(as_bronze(raw(spark, list(events)), SETTINGS))
+        update_silver(warehouse, SETTINGS)
+
+    deliver(event("", at(1, day=2), _ingested_at=None), event("b", at(12, day=2)))
+    deliver(event("", at(12), user="Bob"))
+    assert rows(purge_duplicates(warehouse)) == [("", 1)]
+    assert purge_duplicates(warehouse).isEmpty()
+    deliver(event("", at(12, 1)))
+    assert silver(warehouse, "user") == [("", "valid", "Bob"), ("b", "valid", "Ann")]
+
+
+def test_an_events_history_has_one_version_per_unbroken_period(spark):
+    landed = [event("a"), event("a", at(13)), event("never", _ingested_at=None), event("b", at(14))]
+    outranked = correction(2, "update", "a", user="Eve") | {"committed_at": at(12, 4)}
+    entries = [
+        correction(1, "update", "a"),
+        *[correction(3, "update", "a", user="Bob")] * 2,
+        outranked,
+        correction(5, "update", "a", wiki=None),
+        correction(6, "insert", "a", user="Bob"),
+        correction(7, "delete", "a"),
+        correction(8, "update", "b", user="Cy"),
+    ]
+    versions = history.valid_versions(raw(spark, landed), log(spark, entries), SETTINGS)
+    assert rows(versions.select("*", "row.user").drop("row")) == [
+        ("a", 1, at(12, 0, 5), at(12, 3), None, "updated", "Ann"),
+        ("a", 2, at(12, 3), at(12, 5), 3, "rejected", "Bob"),
+        ("a", 3, at(12, 6), at(12, 7), 6, "deleted", "Bob"),
+        ("b", 1, at(12, 8), None, 8, None, "Cy"),
+    ]
+
+
+def test_the_quarantine_feed_has_only_cases_that_close_or_open(spark, tmp_path):
+    bad = {"wiki": None}
+    landed = [*[event("healed", **bad)] * 2, event("same", **bad), event("broken"), event(None)]
+    entries = [
+        correction(1, "update", "healed"),
+        correction(2, "update", "same", **bad),
+        correction(3, "update", "broken", type="EDIT"),
+    ]
+    land(tmp_path / "recent_changes.parquet", landed)
+    land(tmp_path / "bronze_corrections.parquet", entries, CORRECTION_LOG)
+    feed = rejected_change_feed(spark, str(tmp_path))
+    assert rows(feed, "change_op", "_event_id", "_dq_failure_reasons") == [
+        *[("delete", "healed", "completeness")] * 2,
+        ("insert", "broken", "validity"),
+    ]
 
 
 def test_an_insert_repeated_in_a_later_run_is_appended_once(spark, warehouse, tmp_path):
@@ -132,7 +199,7 @@ def test_only_rows_that_now_pass_everything_are_readmitted(warehouse, start_with
 
 
 def test_the_summary_follows_a_change_feed_group_by_group(spark, warehouse, start_with):
-    valid = start_with(
+    start_with(
         event("a"),
         event("b"),
         event("c", wiki="gone"),
@@ -143,9 +210,8 @@ def test_the_summary_follows_a_change_feed_group_by_group(spark, warehouse, star
     before = summary.read()
     entries = [correction(1, "update", "b", wiki="fresh"), correction(2, "delete", "c")]
     entries.append(correction(3, "update", "e", dt=None, length=None))
-    feed = materialize(history.valid_change_feed(valid.read(), log(spark, entries), SETTINGS))
     for _ in range(2):
-        history.apply_feed(valid, feed)
+        apply.take_corrections(warehouse, log(spark, entries), SETTINGS)
         summaries.update_edit_summary(warehouse)
         assert rows(summaries.mark_changed(before, summary.read())) == [
             ("aawiki", None, 1, 1, None, True),
@@ -153,7 +219,6 @@ def test_the_summary_follows_a_change_feed_group_by_group(spark, warehouse, star
             ("fresh", at(0).date(), 1, 1, 20, True),
             ("still", at(0).date(), 1, 1, 20, False),
         ]
-    assert "still" not in {wiki for (wiki,) in rows(summary.read_changes(after=1), "wiki")}
 
 
 def test_the_summary_follows_appends_and_rests_when_nothing_changes(spark, warehouse, start_with):
@@ -161,10 +226,11 @@ def test_the_summary_follows_appends_and_rests_when_nothing_changes(spark, wareh
     summary = summaries.update_edit_summary(warehouse)
     valid.append(staged(spark, [event("c", user="Bob")]))
     summaries.update_edit_summary(warehouse)
-    valid.rewrite()
+    written_at = summary.written_at()
+    valid.compact(F.lit(True))
     summaries.update_edit_summary(warehouse)
     assert_same_rows(summary.read(), summaries.edit_summary(valid.read()))
-    assert [load.kind for load in summary.loads()] == ["replace", "merge"]
+    assert summary.written_at() == written_at
 
 
 def test_only_certain_slips_are_mended(spark):

@@ -27,7 +27,8 @@ def loaded(spark, extracts):
     "name", ["gold_top_pages", "failures_by_combination", "row_count_reconciliation", "offset_gaps"]
 )
 def test_a_report_does_not_depend_on_its_source(spark, loaded, name):
-    assert_same_rows(*(QUERIES[name](spark, folder) for folder in loaded))
+    on_extract, on_warehouse = (QUERIES[name](spark, folder) for folder in loaded)
+    assert_same_rows(on_warehouse.select(on_extract.columns), on_extract)
 
 
 def test_a_report_on_a_warehouse_reads_only_its_dates_and_columns(spark, loaded):
@@ -40,3 +41,9 @@ def test_a_report_on_a_warehouse_reads_only_its_dates_and_columns(spark, loaded)
 def test_a_date_filter_on_an_extract_reaches_the_scan(spark, loaded):
     plan = plan_of(QUERIES["failures_by_combination"](spark, loaded[0]), "formatted")
     assert "GreaterThanOrEqual(dt,2024-01-24)" in plan
+
+
+def test_a_report_on_an_extract_stores_only_its_own_rows_and_columns(spark, loaded):
+    copy = spark.read.parquet(*QUERIES["gold_top_pages"](spark, loaded[0]).inputFiles())
+    assert copy.columns[:-1] == ["type", "wiki", "title", "user", "length_old", "length_new"]
+    assert copy.where("type <> 'edit' AND _undecided IS NULL").isEmpty()

@@ -4,11 +4,12 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluicebox.operators.quality import REASONS, accepted_rows, rejected_rows
 from sluicebox.plans import settings
-from sluicebox.plans.events import ACTIVITY, TIMING
 from sluicebox.plans.feeds import Extract
+from sluicebox.plans.live.tables import ACTIVITY
 from sluicebox.plans.schemas import JUDGED_EVENT
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import valid_columns
@@ -152,14 +153,15 @@ def test_columns_that_are_not_asked_for_still_break_ties(spark):
         event("extreme", meta_offset=2**63 - 1, user="winner"),
         event("extreme", meta_offset=None, user="loser"),
     ]
-    assert rows(valid_columns(raw(spark, events), SETTINGS, ["user"])) == [
+    found = valid_columns(raw(spark, events), SETTINGS, ["_event_id", "user"], F.lit(True))
+    assert rows(found) == [
         ("extreme", "winner"),
         ("tied", "winner"),
         ("tied with a null", None),
     ]
 
 
-@pytest.mark.parametrize("columns", [ACTIVITY, TIMING, ["hour"]])
+@pytest.mark.parametrize("columns", [ACTIVITY, ["_producer_instance", "dt"], ["hour"]])
 def test_some_columns_of_the_valid_events_equal_those_of_whole_rows(spark, dirty_extract, columns):
     extract = Extract(spark, str(dirty_extract))
-    assert_same_rows(extract.valid(*columns), extract.valid().select("_event_id", *columns))
+    assert_same_rows(extract.valid(*columns), extract.valid().select(*columns))

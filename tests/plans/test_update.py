@@ -1,6 +1,7 @@
 """The way from landing files to the silver tables, over several runs."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import date, datetime
 from uuid import uuid4
@@ -8,6 +9,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from sluicebox.plans import update
 from sluicebox.plans.bronze.ingest import add_columns, start_ingest
@@ -16,16 +18,19 @@ from sluicebox.plans.corrections.recover import recover_dropped
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
     BRONZE_REFERENCE,
+    CORRECTION_LOG,
     SILVER_REJECTED,
     SILVER_VALID,
     TEXT,
     declare,
 )
 from sluicebox.plans.silver.refresh import full_refresh
+from sluicebox.plans.silver.streams import start_silver
 from sluicebox.sources.tables import Warehouse
 from sluicebox.streaming.progress import ProgressLog
+from sluicebox.streaming.sinks import catch_up
 from tests.compare import rows
-from tests.events import SETTINGS, arrow, at, event, land
+from tests.events import SETTINGS, arrow, at, correction, event, land, staged
 from tests.faults import failing_once
 
 
@@ -77,6 +82,7 @@ def test_one_call_fills_four_tables_and_a_second_changes_nothing(warehouse, land
     assert places == [(None, 3), (date(2024, 1, 30), 12)]
 
 
+@pytest.mark.usefixtures("cluster_checkpoints")
 @pytest.mark.parametrize("after_writing", [False, True])
 @pytest.mark.parametrize("table", ["bronze_changes", "silver_valid"])
 def test_the_next_run_makes_good_a_crash_at_any_write(warehouse, deliver, table, after_writing):
@@ -87,6 +93,59 @@ def test_the_next_run_makes_good_a_crash_at_any_write(warehouse, deliver, table,
     assert (ids(warehouse, SILVER_VALID), ids(warehouse, SILVER_REJECTED)) == (["a", "b"], ["bad"])
 
 
+@pytest.mark.parametrize(
+    "changed", [{"as_of": at(21)}, {"allowed_types": ("external",)}], ids=["clock", "types"]
+)
+def test_a_restart_under_other_settings_keeps_each_verdict(warehouse, deliver, changed):
+    noon = replace(SETTINGS, as_of=at(12))
+    with failing_once("silver_valid"), pytest.raises(StreamingQueryException):
+        deliver(event("a"), event("future", at(20)), event("odd", type="external"), settings=noon)
+    deliver(settings=replace(noon, **changed))
+    assert ids(warehouse, SILVER_VALID) == ["a"]
+    assert ids(warehouse, SILVER_REJECTED) == ["future", "odd"]
+
+
+def test_silver_scans_bronze_once_and_without_python(warehouse, landing):
+    land(landing, [event("a"), event(None)])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    query = start_silver(warehouse, SETTINGS)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "Union" not in plan and "Python" not in plan
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+
+def test_a_backlog_is_one_arrival_however_bronze_slices_it(warehouse, landing):
+    for day in (20, 3, 11):
+        land(landing / f"day {31 - day}", [event(f"{day}", at(12, day=day))])
+    silver = start_silver(warehouse, SETTINGS, "50 milliseconds")
+    try:
+        start_ingest(warehouse, str(landing), SETTINGS, files_per_read=1).awaitTermination()
+        catch_up(silver)
+    finally:
+        silver.stop()
+    assert ids(warehouse, SILVER_VALID) == ["11", "20", "3"]
+
+
+def test_a_refresh_declares_its_schema_anew(spark, warehouse, landing):
+    land(landing, [event("a")])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    kept = [column for column in SILVER_VALID.schema if column.name != "_ingested_at"]
+    outdated = replace(SILVER_VALID, schema=declare(kept, _ingested_at=TEXT))
+    warehouse.table(outdated).append(staged(spark, [event("old")]))
+    valid = full_refresh(warehouse, SETTINGS)
+    assert rows(spark.table(valid.name), "_event_id", "_ingested_at") == [("a", at(12, 0, 5))]
+
+
+def test_a_refresh_that_fails_between_its_tables_doubles_nothing(warehouse, landing, deliver):
+    land(landing, [event("a"), event("bad", wiki=None)])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    with failing_once("silver_valid"), pytest.raises(OSError):
+        full_refresh(warehouse, SETTINGS)
+    deliver(event("b"))
+    assert (ids(warehouse, SILVER_VALID), ids(warehouse, SILVER_REJECTED)) == (["a", "b"], ["bad"])
+
+
 def test_health_report_accounts_for_every_run(warehouse, deliver):
     deliver()
     deliver(*[event("a", at(10))] * 2, event("b", at(15)), event("x", at(23), wiki=None))
@@ -169,7 +228,7 @@ def test_drifted_values_are_rescued_and_can_become_columns(warehouse, landing, d
         add_columns(warehouse, declare(comment=TEXT).fields)
     land(landing, drifted("later"))
     deliver()
-    warehouse.table(BRONZE_CHANGES).rewrite()
+    warehouse.table(BRONZE_CHANGES).compact(F.lit(True))
     widened = warehouse.table(BRONZE_CHANGES).read()
     assert rows(widened, "_event_id", "comment", "_rescued_data") == [
         ("before", "hi", '{"id":"abc"}'),
@@ -226,18 +285,36 @@ def test_a_live_update_follows_the_landing_folder_with_bounded_state(warehouse,
     assert max(rows(batches, "remembered_ids")) == (2,)
 
 
-def test_batch_metrics_show_a_backlog_shrinking(warehouse, landing):
-    for _ in range(3):
+def test_a_live_update_takes_snapshots_and_corrections_too(warehouse, landing, snapshots, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    folders = (str(snapshots), str(log))
+    with update.LiveUpdate(warehouse, str(landing), SETTINGS, "100 milliseconds", *folders) as live:
+        land(landing, [event("a"), event("b")])
+        live.catch_up()
+        land(log, [correction(1, "delete", "a")], CORRECTION_LOG)
+        (tmp_path / "two.json").write_text('{"wiki_code": "bbwiki"}')
+        (tmp_path / "two.json").rename(snapshots / "two.json")
+        live.catch_up()
+    assert ids(warehouse, SILVER_VALID) == ["b"]
+    assert ("bbwiki",) in rows(warehouse.table(BRONZE_REFERENCE).read(), "wiki_code")
+
+
+def test_batch_metrics_show_the_files_that_landed_during_a_batch(warehouse, landing, deliver):
+    land(landing, [event("a"), event("b")])
+    with warehouse.writing():
+        query = start_ingest(warehouse, str(landing), SETTINGS)
+        while not query.status["isDataAvailable"]:
+            time.sleep(0.05)
+        time.sleep(0.05)
         land(landing, [event("a")])
-    query = start_ingest(warehouse, str(landing), SETTINGS, files_per_batch=1)
     ProgressLog(warehouse, "bronze", query).record_until_done()
-    update.update_silver(warehouse, SETTINGS)
+    deliver()
     metrics = update.stream_metrics(warehouse, str(landing)).where("input_rows > 0")
     assert rows(metrics, "stream", "batch_id", "input_rows", "backlog_files", "remembered_ids") == [
-        ("bronze", 0, 1, 2, 0),
-        ("bronze", 1, 1, 1, 0),
-        ("bronze", 2, 1, 0, 0),
-        ("silver", 0, 3, 0, 1),
+        ("bronze", 0, 2, 1, 0),
+        ("bronze", 1, 1, 0, 0),
+        ("silver", 0, 3, 0, 2),
     ]
     for batch in metrics.collect():
         assert batch.processing_latency_seconds >= batch.duration_seconds > 0

@@ -1,16 +1,16 @@
 from dataclasses import replace
 from datetime import date
-from itertools import combinations_with_replacement
 from urllib.parse import urlparse
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from sluicebox.plans.schemas import DATE, INT, TEXT, declare
-from sluicebox.sources.loads import APPEND
-from sluicebox.sources.tables import TableSpec, Warehouse, write_together
+from sluicebox.sources.tables import TableSpec, Warehouse
 from sluicebox.streaming.sinks import resume_incremental
-from tests.compare import bag, plan_of, rows
+from tests.compare import plan_of, rows
+from tests.faults import failing_once
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 SPEC = TableSpec(
@@ -34,6 +34,11 @@ def things(spark):
     return lambda *values: spark.createDataFrame(list(values), "key string, day date, value int")
 
 
+def merge(table, new_rows, *removed):
+    keys = table.spark.createDataFrame([(key,) for key in removed], "key string")
+    table.warehouse.commit([table.merging(new_rows, new_rows.select("key").union(keys))])
+
+
 def test_a_new_table_is_empty_and_described_in_the_catalog(spark, table):
     assert spark.table(table.name).columns == ["key", "day", "value"]
     assert rows(table.read()) == []
@@ -44,21 +49,59 @@ def test_a_new_table_is_empty_and_described_in_the_catalog(spark, table):
 
 def test_a_merge_replaces_all_earlier_rows_of_its_keys(spark, table, things):
     table.append(things(("a", MONDAY, 1), ("a", None, 2), ("b", MONDAY, 3), (None, MONDAY, 4)))
-    table.merge(things(("a", TUESDAY, 5), (None, None, 6)), remove=things(("b", None, None)))
+    merge(table, things(("a", TUESDAY, 5), (None, None, 6)), "b")
     table.append(things(("b", MONDAY, 7)))
     expected = [(None, None, 6), ("a", TUESDAY, 5), ("b", MONDAY, 7)]
     assert rows(table.read()) == expected
     assert rows(spark.sql(f"SELECT * FROM {table.name}")) == expected
 
 
-def test_readers_keep_the_version_they_opened(table, things):
+def test_a_merge_rewrites_only_its_dates_and_leaves_a_plain_scan(table, things):
+    table.append(things(("a", MONDAY, 1), ("b", MONDAY, 2), ("c", TUESDAY, 3)))
+    before = set(table.read().inputFiles())
+    merge(table, things(("a", TUESDAY, 4)))
+    (unread,) = before - set(table.read().inputFiles())
+    assert f"day={MONDAY}" in unread
+    plan = plan_of(table.read())
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_readers_keep_the_rows_they_opened(table, things):
     table.append(things(("a", MONDAY, 1)))
     opened = table.read()
-    table.merge(things(("a", MONDAY, 2)))
+    merge(table, things(("a", MONDAY, 2)))
     table.replace(things(("z", MONDAY, 3)))
-    assert rows(opened, "value") == [(1,)]
-    history = [rows(table.read(version), "value") for version in range(4)]
-    assert history == [[], [(1,)], [(2,)], [(3,)]]
+    assert (rows(opened, "value"), rows(table.read(), "value")) == ([(1,)], [(3,)])
+
+
+def test_the_next_writer_finishes_a_commit_that_was_interrupted(spark, warehouse, table, things):
+    other = warehouse.table(replace(SPEC, name="zebras"))
+    writes = [target.adding(things(("a", MONDAY, 1))) for target in (table, other)]
+    with failing_once("zebras"), pytest.raises(OSError):
+        warehouse.commit(writes)
+    assert (table.read().count(), other.read().count()) == (1, 0)
+    with Warehouse(spark, warehouse.root.path, f"{warehouse.database}_again").writing():
+        assert rows(table.read()) == rows(other.read()) == [("a", MONDAY, 1)]
+
+
+def test_a_changed_type_is_refused_until_the_table_is_replaced(spark, warehouse, things):
+    as_text = replace(SPEC, schema=declare(key=TEXT, day=DATE, value=TEXT))
+    warehouse.table(as_text).append(things(("a", MONDAY, 1)))
+    table = warehouse.table(SPEC)
+    assert rows(table.read(), "value") == [("1",)]
+    with pytest.raises(ValueError, match="rebuild things"):
+        table.append(things(("b", MONDAY, 2)))
+    table.replace(table.read())
+    assert rows(spark.table(table.name), "value") == [(1,)]
+
+
+def test_using_a_warehouse_leaves_the_session_as_it_was(spark, things):
+    before = spark.conf.getAll
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(SPEC).append(things(("a", MONDAY, 1)))
+    copy = warehouse.table(replace(SPEC, name="copy"))
+    resume_incremental(warehouse.table(SPEC).read_stream(), copy)
+    assert spark.conf.getAll == before
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, things):
@@ -69,11 +112,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, things):
 
 
 def test_a_fresh_catalog_finds_everything_in_the_folders(spark, warehouse, table, things):
-    table.append(things(("a", MONDAY, 1), ("b", None, 2)), label="first")
-    table.merge(things(("a", TUESDAY, 3)))
+    warehouse.commit([table.adding(things(("a", MONDAY, 1), ("b", None, 2)))], {"3/4 é": 7})
+    merge(table, things(("a", TUESDAY, 3)))
     reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_again").table(SPEC)
     assert rows(reopened.read()) == [("a", TUESDAY, 3), ("b", None, 2)]
-    assert reopened.has_label("first")
+    assert reopened.note("3/4 é") == 7
 
 
 def test_a_date_filter_prunes_partitions(table, things):
@@ -82,36 +125,27 @@ def test_a_date_filter_prunes_partitions(table, things):
     assert "day=2024-01-02" in plan and "day=2024-01-01" not in plan
 
 
-@pytest.mark.parametrize("names", [["alone"], ["one", "other"]])
-def test_each_date_gets_one_sorted_file(spark, warehouse, names):
-    tables = [warehouse.table(replace(SPEC, name=name, sort_by=("value",))) for name in names]
-    shuffled = spark.range(500, numPartitions=5).selectExpr(
-        "'k' AS key", "DATE '2024-01-01' + int(id % 2) AS day", "hash(id) AS value"
+def test_each_date_of_each_table_gets_one_sorted_file(spark, warehouse):
+    one, other = (warehouse.table(replace(SPEC, name=name, sort_by=("value",))) for name in "ab")
+    shuffled = spark.range(600, numPartitions=5).selectExpr(
+        "string(id % 3) AS key", "DATE '2024-01-01' + int(id % 2) AS day", "hash(id) AS value"
     )
-    write_together(APPEND, dict.fromkeys(tables, shuffled))
-    for table in tables:
+    warehouse.commit([replace(one.adding(shuffled), diverted=(F.col("key") == "0", other))])
+    for table, size in ((one, 200), (other, 100)):
         files = [urlparse(file).path for file in table.read().inputFiles()]
         stored = [parquet.ParquetFile(file).read()["value"].to_pylist() for file in files]
-        assert [len(values) for values in stored] == [250, 250]
+        assert [len(values) for values in stored] == [size, size]
         assert all(values == sorted(values) for values in stored)
 
 
-def test_piled_up_merges_are_folded_in(warehouse, things):
-    table = warehouse.table(replace(SPEC, merges_per_rewrite=3))
-    for value in range(3):
-        table.merge(things(("a", MONDAY, value), (f"k{value}", MONDAY, value)))
-    assert rows(table.read(), "key", "value") == [("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)]
-    assert "Join" not in plan_of(table.read())
-
-
 def test_streams_see_appends_but_neither_merges_nor_rewrites(warehouse, table, things):
     copy = warehouse.table(replace(SPEC, name="copy"))
     table.append(things(("gone", MONDAY, 0)))
     table.replace(things(("a", MONDAY, 1)))
     resume_incremental(table.read_stream(), copy)
     table.append(things(("b", None, 2)))
-    table.merge(things(("a", MONDAY, 9)))
-    table.rewrite()
+    merge(table, things(("a", MONDAY, 9)))
+    table.compact(F.lit(True))
     table.append(things(("c", TUESDAY, 3)))
     resume_incremental(table.read_stream(), copy)
     assert rows(copy.read()) == [("a", MONDAY, 1), ("b", None, 2), ("c", TUESDAY, 3)]
@@ -120,44 +154,17 @@ def test_streams_see_appends_but_neither_merges_nor_rewrites(warehouse, table, t
 def test_compacting_some_dates_keeps_the_rows_and_leaves_other_files_alone(table, things):
     for value in range(3):
         table.append(things(*[(f"{day}{value}", day, value) for day in (MONDAY, TUESDAY, None)]))
-    table.merge(things((f"{TUESDAY}0", MONDAY, 9), (f"{MONDAY}0", TUESDAY, 9)))
+    merge(table, things((f"{TUESDAY}0", MONDAY, 9), (f"{MONDAY}0", TUESDAY, 9)))
+    table.append(things(("later", MONDAY, 5), ("later", TUESDAY, 5)))
     before = table.read()
-    table.compact(MONDAY, MONDAY)
+    table.compact(F.col("day") == MONDAY)
     assert rows(table.read()) == rows(before)
     new_files = set(table.read().inputFiles()) - set(before.inputFiles())
     unread = set(before.inputFiles()) - set(table.read().inputFiles())
-    assert (len(new_files), len(unread)) == (1, 3)
+    assert (len(new_files), len(unread)) == (1, 2)
     assert all(f"day={MONDAY}" in file for file in new_files | unread)
 
 
-def test_the_change_feed_leads_from_any_version_to_any_later_one(table, things):
-    table.append(things(("a", MONDAY, 1), ("a", MONDAY, 1), (None, None, 2), ("b", MONDAY, 3)))
-    table.merge(things(("a", TUESDAY, 4), ("c", MONDAY, 5)), remove=things((None, None, None)))
-    table.rewrite()
-    table.merge(things(("c", None, 6)))
-    table.replace(things(("z", MONDAY, 7)))
-    states = [bag(table.read(version)) for version in range(6)]
-    for old, new in combinations_with_replacement(range(6), 2):
-        state = states[old].copy()
-        for (operation, *row), times in bag(table.read_changes(old, new)).items():
-            state[tuple(row)] += times if operation == "insert" else -times
-        assert state == states[new]
-
-
-def test_a_merge_of_many_rows_of_one_key_reads_in_linear_time(spark, table):
-    copies = spark.range(300_000).selectExpr("'hot' AS key", "NULL AS day", "1 AS value")
-    table.append(copies)
-    table.merge(copies)
-    assert table.read().count() == 300_000
-
-
-def test_any_label_survives_as_a_folder_name(table, things):
-    label = "week 3/2024: 50% ~done-é"
-    table.append(things(("a", MONDAY, 1)), label)
-    assert table.labels() == [label]
-    assert rows(table.read_labelled(label)) == rows(table.read()) == [("a", MONDAY, 1)]
-
-
 def test_a_database_cannot_describe_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="describes"):
         Warehouse(spark, str(tmp_path / "another"), warehouse.database)

@@ -1,11 +1,12 @@
 """Which rows survive depends on where batches and runs end, so these tests script them."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from sluicebox.plans.schemas import TEXT, TIME, declare
+from sluicebox.session import overriding
 from sluicebox.sources.landing import ingest_files
 from sluicebox.sources.tables import TableSpec
 from sluicebox.streaming.dedup import dedup_events, event_watermark
@@ -68,23 +69,32 @@ def test_nothing_is_late_in_the_first_batch(feed):
     assert rows(feed.table.read()) == events("A 10:00", day="1969-07-20")
 
 
-def test_copies_of_a_hot_event_are_spread_over_all_tasks(spark, feed):
-    for _ in range(4):
-        feed.deliver(events("A 10:00") * 5000)
-    feed.run(files_per_batch=None)
+def test_the_first_copy_survives_however_many_there_are(feed):
+    copies = {"two": 2, "four": 4, "many": 5000}
+    start = datetime(2024, 1, 30, 10)
+    feed.deliver([(key, start + timedelta(0, n)) for key in copies for n in range(copies[key])])
+    feed.run()
+    assert rows(feed.table.read()) == [(key, start) for key in sorted(copies)]
+
+
+def test_copies_of_a_hot_event_are_spread_over_the_tasks(spark, feed):
+    for _ in range(24):
+        feed.deliver(events("A 10:00") * 500)
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "24"}):
+        feed.run(files_per_batch=None)
     assert rows(feed.table.read()) == events("A 10:00")
-    state = spark.read.format("statestore").load(feed.table.checkpoint("append"))
-    assert state.select("partition_id").distinct().count() == 8
-    assert state.count() < 300
+    per_split = spark.read.load(feed.table.checkpoint("append"), "statestore", operatorId=1)
+    assert per_split.count() == 24
+    assert per_split.select("partition_id").distinct().count() > 3
 
 
 def test_a_hot_event_passes_if_any_copy_is_on_time_and_its_late_copies_are_counted(feed):
     feed.deliver(events("A 15:00"))
     feed.run()
     feed.deliver(events("B 13:00, C 12:00") * 400 + events("B 13:01") + events("B 09:00") * 400)
-    (state,) = feed.run().recentProgress[0].stateOperators
+    states = feed.run().recentProgress[0].stateOperators
     assert rows(feed.table.read()) == events("A 15:00, B 13:01")
-    assert state.numRowsDroppedByWatermark == 1200
+    assert sum(state.numRowsDroppedByWatermark for state in states) == 1200
 
 
 def test_odd_keys_are_never_taken_for_copies_of_each_other(feed):

@@ -1,18 +1,16 @@
 """Failures at the worst moments neither lose rows nor repeat them."""
 
-from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from sluicebox.plans.schemas import LONG, TIME, declare
+from sluicebox.plans.schemas import LONG, declare
 from sluicebox.sources.landing import ingest_files
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import TableSpec
-from sluicebox.streaming.sinks import route_stream, start_stream, upsert_stream
+from sluicebox.streaming.sinks import start_stream
 from tests.compare import rows
 from tests.events import land
 from tests.faults import failing_once
@@ -29,40 +27,31 @@ def deliver(spark, tmp_path):
     return add
 
 
-def test_a_retried_batch_has_the_same_clock_and_skips_finished_tables(warehouse, deliver):
-    spec = TableSpec("odd", "silver", "", declare(n=LONG, judged_at=TIME))
-    odd, even = warehouse.table(spec), warehouse.table(replace(spec, name="even"))
-    stream = deliver(1, 2, 3, 4).withColumn("judged_at", F.current_timestamp())
-    routes = {odd: stream.where("n % 2 = 1"), even: stream.where("n % 2 = 0")}
-    with failing_once("even"), pytest.raises(StreamingQueryException):
-        route_stream(routes).awaitTermination()
-    assert (odd.read().count(), even.read().count()) == (2, 0)
-    route_stream(routes).awaitTermination()
-    both = odd.read().union(even.read())
-    assert rows(both, "n") == [(1,), (2,), (3,), (4,)]
-    assert both.select("judged_at").distinct().count() == 1
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_batch_that_failed_between_tables_reaches_each_once(warehouse, deliver, after_writing):
+    first, second = (warehouse.table(TableSpec(name, "gold", "", NUMBERS)) for name in "ab")
 
+    def run(stream):
+        def plan(batch):
+            return [first.adding(batch), second.adding(batch)]
 
-def test_state_survives_a_failure_after_the_write(warehouse, deliver):
-    counts = warehouse.table(TableSpec("counts", "gold", "", declare(n=LONG, count=LONG), ("n",)))
-    totals = deliver(1, 1, 7, None).groupBy("n").count()
-    with failing_once("counts", after_writing=True), pytest.raises(StreamingQueryException):
-        upsert_stream(totals, counts).awaitTermination()
-    deliver(1, 2, None)
-    upsert_stream(totals, counts).awaitTermination()
-    assert rows(counts.read()) == [(None, 2), (1, 3), (2, 1), (7, 1)]
-    assert counts.version() == 2
+        start_stream(stream, plan, first, "both").awaitTermination()
+
+    with failing_once("b", after_writing), pytest.raises(StreamingQueryException):
+        run(deliver(1, 2))
+    run(deliver(3))
+    assert rows(first.read()) == rows(second.read()) == [(1,), (2,), (3,)]
 
 
 def test_a_batch_leaves_no_intermediate_files_behind(warehouse, deliver):
     table, steps = warehouse.table(TableSpec("numbers", "gold", "", NUMBERS)), []
 
-    def write(batch, label):
+    def plan(batch):
         stored = materialize(batch)
         steps.extend(Path(urlparse(file).path) for file in stored.inputFiles())
-        table.append(stored, label)
+        return [table.adding(stored)]
 
-    start_stream(deliver(1, 2), write, table, "copy").awaitTermination()
+    start_stream(deliver(1, 2), plan, table, "copy").awaitTermination()
     assert rows(table.read()) == [(1,), (2,)]
     assert steps and not any(file.exists() for file in steps)
-    assert (table.home / "pending").children() == []
+    assert (warehouse.root / "drafts").children() == (warehouse.root / "switching").children() == []

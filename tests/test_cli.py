@@ -27,12 +27,12 @@ def test_a_warehouse_is_kept_from_the_command_line(spark, tmp_path, capsys):
     run("ingest", warehouse, landing)
     run("update", warehouse, landing, snapshots)
     land(landing, [event("late", at(0, day=1), title="Old")])
-    run("update", warehouse, landing, snapshots)
-    run("correct", warehouse, tmp_path / "log")
+    run("update", warehouse, landing, snapshots, "--corrections", tmp_path / "log")
     run("backfill", warehouse, tmp_path / "refetched", "first")
     with overriding(spark, {ALLOWED_TYPES: "edit,move"}):
         run("readmit", warehouse)
     run("recover", warehouse)
+    assert '{"removed_rows":0}' in run("purge", warehouse)
     run("widen", warehouse, "comment string")
     run("compact", warehouse)
     run("compact", warehouse, "--first-day", "2024-01-30")
@@ -43,7 +43,8 @@ def test_a_warehouse_is_kept_from_the_command_line(spark, tmp_path, capsys):
     assert "silver_rejected" in run("summary", warehouse)
     assert "late_dropped" in run("health", warehouse)
     assert "rows_per_second" in run("metrics", warehouse, landing)
-    assert "|delete " in run("changes", warehouse, "silver_valid", 2)
+    assert '"change_op":"delete"' in run("changes", warehouse, "2024-01-01")
+    assert '"ended_by":"deleted"' in run("query", "silver_event_history", warehouse)
     top = run("query", "gold_top_pages", warehouse, "--last-day", "2024-01-29")
     assert "Old" in top and "Alpha" not in top
 
@@ -54,6 +55,12 @@ def test_a_query_result_is_written_to_a_folder(spark, tmp_path):
     assert rows(parquet.read_table(tmp_path / "out"), "total_edits", "unique_editors") == [(2, 2)]
 
 
+def test_every_row_of_a_result_is_printed(spark, tmp_path, capsys):
+    land(tmp_path / "recent_changes.parquet", [event(f"{n}", user=f"{n}") for n in range(50)])
+    main(["query", "gold_editor_profile", str(tmp_path)])
+    assert len(capsys.readouterr().out.splitlines()) == 50
+
+
 def test_a_range_of_days_is_never_silently_ignored(spark, tmp_path):
     with pytest.raises(ValueError, match="only a warehouse"):
         main(["query", "gold_top_pages", str(tmp_path), "--first-day", "2024-01-30"])
