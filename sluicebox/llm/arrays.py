@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_ITEMS = 4 << 20
-REMEMBERED_BYTES = 48 << 20
+# The working arrays for a slice are up to a hundred times its size.
+SLICE_ITEMS = 1 << 20
+REMEMBERED_BYTES = 12 << 20
 
 
 class Words(NamedTuple):
@@ -30,11 +31,11 @@ def owners_and_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - bounds_of(lengths)[owners]
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into stretches of about `SLICE_ITEMS` bytes or items, between values."""
+def slices(values: pa.Array, size: int = SLICE_ITEMS) -> Iterator[slice]:
+    """Cut texts or lists into stretches of about ``size`` bytes or items, between values."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     starts = bounds_of(measure(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_ITEMS, prepend=-1)).tolist()
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
     return map(slice, cuts, [*cuts[1:], len(values)])
 
 
@@ -85,14 +86,17 @@ class WordMemo:
     """Applies a function of words, computing each distinct word once while memory allows.
 
     When the memory is full its later half goes. The words that were met first are the common ones.
+    The function is passed to each call: keeping a method of the memo's owner would make a cycle,
+    and a worker would hold on to the memory of every model that it has finished with.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = REMEMBERED_BYTES):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, capacity: int = REMEMBERED_BYTES):
+        self._capacity = capacity
         self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
+        self._results: pa.Array | None = None
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def apply(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+        """The result for each word. ``compute`` must always be the same function."""
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary
         matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
@@ -102,7 +106,8 @@ class WordMemo:
         places[new] = len(self._words) + np.arange(len(new))
         unseen = distinct.take(new)
         self._words = pa.concat_arrays([self._words, unseen])
-        self._results = pa.concat_arrays([self._results, self._compute(unseen)])
+        fresh = compute(unseen)
+        self._results = fresh if self._results is None else pa.concat_arrays([self._results, fresh])
         results = self._results.take(places).take(encoded.indices)
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._capacity:
             kept = len(self._words) // 2

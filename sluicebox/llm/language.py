@@ -1,8 +1,7 @@
 """Language identification word by word, with a linear-chain conditional random field."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +36,13 @@ class LanguageModel:
     lexicons: list[np.ndarray]
     weights: np.ndarray
     transitions: np.ndarray
+    memo: WordMemo = field(default_factory=WordMemo, repr=False)
 
     def label(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of `identify_language` for some texts."""
         words = split_words(texts)
-        rows = self._memo(words.values).flatten().to_numpy().reshape(-1, len(self.languages) + 1)
+        described = self.memo.apply(self._describe, words.values)
+        rows = described.flatten().to_numpy().reshape(-1, len(self.languages) + 1)
         labelled = np.flatnonzero(rows[:, -1] * len(self.languages))
         bounds = np.searchsorted(labelled, words.bounds)
         lengths = np.diff(bounds)
@@ -68,10 +69,6 @@ class LanguageModel:
             sums[:, language] = np.bincount(words, weights[ids], count)
         return sums
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._describe)
-
     def _describe(self, words: pa.Array) -> pa.Array:
         """Each word's scores, followed by whether it has a letter."""
         spelling = Spelling.of(words)

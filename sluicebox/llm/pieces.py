@@ -40,7 +40,7 @@ class PieceModel:
         self._opens_word = np.array([model.id_to_piece(i).startswith(SPACE_MARK) for i in ids])
         self._inseparable = _inseparable_bytes(pieces)
         self._segmenter = Segmenter(pieces, scores, merged=all(map(float.is_integer, scores)))
-        self._memo = arrays.WordMemo(self._encode_words)
+        self._memo = arrays.WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text. NULL is encoded as the empty text."""
@@ -52,7 +52,7 @@ class PieceModel:
         is_cut[1:-1] = ~self._inseparable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        by_word = self._memo(arrays.strings_from(data, cuts))
+        by_word = self._memo.apply(self._encode_words, arrays.strings_from(data, cuts))
         return arrays.concatenate_lists(by_word, np.searchsorted(cuts, bounds))
 
     def decode(self, lists: pa.Array) -> pa.Array:

@@ -9,6 +9,8 @@ from tokenizers import Tokenizer
 
 from sluicebox.llm.arrays import WordMemo, bounds_of, concatenate_lists, lists_from, split_words
 
+# The library is slow on a new word, so it pays to remember more of them than elsewhere.
+_MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2048
 _SPACED_PROBE = " It's one,\ttwo \r\n 34  fünf!\x0b'll\x0c. "
 
@@ -40,14 +42,14 @@ class JsonTokenizer:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         by_word = [token for word in _SPACED_PROBE.split() for token in self._ids(word)]
-        self._memo = WordMemo(self._encode_words) if by_word == self._ids(_SPACED_PROBE) else None
+        self._memo = WordMemo(_MEMO_BYTES) if by_word == self._ids(_SPACED_PROBE) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text. NULL is encoded as the empty text."""
         if self._memo is None:
             return pa.array(map(self._ids, texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
         words = split_words(texts)
-        return concatenate_lists(self._memo(words.values), words.bounds)
+        return concatenate_lists(self._memo.apply(self._encode_words, words.values), words.bounds)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

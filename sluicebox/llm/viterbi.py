@@ -13,7 +13,7 @@ UNKNOWN = -2
 NONE = -1
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SLOT_BITS = 21
+_SLOT_BITS = 19
 _CELLS_AT_ONCE = 1 << 16
 _UNKNOWN_PENALTY = 10.0
 

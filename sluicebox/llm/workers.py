@@ -3,25 +3,38 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.functions.columns import ColumnOrName
-from sluicebox.llm.arrays import slices
+from sluicebox.llm.arrays import SLICE_ITEMS, slices
 from sluicebox.llm.columns import with_fields
 from sluicebox.sources.code import supply_package
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply this package, and have texts sent in small batches unless the session says otherwise.
+
+    The JVM and the worker each hold several copies of a batch, outside the executor's heap. Spark
+    looks the setting up only when a plan runs, so it has to stay set.
+    """
+    supply_package(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(SLICE_ITEMS))
+
 
 def with_computed(
     rows: DataFrame, function: Callable[[pa.Array], Sequence], of: ColumnOrName, fields: str
 ) -> DataFrame:
     """Add the ``fields`` that a function computes, an array for each, from texts or lists.
 
-    The function is given a few megabytes at a time. It is broadcast with the model that it belongs
+    The function is given a megabyte or so at a time. It is broadcast with the model that it belongs
     to, so a worker unpacks that once and keeps what it remembers from task to task.
     """
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(function)
     result = StructType.fromDDL(fields)
 
@@ -30,6 +43,7 @@ def with_computed(
         for batch in batches:
             for part in slices(batch):
                 yield pa.StructArray.from_arrays(shared.value(batch[part]), result.names)
+            pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would copy the call into any later filter on its result, and run it twice.
     return with_fields(rows, compute.asNondeterministic()(of))

@@ -17,10 +17,9 @@ def test_words_are_those_that_python_splits_bytes_into(texts, skipped):
     assert found == [[word.decode() for word in words] for words in expected]
 
 
-def test_slices_cover_all_texts_and_never_cut_one(monkeypatch):
-    monkeypatch.setattr(arrays, "SLICE_ITEMS", 10)
+def test_slices_cover_all_texts_and_never_cut_one():
     texts = pa.array(["abcdef", None, "abcdef", "x" * 50, "", "y"])
-    assert list(arrays.slices(texts)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    assert list(arrays.slices(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert list(arrays.slices(texts[:0])) == []
 
 
@@ -33,8 +32,9 @@ def test_a_memo_computes_each_word_once_and_stays_right_when_it_forgets():
 
     batches = [["a", "bb", "a"], ["ccc", "bb"], [], ["dddd", "a", "ccc"]]
     for capacity, most_asked in ((1000, 4), (20, 7)):
-        memo = arrays.WordMemo(lengths, capacity)
+        memo = arrays.WordMemo(capacity)
         asked.clear()
         for words in batches:
-            assert memo(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
+            found = memo.apply(lengths, pa.array(words, pa.string()))
+            assert found.to_pylist() == list(map(len, words))
         assert 4 <= len(asked) <= most_asked
