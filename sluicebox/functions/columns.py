@@ -1,7 +1,7 @@
 """Naming, comparing and listing columns."""
 
 import operator
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -43,6 +43,11 @@ def spare_names(taken: Iterable[str], *stems: str) -> list[str]:
     return [prefix + stem for stem in stems]
 
 
+def digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips NULLs, and so cannot tell where they are."""
+    return F.xxhash64(*map(F.isnull, columns), *columns)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The SQL ``OR`` of one or more conditions."""
     return reduce(operator.or_, conditions)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import ColumnOrName
+from sluicebox.functions.columns import ColumnOrName, digest
 
 UNDECIDED = "_undecided"
 
@@ -27,6 +27,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_per_key_unless(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], exempt: Column
+) -> DataFrame:
+    """`first_per_key` of most rows, and all the ``exempt`` ones, in the same pass.
+
+    An exempt row is grouped only with its exact copies in the same input partition, and those all
+    tie for first place. Where a row is sent never depends on row order, so a retry is safe.
+    """
+    apart = F.when(exempt, F.xxhash64(digest(rows.columns), F.spark_partition_id()))
+    working = {"_apart": apart, "_tie": F.when(~exempt, F.monotonically_increasing_id())}
+    place = F.rank().over(Window.partitionBy(*keys, "_apart").orderBy(*order, "_tie"))
+    ranked = rows.withColumns(working).withColumn("_rank", place)
+    return ranked.where(F.col("_rank") == 1).drop("_rank", *working)
+
+
 def total_order(rows: DataFrame, keys: Sequence[str], first: Sequence[str]) -> list[Column]:
     """Ascending by ``first`` and then by all other columns, so that row order never decides."""
     rest = [name for name in rows.columns if name not in (*keys, *first)]
@@ -43,9 +58,9 @@ def leading_values(
     greatest, so the columns themselves are shuffled only once.
     """
     order = [part for rank in ranks for part in (F.isnull(rank).cast("int"), F.zeroifnull(rank))]
-    digest = F.xxhash64(*map(F.isnull, columns), *columns).alias("digest")
-    least = F.min(F.struct(*order, digest, F.struct(*columns).alias("values")))
-    greatest = F.max(F.struct(*map(F.bitwise_not, order), digest))
+    hashed = digest(columns).alias("digest")
+    least = F.min(F.struct(*order, hashed, F.struct(*columns).alias("values")))
+    greatest = F.max(F.struct(*map(F.bitwise_not, order), hashed))
     bounds = rows.groupBy(*keys).agg(
         least["values"].alias("_values"), (least["digest"] != greatest["digest"]).alias(UNDECIDED)
     )

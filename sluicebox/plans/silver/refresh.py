@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.changes import apply_changes
-from sluicebox.operators.dedup import UNDECIDED, first_per_key, leading_values, total_order
+from sluicebox.operators.dedup import (
+    UNDECIDED,
+    first_per_key,
+    first_per_key_unless,
+    leading_values,
+    total_order,
+)
 from sluicebox.operators.joins import lookup_join
 from sluicebox.operators.quality import accepted_rows, is_rejected
 from sluicebox.plans.schemas import (
@@ -26,9 +32,9 @@ from sluicebox.sources.tables import Table, Warehouse
 COVERS_BRONZE_UNTIL = "covers bronze until"
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str] = (EVENT_ID,)) -> DataFrame:
+def first_deliveries(rows: DataFrame) -> DataFrame:
     """Each event's earliest delivery. Ties go to the least offset, then the least other values."""
-    return first_per_key(rows, keys, total_order(rows, keys, first=["_ingested_at", "meta_offset"]))
+    return first_per_key(rows, [EVENT_ID], _delivery_order(rows))
 
 
 def valid_events(staged: DataFrame) -> DataFrame:
@@ -71,9 +77,8 @@ def rebuild_silver(warehouse: Warehouse, staged: DataFrame, bronze_until: int =
     Both get their declared schemas anew. The silver stream loses its progress and its remembered
     ids, and goes on with what bronze gained after ``bronze_until``.
     """
-    # Each rejected row is a group of its own, so all of them pass through the deduplication.
-    apart = staged.withColumn("_apart", F.when(is_rejected(), F.monotonically_increasing_id()))
-    write = routing(warehouse, first_deliveries(apart, [EVENT_ID, "_apart"]), replacing=True)
+    kept = first_per_key_unless(staged, [EVENT_ID], _delivery_order(staged), is_rejected())
+    write = routing(warehouse, kept, replacing=True)
     warehouse.commit([write], {COVERS_BRONZE_UNTIL: bronze_until})
     return warehouse.table(SILVER_VALID)
 
@@ -86,3 +91,7 @@ def full_refresh(warehouse: Warehouse, settings: Settings) -> Table:
         if log.written_at():
             rows = apply_changes(rows, log.read(), [EVENT_ID])
         return rebuild_silver(warehouse, stage(rows, settings), bronze.written_at())
+
+
+def _delivery_order(rows: DataFrame) -> list[Column]:
+    return total_order(rows, [EVENT_ID], first=["_ingested_at", "meta_offset"])
