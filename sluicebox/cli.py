@@ -67,12 +67,14 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _update(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> None:
     """Take new landing files, snapshots and corrections through to the silver tables."""
     landing, snapshots, corrections = arguments.landing, arguments.snapshots, arguments.corrections
-    if not arguments.every:
-        update.update(warehouse, landing, snapshots, settings, corrections)
+    if arguments.every:
+        further = (snapshots, corrections, arguments.gold)
+        with update.LiveUpdate(warehouse, landing, settings, arguments.every, *further) as live:
+            live.watch()
         return
-    live = update.LiveUpdate(warehouse, landing, settings, arguments.every, snapshots, corrections)
-    with live:
-        live.watch()
+    update.update(warehouse, landing, snapshots, settings, corrections)
+    if arguments.gold:
+        update_gold(warehouse, settings)
 
 
 def _ingest(warehouse: Warehouse, settings: Settings, arguments: Arguments) -> None:
@@ -176,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     options = on_warehouse(_update, landing=landing, snapshots="the folder of wiki list snapshots")
     options.add_argument("--every", help="keep running, with a batch this often, say '1 minute'")
     options.add_argument("--corrections", help="the folder of the source's correction log")
+    options.add_argument("--gold", action="store_true", help="keep the gold tables current too")
     on_warehouse(_ingest, landing=landing)
     on_warehouse(_gold)
     on_warehouse(_refresh)

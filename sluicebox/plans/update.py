@@ -10,6 +10,7 @@ from sluicebox.operators.shape import union_by_name
 from sluicebox.plans.bronze.ingest import start_ingest
 from sluicebox.plans.bronze.wiki_list import refresh_snapshot, start_snapshot_refresh
 from sluicebox.plans.corrections.apply import start_corrections
+from sluicebox.plans.live.update import gold_streams
 from sluicebox.plans.monitoring.deliveries import correction_accounts
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
@@ -62,6 +63,7 @@ class LiveUpdate:
 
     Each stream looks for new input once per ``interval``, and they take turns to write. Progress
     is shared with `update`, so a warehouse can switch between scheduled and continuous running.
+    With ``gold``, the gold tables are kept current too.
     """
 
     def __init__(
@@ -72,6 +74,7 @@ class LiveUpdate:
         interval: str,
         snapshots: str | None = None,
         corrections: str | None = None,
+        gold: bool = False,
     ):
         sources = {
             "snapshots": (start_snapshot_refresh, snapshots),
@@ -84,6 +87,8 @@ class LiveUpdate:
             if folder
         }
         self._starters["silver"] = partial(start_silver, warehouse, settings, interval)
+        if gold:
+            self._starters |= gold_streams(warehouse, settings, interval)
         self._warehouse = warehouse
         self._logs: list[ProgressLog] = []
 
@@ -102,7 +107,7 @@ class LiveUpdate:
         self._record()
 
     def catch_up(self) -> None:
-        """Wait until everything that has landed so far is in the silver tables."""
+        """Wait until everything that has landed so far has reached its tables."""
         for log in self._logs:
             catch_up(log.query)
         self._record()

@@ -15,6 +15,8 @@ from sluicebox.plans import update
 from sluicebox.plans.bronze.ingest import add_columns, start_ingest
 from sluicebox.plans.bronze.wiki_list import UNUSABLE_LINES, refresh_snapshot
 from sluicebox.plans.corrections.recover import recover_dropped
+from sluicebox.plans.live.tables import HOURLY_ACTIVITY
+from sluicebox.plans.live.update import read_live_table
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
     BRONZE_REFERENCE,
@@ -285,19 +287,20 @@ def test_a_live_update_follows_the_landing_folder_with_bounded_state(warehouse,
     assert max(rows(batches, "remembered_ids")) == (2,)
 
 
-def test_a_live_update_takes_snapshots_and_corrections_too(warehouse, landing, snapshots, tmp_path):
+def test_a_live_update_takes_everything_through_to_gold(warehouse, landing, snapshots, tmp_path):
     log = tmp_path / "log"
     log.mkdir()
-    folders = (str(snapshots), str(log))
-    with update.LiveUpdate(warehouse, str(landing), SETTINGS, "100 milliseconds", *folders) as live:
+    more = {"snapshots": str(snapshots), "corrections": str(log), "gold": True}
+    with update.LiveUpdate(warehouse, str(landing), SETTINGS, "100 milliseconds", **more) as live:
         land(landing, [event("a"), event("b")])
         live.catch_up()
         land(log, [correction(1, "delete", "a")], CORRECTION_LOG)
-        (tmp_path / "two.json").write_text('{"wiki_code": "bbwiki"}')
+        (tmp_path / "two.json").write_text('{"wiki_code": "aawiki", "project_type": "news"}')
         (tmp_path / "two.json").rename(snapshots / "two.json")
         live.catch_up()
     assert ids(warehouse, SILVER_VALID) == ["b"]
-    assert ("bbwiki",) in rows(warehouse.table(BRONZE_REFERENCE).read(), "wiki_code")
+    hours = read_live_table(warehouse, HOURLY_ACTIVITY)
+    assert rows(hours, "project_type", "event_count") == [("news", 1)]
 
 
 def test_batch_metrics_show_the_files_that_landed_during_a_batch(warehouse, landing, deliver):
