@@ -30,7 +30,7 @@ def judge_quality(
     groups: Sequence[str] = ("lang", "source"),
     min_group_size: int = 50,
     support: float = 0.6,
-    false_alarms: float = 1e-4,
+    false_alarms: float = 1e-8,
 ) -> DataFrame:
     """Add ``base_failed``, a robust ``distance`` and ``kept`` to rows from `with_text_statistics`.
 
@@ -38,7 +38,8 @@ def judge_quality(
     of them are in repeated windows. It has no distance and takes no part in the estimates. The
     others are compared with the minimum-covariance-determinant estimate for their group, which
     stands as long as the share ``support`` of the group is sound. They are kept up to the
-    Mahalanobis distance that normal data would exceed at the rate of ``false_alarms``. Length is
+    Mahalanobis distance that normal data would exceed at the rate of ``false_alarms``, which is set low
+    because sound texts have heavier tails. Length is
     not a feature, so a very long text is judged like any other.
 
     A group of under ``min_group_size`` borrows the estimate of the next wider one: without the last
