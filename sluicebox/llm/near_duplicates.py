@@ -100,13 +100,19 @@ def linked_fingerprints(
 
 def _grouped(stored: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Add to each fingerprinted row the ``least`` value of ``name`` in its group."""
-    classes = materialize(stored.groupBy("fingerprint").agg(F.min(name).alias("least")))
+    by_value = stored.groupBy("fingerprint")
+    classes = materialize(by_value.agg(F.min(name).alias("least"), F.count("*").alias("copies")))
     roots = linked_fingerprints(classes.select("fingerprint"), max_distance)
-    linked = materialize(roots.join(classes, "fingerprint"))
-    groups = linked.groupBy("root").agg(F.min("least").alias("least"))
-    renamed = lookup_join(linked.drop("least"), groups, ["root"], "inner").drop("root")
-    names = classes.join(linked, "fingerprint", "left_anti").unionByName(renamed)
-    return lookup_join(stored, names, ["fingerprint"], "inner")
+    # Most documents are alone in their group, and so need no entry in these lookups.
+    shared = materialize(
+        classes.join(roots, "fingerprint", "left")
+        .where(F.isnotnull("root") | (F.col("copies") > 1))
+        .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least")
+    )
+    groups = shared.groupBy("root").agg(F.min("least").alias("least"))
+    names = lookup_join(shared.drop("least"), groups, ["root"], "inner").drop("root")
+    named = lookup_join(stored, names, ["fingerprint"])
+    return named.withColumn("least", F.coalesce("least", name))
 
 
 def _candidates(distinct: DataFrame, max_distance: int) -> DataFrame:
