@@ -9,7 +9,7 @@ from sluicebox.operators.joins import lookup_join
 from sluicebox.sources.scratch import materialize
 
 BITS = 64
-BUCKET_LIMIT = 256
+BUCKET_LIMIT = 1024
 _VOTERS_AT_ONCE = 1 << 15
 
 
