@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 from sluicebox.llm.arrays import SLICE_ITEMS, bounds_of, lists_from, slices
 from sluicebox.llm.seekable import FrameReader, FrameWriter
 from sluicebox.llm.tokenizer import TextEncoder
+from sluicebox.llm.workers import BATCH_BYTES, prepare_workers
 from sluicebox.operators.joins import lookup_join
-from sluicebox.sources.code import supply_package
+from sluicebox.session import overriding
 from sluicebox.sources.files import Location, escape_glob
 
 _BUFFER_BYTES = 1 << 16
+_TEXT_BYTES_AT_ONCE = 4 << 20
+# Counting so many tokens for each document bounds the frames in a file of very short ones.
+_LEAST_TOKENS_COUNTED = 128
 
 
 class _Encoded(NamedTuple):
@@ -55,7 +59,7 @@ def write_token_files(
     written, in the order of their texts' hashes. An existing dataset is not overwritten.
     """
     spark = docs.sparkSession
-    supply_package(spark)
+    prepare_workers(spark)
     root = Location(spark, folder).qualified()
     (root / "tokens").make_folder()
     tokens, shared = (root / "tokens").path, spark.sparkContext.broadcast(encoder)
@@ -72,7 +76,8 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     index = f"doc_id {narrow.dtypes[0][1]}, file string, frame long, n_tokens long, id_bytes long"
     in_order = narrow.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.mapInArrow(write, index).write.parquet((root / "index").path)
+    with overriding(spark, {BATCH_BYTES: str(_TEXT_BYTES_AT_ONCE)}):
+        in_order.mapInArrow(write, index).write.parquet((root / "index").path)
 
 
 def read_token_files(
@@ -84,7 +89,7 @@ def read_token_files(
     ``start`` counts the ids of all documents before this one. ``ids`` is an array, or if ``packed``
     the bytes of unsigned little-endian 32-bit integers. A damaged frame fails the job.
     """
-    supply_package(spark)
+    prepare_workers(spark)
     root = Location(spark, folder).qualified()
     tokens = (root / "tokens").path
     index = spark.read.parquet(escape_glob((root / "index").path))
@@ -116,12 +121,12 @@ def _encode(
 ) -> Iterator[_Encoded]:
     written = 0
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
             lists = encoder.encode(batch["text"][part])
             lengths = lists.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
             yield _Encoded(written // tokens_per_file, batch["doc_id"][part], ids, lengths + 1)
-            written += len(ids)
+            written += max(len(ids), _LEAST_TOKENS_COUNTED * len(lengths))
 
 
 def _write_file(

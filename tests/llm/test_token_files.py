@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
-from sluicebox.llm.queries import WORD_VOCABULARY, stored_tokens
+from sluicebox.llm.pieces import PieceModel, decode_pieces
+from sluicebox.llm.queries import PIECE_VOCABULARY, WORD_VOCABULARY, stored_tokens
 from sluicebox.llm.seekable import DamagedFileError, FrameReader, FrameWriter
 from sluicebox.llm.token_files import read_token_files, write_token_files
 from sluicebox.llm.tokenizer import JsonTokenizer, vocabulary_file
@@ -84,6 +85,13 @@ def test_the_files_give_back_every_documents_ids_in_order(spark, library, corpus
     assert rows(stored_tokens(spark, str(corpus))) == expected
 
 
+def test_sentencepiece_ids_come_back_from_the_files_as_the_texts(spark, tmp_path):
+    model, docs = PieceModel(vocabulary_file(PIECE_VOCABULARY)), documents(spark, ["Ünï 😀\n", " x"])
+    write_token_files(docs, str(tmp_path), model, end_id=2)
+    decoded = decode_pieces(read_token_files(spark, str(tmp_path)), model)
+    assert rows(decoded, "doc_id", "text") == rows(docs, "doc_id", "text")
+
+
 def test_only_the_wanted_frames_of_committed_files_are_read(spark, library, tokenizer, tmp_path):
     texts, folder = [prose(30, n) for n in range(40)], tmp_path / "token set [1]"
     docs = with_clashing_columns(documents(spark, texts, ids=[None, 1, 1, *range(3, 40)]))
