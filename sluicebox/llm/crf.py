@@ -49,8 +49,8 @@ def _messages(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Scaled forward and backward messages.
 
-    The items are laid out by their place in the chain, longest chain first. All chains that reach
-    a place then take the step to it in one matrix product, and none is padded.
+    The items are laid out by their place in the chain, longest chain first. All chains that reach a
+    place then take the step to it in one matrix product, and none is padded.
     """
     chains, places = owners_and_places(lengths)
     rank = np.argsort(np.argsort(-lengths, kind="stable"))

@@ -24,7 +24,9 @@ def with_fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     The terms are the lower-cased words. Each votes for the set bits of its hash and against the
     others, weighted by the logarithm of its count times its length, up to `FULL_WEIGHT_BYTES`.
     Length stands in for rarity, so a text has the same fingerprint in every corpus. Tied bits are
-    0, and so is the whole fingerprint of a NULL or blank text. All of a long text votes.
+    0, and so is the whole fingerprint of a NULL or blank text. All of a long text votes. Repeated
+    rows get equal fingerprints, and an empty table stays empty. Only an input column of the same
+    name is replaced.
     """
     return with_computed(docs, _fingerprints, text, "fingerprint long")
 

@@ -101,9 +101,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A whole text, however long, is one chain of its words that have a letter. ``lang_pred`` is the
     language with the largest expected share of them, the first by name in a tie, and ``score`` is
-    that share. The spans are the runs of one language, by word number from 0, the end excluded.
-    A NULL text, one without a letter, and any text under a model that knows no language get
-    ``und``, score 0 and no spans. Nothing is shuffled.
+    that share. The spans are the runs of one language, by word number from 0, the end excluded. A
+    NULL text, one without a letter, and any text under a model that knows no language get ``und``,
+    score 0 and no spans. Nothing is shuffled. Repeated rows get equal results, and an empty table
+    stays empty. Only input columns that have one of the three names are replaced.
     """
     return with_computed(docs, model.label, text, _RESULT)
 

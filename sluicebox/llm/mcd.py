@@ -25,9 +25,9 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, max_steps: int =
 
     Concentration steps start both from the classical estimate and from the medians. Each refits on
     the share ``support`` of the points that are closest under the last fit, until the determinants
-    stop falling. The fit with the lower determinant wins, and is reweighted: fitted again on
-    all points that are not far out under it. Coordinates must lie on a grid, which bounds the
-    state of the exact medians.
+    stop falling. The fit with the lower determinant wins, and is reweighted: fitted again on all
+    points that are not far out under it. Coordinates must lie on a grid, which bounds the state of
+    the exact medians.
     """
     shape = _Shape(dimensions)
     fits = materialize(_starts(points, shape))

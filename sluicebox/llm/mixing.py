@@ -55,7 +55,8 @@ def mix_sources(
 
     NULL is a source like any other, and a source that has no weight gets no tokens. A NULL or
     negative size counts as 0, and such a document gets no copy. Rows that are equal in source, size
-    and id, NULL ids too, are rounded together as if they were one document.
+    and id, NULL ids too, are rounded together as if they were one document. An empty table stays
+    empty, and only input columns named like the new ones are replaced.
     """
     spark, names = docs.sparkSession, list_sources(docs, source)
     number, name = spare_names(docs.columns, "number", "name")

@@ -34,7 +34,9 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A group is
     all that links connect, and is named by its least id. NULL and blank texts have fingerprint 0
     and are linked like any other; a text shorter than a shingle is one shingle. Repeated rows are
-    repeated. A NULL id is in its group but names it only if there is no other.
+    repeated. A NULL id is in its group but names it only if there is no other. All of a long text
+    votes, and tied bits are 0. Other columns are ignored, whatever their names, and an empty table
+    has no groups.
     """
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     stored = materialize(with_shingle_fingerprint(narrow, shingle_words).drop("text"))
@@ -53,7 +55,8 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each of the `near_duplicate_groups`: that with the least id.
 
     NULL ids come last. Rows that share an id are told apart by their texts, and of rows that are
-    equal in both, any one stays.
+    equal in both, any one stays. All columns pass through, whatever their names, and an empty table
+    stays empty.
     """
     (row,) = spare_names(docs.columns, "row")
     identity = F.struct(

@@ -87,7 +87,9 @@ def encode_pieces(
 
     NULL and empty texts have no ids, and equal texts have equal ids. With ``verify``, the ids are
     decoded again and ``round_trip`` says whether that gave the text. It does unless the text holds
-    the format's own space mark, U+2581, which comes back as a space. Nothing is shuffled.
+    the format's own space mark, U+2581, which comes back as a space. Nothing is shuffled. Between
+    merges of equal score the leftmost wins, however long the text or word. An empty table stays
+    empty, and only input columns named like the new ones are replaced.
     """
     fields = "ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
     return with_computed(docs, partial(_encoded, model, verify), text, fields)

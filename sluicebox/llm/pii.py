@@ -44,10 +44,11 @@ def pseudonymize(
       stays valid, and a mistyped one, which gives away nearly as much, stays invalid.
     - ``iban``: another account in the same country, with its right check digits.
 
-    What only looks like one of these, such as 2023-02-30 or 1.2.3.456, is left alone. The spans
-    are those of the new text, in code points from 0 with the end excluded. Where two kinds match,
-    the earlier start wins and then the order above. NULL stays NULL; it and the empty text have no
-    spans. Equal texts give equal results, and a long text is scanned to its end.
+    What only looks like one of these, such as 2023-02-30 or 1.2.3.456, is left alone. The spans are
+    those of the new text, in code points from 0 with the end excluded. Where two kinds match, the
+    earlier start wins and then the order above. NULL stays NULL; it and the empty text have no
+    spans. Equal texts give equal results, and a long text is scanned to its end. An empty table
+    stays empty. Of the other columns, only one named ``pii`` is replaced.
     """
     return _rewrite(docs, Feistel(key), text, kinds)
 

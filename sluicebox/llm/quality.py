@@ -38,14 +38,15 @@ def judge_quality(
     of them are in repeated windows. It has no distance and takes no part in the estimates. The
     others are compared with the minimum-covariance-determinant estimate for their group, which
     stands as long as the share ``support`` of the group is sound. They are kept up to the
-    Mahalanobis distance that normal data would exceed at the rate of ``false_alarms``, which is set low
-    because sound texts have heavier tails. Length is
-    not a feature, so a very long text is judged like any other.
+    Mahalanobis distance that normal data would exceed at the rate of ``false_alarms``, which is set
+    low because sound texts have heavier tails. Length is not a feature, so a very long text is
+    judged like any other.
 
     A group of under ``min_group_size`` borrows the estimate of the next wider one: without the last
     grouping column, and so on up to the whole corpus. NULL is a group value like any other.
-    Repeated rows all count and get one verdict. The rows are stored once, so drop the text first
-    if it is not needed.
+    Repeated rows all count and get one verdict. The rows are stored once, so drop the text first if
+    it is not needed. An empty table stays empty, and only input columns named like the new ones are
+    replaced.
     """
     point, pools, model = spare_names(measured.columns, "point", "pools", "model")
     fails = (F.col("n_words") < MIN_WORDS) | (

@@ -13,8 +13,8 @@ MAX_LABELS = 256
 def sample_per_label(rows: DataFrame, label: Column, example: Column, size: int) -> dict:
     """Up to ``size`` distinct examples of each label, chosen by their hashes, in label order.
 
-    Rows whose label or example is NULL are left out. The others are thinned where they are read,
-    so that only about twice the sample is shuffled.
+    Rows whose label or example is NULL are left out. The others are thinned where they are read, so
+    that only about twice the sample is shuffled.
     """
     labelled = rows.select(label.alias("label"), example.alias("example")).dropna()
     examples = F.approx_count_distinct("example").alias("n")

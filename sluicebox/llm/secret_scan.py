@@ -63,9 +63,10 @@ def train_secret_model(
     """Fit a model on at most ``rows_per_label`` true findings and as many false ones.
 
     A finding has the ``value``, the text ``before`` and ``after`` it, and ``is_secret``. Those
-    without a value or verdict are left out, and repeats count once. A quarter is held out from the
-    network. It calibrates the scores and sets the threshold: even odds, or as much lower as it
-    takes to expect the given ``recall`` on further secrets of the same sort.
+    without a value or verdict are left out, repeats count once, and 400 characters of a value are
+    used at most. A quarter is held out from the network. It calibrates the scores and sets the
+    threshold: even odds, or as much lower as it takes to expect the given ``recall`` on further
+    secrets of the same sort.
     """
     passage = F.struct(
         F.right(text_or_empty("before"), F.lit(BEFORE)).alias("before"),
@@ -92,8 +93,10 @@ def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
     """Add ``secrets``: every `Finding` in the whole text, by start and then as in `KINDS`.
 
     Each pattern's matches are taken from the left without overlap, and have probability 1. The
-    network judges every candidate that does not lie within one of them. Findings of different
-    kinds may overlap. A NULL or empty text has none. Nothing is shuffled.
+    network judges every candidate that does not lie within one of them. Findings of different kinds
+    may overlap. A NULL or empty text has none. Nothing is shuffled. Repeated rows get equal
+    findings, however long their text, and an empty table stays empty. Only an input column named
+    ``secrets`` is replaced.
     """
     result = "secrets array<struct<kind: string, start: long, end: long, probability: double>>"
     return with_computed(docs, partial(_secret_lists, model), text, result)

@@ -23,14 +23,15 @@ def assign_shards(
     """Add each record's ``shard`` and its gapless ``slot`` in it, both from 0 and in key order.
 
     A shard is a run of about ``ranges_per_shard`` sampled key ranges, which are numbered in
-    parallel, so no task sorts a whole shard. Its size is off the mean by at most
-    ``2 / ranges_per_shard`` of it plus one record. The sample has 16 keys per range, whatever the
-    size of the input. The records are stored once, so pass only the columns that are needed.
+    parallel, so no task sorts a whole shard. Its size is off the mean by at most ``2 /
+    ranges_per_shard`` of it plus one record. The sample has 16 keys per range, whatever the size of
+    the input. The records are stored once, so pass only the columns that are needed.
 
     NULL keys come first. A NULL, zero or negative size counts as 1. Records with equal keys,
-    repeated rows too, are neighbours in no fixed order, and are cut apart where a shard is full.
-    If all keys differ, the result does not depend on how the input is partitioned. Shards stay
-    empty if there are too few records, or beside one that is larger than a shard.
+    repeated rows too, are neighbours in no fixed order, and are cut apart where a shard is full. If
+    all keys differ, the result does not depend on how the input is partitioned. Shards stay empty
+    if there are too few records, or beside one that is larger than a shard. An empty table stays
+    empty. Only input columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")

@@ -56,7 +56,8 @@ def write_token_files(
 
     Ids take two bytes if the vocabulary allows, else four. A NULL or empty text is the end id
     alone, and a long text is one long frame. NULL ids come first. Rows that share an id are all
-    written, in the order of their texts' hashes. An existing dataset is not overwritten.
+    written, in the order of their texts' hashes. An existing dataset is not overwritten. Other
+    columns are ignored, whatever their names. An empty table gives a dataset without files.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
