@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes what the one before it kept, and its result is stored as Parquet before the next
-one starts. All but the last return the columns of ``documents``.
+one starts. All but the last return the columns of ``documents``. Further columns pass through every
+stage whatever their names, texts are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts that are NULL, have no letter or have no main language; fill in missing labels.
 
     The model learns from the labelled documents. If there are none, every text with a letter stays.
+    Repeated rows all stay or all go, and a tie between two languages goes to the first by name.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -37,7 +39,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact or near copies, once.
 
-    NULL and blank texts are one such group.
+    NULL and blank texts are one such group. Of repeated rows one stays, and NULL ids come last.
     """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
