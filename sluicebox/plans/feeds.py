@@ -135,9 +135,9 @@ class StoredFeed:
         """The stored snapshots of the list of wikis."""
         return self._warehouse.table(BRONZE_REFERENCE).read()
 
-    def staged(self) -> DataFrame:
-        """Every bronze event with its verdict under today's settings."""
-        return stage(self.changes(), self.settings)
+    def staged(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The bronze events of all dates or between two, judged under today's settings."""
+        return stage(_on_days(self.changes(), first, last), self.settings)
 
     def valid(self, *columns: str, where: Column | None = None) -> DataFrame:
         """The rows of the valid table, or those that meet a condition, whole or in some columns."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators.dedup import first_per_key, total_order
+from sluicebox.operators.dedup import first_per_key, first_per_key_unless, total_order
 from sluicebox.operators.joins import ROWS_PER_TASK, lookup_join, pair_join
 from sluicebox.operators.percentiles import exact_summary
 from sluicebox.operators.sequences import in_sequence
@@ -30,6 +30,14 @@ def test_first_per_key_thins_rows_before_the_shuffle(skewed):
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
+def test_exempt_rows_all_pass_and_the_others_are_still_thinned(spark):
+    given = [("k", 1, None), ("k", None, 1), ("k", 2, 2), ("k", 3, 3)] * 20
+    source = spark.createDataFrame(given, "key string, x int, y int")
+    kept = first_per_key_unless(source, ["key"], ["x"], F.isnull("x") | F.isnull("y"))
+    assert rows(kept) == [("k", None, 1)] * 20 + [("k", 1, None)] * 20 + [("k", 2, 2)]
+    assert "1, Partial" in plan_of(kept)
+
+
 def test_total_order_puts_nulls_last_and_breaks_every_tie(spark):
     source = spark.createDataFrame(
         [("k", "a", None), ("k", None, 1), ("k", "c", 1), ("k", "b", 1)],
