@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluicebox.functions.columns import spare_names
-from sluicebox.llm.hamming import BITS, BUCKET_LIMIT, bit_mask, close_in_buckets, vote
+from sluicebox.llm.hamming import BITS, bit_mask, close_in_buckets, vote
 from sluicebox.llm.workers import with_computed
 from sluicebox.operators.graphs import connected_components, least_connected
 from sluicebox.operators.joins import lookup_join
@@ -89,14 +89,12 @@ def with_shingle_fingerprint(docs: DataFrame, shingle_words: int, text: str = "t
     return with_computed(docs, partial(_fingerprints, shingle_words), text, "fingerprint long")
 
 
-def linked_fingerprints(
-    distinct: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT
-) -> DataFrame:
+def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint`` that has a link, with the least one it is connected to as ``root``."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     supply_package(distinct.sparkSession)
-    close = close_in_buckets(_candidates(distinct, max_distance), max_distance, bucket_limit)
+    close = close_in_buckets(_candidates(distinct, max_distance), max_distance)
     links = close.mapInArrow(_spanning_links, "node long, root long")
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 

@@ -4,10 +4,13 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+REPEATABLE = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+
 SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),

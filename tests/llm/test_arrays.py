@@ -1,15 +1,16 @@
 import pyarrow as pa
 import pyarrow.compute as pc
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from sluicebox.llm import arrays
+from tests.llm.corpus import REPEATABLE
 
 TEXTS = st.lists(st.none() | st.text("ab é😀\t\n\x0b\x00 ", max_size=12), max_size=8)
 
 
 @given(TEXTS, st.integers(0, 2))
-@settings(deadline=None, database=None)
+@REPEATABLE
 def test_words_are_those_that_python_splits_bytes_into(texts, skipped):
     values, bounds = arrays.split_words(pa.array(texts, pa.string())[skipped:])
     found = [values[start:end].to_pylist() for start, end in zip(bounds, bounds[1:])]

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -14,6 +14,7 @@ from sluicebox.llm.tokenizer import vocabulary_file
 from sluicebox.llm.viterbi import NONE, Segmenter
 from tests.compare import rows
 from tests.llm.corpus import (
+    REPEATABLE,
     assert_clashing_columns_untouched,
     documents,
     stored_documents,
@@ -52,7 +53,7 @@ def test_a_unigram_path_scores_as_well_as_the_best_of_all_segmentations():
 
 
 @given(st.lists(st.text() | st.text(" -=ae\r\n▁é😀", max_size=60), max_size=5))
-@settings(deadline=None, database=None)
+@REPEATABLE
 def test_any_text_is_encoded_and_decoded_as_the_library_does(library, model, texts):
     ids = model.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode(text) for text in texts]

@@ -58,7 +58,7 @@ def test_a_cluster_of_outliers_that_fools_the_plain_estimate_does_not_move_this_
     assert offset @ np.linalg.inv(np.cov(everything.T)) @ offset < 3
 
 
-def test_a_text_is_judged_by_the_habits_of_its_own_group(spark, large_scale):
+def test_a_text_is_judged_by_the_habits_of_its_own_group(spark):
     def tabular(seed):
         return prose(150, seed).replace(" ", " | ")
 

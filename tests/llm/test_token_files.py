@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
@@ -17,7 +17,7 @@ from sluicebox.llm.token_files import read_token_files, write_token_files
 from sluicebox.llm.tokenizer import JsonTokenizer, vocabulary_file
 from sluicebox.session import overriding
 from tests.compare import rows
-from tests.llm.corpus import documents, prose, stored_documents, with_clashing_columns
+from tests.llm.corpus import REPEATABLE, documents, prose, stored_documents, with_clashing_columns
 
 CONTENTS = [b"first", b"", b"third" * 1000]
 
@@ -64,7 +64,7 @@ def test_damage_is_noticed_and_confined_to_its_frame(file):
 
 
 @given(st.lists(st.text() | st.text("aΣé ́\t\n\x1c 's1.İ"), max_size=5))
-@settings(deadline=None, database=None)
+@REPEATABLE
 def test_encoding_word_by_word_gives_the_librarys_ids(library, tokenizer, texts):
     found = tokenizer.encode(pa.array(texts, pa.string())).to_pylist()
     assert found == [ids_of(library, text) for text in texts]
