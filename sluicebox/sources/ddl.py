@@ -30,6 +30,8 @@ def declare_dataset(
         known = {field.simpleString() for field in spark.table(name).schema}
         if known == {field.simpleString() for field in schema}:
             return
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} belongs to someone else, and dropping it would delete data")
         spark.sql(f"DROP TABLE {name}")
     folder.make_folder()
     spark.sql(

@@ -307,7 +307,7 @@ def test_batch_metrics_show_the_files_that_landed_during_a_batch(warehouse, land
     land(landing, [event("a"), event("b")])
     with warehouse.writing():
         query = start_ingest(warehouse, str(landing), SETTINGS)
-        while not query.status["isDataAvailable"]:
+        while query.isActive and not query.status["isDataAvailable"]:
             time.sleep(0.05)
         time.sleep(0.05)
         land(landing, [event("a")])
