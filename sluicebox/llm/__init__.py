@@ -2,5 +2,6 @@
 
 Unless it says otherwise, an operator returns its input rows with further columns. Those replace
 input columns of the same name; all other input columns pass through, whatever they are called.
-An empty table gives an empty result with the usual columns.
+An empty table gives an empty result with the usual columns. Bytes that are not UTF-8 never fail a
+job: the operators that label, hash, scan or encode a text read them as U+FFFD.
 """

@@ -28,7 +28,7 @@ _BAND_RESOLUTIONS = (2.0**8, 2.0**22, 2.0**36, 2.0**50)
 
 def list_sources(docs: DataFrame, source: str = "source") -> list[str | None]:
     """The distinct sources by code point, NULL last."""
-    names = docs.select(F.col(source).cast("string")).distinct().limit(MAX_SOURCES + 1).collect()
+    names = docs.select(_source_name(source)).distinct().limit(MAX_SOURCES + 1).collect()
     if len(names) > MAX_SOURCES:
         raise ValueError(f"a mix can have at most {MAX_SOURCES} sources")
     return sorted((name for (name,) in names), key=lambda name: (name is None, name))
@@ -65,7 +65,7 @@ def mix_sources(
     sized = (
         docs.join(
             F.broadcast(spark.createDataFrame(listed)),
-            F.col(source).cast("string").eqNullSafe(F.col(name)),
+            _source_name(source).eqNullSafe(F.col(name)),
         )
         .drop(name)
         .withColumn("size", F.greatest(as_column(size).cast("long"), F.lit(0)))
@@ -112,6 +112,10 @@ def capped_targets(
         is_full |= targets > limits
 
 
+def _source_name(source: str) -> Column:
+    return F.make_valid_utf8(F.col(source).cast("string"))
+
+
 @dataclass(frozen=True)
 class _Tilt:
     """How a document's ``size`` and its source's multiplier make its rate."""

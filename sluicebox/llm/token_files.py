@@ -73,7 +73,7 @@ def write_token_files(
             name = f"{task:07d}-{number:05d}-{uuid4().hex}.zst"
             yield from _write_file(tokens, name, parts, id_type)
 
-    narrow = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
+    narrow = docs.select(F.col(id_column).alias("doc_id"), F.make_valid_utf8(text).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     index = f"doc_id {narrow.dtypes[0][1]}, file string, frame long, n_tokens long, id_bytes long"
     in_order = narrow.repartitionByRange(*order).sortWithinPartitions(*order)

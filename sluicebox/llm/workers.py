@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from sluicebox.functions.columns import ColumnOrName
 from sluicebox.llm.arrays import SLICE_ITEMS, slices
@@ -32,9 +32,12 @@ def with_computed(
     """Add the ``fields`` that a function computes, an array for each, from texts or lists.
 
     The function is given a megabyte or so at a time. It is broadcast with the model that it belongs
-    to, so a worker unpacks that once and keeps what it remembers from task to task.
+    to, so a worker unpacks that once and keeps what it remembers from task to task. Spark lets a
+    text hold any bytes and Arrow does not, so those that are not UTF-8 arrive as U+FFFD.
     """
     prepare_workers(rows.sparkSession)
+    if isinstance(rows.select(of).schema[0].dataType, StringType):
+        of = F.make_valid_utf8(of)
     shared = rows.sparkSession.sparkContext.broadcast(function)
     result = StructType.fromDDL(fields)
 
