@@ -10,11 +10,21 @@ from sluicebox.llm.arrays import bounds_of, owners_and_places
 
 # No label is ever quite impossible, which keeps single-precision products away from zero.
 _LOWEST_SCORE = -30.0
+# Cutting a chain costs a product of two matrices per item, which pays only while they are small.
+_MOST_LABELS_TO_CUT = 24
 
 
-def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The probability of each label for each item, given its whole chain."""
-    forward, backward = _messages(_potentials(scores), lengths, np.exp(transitions))
+def marginals(
+    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, block: int = 256
+) -> np.ndarray:
+    """The probability of each label for each item, given its whole chain.
+
+    A long chain advances in all its blocks of so many items at once, which changes no result.
+    """
+    potentials, steps = _potentials(scores), np.exp(transitions)
+    if len(steps) <= _MOST_LABELS_TO_CUT:
+        potentials, lengths = _as_blocks(potentials, lengths, steps, block)
+    forward, backward = _messages(potentials, lengths, steps)
     return _normalized(forward * backward)
 
 
@@ -44,6 +54,43 @@ def _normalized(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones((rows.shape[1], 1), rows.dtype))
 
 
+def _as_blocks(
+    potentials: np.ndarray, lengths: np.ndarray, steps: np.ndarray, block: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Short chains with the same marginals: a block's end items absorb the rest of its chain."""
+    chains, numbers = owners_and_places(-(-lengths // block))
+    sizes = np.minimum(lengths[chains] - numbers * block, block)
+    cut = np.flatnonzero(lengths[chains] > block)
+    firsts = bounds_of(sizes)[cut]
+    across = _transfers(potentials, firsts, sizes[cut], steps)
+    entering, leaving = np.ones((2, len(cut), len(steps)))
+    by_number = np.split(np.argsort(numbers[cut]), np.cumsum(np.bincount(numbers[cut])))[1:-1]
+    for later in by_number:
+        reached = np.einsum("ba,baz->bz", entering[later - 1], across[later - 1])
+        entering[later] = _normalized(reached @ steps)
+    for later in reversed(by_number):
+        ahead = np.einsum("baz,bz->ba", across[later], leaving[later])
+        leaving[later - 1] = _normalized(ahead @ steps.T)
+    absorbed = potentials.copy()
+    absorbed[firsts] *= entering
+    absorbed[firsts + sizes[cut] - 1] *= leaving
+    return absorbed, sizes
+
+
+def _transfers(
+    potentials: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
+    """At ``[b, a, z]``, the scaled weight of all paths through block b from label a to label z."""
+    labels = len(steps)
+    across = np.eye(labels) * potentials[firsts, None]
+    for place in range(1, sizes.max(initial=0)):
+        going = np.flatnonzero(sizes > place)
+        stepped = (across[going].reshape(-1, labels) @ steps).reshape(len(going), -1)
+        weighed = stepped * np.tile(potentials[firsts[going] + place], labels)
+        across[going] = _normalized(weighed).reshape(-1, labels, labels)
+    return across
+
+
 def _messages(
     potentials: np.ndarray, lengths: np.ndarray, steps: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

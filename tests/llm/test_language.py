@@ -43,13 +43,23 @@ def path_weights(scores, transitions):
     return dict(zip(paths, np.exp(totals) / np.exp(totals).sum()))
 
 
-def test_marginals_equal_those_of_enumerating_every_path(chains):
+@pytest.mark.parametrize("block", [1, 2, 3, 256])
+def test_marginals_equal_those_of_enumerating_every_path(chains, block):
     scores, transitions = chains
     expected = [
         sum(p * np.eye(3)[list(path)] for path, p in path_weights(own, transitions).items())
         for own in np.split(scores, np.cumsum(LENGTHS)[:-1])
     ]
-    assert crf.marginals(scores, LENGTHS, transitions) == pytest.approx(np.vstack(expected))
+    assert crf.marginals(scores, LENGTHS, transitions, block) == pytest.approx(np.vstack(expected))
+
+
+@pytest.mark.parametrize("spread", [0.05, 100])
+def test_blocks_change_nothing_in_long_chains_of_faint_or_extreme_scores(spread):
+    lengths = np.array([5000, 0, 256, 257, 1])
+    scores = np.random.default_rng(0).normal(0, spread, (lengths.sum(), 4)).astype(np.float32)
+    sticky = 8 * np.eye(4, dtype=np.float32)
+    uncut = crf.marginals(scores, lengths, sticky, block=lengths.max())
+    assert crf.marginals(scores, lengths, sticky) == pytest.approx(uncut, abs=1e-4)
 
 
 def test_gradients_equal_the_slopes_of_the_enumerated_likelihood(chains):
