@@ -18,6 +18,8 @@ from sluicebox.sources.scratch import materialize
 _INLIER_SHARE, _REWEIGHTINGS = 0.975, 2
 _BANDS_PER_LOG_DISTANCE = 64
 _SETTLED_LOG_DETERMINANT = 0.01
+# A median keeps a count per distinct value. It is only a place to start, so it is taken on a grid.
+_MEDIAN_GRID_STEPS = 16
 
 
 def fit_mcd(points: DataFrame, dimensions: int, support: float, max_steps: int = 20) -> DataFrame:
@@ -26,8 +28,7 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, max_steps: int =
     Concentration steps start both from the classical estimate and from the medians. Each refits on
     the share ``support`` of the points that are closest under the last fit, until the determinants
     stop falling. The fit with the lower determinant wins, and is reweighted: fitted again on all
-    points that are not far out under it. Coordinates must lie on a grid, which bounds the state of
-    the exact medians.
+    points that are not far out under it.
     """
     shape = _Shape(dimensions)
     fits = materialize(_starts(points, shape))
@@ -127,7 +128,8 @@ def _swept(i: int, j: int, pivot: int) -> str:
 
 
 def _starts(points: DataFrame, shape: _Shape) -> DataFrame:
-    medians = F.array(*(F.median(F.col("point")[i]) for i in shape.axes)).alias("medians")
+    on_grid = (F.rint(F.col("point")[i] * _MEDIAN_GRID_STEPS) for i in shape.axes)
+    medians = F.array(*(F.median(steps) / _MEDIAN_GRID_STEPS for steps in on_grid)).alias("medians")
     classical = shape.estimate(points.groupBy("pool").agg(medians, *shape.sums()), coverage=1)
     identity = F.lit([float(i == j) for i, j in shape.cells])
     around_medians = F.struct(F.col("medians").alias("centre"), identity.alias("inverse"))

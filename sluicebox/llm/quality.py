@@ -22,7 +22,6 @@ FEATURES = {
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.12,
 }
-_GRID_STEPS = 16
 
 
 def judge_quality(
@@ -53,8 +52,7 @@ def judge_quality(
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     scaled = (F.expr(term) / unit for term, unit in FEATURES.items())
-    on_grid = (F.rint(value * _GRID_STEPS) / _GRID_STEPS for value in scaled)
-    working = {"base_failed": fails, point: F.when(~fails, F.array(*on_grid))}
+    working = {"base_failed": fails, point: F.when(~fails, F.array(*scaled))}
     stored = materialize(measured.withColumns(working)).withColumn(pools, _pools(groups))
     points = stored.where(~F.col("base_failed")).select(
         F.col(pools).alias("pools"), F.col(point).alias("point")

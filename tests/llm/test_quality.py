@@ -73,6 +73,15 @@ def test_a_text_is_judged_by_the_habits_of_its_own_group(spark):
     assert [kept for _, kept in rows(judged, "doc_id", "kept")] == expected
 
 
+def test_a_single_further_character_moves_the_distance(spark):
+    counts = {"n_words": 1000, "n_distinct_words": 500, "n_lines": 50}
+    counts |= dict.fromkeys(["n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words"], 0)
+    alike = {name: F.lit(count) for name, count in counts.items()}
+    judged = judge_quality(spark.range(5000, 5060).toDF("word_chars").withColumns(alike), groups=())
+    longest = [distance for _, distance in rows(judged, "word_chars", "distance")[-20:]]
+    assert (np.diff(longest) > 0).all()
+
+
 def test_a_small_group_borrows_the_estimate_of_its_language(spark):
     texts = [prose(150, n) for n in range(60)] + [prose(150, n).upper() for n in range(3)]
     docs = documents(spark, texts, sources=["web"] * 60 + ["shouting"] * 3)
