@@ -7,6 +7,7 @@ behind is never read. Executors reach the files through PyArrow: on a shared dis
 """
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -183,4 +184,4 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     # Hadoop does not escape the characters of a local path, as a URI would need.
     if uri.startswith("file:"):
         return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(uri)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

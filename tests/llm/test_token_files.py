@@ -1,5 +1,6 @@
 import io
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from sluicebox.llm.pieces import PieceModel, decode_pieces
 from sluicebox.llm.queries import PIECE_VOCABULARY, WORD_VOCABULARY, stored_tokens
 from sluicebox.llm.seekable import DamagedFileError, FrameReader, FrameWriter
-from sluicebox.llm.token_files import read_token_files, write_token_files
+from sluicebox.llm.token_files import _file_system, read_token_files, write_token_files
 from sluicebox.llm.tokenizer import JsonTokenizer, vocabulary_file
 from sluicebox.session import overriding
 from tests.compare import rows
@@ -109,3 +110,9 @@ def test_only_the_wanted_frames_of_committed_files_are_read(spark, library, toke
         read_token_files(spark, str(folder)).collect()
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(docs, str(folder), tokenizer, end_id=1)
+
+
+def test_a_bucket_is_opened_under_the_scheme_that_arrow_knows():
+    with patch("sluicebox.llm.token_files.FileSystem") as systems:
+        _file_system("s3a://example/tokens")
+    systems.from_uri.assert_called_once_with("s3://example/tokens")
