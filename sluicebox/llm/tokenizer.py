@@ -1,10 +1,12 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sluicebox.llm.arrays import WordMemo, bounds_of, concatenate_lists, lists_from, split_words
@@ -13,6 +15,8 @@ from sluicebox.llm.arrays import WordMemo, bounds_of, concatenate_lists, lists_f
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2048
 _SPACED_PROBE = " It's one,\ttwo \r\n 34  fünf!\x0b'll\x0c. "
+_PLAIN_WORD = "^[A-Za-z]*[.,]?$"
+_PLAIN_PROBE = ("It Was so, THEN.", "it was so , then .")
 
 
 class TextEncoder(Protocol):
@@ -33,7 +37,8 @@ class JsonTokenizer:
     """Gives the ids of the library's ``encode`` without special tokens, cutting or padding.
 
     Where the tokenizer discards white space, a text's ids are those of its words one after the
-    other, and a word that was met before is not encoded again.
+    other, and a word that was met before is not encoded again. Where it also ignores case and sets
+    punctuation apart, ``Word,`` and ``word`` count as the same one.
     """
 
     def __init__(self, path: str):
@@ -43,13 +48,21 @@ class JsonTokenizer:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         by_word = [token for word in _SPACED_PROBE.split() for token in self._ids(word)]
         self._memo = WordMemo(_MEMO_BYTES) if by_word == self._ids(_SPACED_PROBE) else None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        has_plain_added = any(re.match(_PLAIN_WORD, token.content) for token in added)
+        written, plain = map(self._ids, _PLAIN_PROBE)
+        self._ignores_form = written == plain and not has_plain_added
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text. NULL is encoded as the empty text."""
         if self._memo is None:
             return pa.array(map(self._ids, texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
         words = split_words(texts)
-        return concatenate_lists(self._memo.apply(self._encode_words, words.values), words.bounds)
+        forms = words.values.dictionary_encode()
+        parts = split_words(_plain(forms.dictionary) if self._ignores_form else forms.dictionary)
+        by_part = self._memo.apply(self._encode_words, parts.values)
+        by_word = concatenate_lists(by_part, parts.bounds).take(forms.indices)
+        return concatenate_lists(by_word, words.bounds)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -62,3 +75,9 @@ class JsonTokenizer:
             ids += encoded.ids
             np.add.at(lengths, start + np.array(encoded.word_ids, np.int64), 1)
         return lists_from(np.array(ids, np.int32), bounds_of(lengths))
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    """Put words of ASCII letters in lower case, with a space before a closing comma or stop."""
+    spaced = pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_lower(spaced), words)

@@ -71,6 +71,20 @@ def test_encoding_word_by_word_gives_the_librarys_ids(library, tokenizer, texts)
     assert found == [ids_of(library, text) for text in texts]
 
 
+@given(st.lists(st.sampled_from([*"Jjs.,' \u030c", "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join))
+@REPEATABLE
+def test_sharing_a_word_between_its_forms_changes_no_id(library, tokenizer, text):
+    assert tokenizer.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
+
+
+def test_an_added_token_of_letters_keeps_its_case(library, tmp_path):
+    extended, path = Tokenizer.from_str(library.to_str()), str(tmp_path / "extended.json")
+    extended.add_special_tokens(["STOP"])
+    extended.save(path)
+    found = JsonTokenizer(path).encode(pa.array(["STOP, stop."])).to_pylist()
+    assert found == [ids_of(extended, "STOP, stop.")]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts():
     path, text = vocabulary_file("byte_bpe_50k.json"), "two  spaces\n and a line"
     found = JsonTokenizer(path).encode(pa.array([text, None])).to_pylist()
