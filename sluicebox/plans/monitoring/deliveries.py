@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.columns import named
+from sluicebox.functions.columns import digest, named
 from sluicebox.functions.times import parse_iso, seconds_between, slot_start, within_seconds
 from sluicebox.operators.changes import CHANGE_SEQ, usable_changes
 from sluicebox.operators.gaps import missing_ranges, silences
@@ -13,27 +13,53 @@ from sluicebox.operators.sequences import in_sequence
 from sluicebox.operators.shape import flatten_structs, union_by_name
 from sluicebox.plans.events import CONTENT, PAGE, PUBLICATION_ORDER, page_writes
 from sluicebox.plans.schemas import EVENT_ID, LOADED_AT, PRODUCER
+from sluicebox.plans.settings import Settings
+from sluicebox.plans.silver.refresh import first_deliveries
+from sluicebox.plans.silver.staging import stage
+from sluicebox.sources.scratch import materialize
 
 
-def row_counts(staged: DataFrame, valid: DataFrame) -> DataFrame:
+def row_counts(bronze: DataFrame, settings: Settings) -> DataFrame:
     """Account for every row of each date as rejected, removed as a duplicate, or valid.
 
-    ``valid`` must be the first accepted deliveries of these very rows; see `stored_row_counts`.
+    Where an event's accepted copies share a date, it makes no difference which is kept, so they are
+    only counted. The few events that are scattered over dates are read again and deduplicated.
     """
-    delivered = staged.groupBy("dt").agg(
-        F.count("*").alias("input_rows"), F.count_if(is_rejected()).alias("rejected_rows")
-    )
-    kept = valid.groupBy("dt").agg(F.count("*").alias("valid_rows"))
+    totals = materialize(_counts_by_date(stage(bronze, settings)))
+    parts = [totals.where(F.isnull("scattered"))]
+    scattered = totals.select(F.col("scattered").alias(EVENT_ID)).dropna()
+    if not scattered.isEmpty():
+        copies = lookup_join(bronze, scattered, [EVENT_ID], "left_semi")
+        accepted = materialize(accepted_rows(stage(copies, settings)))
+        parts.append(accepted.select("dt", F.lit(1).alias("input_rows")))
+        parts.append(first_deliveries(accepted).select("dt", F.lit(1).alias("valid_rows")))
     counts = ("input_rows", "rejected_rows", "valid_rows")
     duplicates = F.expr("input_rows - rejected_rows - valid_rows").alias("duplicate_rows")
     return (
-        delivered.unionByName(kept, allowMissingColumns=True)
+        union_by_name(parts)
         .groupBy("dt")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .select("dt", "input_rows", "rejected_rows", duplicates, "valid_rows")
     )
 
 
+def _counts_by_date(staged: DataFrame) -> DataFrame:
+    """Each date's counts. An event accepted under several dates has its own, as ``scattered``."""
+    event, day = F.col(EVENT_ID), digest(["dt"])
+    # Accepted rows are grouped by their id, which they always have, and rejected ones by date.
+    keys = [F.when(~is_rejected(), event).alias(EVENT_ID), F.when(is_rejected(), F.col("dt"))]
+    groups = staged.groupBy(*keys).agg(
+        F.min("dt").alias("dt"),
+        F.count("*").alias("copies"),
+        (F.min(day) != F.max(day)).alias("days_differ"),
+    )
+    return groups.groupBy("dt", F.when(F.col("days_differ"), event).alias("scattered")).agg(
+        F.sum("copies").alias("input_rows"),
+        F.sum(F.when(F.isnull(event), F.col("copies"))).alias("rejected_rows"),
+        F.count(event).alias("valid_rows"),
+    )
+
+
 def stored_row_counts(staged: DataFrame, valid: DataFrame, corrections: DataFrame) -> DataFrame:
     """`row_counts` for a valid table that streams, corrections and backfills have filled.
 

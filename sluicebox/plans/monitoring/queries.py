@@ -107,7 +107,7 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = open_feed(spark, data_dir)
     if isinstance(feed, Extract):
-        return deliveries.row_counts(feed.staged(), feed.valid("dt"))
+        return deliveries.row_counts(feed.changes(), feed.settings)
     return deliveries.stored_row_counts(feed.staged(), feed.valid(), feed.corrections())
 
 

@@ -11,7 +11,7 @@ from sluicebox.plans.corrections.apply import take_corrections
 from sluicebox.plans.corrections.backfill import merge_backfill
 from sluicebox.plans.feeds import StoredFeed
 from sluicebox.plans.monitoring import queries
-from sluicebox.plans.monitoring.deliveries import stored_row_counts
+from sluicebox.plans.monitoring.deliveries import row_counts, stored_row_counts
 from sluicebox.plans.monitoring.timeliness import clock_offsets
 from sluicebox.plans.monitoring.watermarks import peak_state
 from sluicebox.plans.schemas import BRONZE_CHANGES
@@ -26,6 +26,14 @@ def deliver(warehouse, events, settings=SETTINGS):
     update.update_silver(warehouse, settings)
 
 
+def test_an_event_on_two_dates_is_valid_on_that_of_its_first_delivery(spark):
+    earlier, later = at(12, day=29), at(12)
+    scattered = [event("a", later), event("a", earlier), event("a", later)]
+    others = [event("b"), event("b"), event("a", wiki=None), event(None, earlier)]
+    counts = row_counts(raw(spark, scattered + others), SETTINGS)
+    assert sorted(counts.collect()) == [(earlier.date(), 2, 1, 0, 1), (later.date(), 5, 1, 3, 1)]
+
+
 def test_dropped_corrected_and_backfilled_rows_are_not_called_duplicates(spark, warehouse):
     deliver(warehouse, [event("a"), event("a"), event("deleted"), event("bad", wiki=None)])
     deliver(warehouse, [event("late", at(1))])
