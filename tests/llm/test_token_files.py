@@ -21,6 +21,7 @@ from tests.compare import rows
 from tests.llm.corpus import REPEATABLE, documents, prose, stored_documents, with_clashing_columns
 
 CONTENTS = [b"first", b"", b"third" * 1000]
+WORD_PARTS = [*"Jjs.,' \u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,7 @@ def test_encoding_word_by_word_gives_the_librarys_ids(library, tokenizer, texts)
     assert found == [ids_of(library, text) for text in texts]
 
 
-@given(st.lists(st.sampled_from([*"Jjs.,' \u030c", "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join))
+@given(st.lists(st.sampled_from(WORD_PARTS)).map("".join))
 @REPEATABLE
 def test_sharing_a_word_between_its_forms_changes_no_id(library, tokenizer, text):
     assert tokenizer.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
