@@ -7,10 +7,11 @@ most copies allowed, with one multiplier per source that minimizes the problem's
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName, as_column, named, spare_names
@@ -22,7 +23,7 @@ MAX_SOURCES = 100_000
 
 _MAX_NEWTON_STEPS = 60
 # Rounding makes up for what is left of a target, so the multipliers need not be any closer.
-_TOLERANCE = 1e-4
+_DUAL_TOLERANCE = 1e-4
 _BAND_RESOLUTIONS = (2.0**8, 2.0**22, 2.0**36, 2.0**50)
 
 
@@ -44,14 +45,16 @@ def mix_sources(
     source: str = "source",
     id_column: str = "doc_id",
     seed: int = 0,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Add each document's ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     The sources share ``scale`` times all tokens by `capped_targets`. The tilt grows with the size
     to the ``length_power``: at 1 long documents are the first to be repeated or left out, and at 0
     a source's documents share one rate. Copies are the rate rounded up or down at random, such that
-    each source is within half a document of its target. The id and seed decide the draw, so reruns
-    agree. Only sizes are stored and shuffled, never texts.
+    each source is within half a document of its target. Where that misses it by more than the share
+    ``tolerance``, the shorter documents make up as much as they can. The id and seed decide the
+    draw, so reruns agree. Only sizes are stored and shuffled, never texts.
 
     NULL is a source like any other, and a source that has no weight gets no tokens. A NULL or
     negative size counts as 0, and such a document gets no copy. Rows that are equal in source, size
@@ -79,15 +82,13 @@ def mix_sources(
     tilt = _Tilt(max_copies, length_power)
     multipliers = constant_array(spark, _solve_dual(cells, sizes, targets, tilt))
     rated = items.withColumn("rate", tilt.rate(multipliers[F.col("source")]))
-    cuts = constant_array(spark, _rounding_cuts(rated, targets))
     own = F.col(number)
-    rounds_up = F.coalesce(_priority(draw) <= cuts[own], F.lit(False))
+    copies = _rounded(spark, _rounding_cuts(rated, targets, tolerance), own, draw)
     added = {
         "source_size": constant_array(spark, sizes.astype(np.int64))[own],
         "target": constant_array(spark, targets)[own],
         "rate": tilt.rate(multipliers[own]),
     }
-    copies = F.floor("rate") + rounds_up.cast("long")
     return sized.withColumns(added).withColumn("copies", copies).drop(number)
 
 
@@ -150,7 +151,7 @@ def _solve_dual(
             growth = F.when(F.col("rate") < tilt.max_copies, tokens * tilt.covariate())
             expected, hessian = _sums(cells.withColumn("rate", rate), len(sizes), tokens, growth)
             gradient = expected - targets
-            is_open = np.isfinite(multipliers) & (np.abs(gradient) > _TOLERANCE * targets)
+            is_open = np.isfinite(multipliers) & (np.abs(gradient) > _DUAL_TOLERANCE * targets)
             if not is_open.any():
                 break
             low, high = np.where(gradient < 0, [multipliers, high], [low, multipliers])
@@ -166,8 +167,43 @@ def _priority(draw: Column) -> Column:
     return F.log(draw) - F.log1p(-draw) - F.log(fraction) + F.log1p(-fraction)
 
 
-def _rounding_cuts(rated: DataFrame, targets: np.ndarray) -> np.ndarray:
-    """For each source, the priority up to which rounding up brings it closest to its target.
+class _Cut(NamedTuple):
+    """For each source, the priority up to which documents of at most some size are rounded up."""
+
+    largest: np.ndarray
+    priority: np.ndarray
+
+
+def _rounded(spark: SparkSession, cuts: Sequence[_Cut], source: Column, draw: Column) -> Column:
+    """A document's ``rate`` as whole copies, by the last cut that applies to its ``size``."""
+    limit = F.lit(None)
+    for cut in cuts:
+        largest, priority = (constant_array(spark, values)[source] for values in cut)
+        limit = F.when(F.col("size") <= largest, priority).otherwise(limit)
+    return F.floor("rate") + F.when(_priority(draw) <= limit, 1).otherwise(0)
+
+
+def _rounding_cuts(rated: DataFrame, targets: np.ndarray, tolerance: float) -> list[_Cut]:
+    """Round all documents, and then anew those that are no larger than their source's gap.
+
+    Each further cut at least halves the gap, unless it has used up all such documents.
+    """
+    spark, own = rated.sparkSession, F.col("source")
+    cuts, largest, partly_rounded = [], np.full(len(targets), np.inf), rated
+    while True:
+        priority, gaps = _closest_cut(partly_rounded, targets)
+        cuts.append(_Cut(largest, priority))
+        is_open = (gaps >= np.maximum(tolerance * targets, 1)) & (2 * gaps <= largest)
+        if not is_open.any():
+            return cuts
+        largest = np.where(is_open, gaps, 0)
+        is_settled = F.col("size") > constant_array(spark, largest)[own]
+        settled = F.when(is_settled, _rounded(spark, cuts, own, F.col("draw")))
+        partly_rounded = rated.withColumn("rate", F.coalesce(settled, "rate"))
+
+
+def _closest_cut(rated: DataFrame, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each source, the priority up to which rounding up is closest to its target, and the gap.
 
     Each pass sums the sizes in narrow bands of priority and keeps the band in which the target is
     reached, so no source's documents are ever sorted.
@@ -196,7 +232,9 @@ def _rounding_cuts(rated: DataFrame, targets: np.ndarray) -> np.ndarray:
             owed[number] -= edge.before
         if ((low == high) | (at_edge == 0)).all():
             break
-    return np.where(2 * owed >= at_edge, high, np.nextafter(low, -np.inf))
+    takes_edge = 2 * owed >= at_edge
+    gaps = np.abs(owed - takes_edge * at_edge) + np.maximum(certain - targets, 0)
+    return np.where(takes_edge, high, np.nextafter(low, -np.inf)), gaps
 
 
 def _sums(rows: DataFrame, sources: int, *values: Column) -> Sequence[np.ndarray]:

@@ -58,6 +58,22 @@ def test_the_seed_decides_the_rounding_and_the_partitioning_does_not(sized):
     assert rows(other, "doc_id", "copies") != rows(first, "doc_id", "copies")
 
 
+def test_short_documents_make_up_for_the_rounding_of_a_very_long_one(spark):
+    tokens = "if(id < 24, 20000, 20 + pmod(hash(id), 200)) AS tokens"
+    docs = spark.range(7200).selectExpr("id AS doc_id", "string(id % 24) AS source", tokens)
+
+    def misses(tolerance):
+        weights = dict.fromkeys(map(str, range(24)), 1)
+        mix = mix_sources(docs, weights, "tokens", 1.5, length_power=0, tolerance=tolerance)
+        groups = [own for _, own in sorted(by_source(mix).items())]
+        assert all(row["copies"] in (1, 2) for own in groups for row in own)
+        taken = [sum(row["copies"] * row["size"] / row["target"] for row in own) for own in groups]
+        return np.abs(np.array(taken) - 1)
+
+    coarse, fine = misses(1), misses(1e-3)
+    assert coarse.max() > 0.01 and fine.max() < 1e-3 and (fine <= coarse + 1e-9).all()
+
+
 def test_odd_rows_get_defined_copies(spark):
     given = [(1, "a", 5), (1, "a", 5), (None, "a", 5), (2, "a", None), (3, "a", -1), (4, "no", 15)]
     docs = with_clashing_columns(spark.createDataFrame(given, "doc_id long, source string, n int"))
