@@ -1,7 +1,6 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-import re
 from typing import Protocol
 
 import numpy as np
@@ -15,8 +14,9 @@ from sluicebox.llm.arrays import WordMemo, bounds_of, concatenate_lists, lists_f
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2048
 _SPACED_PROBE = " It's one,\ttwo \r\n 34  fünf!\x0b'll\x0c. "
-_PLAIN_WORD = "^[A-Za-z]*[.,]?$"
 _PLAIN_PROBE = ("It Was so, THEN.", "it was so , then .")
+# The Latin, Greek and Cyrillic letters. No Unicode normalization joins two of them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 class TextEncoder(Protocol):
@@ -38,7 +38,8 @@ class JsonTokenizer:
 
     Where the tokenizer discards white space, a text's ids are those of its words one after the
     other, and a word that was met before is not encoded again. Where it also ignores case and sets
-    punctuation apart, ``Word,`` and ``word`` count as the same one.
+    punctuation apart, ``Word,`` and ``word`` count as the same one. A new word that is all letters
+    goes straight to the library's model, since the steps before that would take most of the time.
     """
 
     def __init__(self, path: str):
@@ -48,10 +49,10 @@ class JsonTokenizer:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         by_word = [token for word in _SPACED_PROBE.split() for token in self._ids(word)]
         self._memo = WordMemo(_MEMO_BYTES) if by_word == self._ids(_SPACED_PROBE) else None
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        has_plain_added = any(re.match(_PLAIN_WORD, token.content) for token in added)
+        self._spellings = _letter_spellings(self._tokenizer)
+        self._letter = f"[{''.join(map(chr, self._spellings))}]"
         written, plain = map(self._ids, _PLAIN_PROBE)
-        self._ignores_form = written == plain and not has_plain_added
+        self._ignores_form = written == plain and bool(self._spellings)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text. NULL is encoded as the empty text."""
@@ -59,7 +60,7 @@ class JsonTokenizer:
             return pa.array(map(self._ids, texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
         words = split_words(texts)
         forms = words.values.dictionary_encode()
-        parts = split_words(_plain(forms.dictionary) if self._ignores_form else forms.dictionary)
+        parts = split_words(self._plain(forms.dictionary))
         by_part = self._memo.apply(self._encode_words, parts.values)
         by_word = concatenate_lists(by_part, parts.bounds).take(forms.indices)
         return concatenate_lists(by_word, words.bounds)
@@ -67,7 +68,28 @@ class JsonTokenizer:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """Put A to Z in lower case in words of letters, and set a closing comma or stop apart."""
+        if not self._ignores_form:
+            return words
+        spaced = pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,")
+        is_simple = pc.match_substring_regex(words, f"^{self._letter}*[.,]?$")
+        return pc.if_else(is_simple, pc.ascii_lower(spaced), words)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._spellings:
+            return self._encode_in_full(words)
+        is_letters = pc.match_substring_regex(words, f"^{self._letter}+$")
+        others = self._encode_in_full(words.filter(pc.invert(is_letters)))
+        both = pa.concat_arrays([others, self._encode_letters(words.filter(is_letters))])
+        return both.take(pc.sort_indices(pc.sort_indices(is_letters)))
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        spelled = (word.translate(self._spellings) for word in words.to_pylist())
+        by_word = map(self._tokenizer.model.tokenize, spelled)
+        return pa.array(([token.id for token in own] for own in by_word), pa.list_(pa.int32()))
+
+    def _encode_in_full(self, words: pa.Array) -> pa.Array:
         ids, lengths = [], np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):
             part = words[start : start + _WORDS_PER_CALL].to_pylist()
@@ -77,7 +99,26 @@ class JsonTokenizer:
         return lists_from(np.array(ids, np.int32), bounds_of(lengths))
 
 
-def _plain(words: pa.Array) -> pa.Array:
-    """Put words of ASCII letters in lower case, with a space before a closing comma or stop."""
-    spaced = pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,")
-    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_lower(spaced), words)
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter at which the tokenizer does not cut a word.
+
+    There are none if words are not spelled letter by letter, or an added token could lie in one.
+    """
+    added = (token.content.strip(".,") for token in tokenizer.get_added_tokens_decoder().values())
+    if any(content.isalpha() or not content for content in added):
+        return {}
+    spellings = {}
+    for letter in _LETTERS:
+        parts = _model_inputs(tokenizer, f"a{letter}a")
+        if len(parts) == 1 and len(parts[0]) > 2:
+            spellings[ord(letter)] = parts[0][1:-1]
+    probe = "".join(map(chr, spellings))
+    return spellings if _model_inputs(tokenizer, probe) == [probe.translate(spellings)] else {}
+
+
+def _model_inputs(tokenizer: Tokenizer, text: str) -> list[str]:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]

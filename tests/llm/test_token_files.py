@@ -9,7 +9,7 @@ import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from sluicebox.llm.pieces import PieceModel, decode_pieces
 from sluicebox.llm.queries import PIECE_VOCABULARY, WORD_VOCABULARY, stored_tokens
@@ -86,6 +86,27 @@ def test_an_added_token_of_letters_keeps_its_case(library, tmp_path):
     assert found == [ids_of(extended, "STOP, stop.")]
 
 
+@pytest.mark.parametrize(
+    "steps",
+    [
+        {},
+        {"normalizer": normalizers.BertNormalizer()},
+        {"normalizer": normalizers.NFKD()},
+        {"pre_tokenizer": pre_tokenizers.BertPreTokenizer()},
+        {"pre_tokenizer": pre_tokenizers.Split(Regex(r"\p{L}{1,5}|\S"), "removed", invert=True)},
+    ],
+)
+def test_words_of_any_letters_get_the_ids_of_all_the_tokenizers_steps(steps, tmp_path):
+    library, path = Tokenizer.from_file(vocabulary_file(WORD_VOCABULARY)), str(tmp_path / "own")
+    for name, step in steps.items():
+        setattr(library, name, step)
+    library.save(path)
+    letters = filter(str.isalpha, map(chr, range(0x600)))
+    texts = [f"{c} Ab{c}{c}e, {c}e{c}. 1{c}% {c}\u0301 lengthened{c}" for c in letters]
+    found = JsonTokenizer(path).encode(pa.array(texts)).to_pylist()
+    assert found == [ids_of(library, text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts():
     path, text = vocabulary_file("byte_bpe_50k.json"), "two  spaces\n and a line"
     found = JsonTokenizer(path).encode(pa.array([text, None])).to_pylist()
