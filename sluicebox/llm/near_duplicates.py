@@ -139,7 +139,8 @@ def _candidates(distinct: DataFrame, max_distance: int) -> DataFrame:
     with_zero = variants.where(F.col("value") != F.col("variant")).select(signature)
     with_one = variants.where(F.col("value") == F.col("variant")).select(signature)
     both_values = F.array("variant", F.col("variant").bitwiseXOR(wildcard))
-    one_bit_apart = with_zero.join(with_one, signature).select(
+    # Spark takes exploded rows to be no larger than their source, and would broadcast them all.
+    one_bit_apart = with_zero.join(with_one.hint("merge"), signature).select(
         "mask", F.explode(both_values).alias("value"), F.xxhash64(*signature).alias("bucket")
     )
     equal = values.where(F.col("count") > 1).select(

@@ -1,9 +1,13 @@
+import re
 from itertools import cycle, islice
 from pathlib import Path
 
 import pytest
 from pyarrow import parquet
 
+from sluicebox.llm import near_duplicates
+from sluicebox.operators.joins import lookup_join
+from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, table
 
 
@@ -27,3 +31,16 @@ def corpus(request, ordinary, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp(request.param)
     parquet.write_table(odd if request.param == "odd" else odd[:0], folder / "documents.parquet")
     return folder
+
+
+@pytest.fixture
+def variant_joins(monkeypatch) -> list[str]:
+    """Collects how Spark plans to join the wildcard variants of fingerprints."""
+    planned = []
+
+    def watched(facts, lookup, *arguments):
+        planned.extend(re.findall(r"(\w+Join) .*wildcard", plan_of(lookup)))
+        return lookup_join(facts, lookup, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "lookup_join", watched)
+    return planned

@@ -46,6 +46,12 @@ def test_a_stage_takes_odd_and_repeated_rows_and_leaves_further_columns_alone(sp
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
 
 
+def test_dropping_copies_does_not_gather_fingerprint_variants_in_one_place(spark, variant_joins):
+    docs = documents(spark, [prose(50, 1), prose(50, 2), prose(50, 1)])
+    assert rows(corpus_pipeline.keep_one_of_each_group(spark, docs, ""), "doc_id") == [(0,), (1,)]
+    assert variant_joins == ["SortMergeJoin"]
+
+
 def test_without_any_label_every_text_with_a_letter_stays(spark):
     docs = documents(spark, ["word", "123", None], langs=[None] * 3)
     assert rows(corpus_pipeline.keep_identified_languages(spark, docs, ""), "text") == [("word",)]
