@@ -52,7 +52,9 @@ def with_range(rows: DataFrame, key: str, splitters: pa.Array, name: str) -> Dat
     for power in reversed(range(len(splitters).bit_length())):
         reached = F.get(table, number + (2**power - 1)) <= F.col(key)
         rows = rows.withColumn(name, number + F.when(reached, 2**power).otherwise(0))
-    return rows
+    # Spark moves no filter on the number below a generator. Moved through the search, a filter
+    # would double at every step, and end up with a copy of the table for each splitter.
+    return rows.withColumn(name, F.explode(F.array(number)))
 
 
 def _measure(ranged: DataFrame, count: int) -> np.ndarray:

@@ -1,14 +1,15 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from sluicebox.llm.queries import document_shards
 from sluicebox.llm.sharding import assign_shards, write_shards
-from sluicebox.llm.splitters import sample_ranges
-from tests.compare import assert_same_rows, records
+from sluicebox.llm.splitters import sample_ranges, with_range
+from tests.compare import assert_same_rows, plan_of, records
 from tests.llm.corpus import (
     assert_clashing_columns_untouched,
     stored_documents,
@@ -45,6 +46,13 @@ def test_no_range_is_left_overfull_however_uneven_the_sizes(spark):
     assert (ranges.sizes % 5000).max() <= 2 * ranges.sizes.sum() / 200 + 7
 
 
+def test_picking_rows_by_their_range_does_not_multiply_the_search(spark):
+    ranged = with_range(spark.range(1280), "id", pa.array(range(10, 1280, 10)), "range")
+    picked = ranged.where(F.col("range") == 5)
+    assert plan_of(picked).count("CASE WHEN") == 7
+    assert records(picked) == [{"id": key, "range": 5} for key in range(50, 60)]
+
+
 def test_a_key_with_a_third_of_the_rows_is_cut_across_shards_in_key_order(spark):
     rows = spark.range(9000).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS name",
