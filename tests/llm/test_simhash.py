@@ -129,6 +129,12 @@ def test_repeated_and_nameless_rows_are_all_grouped(spark):
     assert groups == [(None, None), (None, 7), (3, 3), (7, 7), (7, 7)]
 
 
+def test_variants_are_not_broadcast_however_small_the_fingerprints_look(spark, variant_joins):
+    groups = near_duplicate_groups(documents(spark, [prose(50, 1), prose(50, 2), prose(50, 1)]))
+    assert rows(groups, "doc_id", "component_id") == [(0, 0), (1, 1), (2, 0)]
+    assert variant_joins == ["SortMergeJoin"]
+
+
 def test_exactly_one_row_of_each_group_stays(spark, large_scale):
     long, other = prose(3000, 1), prose(50, 2)
     given = [(9, long), (4, long + " more"), (4, other), (None, other), (None, "alone"), (5, None)]
