@@ -89,7 +89,9 @@ def train_secret_model(
     return SecretModel(network, calibration, min(0.5, of_secrets[:rank].max()))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: every `Finding` in the whole text, by start and then as in `KINDS`.
 
     Each pattern's matches are taken from the left without overlap, and have probability 1. The
@@ -97,9 +99,11 @@ def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
     may overlap. A NULL or empty text has none. Nothing is shuffled. Repeated rows get equal
     findings, however long their text, and an empty table stays empty. Only an input column named
     ``secrets`` is replaced.
+
+    An ``assign`` finding is the assigned value, or with ``whole_matches`` all from its keyword on.
     """
     result = "secrets array<struct<kind: string, start: long, end: long, probability: double>>"
-    return with_computed(docs, partial(_secret_lists, model), text, result)
+    return with_computed(docs, partial(_secret_lists, model, whole_matches), text, result)
 
 
 def redact_secrets(
@@ -110,9 +114,10 @@ def redact_secrets(
     return with_computed(docs, redact, text, f"{quoted(text)} string")
 
 
-def _secret_lists(model: SecretModel, texts: pa.Array) -> list[pa.Array]:
+def _secret_lists(model: SecretModel, whole_matches: bool, texts: pa.Array) -> list[pa.Array]:
     types = [pa.string(), pa.int64(), pa.int64(), pa.float64()]
-    return [pa.array(_scan(model, texts), pa.list_(pa.struct(zip(Finding._fields, types))))]
+    found = _scan(model, texts, whole_matches)
+    return [pa.array(found, pa.list_(pa.struct(zip(Finding._fields, types))))]
 
 
 def _redacted_texts(model: SecretModel, mark: str, texts: pa.Array) -> list[pa.Array]:
@@ -122,12 +127,15 @@ def _redacted_texts(model: SecretModel, mark: str, texts: pa.Array) -> list[pa.A
     return [pc.replace_with_mask(texts, has_secret, pa.array(changed, texts.type))]
 
 
-def _scan(model: SecretModel, texts: pa.Array) -> list[list[Finding]]:
+def _scan(model: SecretModel, texts: pa.Array, whole_matches: bool = False) -> list[list[Finding]]:
     found: list[list[Finding]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         for row, text in _texts_with(pattern, texts):
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-            found[row] += [Finding(kind, at, end, 1.0) for at, end in spans if end - at >= least]
+            found[row] += [
+                Finding(kind, *match.span(0 if whole_matches else match.lastindex), 1.0)
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[match.lastindex]) >= least
+            ]
     places, passages = [], []
     for row, text in _texts_with(_MIXED, texts):
         for start, end in _candidates(text, found[row]):

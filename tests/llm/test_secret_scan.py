@@ -1,9 +1,11 @@
 """Every credential in here is made up for the tests and was never valid."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 
 from sluicebox.llm.char_cnn import CharNetwork, Passage, windows
 from sluicebox.llm.definitions import PATTERN_COUNTS
@@ -16,11 +18,13 @@ from tests.llm.corpus import (
     documents,
     prose,
     stored_documents,
+    table,
     with_clashing_columns,
 )
 
 HEX = "9f3c07e1b5a2d8460cfe71b3"
 RANDOM = "q7ZkP2xVb9LmT4wRc8NyH3dJf6Gs"
+KEYWORD = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"
 
 
 @pytest.fixture(scope="module")
@@ -113,5 +117,17 @@ def test_counts_equal_their_sql_definition_and_prose_raises_no_alarm(spark, corp
     for row in records(found):
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
         for span in filter(None, row["spans"].split(",")):
-            _, start, end = span.split(":")
-            assert int(docs[row["doc_id"]]["text"][int(start) : int(end)], 16)
+            kind, start, end = span.split(":")
+            value = docs[row["doc_id"]]["text"][int(start) : int(end)]
+            if kind == "assign":
+                value = value[re.match(KEYWORD, value).end() :]
+            assert int(value, 16)
+
+
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    texts = [f'😀 Api_Key": "{HEX}" password = tooshort', *(prose(60, n) for n in range(100))]
+    parquet.write_table(table(texts), tmp_path / "documents.parquet")
+    (row,) = records(document_secrets(spark, str(tmp_path)).where("doc_id = 0"))
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 0, 1)
+    assert row["spans"] == "assign:2:37,hex:13:37"
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:37,hex:13:37").hexdigest()
