@@ -27,11 +27,15 @@ from sluicebox.session import in_parallel, preferred_settings
 from sluicebox.sources import ddl
 from sluicebox.sources.files import Location, moved_until_done, temporary_folder
 from sluicebox.sources.landing import ingest_files, list_files
-from sluicebox.sources.scratch import scratch_folder
+from sluicebox.sources.scratch import estimated_bytes, scratch_folder
+
+# Session settings, with their defaults.
+SMALL_SCAN_BYTES = ("sluicebox.table.small_scan_bytes", str(16 * 1024 * 1024))
+MIN_FILE_ROWS = ("sluicebox.table.min_file_rows", "2000")
 
 # The folder names above the dates: whether streams see a write, and its time in microseconds.
 _STREAMED, _WRITTEN = "_streamed", "_written"
-_DIVERTED = "_diverted"
+_DIVERTED, _IN_BULK = "_diverted", "_in_bulk"
 _NO_DAY = -(2**31)
 
 
@@ -250,12 +254,30 @@ class Table:
     def merging(self, rows: DataFrame, keys: DataFrame, found: DataFrame | None = None) -> Write:
         """Plan to swap all rows of some keys for these, rewriting only the dates that hold any.
 
-        ``found`` has those dates, if they are known; otherwise the stored keys are scanned.
+        ``found`` has those dates, if they are known; otherwise the stored keys are scanned. Where
+        a date's files are large enough, its other rows are copied without a shuffle.
         """
         keys, days = keys.select(*self.spec.keys), []
         if self.written_at():
             days = self.days_of(self.matching(keys) if found is None else found)
-        return self.rewriting(days, replace_keys(self.read(days), keys, rows) if days else rows)
+        if days:
+            stored = self.mark_bulk(self.read(days))
+            rows = replace_keys(stored, keys, rows.withColumn(_IN_BULK, F.lit(False)))
+        return self.rewriting(days, rows)
+
+    def mark_bulk(self, scan: DataFrame) -> DataFrame:
+        """Mark the rows of a file scan that the tasks which read them can write as they are.
+
+        Those are the dates of which a task holds `MIN_FILE_ROWS` on average. Only dates are read
+        to learn that, and nothing if the scan is so small that shuffling it costs less.
+        """
+        if estimated_bytes(scan) < int(self.spark.conf.get(*SMALL_SCAN_BYTES)):
+            return scan
+        least = int(self.spark.conf.get(*MIN_FILE_ROWS))
+        pieces = scan.groupBy(F.expr(self._day).alias("day"), F.spark_partition_id()).count()
+        sizes = pieces.groupBy("day").agg(F.avg("count").alias("rows"))
+        (days,) = sizes.where(F.col("rows") >= least).agg(F.collect_set("day")).first()
+        return scan.withColumn(_IN_BULK, F.expr(self._on_days(days))) if days else scan
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -319,11 +341,11 @@ def _store(write: Write, draft: Location) -> None:
     if write.diverted:
         folders, target = [_DIVERTED, *folders], draft / f"{spec.name}-and-diverted"
         schema = StructType([*schema, StructField(_DIVERTED, BooleanType())])
-    for rows in write.parts:
+    for rows, rebalance in _pieces(write):
         if write.diverted:
             rows = rows.withColumn(_DIVERTED, write.diverted[0])
         rows = conform_schema(rows, schema)
-        if spec.rebalance:
+        if rebalance:
             rows = rows.hint("rebalance", *spec.partition_by)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *spec.sort_by)
@@ -334,6 +356,16 @@ def _store(write: Write, draft: Location) -> None:
                 share.rename(draft / table.spec.name)
 
 
+def _pieces(write: Write) -> Iterator[tuple[DataFrame, bool]]:
+    """The rows of a write, job by job, and whether to shuffle them into large files first."""
+    spec = write.table.spec
+    for rows in write.parts:
+        if _IN_BULK in rows.columns:
+            yield rows.where(F.col(_IN_BULK)), False
+            rows = rows.where(~F.col(_IN_BULK))
+        yield rows, spec.rebalance
+
+
 def _shares(write: Write) -> list[Write]:
     """A write as it looks from each table that it changes."""
     if not write.diverted:

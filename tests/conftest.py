@@ -6,10 +6,12 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sluicebox.operators.joins import BROADCAST_BYTES, ROWS_PER_TASK
 from sluicebox.session import ON_LOCAL_DISK, overriding, session_builder
-from sluicebox.sources.tables import Warehouse
+from sluicebox.sources.tables import MIN_FILE_ROWS, SMALL_SCAN_BYTES, Warehouse
+from tests.compare import plan_of
 from tests.dirty_extract import write_dirty_extract
 
 
@@ -81,3 +83,24 @@ def large_scale(spark):
     }
     with overriding(spark, settings):
         yield
+
+
+@pytest.fixture
+def bulk_writes(spark):
+    """Have twenty rows count as a file that is large enough to be written without a shuffle."""
+    with overriding(spark, {SMALL_SCAN_BYTES[0]: "0", MIN_FILE_ROWS[0]: "20"}):
+        yield
+
+
+@pytest.fixture
+def rebalanced_rows(monkeypatch) -> list[int]:
+    """Collects how many rows each write shuffles to size its files."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        if "REBALANCE" in plan_of(writer._df):
+            counts.append(writer._df.count())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return counts

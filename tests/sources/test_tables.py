@@ -66,6 +66,21 @@ def test_a_merge_rewrites_only_its_dates_and_leaves_a_plain_scan(table, things):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.usefixtures("bulk_writes")
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_merge_rebalances_only_new_rows_and_small_dates(
+    request, table, things, rebalanced_rows, broadcasts
+):
+    large = [(f"k{number}", day, number) for number in range(400) for day in (MONDAY, None)]
+    table.append(things(*large, ("a", TUESDAY, 1), ("b", TUESDAY, 2), (None, MONDAY, 3)))
+    if not broadcasts:
+        request.getfixturevalue("large_scale")
+    rebalanced_rows.clear()
+    merge(table, things(("k0", MONDAY, -1)), "a", None)
+    assert rebalanced_rows == [2]
+    assert rows(table.read()) == rows(things(*large[2:], ("k0", MONDAY, -1), ("b", TUESDAY, 2)))
+
+
 def test_readers_keep_the_rows_they_opened(table, things):
     table.append(things(("a", MONDAY, 1)))
     opened = table.read()
