@@ -124,6 +124,7 @@ BRONZE_CHANGES = TableSpec(
     keys=(EVENT_ID,),
     date_column="dt",
     tags={"source_format": "parquet"},
+    from_files=True,
 )
 
 BRONZE_CORRECTIONS = TableSpec(

@@ -45,7 +45,8 @@ class TableSpec:
 
     ``keys`` are what merges match on; they need not be unique. Files lie in a folder per
     ``date_column`` value and are sorted by ``sort_by``. With ``rebalance``, each write shuffles its
-    rows into few, large files.
+    rows into few, large files. If new rows come straight ``from_files``, only those of the dates
+    that would otherwise get small files are shuffled.
     """
 
     name: str
@@ -57,6 +58,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     tags: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = True
+    from_files: bool = False
 
     @property
     def partition_by(self) -> list[str]:
@@ -360,6 +362,8 @@ def _pieces(write: Write) -> Iterator[tuple[DataFrame, bool]]:
     """The rows of a write, job by job, and whether to shuffle them into large files first."""
     spec = write.table.spec
     for rows in write.parts:
+        if spec.from_files and write.days is None:
+            rows = write.table.mark_bulk(rows)
         if _IN_BULK in rows.columns:
             yield rows.where(F.col(_IN_BULK)), False
             rows = rows.where(~F.col(_IN_BULK))

@@ -117,6 +117,15 @@ def test_silver_scans_bronze_once_and_without_python(warehouse, landing):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 2
 
 
+@pytest.mark.usefixtures("bulk_writes")
+def test_bronze_shuffles_only_the_dates_with_few_rows(warehouse, landing, rebalanced_rows):
+    events = [*(event(f"{number:03}") for number in range(100)), event("stray", at(12, day=3))]
+    land(landing, events)
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    assert rebalanced_rows == [1]
+    assert ids(warehouse, BRONZE_CHANGES) == [row["_event_id"] for row in events]
+
+
 def test_a_backlog_is_one_arrival_however_bronze_slices_it(warehouse, landing):
     for day in (20, 3, 11):
         land(landing / f"day {31 - day}", [event(f"{day}", at(12, day=day))])
