@@ -13,7 +13,7 @@ from sluicebox.plans.silver.store import routing, without_corrected
 from sluicebox.sources.tables import Warehouse, Write
 from sluicebox.streaming.dedup import dedup_events, event_watermark
 from sluicebox.streaming.progress import observe_input
-from sluicebox.streaming.sinks import start_stream
+from sluicebox.streaming.sinks import blank_if_stored, start_stream
 
 
 def valid_stream(staged: DataFrame, settings: Settings) -> DataFrame:
@@ -44,7 +44,9 @@ def route_stream(
         return [routing(warehouse, without_corrected(warehouse, batch))]
 
     valid = warehouse.table(SILVER_VALID)
-    return start_stream(dedup_events(marked, [EVENT_ID]), plan, valid, "route", interval)
+    carried = [name for name in staged.columns if name != EVENT_ID]
+    needed = blank_if_stored(marked, carried, valid, "route")
+    return start_stream(dedup_events(needed, [EVENT_ID]), plan, valid, "route", interval)
 
 
 def start_silver(

@@ -1,11 +1,15 @@
 """Writing streams to tables exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox.functions.columns import quoted
 from sluicebox.session import overriding, preferred_settings
+from sluicebox.sources.files import Location
 from sluicebox.sources.scratch import temporary_steps
 from sluicebox.sources.tables import Table, Write
 
@@ -49,6 +53,25 @@ def start_stream(
         )
 
 
+def blank_if_stored(rows: DataFrame, columns: Sequence[str], target: Table, name: str) -> DataFrame:
+    """Set columns to NULL in a batch that `start_stream` stored just before the stream failed.
+
+    That batch is run again only to rebuild the stream's state, so columns which the state does not
+    depend on need not be shuffled. It is known by its time, which Spark keeps for the second run.
+    """
+    with target.warehouse.writing():
+        progress = Location(target.spark, target.checkpoint(name))
+        if not (progress / "metadata").exists():
+            return rows
+        batch_id = target.note(json.loads((progress / "metadata").read_text())["id"], -1)
+    begun, finished = (progress / log / str(batch_id) for log in ("offsets", "commits"))
+    if finished.exists() or not begun.exists():
+        return rows
+    begun_ms = json.loads(begun.read_text().splitlines()[1])["batchTimestampMs"]
+    is_new = F.unix_millis(F.current_timestamp()) != begun_ms
+    return rows.withColumns({column: F.when(is_new, F.col(quoted(column))) for column in columns})
+
+
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a running stream has taken in every file that is there now."""
     # The first wait can end on a listing that began before the last file landed.

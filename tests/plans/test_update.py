@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sluicebox.plans import update
@@ -107,6 +108,19 @@ def test_a_restart_under_other_settings_keeps_each_verdict(warehouse, deliver, c
     assert ids(warehouse, SILVER_REJECTED) == ["future", "odd"]
 
 
+def test_a_stored_batch_is_repeated_with_its_ids_alone(warehouse, deliver, monkeypatch):
+    with failing_once("silver_valid"), pytest.raises(StreamingQueryException):
+        deliver(event("a", title="First"))
+    repeated = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer: repeated.extend(writer._df.collect())
+    )
+    deliver(event("a", title="Copy"), event("b", title="Second"))
+    assert [set(row) for row in repeated] == [{"a", None}]
+    stored = rows(warehouse.table(SILVER_VALID).read(), "_event_id", "title")
+    assert stored == [("a", "First"), ("b", "Second")]
+
+
 def test_silver_scans_bronze_once_and_without_python(warehouse, landing):
     land(landing, [event("a"), event(None)])
     update.update_bronze(warehouse, str(landing), SETTINGS)
