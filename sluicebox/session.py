@@ -32,12 +32,17 @@ _PREFERRED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-#: For a warehouse on a local disk, which lists faster than a job starts and renames atomically.
-ON_LOCAL_DISK = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+# On a mounted disk, the default manager starts several processes for every file that it renames.
+_MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+}
+
+#: For a warehouse on a local disk, which lists faster than a job starts and renames atomically.
+ON_LOCAL_DISK = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    **_MOUNTED_CHECKPOINTS,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -53,13 +58,18 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def preferred_settings(spark: SparkSession) -> Iterator[None]:
-    """For a ``with`` block, fill in the settings for writes and streams that the session lacks."""
+def preferred_settings(spark: SparkSession, checkpoint: str = "") -> Iterator[None]:
+    """For a ``with`` block, fill in the settings for writes and streams that the session lacks.
+
+    ``checkpoint`` is the URI under which a stream that starts in the block keeps its state.
+    """
     tasks = str(max(8, spark.sparkContext.defaultParallelism))
     # Spark otherwise spends one task on every file that a micro-batch names.
     settings = _PREFERRED | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     if is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = tasks
+    if checkpoint.startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINTS
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     with overriding(spark, unset):
         yield

@@ -43,7 +43,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream keeps the settings that it was started under.
-    with warehouse.writing(), preferred_settings(rows.sparkSession):
+    with warehouse.writing(), preferred_settings(rows.sparkSession, target.checkpoint(name)):
         return (
             rows.writeStream.queryName(f"{name} into {target.name}")
             .foreachBatch(write_once)

@@ -69,6 +69,11 @@ def cluster_checkpoints(spark):
     with overriding(spark, ON_LOCAL_DISK):
         for key in ON_LOCAL_DISK:
             spark.conf.unset(key)
+        spark.conf.set(
+            "spark.sql.streaming.checkpointFileManagerClass",
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileContextBasedCheckpointFileManager",
+        )
         yield
 
 

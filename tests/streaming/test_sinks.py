@@ -55,3 +55,19 @@ def test_a_batch_leaves_no_intermediate_files_behind(warehouse, deliver):
     assert rows(table.read()) == [(1,), (2,)]
     assert steps and not any(file.exists() for file in steps)
     assert (warehouse.root / "drafts").children() == (warehouse.root / "switching").children() == []
+
+
+@pytest.mark.usefixtures("cluster_checkpoints")
+def test_state_on_a_mounted_disk_is_renamed_directly_by_default(spark, warehouse, deliver):
+    setting, managers = "spark.sql.streaming.checkpointFileManagerClass", []
+    table = warehouse.table(TableSpec("numbers", "silver", "", NUMBERS))
+
+    def plan(batch):
+        managers.append(batch.sparkSession.conf.get(setting, "").rpartition(".")[2])
+        return [table.adding(batch)]
+
+    start_stream(deliver(1), plan, table, "numbers").awaitTermination()
+    spark.conf.unset(setting)
+    start_stream(deliver(2), plan, table, "numbers").awaitTermination()
+    assert managers == [f"File{kind}BasedCheckpointFileManager" for kind in ("Context", "System")]
+    assert rows(table.read()) == [(1,), (2,)]
