@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import ColumnOrName, as_column
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import counted_broadcasts, lookup_join
 from sluicebox.sources.scratch import materialize
 
 BITS = 64
@@ -39,6 +39,7 @@ def as_hex(fingerprint: ColumnOrName) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
+@counted_broadcasts()
 def close_in_buckets(members: DataFrame, radius: int, limit: int = BUCKET_LIMIT) -> DataFrame:
     """Each ``fingerprint`` with the list of those ``near`` it that share a ``bucket`` with it.
 

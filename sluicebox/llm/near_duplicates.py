@@ -15,7 +15,7 @@ from sluicebox.functions.columns import spare_names
 from sluicebox.llm.hamming import BITS, bit_mask, close_in_buckets, vote
 from sluicebox.llm.workers import with_computed
 from sluicebox.operators.graphs import connected_components, least_connected
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import counted_broadcasts, lookup_join
 from sluicebox.sources.code import supply_package
 from sluicebox.sources.scratch import materialize
 
@@ -99,6 +99,7 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
+@counted_broadcasts()
 def _grouped(stored: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Add to each fingerprinted row the ``least`` value of ``name`` in its group."""
     by_value = stored.groupBy("fingerprint")
@@ -106,7 +107,7 @@ def _grouped(stored: DataFrame, name: str, max_distance: int) -> DataFrame:
     roots = linked_fingerprints(classes.select("fingerprint"), max_distance)
     # Most documents are alone in their group, and so need no entry in these lookups.
     shared = materialize(
-        classes.join(roots, "fingerprint", "left")
+        classes.join(roots.hint("merge"), "fingerprint", "left")
         .where(F.isnotnull("root") | (F.col("copies") > 1))
         .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least")
     )
@@ -116,6 +117,7 @@ def _grouped(stored: DataFrame, name: str, max_distance: int) -> DataFrame:
     return named.withColumn("least", F.coalesce("least", name))
 
 
+@counted_broadcasts()
 def _candidates(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Buckets of fingerprints such that every close pair shares one.
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import lookup_join, pair_join
+from sluicebox.operators.joins import counted_broadcasts, lookup_join, pair_join
 from sluicebox.sources.code import supply_package
 from sluicebox.sources.scratch import materialize
 
@@ -63,6 +63,7 @@ def shortest_paths(edges: DataFrame, within: Sequence[str], source: str, target:
     return known
 
 
+@counted_broadcasts()
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_IN_MEMORY) -> DataFrame:
     """Each ``node`` of a two-column edge list, with the least node it is connected to as ``root``.
 

@@ -1,6 +1,8 @@
 """Joins that stay even when a single key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,27 @@ from sluicebox.sources.scratch import estimated_bytes, materialize
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("sluicebox.join.broadcast_bytes", str(16 * 1024 * 1024))
+BROADCAST_ROWS = ("sluicebox.join.broadcast_rows", "50000")
 ROWS_PER_TASK = ("sluicebox.join.rows_per_task", "1000000")
 
 _HASH_SLOTS = 1 << 20
 
+_counting: ContextVar[bool] = ContextVar("counting", default=False)
+
+
+@contextmanager
+def counted_broadcasts() -> Iterator[None]:
+    """For a ``with`` block or a function, have `lookup_join` broadcast `BROADCAST_ROWS` at most.
+
+    This is for rows that are little more than a key. In a hash table they take ten times the room
+    of their files or more, while shuffling them costs little.
+    """
+    token = _counting.set(True)
+    try:
+        yield
+    finally:
+        _counting.reset(token)
+
 
 def lookup_join(
     facts: DataFrame,
@@ -32,6 +51,9 @@ def lookup_join(
         lookup = materialize(lookup)
     if _fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), on, how, where)
+    if _counting.get():
+        # Spark would go by the file sizes, and broadcast one side after all.
+        lookup = lookup.hint("merge")
     work = facts.groupBy(*on).agg(F.count("*"))
     return _salted_join(facts, lookup, on, how, where, work, F.spark_partition_id())
 
@@ -63,7 +85,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
+    settings = rows.sparkSession.conf
+    if estimated_bytes(rows) > int(settings.get(*BROADCAST_BYTES)):
+        return False
+    return not _counting.get() or rows.count() <= int(settings.get(*BROADCAST_ROWS))
 
 
 def _rows_per_task(rows: DataFrame) -> int:
@@ -110,6 +135,8 @@ def _salted_join(
     conditions = [spread[name] == copied[name] for name in (task, salt)]
     if where is not None:
         conditions.append(where)
+    if _counting.get():
+        copied = copied.hint("merge")
     return spread.join(copied, all_of(conditions), how).drop(salt, task)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
@@ -17,7 +18,8 @@ from sluicebox.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from sluicebox.llm.queries import near_duplicates
-from tests.compare import rows
+from sluicebox.session import overriding
+from tests.compare import plan_of, rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_untouched,
@@ -135,6 +137,25 @@ def test_variants_are_not_broadcast_however_small_the_fingerprints_look(spark, v
     assert variant_joins == ["SortMergeJoin"]
 
 
+def test_lookups_of_many_rows_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    texts = [f"{prose(600, 1)} postscript {number}" for number in range(40)]
+    with overriding(spark, {"sluicebox.join.broadcast_rows": "0"}):
+        groups = near_duplicate_groups(documents(spark, texts))
+    assert not any("BroadcastExchange" in plan for plan in [*plans, plan_of(groups)])
+    values = [shingle_fingerprint(text) for text in texts]
+    roots = least_reachable(neighbours(np.array(values, np.uint64), 3))
+    components = [roots.get(value, value) for value in values]
+    expected = [(key, components.index(root)) for key, root in enumerate(components)]
+    assert roots and rows(groups, "doc_id", "component_id") == expected
+
+
 def test_exactly_one_row_of_each_group_stays(spark, large_scale):
     long, other = prose(3000, 1), prose(50, 2)
     given = [(9, long), (4, long + " more"), (4, other), (None, other), (None, "alone"), (5, None)]
