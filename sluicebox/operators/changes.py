@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.columns import differing_fields
 from sluicebox.operators.dedup import first_per_key
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.positions import pick_by_keys
 from sluicebox.operators.sequences import in_sequence
 
 CHANGE_SEQ = "change_seq"
@@ -74,8 +74,8 @@ def without_deletes(changes: DataFrame) -> DataFrame:
 
 def replace_keys(base: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The table without any row of some keys, and with these rows."""
-    untouched = lookup_join(base, keys, keys.columns, "left_anti")
-    return untouched.unionByName(rows.select(*base.columns))
+    untouched = pick_by_keys(base, keys, "left_anti")
+    return untouched.unionByName(rows.select(*untouched.columns))
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

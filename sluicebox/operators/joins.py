@@ -47,9 +47,9 @@ def lookup_join(
     condition. The lookup is broadcast if it is known to be small, if need be after storing it to
     learn its size. Otherwise both sides are shuffled, with the hot keys of the facts salted.
     """
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), on, how, where)
     if _counting.get():
         # Spark would go by the file sizes, and broadcast one side after all.
@@ -84,7 +84,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("_rows") > _rows_per_task(rows)).drop("_rows")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are known to be few enough for `lookup_join` to broadcast them."""
     settings = rows.sparkSession.conf
     if estimated_bytes(rows) > int(settings.get(*BROADCAST_BYTES)):
         return False

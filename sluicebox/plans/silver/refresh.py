@@ -1,6 +1,7 @@
 """Rebuilding the silver tables from all of bronze."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from sluicebox.operators.dedup import (
     leading_values,
     total_order,
 )
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import counted_broadcasts, lookup_join
+from sluicebox.operators.positions import locate_keys, pick_by_bitmaps
 from sluicebox.operators.quality import accepted_rows, is_rejected
+from sluicebox.operators.shape import union_by_name
 from sluicebox.plans.schemas import (
     BRONZE_CHANGES,
     BRONZE_CORRECTIONS,
@@ -25,8 +28,8 @@ from sluicebox.plans.schemas import (
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.staging import stage
 from sluicebox.plans.silver.store import routing
-from sluicebox.sources.scratch import materialize, step_folder
-from sluicebox.sources.tables import Table, Warehouse
+from sluicebox.sources.scratch import materialize, step_folder, temporary_steps
+from sluicebox.sources.tables import Table, Warehouse, keeping_bulk
 
 #: The valid table's note of the last bronze write that its rebuild took in.
 COVERS_BRONZE_UNTIL = "covers bronze until"
@@ -71,26 +74,41 @@ def valid_columns(
     return stored.where(F.isnull(UNDECIDED)).drop(UNDECIDED)
 
 
-def rebuild_silver(warehouse: Warehouse, staged: DataFrame, bronze_until: int = 0) -> Table:
+def rebuild_silver(
+    warehouse: Warehouse, staged: DataFrame, bronze_until: int = 0, alone: DataFrame | None = None
+) -> Table:
     """Replace both silver tables with the staged rows, in one pass, and return the valid one.
 
     Both get their declared schemas anew. The silver stream loses its progress and its remembered
-    ids, and goes on with what bronze gained after ``bronze_until``.
+    ids, and goes on with what bronze gained after ``bronze_until``. ``alone`` has further staged
+    rows that share their id with no other, and so need not be compared.
     """
     kept = first_per_key_unless(staged, [EVENT_ID], _delivery_order(staged), is_rejected())
+    if alone is not None:
+        kept = union_by_name([kept, alone])
     write = routing(warehouse, kept, replacing=True)
     warehouse.commit([write], {COVERS_BRONZE_UNTIL: bronze_until})
     return warehouse.table(SILVER_VALID)
 
 
 def full_refresh(warehouse: Warehouse, settings: Settings) -> Table:
-    """Rebuild both silver tables from bronze and its corrections, after a change or lost state."""
+    """Rebuild both silver tables from bronze and its corrections, after a change or lost state.
+
+    Ids are counted first, so whole rows are compared only for repeated and corrected events.
+    """
     bronze, log = warehouse.table(BRONZE_CHANGES), warehouse.table(BRONZE_CORRECTIONS)
-    with warehouse.writing():
-        rows = bronze.read().select(*LANDING.names)
+    with warehouse.writing(), temporary_steps(warehouse.spark):
+        judge = partial(stage, settings=settings.pinned())
+        scan = bronze.read(positions=True)
+        ids = scan.select(EVENT_ID).union(log.read().select(EVENT_ID))
+        repeated = ids.groupBy(EVENT_ID).count().where(F.col("count") > 1).drop("count")
+        with counted_broadcasts():
+            contested = locate_keys(scan, materialize(repeated))
+        rows = pick_by_bitmaps(scan, contested).select(*LANDING.names)
         if log.written_at():
             rows = apply_changes(rows, log.read(), [EVENT_ID])
-        return rebuild_silver(warehouse, stage(rows, settings), bronze.written_at())
+        alone = keeping_bulk(pick_by_bitmaps(bronze.mark_bulk(scan), contested, "left_anti"), judge)
+        return rebuild_silver(warehouse, judge(rows), bronze.written_at(), alone)
 
 
 def _delivery_order(rows: DataFrame) -> list[Column]:

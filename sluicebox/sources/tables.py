@@ -8,7 +8,7 @@ Like Spark's own checkpoints, this needs storage that renames atomically, and on
 
 import json
 import time
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -21,11 +21,11 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sluicebox.functions.columns import quoted
 from sluicebox.operators.changes import replace_keys
-from sluicebox.operators.joins import lookup_join
-from sluicebox.operators.shape import conform_schema
+from sluicebox.operators.positions import AT_FILE, AT_ROW, AT_WRITE, pick_by_keys
+from sluicebox.operators.shape import conform_schema, union_by_name
 from sluicebox.session import in_parallel, preferred_settings
 from sluicebox.sources import ddl
-from sluicebox.sources.files import Location, moved_until_done, temporary_folder
+from sluicebox.sources.files import Location, escape_glob, moved_until_done, temporary_folder
 from sluicebox.sources.landing import ingest_files, list_files
 from sluicebox.sources.scratch import estimated_bytes, scratch_folder
 
@@ -215,18 +215,32 @@ class Table:
         """Where a stream into this table keeps its progress. A replacement starts a new one."""
         return (self.home / "checkpoints" / f"{stream}-{self.in_use().replaced}").path
 
-    def read(self, days: Collection[int] | None = None, after: int = 0) -> DataFrame:
-        """The rows as they stand now: all, of some `days_of`, or those stored after a time."""
-        query = f"{self._query(self.in_use())} AND {_WRITTEN} > {after}"
+    def read(
+        self, days: Collection[int] | None = None, after: int = 0, positions: bool = False
+    ) -> DataFrame:
+        """The rows as they stand now: all, of some `days_of`, or those stored after a time.
+
+        With ``positions``, each row also has the columns that say where it is stored.
+        """
+        query = f"{self._query(self.in_use(), positions)} AND {_WRITTEN} > {after}"
         return self.spark.sql(query if days is None else f"{query} AND {self._on_days(days)}")
 
-    def read_stream(self, after: int | None = None) -> DataFrame:
+    def read_stream(self, after: int | None = None, positions: bool = False) -> DataFrame:
         """Stream the rows added after a time, by default from the latest replacement on."""
         self._streamed.make_folder()
         schema = self.schema()
         files = ingest_files(self.spark, self._streamed.path, self._with_folders(schema))
         after = self.in_use().replaced - 1 if after is None else after
-        return files.where(F.col(_WRITTEN) > after).select(*map(quoted, schema.names))
+        added = files.where(F.col(_WRITTEN) > after)
+        return added.selectExpr(*self._selected(schema.names, positions))
+
+    def read_streamed(self, writes: Collection[int]) -> DataFrame:
+        """The rows of some writes as streams saw them, with positions, even if since replaced."""
+        schema = self.schema()
+        folders = (escape_glob((self._streamed / f"{_WRITTEN}={at}").path) for at in writes)
+        reader = self.spark.read.schema(self._with_folders(schema))
+        files = reader.option("basePath", self._streamed.path).parquet(*folders)
+        return files.selectExpr(*self._selected(schema.names, positions=True))
 
     def streamed_files(self) -> DataFrame:
         """The data files that streams see."""
@@ -235,7 +249,7 @@ class Table:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with one of some distinct keys, in all columns of those."""
-        return lookup_join(self.read(), keys, keys.columns, "left_semi")
+        return pick_by_keys(self.read(positions=True), keys)
 
     def days_of(self, rows: DataFrame) -> list[int]:
         """A number for each date folder that the rows belong in. The calendar bounds them."""
@@ -263,7 +277,7 @@ class Table:
         if self.written_at():
             days = self.days_of(self.matching(keys) if found is None else found)
         if days:
-            stored = self.mark_bulk(self.read(days))
+            stored = self.mark_bulk(self.read(days, positions=True))
             rows = replace_keys(stored, keys, rows.withColumn(_IN_BULK, F.lit(False)))
         return self.rewriting(days, rows)
 
@@ -309,16 +323,26 @@ class Table:
         tags = {"layer": self.spec.layer, "quality": self.spec.layer, **self.spec.tags}
         ddl.replace_view(self.spark, self.name, self._query(in_use), self.spec.comment, tags)
 
-    def _query(self, in_use: _InUse) -> str:
+    def _query(self, in_use: _InUse, positions: bool = False) -> str:
         days_by_time: dict[int, list[str]] = {in_use.replaced: []}
         for day, at in in_use.replaced_days.items():
             days_by_time.setdefault(at, []).append(day)
         cases = (f"WHEN {self._on_days(days)} THEN {at}" for at, days in days_by_time.items())
         first = f"CASE {' '.join(cases)} ELSE {in_use.replaced} END"
-        columns = ", ".join(quoted(column["name"]) for column in in_use.columns["fields"])
+        names = (column["name"] for column in in_use.columns["fields"])
+        columns = ", ".join(self._selected(names, positions))
         in_range = f"{_WRITTEN} >= {first} AND {_WRITTEN} <= {in_use.latest}"
         return f"SELECT {columns} FROM {self._dataset} WHERE {in_range}"
 
+    def _selected(self, names: Iterable[str], positions: bool) -> list[str]:
+        # A task gives its files the same name in each date's folder.
+        position = [
+            f"{_WRITTEN} AS {AT_WRITE}",
+            f"xxhash64({self._day}, _metadata.file_name) AS {AT_FILE}",
+            f"_metadata.row_index AS {AT_ROW}",
+        ]
+        return [*map(quoted, names), *(position if positions else [])]
+
     def _on_days(self, days: Collection) -> str:
         return f"{self._day} IN ({', '.join(map(str, days))})" if days else "false"
 
@@ -336,6 +360,20 @@ class Table:
         return schema
 
 
+def keeping_bulk(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put the rows from `Table.mark_bulk` through a row-by-row step, and keep their marks.
+
+    The two kinds of dates are parted first, so a write reads each once even if Spark moves no
+    filter below the step.
+    """
+    if _IN_BULK not in rows.columns:
+        return step(rows)
+    return union_by_name(
+        step(rows.where(F.col(_IN_BULK) == mark).drop(_IN_BULK)).withColumn(_IN_BULK, F.lit(mark))
+        for mark in (True, False)
+    )
+
+
 def _store(write: Write, draft: Location) -> None:
     """Write the rows into a folder for each table that gets some."""
     spec, target = write.table.spec, draft / write.table.spec.name
@@ -366,7 +404,7 @@ def _pieces(write: Write) -> Iterator[tuple[DataFrame, bool]]:
             rows = write.table.mark_bulk(rows)
         if _IN_BULK in rows.columns:
             yield rows.where(F.col(_IN_BULK)), False
-            rows = rows.where(~F.col(_IN_BULK))
+            rows = rows.where(~F.col(_IN_BULK).eqNullSafe(True))
         yield rows, spec.rebalance
 
 

@@ -29,6 +29,7 @@ from sluicebox.plans.schemas import (
 )
 from sluicebox.plans.silver.refresh import full_refresh
 from sluicebox.plans.silver.streams import start_silver
+from sluicebox.sources.files import Location
 from sluicebox.sources.tables import Warehouse
 from sluicebox.streaming.progress import ProgressLog
 from sluicebox.streaming.sinks import catch_up
@@ -140,6 +141,39 @@ def test_bronze_shuffles_only_the_dates_with_few_rows(warehouse, landing, rebala
     assert ids(warehouse, BRONZE_CHANGES) == [row["_event_id"] for row in events]
 
 
+@pytest.mark.usefixtures("bulk_writes")
+def test_a_refresh_shuffles_only_repeated_and_corrected_events(
+    warehouse, landing, snapshots, tmp_path, rebalanced_rows
+):
+    names = [f"{number:03}" for number in range(100)]
+    land(landing, [*map(event, names), event("000", at(11), title="Early"), event("x", wiki=None)])
+    entries = [correction(1, "delete", "099"), correction(2, "update", "001", title="Mended")]
+    log = land(tmp_path / "log", entries, CORRECTION_LOG).parent
+    update.update(warehouse, str(landing), str(snapshots), SETTINGS, str(log))
+    rebalanced_rows.clear()
+    valid = full_refresh(warehouse, SETTINGS)
+    assert rebalanced_rows == [2]
+    titles = ["Early", "Mended", *["Alpha"] * 97]
+    assert rows(valid.read(), "_event_id", "title") == list(zip(names, titles))
+    assert ids(warehouse, SILVER_REJECTED) == ["x"]
+
+
+def test_silver_rows_are_judged_by_the_clock_of_their_batch(warehouse, deliver):
+    deliver(event("a"), settings=replace(SETTINGS, as_of=None))
+    valid = warehouse.table(SILVER_VALID)
+    offsets = (Location(warehouse.spark, valid.checkpoint("route")) / "offsets/0").read_text()
+    begun_ms = json.loads(offsets.splitlines()[1])["batchTimestampMs"]
+    assert rows(valid.read().select(F.unix_millis("_silver_loaded_at"))) == [(begun_ms,)]
+
+
+def test_silver_takes_in_rows_that_bronze_has_since_compacted(warehouse, landing, deliver):
+    land(landing, [event("a"), event("b", at(12, day=3))])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    warehouse.table(BRONZE_CHANGES).compact(F.lit(True))
+    deliver(event("a"), event("c"))
+    assert ids(warehouse, SILVER_VALID) == ["a", "b", "c"]
+
+
 def test_a_backlog_is_one_arrival_however_bronze_slices_it(warehouse, landing):
     for day in (20, 3, 11):
         land(landing / f"day {31 - day}", [event(f"{day}", at(12, day=day))])
