@@ -158,6 +158,18 @@ def test_a_refresh_shuffles_only_repeated_and_corrected_events(
     assert ids(warehouse, SILVER_REJECTED) == ["x"]
 
 
+@pytest.mark.usefixtures("bulk_writes")
+def test_silver_shuffles_whole_rows_only_for_dates_with_few(warehouse, landing, rebalanced_rows):
+    events = [*(event(f"{number:03}") for number in range(100)), event("stray", at(12, day=3))]
+    land(landing, [*events, *events[:10], event("bad", wiki=None)])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    rebalanced_rows.clear()
+    update.update_silver(warehouse, SETTINGS)
+    assert rebalanced_rows == [1]
+    assert ids(warehouse, SILVER_VALID) == [row["_event_id"] for row in events]
+    assert ids(warehouse, SILVER_REJECTED) == ["bad"]
+
+
 def test_silver_rows_are_judged_by_the_clock_of_their_batch(warehouse, deliver):
     deliver(event("a"), settings=replace(SETTINGS, as_of=None))
     valid = warehouse.table(SILVER_VALID)
