@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import within_seconds
-from sluicebox.operators.joins import lookup_join
+from sluicebox.operators.joins import counted_broadcasts
+from sluicebox.operators.positions import pick_by_keys
 from sluicebox.plans.schemas import BRONZE_CHANGES, EVENT_ID, LOADED_AT, SILVER_VALID
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import valid_events
@@ -27,18 +28,21 @@ def recover_dropped(
     This sweep makes that good without a full refresh, for all dates or those from ``since`` on.
     Only ids are compared, so only the rows of missing events are staged and shuffled.
     """
-    delivered = warehouse.table(BRONZE_CHANGES).read()
+    delivered = warehouse.table(BRONZE_CHANGES).read(positions=True)
     # A row that the stream has yet to see would be taken for a dropped one.
     update_silver(warehouse, settings)
     if since:
         delivered = delivered.where(F.col("dt") >= since)
     valid = warehouse.table(SILVER_VALID)
     ids = delivered.select(EVENT_ID).dropna().distinct()
-    missing = without_corrected(warehouse, ids.join(valid.read(), EVENT_ID, "left_anti"))
+    # Spark takes one column of a wide table to be small, and would broadcast every stored id.
+    stored = valid.read().select(EVENT_ID).hint("merge")
+    missing = without_corrected(warehouse, materialize(ids.join(stored, EVENT_ID, "left_anti")))
     # A row from the future was quarantined, and stays so although its time may since have come.
     was_due = within_seconds(LOADED_AT, happened_at(), settings.future_tolerance_seconds)
     due = delivered.where(F.coalesce(was_due, F.lit(True)))
-    candidates = lookup_join(due, missing, [EVENT_ID], "left_semi")
+    with counted_broadcasts():
+        candidates = pick_by_keys(due, missing)
     recovered = materialize(valid_events(stage(candidates, settings)))
     valid.append(recovered)
     return recovered

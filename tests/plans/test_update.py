@@ -1,6 +1,7 @@
 """The way from landing files to the silver tables, over several runs."""
 
 import json
+import re
 import time
 from dataclasses import replace
 from datetime import date, datetime
@@ -29,11 +30,12 @@ from sluicebox.plans.schemas import (
 )
 from sluicebox.plans.silver.refresh import full_refresh
 from sluicebox.plans.silver.streams import start_silver
+from sluicebox.session import overriding
 from sluicebox.sources.files import Location
 from sluicebox.sources.tables import Warehouse
 from sluicebox.streaming.progress import ProgressLog
 from sluicebox.streaming.sinks import catch_up
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.events import SETTINGS, arrow, at, correction, event, land, staged
 from tests.faults import failing_once
 
@@ -259,6 +261,24 @@ def test_dropped_events_are_recovered_once_and_quarantined_ones_never(warehouse,
     assert ids(warehouse, SILVER_VALID) == ["a", "late", "old", "waiting"]
 
 
+def test_recovering_many_events_broadcasts_positions_and_no_ids(warehouse, deliver, monkeypatch):
+    late = [f"late {number}" for number in range(9)]
+    deliver(event("a", at(11)))
+    deliver(*(event(name, at(1)) for name in late))
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with overriding(warehouse.spark, {"sluicebox.join.broadcast_rows": "5"}):
+        recovered = recover_dropped(warehouse, SETTINGS)
+    assert rows(recovered, "_event_id") == [(name,) for name in late]
+    broadcasts = re.findall("BroadcastHashJoin .*", "".join(plans))
+    assert broadcasts and not any("_event_id" in join for join in broadcasts)
+
+
 @pytest.mark.parametrize(("strict", "kept"), [(False, ["future"]), (True, ["ordinary"])])
 def test_strict_rules_guard_the_watermark_against_a_bad_clock(warehouse, deliver, strict, kept):
     settings = replace(SETTINGS, strict=strict)
