@@ -15,6 +15,7 @@ from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import COVERS_BRONZE_UNTIL
 from sluicebox.plans.silver.staging import stage
 from sluicebox.plans.silver.store import routing, without_corrected
+from sluicebox.session import state_per_core
 from sluicebox.sources.tables import Warehouse, Write, keeping_bulk
 from sluicebox.streaming.dedup import dedup_events, event_watermark
 from sluicebox.streaming.progress import observe_input
@@ -73,7 +74,7 @@ def start_silver(
     Each batch takes all that is new. Cutting a backlog into batches by file would deliver it out
     of order, and the watermark would drop most of it.
     """
-    with warehouse.writing():
+    with warehouse.writing(), state_per_core(warehouse.spark):
         covered = warehouse.table(SILVER_VALID).note(COVERS_BRONZE_UNTIL)
         bronze = warehouse.table(BRONZE_CHANGES).read_stream(after=covered, positions=True)
         arrived = observe_input(bronze, F.lit(1), F.col("_metadata.file_modification_time"))

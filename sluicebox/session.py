@@ -8,6 +8,9 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A session setting, with its default.
+STATE_PARTITIONS = ("sluicebox.stream.state_partitions", None)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # These count only when a session is created.
@@ -63,7 +66,7 @@ def preferred_settings(spark: SparkSession, checkpoint: str = "") -> Iterator[No
 
     ``checkpoint`` is the URI under which a stream that starts in the block keeps its state.
     """
-    tasks = str(max(8, spark.sparkContext.defaultParallelism))
+    tasks = str(_tasks_at_once(spark))
     # Spark otherwise spends one task on every file that a micro-batch names.
     settings = _PREFERRED | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     if is_single_machine(spark):
@@ -75,6 +78,19 @@ def preferred_settings(spark: SparkSession, checkpoint: str = "") -> Iterator[No
         yield
 
 
+@contextmanager
+def state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give a new stream that starts in a ``with`` block `STATE_PARTITIONS`, by default one a core.
+
+    Every partition is a store that each batch opens and commits, however few rows it has. The
+    session's shuffle partitions are sized for whole rows, and are too many for a stream of keys.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    default = min(int(spark.conf.get(setting)), _tasks_at_once(spark))
+    with overriding(spark, {setting: spark.conf.get(*STATE_PARTITIONS) or str(default)}):
+        yield
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
@@ -102,3 +118,7 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable]) -> list:
             for step in steps
         ]
     return [step.result() for step in running]
+
+
+def _tasks_at_once(spark: SparkSession) -> int:
+    return max(8, spark.sparkContext.defaultParallelism)

@@ -376,6 +376,20 @@ def test_a_live_update_follows_the_landing_folder_with_bounded_state(warehouse,
     assert max(rows(batches, "remembered_ids")) == (2,)
 
 
+@pytest.mark.parametrize("chosen", [{}, {"sluicebox.stream.state_partitions": "3"}])
+def test_silver_keeps_a_state_store_per_core_unless_told(spark, warehouse, landing, chosen):
+    land(landing, [event("a"), event("a")])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(3 * cores), **chosen}):
+        query = start_silver(warehouse, SETTINGS)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    stores = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert stores == {3 if chosen else cores}
+    assert ids(warehouse, SILVER_VALID) == ["a"]
+
+
 def test_a_live_update_takes_everything_through_to_gold(warehouse, landing, snapshots, tmp_path):
     log = tmp_path / "log"
     log.mkdir()
