@@ -5,6 +5,7 @@ import re
 import time
 from dataclasses import replace
 from datetime import date, datetime
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,9 +14,11 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sluicebox.operators.joins import BROADCAST_BYTES
 from sluicebox.plans import update
 from sluicebox.plans.bronze.ingest import add_columns, start_ingest
 from sluicebox.plans.bronze.wiki_list import UNUSABLE_LINES, refresh_snapshot
+from sluicebox.plans.corrections.purge import purge_duplicates
 from sluicebox.plans.corrections.recover import recover_dropped
 from sluicebox.plans.live.tables import HOURLY_ACTIVITY
 from sluicebox.plans.live.update import read_live_table
@@ -279,6 +282,24 @@ def test_recovering_many_events_broadcasts_positions_and_no_ids(warehouse, deliv
     assert broadcasts and not any("_event_id" in join for join in broadcasts)
 
 
+def test_purging_too_many_ids_to_broadcast_shuffles_no_other_rows(spark, warehouse, monkeypatch):
+    repeated = sorted(uuid4().hex for _ in range(2000))
+    warehouse.table(SILVER_VALID).append(staged(spark, [*map(event, repeated * 2), event("once")]))
+    joins, write, explaining = [], DataFrameWriter.parquet, Lock()
+
+    def watched(writer, path):
+        with explaining:
+            joins.extend(re.findall(r"(\w+Join) .*LeftAnti", plan_of(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    limits = {BROADCAST_BYTES[0]: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, limits):
+        assert rows(purge_duplicates(warehouse)) == [(name, 1) for name in repeated]
+    assert set(joins) == {"BroadcastHashJoin"}
+    assert ids(warehouse, SILVER_VALID) == [*repeated, "once"]
+
+
 @pytest.mark.parametrize(("strict", "kept"), [(False, ["future"]), (True, ["ordinary"])])
 def test_strict_rules_guard_the_watermark_against_a_bad_clock(warehouse, deliver, strict, kept):
     settings = replace(SETTINGS, strict=strict)
