@@ -15,12 +15,13 @@ from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.refresh import COVERS_BRONZE_UNTIL
 from sluicebox.plans.silver.staging import stage
 from sluicebox.plans.silver.store import routing, without_corrected
-from sluicebox.session import state_per_core
+from sluicebox.session import short_lived_state, state_per_core
 from sluicebox.sources.tables import Warehouse, Write, keeping_bulk
 from sluicebox.streaming.dedup import dedup_events, event_watermark
 from sluicebox.streaming.progress import observe_input
 from sluicebox.streaming.sinks import blank_if_stored, start_stream
 
+_STREAM = "route"
 _JUDGED_AT = "_silver_loaded_at"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -62,8 +63,8 @@ def route_stream(
         judged = _fetched(warehouse, passed, settings) if by_position else passed
         return [valid.adding() if judged is None else routing(warehouse, judged)]
 
-    needed = blank_if_stored(marked, carried, valid, "route")
-    return start_stream(dedup_events(needed, [EVENT_ID]), plan, valid, "route", interval)
+    needed = blank_if_stored(marked, carried, valid, _STREAM)
+    return start_stream(dedup_events(needed, [EVENT_ID]), plan, valid, _STREAM, interval)
 
 
 def start_silver(
@@ -74,13 +75,19 @@ def start_silver(
     Each batch takes all that is new. Cutting a backlog into batches by file would deliver it out
     of order, and the watermark would drop most of it.
     """
-    with warehouse.writing(), state_per_core(warehouse.spark):
+    spark = warehouse.spark
+    with warehouse.writing(), state_per_core(spark), short_lived_state(spark):
         covered = warehouse.table(SILVER_VALID).note(COVERS_BRONZE_UNTIL)
         bronze = warehouse.table(BRONZE_CHANGES).read_stream(after=covered, positions=True)
         arrived = observe_input(bronze, F.lit(1), F.col("_metadata.file_modification_time"))
         return route_stream(warehouse, stage(arrived, settings, POSITION), settings, interval)
 
 
+def silver_checkpoint(warehouse: Warehouse) -> str:
+    """Where the stream into the silver tables keeps its progress and its remembered ids."""
+    return warehouse.table(SILVER_VALID).checkpoint(_STREAM)
+
+
 def _fetched(warehouse: Warehouse, passed: DataFrame, settings: Settings) -> DataFrame | None:
     """The whole staged rows at a batch's positions in bronze, or None if the batch is empty.
 

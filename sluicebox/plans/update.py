@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.shape import union_by_name
 from sluicebox.plans.bronze.ingest import start_ingest
@@ -20,7 +21,7 @@ from sluicebox.plans.schemas import (
     SILVER_VALID,
 )
 from sluicebox.plans.settings import Settings
-from sluicebox.plans.silver.streams import start_silver
+from sluicebox.plans.silver.streams import silver_checkpoint, start_silver
 from sluicebox.session import in_parallel
 from sluicebox.sources.landing import list_files
 from sluicebox.sources.tables import Warehouse
@@ -50,12 +51,12 @@ def update(
 
 def update_bronze(warehouse: Warehouse, landing: str, settings: Settings) -> None:
     """Append the landing files that no earlier run took to the bronze table."""
-    ProgressLog(warehouse, "bronze", start_ingest(warehouse, landing, settings)).record_until_done()
+    _log_of(warehouse, "bronze", start_ingest(warehouse, landing, settings)).record_until_done()
 
 
 def update_silver(warehouse: Warehouse, settings: Settings) -> None:
     """Route new bronze rows to the silver tables, as one arrival under one watermark."""
-    ProgressLog(warehouse, "silver", start_silver(warehouse, settings)).record_until_done()
+    _log_of(warehouse, "silver", start_silver(warehouse, settings)).record_until_done()
 
 
 class LiveUpdate:
@@ -95,7 +96,7 @@ class LiveUpdate:
     def __enter__(self) -> "LiveUpdate":
         try:
             for stream, start in self._starters.items():
-                self._logs.append(ProgressLog(self._warehouse, stream, start()))
+                self._logs.append(_log_of(self._warehouse, stream, start()))
         except BaseException:
             self.__exit__()
             raise
@@ -170,5 +171,10 @@ def stream_metrics(warehouse: Warehouse, landing: str) -> DataFrame:
     return batch_metrics(read_progress(warehouse).where(F.col("stream").isin(*sources)), sources)
 
 
+def _log_of(warehouse: Warehouse, stream: str, query: StreamingQuery) -> ProgressLog:
+    checkpoint = silver_checkpoint(warehouse) if stream == "silver" else None
+    return ProgressLog(warehouse, stream, query, checkpoint)
+
+
 def _silver_progress(warehouse: Warehouse) -> DataFrame:
     return read_progress(warehouse).where(F.col("stream") == "silver")

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 STATE_PARTITIONS = ("sluicebox.stream.state_partitions", None)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 
 # These count only when a session is created.
 _AT_STARTUP = {
@@ -73,8 +74,19 @@ def preferred_settings(spark: SparkSession, checkpoint: str = "") -> Iterator[No
         settings["spark.sql.shuffle.partitions"] = tasks
     if checkpoint.startswith("file:"):
         settings |= _MOUNTED_CHECKPOINTS
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    with overriding(spark, unset):
+    with overriding(spark, _unset(spark, settings)):
+        yield
+
+
+@contextmanager
+def short_lived_state(spark: SparkSession) -> Iterator[None]:
+    """Suit a stream that starts in a ``with`` block to keys that it stores once and soon forgets.
+
+    Spark's total of state rows costs a further lookup for each key that comes or goes, so it is
+    turned off. A `ProgressLog` that is given the stream's checkpoint keeps the total instead.
+    """
+    settings = {f"{_ROCKSDB}.trackTotalNumberOfRows": "false"}
+    with overriding(spark, _unset(spark, settings)):
         yield
 
 
@@ -120,5 +132,9 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable]) -> list:
     return [step.result() for step in running]
 
 
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def _tasks_at_once(spark: SparkSession) -> int:
     return max(8, spark.sparkContext.defaultParallelism)

@@ -32,6 +32,7 @@ from sluicebox.sources.scratch import estimated_bytes, scratch_folder
 # Session settings, with their defaults.
 SMALL_SCAN_BYTES = ("sluicebox.table.small_scan_bytes", str(16 * 1024 * 1024))
 MIN_FILE_ROWS = ("sluicebox.table.min_file_rows", "2000")
+ROW_GROUP_BYTES = ("sluicebox.table.row_group_bytes", str(8 * 1024 * 1024))
 
 # The folder names above the dates: whether streams see a write, and its time in microseconds.
 _STREAMED, _WRITTEN = "_streamed", "_written"
@@ -377,7 +378,7 @@ def keeping_bulk(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Dat
 def _store(write: Write, draft: Location) -> None:
     """Write the rows into a folder for each table that gets some."""
     spec, target = write.table.spec, draft / write.table.spec.name
-    folders, schema = spec.partition_by, write.schema
+    spark, folders, schema = write.table.spark, spec.partition_by, write.schema
     if write.diverted:
         folders, target = [_DIVERTED, *folders], draft / f"{spec.name}-and-diverted"
         schema = StructType([*schema, StructField(_DIVERTED, BooleanType())])
@@ -389,7 +390,9 @@ def _store(write: Write, draft: Location) -> None:
             rows = rows.hint("rebalance", *spec.partition_by)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *spec.sort_by)
-        rows.write.mode("append").partitionBy(*folders).parquet(target.path)
+        # A scan cannot split a row group, so with one per file most of its tasks would be idle.
+        writer = rows.write.option("parquet.block.size", spark.conf.get(*ROW_GROUP_BYTES))
+        writer.mode("append").partitionBy(*folders).parquet(target.path)
     if write.diverted:
         for flag, table in (("false", write.table), ("true", write.diverted[1])):
             if (share := target / f"{_DIVERTED}={flag}").exists():

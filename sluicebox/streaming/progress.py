@@ -2,6 +2,7 @@
 
 import json
 import time
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _ENTRY = """
 
 _NO_WATERMARK = "1970-01-01T00:00:00.000Z"
 
+# A stage that is computed again reports its keys again, so a running total is checked this often.
+_RECOUNT_BATCHES = 100
+
 
 def observe_input(stream: DataFrame, rows: Column, file_time: Column) -> DataFrame:
     """Have each batch report how many rows it took and when their files were written."""
@@ -39,10 +43,22 @@ def read_progress(warehouse: Warehouse) -> DataFrame:
 
 
 class ProgressLog:
-    """Saves the progress of one run of a stream in its warehouse, as small JSON files."""
-
-    def __init__(self, warehouse: Warehouse, stream: str, query: StreamingQuery):
+    """Saves the progress of one run of a stream in its warehouse, as small JSON files.
+
+    Given the stream's ``checkpoint``, it keeps its own total of the remembered keys, as a stream
+    with `short_lived_state` needs.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        stream: str,
+        query: StreamingQuery,
+        checkpoint: str | None = None,
+    ):
         self.query = query
+        self._spark, self._checkpoint = warehouse.spark, checkpoint
+        self._keys, self._counted_batch = 0, -1
         self._header = {"stream": stream, "query_id": str(query.id), "run_id": str(query.runId)}
         self._folder = warehouse.root / "stream-progress" / str(query.id)
         self._last_batch: int | None = None
@@ -51,17 +67,20 @@ class ProgressLog:
         """Save the batches finished since the last call. A run without any is noted too."""
         after = -1 if self._last_batch is None else self._last_batch
         reports = [json.loads(progress.json) for progress in self.query.recentProgress]
-        entries = [
-            self._entry(report)
+        finished = [
+            report
             for report in reports
             if "addBatch" in report["durationMs"] and report["batchId"] > after
         ]
+        totals = self._key_totals(finished, after)
+        entries = list(map(self._entry, finished, totals))
         if entries or self._last_batch is None:
             now = time.time_ns()
             header = self._header | {"recorded_ms": now // 1_000_000}
             lines = [json.dumps(header | entry) for entry in entries or [{}]]
             (self._folder / f"{now}.json").write_text("\n".join(lines))
             self._last_batch = entries[-1]["batch_id"] if entries else after
+            self._keys = totals[-1] if totals else self._keys
 
     def record_until_done(self, poll_seconds: int = 60) -> None:
         """Wait for the run to end, and raise its error if it failed."""
@@ -71,16 +90,26 @@ class ProgressLog:
         finally:
             self.record()
 
-    def _entry(self, report: dict) -> dict:
+    def _key_totals(self, reports: list[dict], after: int) -> list[int]:
+        """How many keys the stream's last stateful operator held after each of these batches."""
+        states = [(report["stateOperators"] or [{}])[0] for report in reports]
+        if not (self._checkpoint and reports):
+            return [state.get("numRowsTotal", 0) for state in states]
+        gains = [state["numRowsUpdated"] - state["numRowsRemoved"] for state in states]
+        first, last, before = reports[0]["batchId"], reports[-1]["batchId"], self._keys
+        if first != after + 1 or last - self._counted_batch >= _RECOUNT_BATCHES:
+            stored = self._spark.read.load(self._checkpoint, "statestore", batchId=last)
+            before, self._counted_batch = stored.count() - sum(gains), last
+        return [before + gained for gained in accumulate(gains)]
+
+    def _entry(self, report: dict, keys: int) -> dict:
         """One of Spark's progress reports as a flat entry."""
         entry = {}
         for observed in report.get("observedMetrics", {}).values():
             entry |= observed
         watermark = report.get("eventTime", {}).get("watermark", _NO_WATERMARK)
         # The last operator has a row per id, and until there is a watermark also the exempt rows.
-        remembered = entry.get("written_rows", 0)
-        if watermark != _NO_WATERMARK:
-            remembered = report["stateOperators"][0]["numRowsTotal"]
+        remembered = entry.get("written_rows", 0) if watermark == _NO_WATERMARK else keys
 
         def total(figure: str) -> int:
             return sum(state[figure] for state in report["stateOperators"])

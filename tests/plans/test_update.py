@@ -411,6 +411,29 @@ def test_silver_keeps_a_state_store_per_core_unless_told(spark, warehouse, landi
     assert ids(warehouse, SILVER_VALID) == ["a"]
 
 
+def test_silver_looks_an_id_up_once_in_each_state_store(warehouse, landing):
+    land(landing, [*(event(f"{n}", at(1)) for n in range(50)), event("last", at(12))])
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    query = start_silver(warehouse, SETTINGS)
+    query.awaitTermination()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) == 2 * 50
+    # No id is repeated, so only a lookup just before its removal could find one.
+    assert sum(state.customMetrics["rocksdbTotalBytesRead"] for state in states) == 0
+
+
+def test_remembered_ids_are_right_after_a_run_that_left_no_record(warehouse, landing):
+    def arrive(*events):
+        land(landing, list(events))
+        update.update_bronze(warehouse, str(landing), SETTINGS)
+
+    arrive(event("forgotten", at(1)), event("a"), event("b"), event("b"), event(None))
+    start_silver(warehouse, SETTINGS).awaitTermination()
+    arrive(event("a"), event("c", at(13)))
+    update.update_silver(warehouse, SETTINGS)
+    assert rows(update.silver_health(warehouse), "written_rows", "remembered_ids") == [(1, 3)]
+
+
 def test_a_live_update_takes_everything_through_to_gold(warehouse, landing, snapshots, tmp_path):
     log = tmp_path / "log"
     log.mkdir()

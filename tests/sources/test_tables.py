@@ -7,6 +7,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from sluicebox.plans.schemas import DATE, INT, TEXT, declare
+from sluicebox.session import overriding
 from sluicebox.sources.tables import TableSpec, Warehouse
 from sluicebox.streaming.sinks import resume_incremental
 from tests.compare import plan_of, rows
@@ -180,6 +181,15 @@ def test_compacting_some_dates_keeps_the_rows_and_leaves_other_files_alone(table
     assert all(f"day={MONDAY}" in file for file in new_files | unread)
 
 
+def test_a_large_file_is_shared_among_the_tasks_that_read_it(spark, table):
+    columns = ("md5(string(id)) AS key", f"date'{MONDAY}' AS day", "int(id) AS value")
+    sizes = {"sluicebox.table.row_group_bytes": "65536", "spark.sql.files.maxPartitionBytes": "64k"}
+    with overriding(spark, sizes):
+        table.append(spark.range(20_000, numPartitions=1).selectExpr(*columns))
+        assert len(table.read().inputFiles()) == 1
+        assert table.read().select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_a_database_cannot_describe_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="describes"):
         Warehouse(spark, str(tmp_path / "another"), warehouse.database)
