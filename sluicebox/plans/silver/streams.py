@@ -76,7 +76,7 @@ def start_silver(
     of order, and the watermark would drop most of it.
     """
     spark = warehouse.spark
-    with warehouse.writing(), state_per_core(spark), short_lived_state(spark):
+    with warehouse.writing(), state_per_core(spark), short_lived_state(spark, bool(interval)):
         covered = warehouse.table(SILVER_VALID).note(COVERS_BRONZE_UNTIL)
         bronze = warehouse.table(BRONZE_CHANGES).read_stream(after=covered, positions=True)
         arrived = observe_input(bronze, F.lit(1), F.col("_metadata.file_modification_time"))

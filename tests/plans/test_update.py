@@ -5,6 +5,7 @@ import re
 import time
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
@@ -434,6 +435,23 @@ def test_remembered_ids_are_right_after_a_run_that_left_no_record(warehouse, lan
     assert rows(update.silver_health(warehouse), "written_rows", "remembered_ids") == [(1, 3)]
 
 
+def test_a_scheduled_run_leaves_no_changes_to_replay_and_shares_its_state(warehouse, landing):
+    def scheduled(*events):
+        land(landing, list(events))
+        update.update_bronze(warehouse, str(landing), SETTINGS)
+        update.update_silver(warehouse, SETTINGS)
+
+    scheduled(event("a"))
+    checkpoint = Path(warehouse.table(SILVER_VALID).checkpoint("route").removeprefix("file:"))
+    assert list(checkpoint.rglob("*.zip")) and not list(checkpoint.rglob("*.changelog"))
+    with update.LiveUpdate(warehouse, str(landing), SETTINGS, "100 milliseconds") as live:
+        land(landing, [event("a"), event("b")])
+        live.catch_up()
+    scheduled(event("a"), event("b"), event("c"))
+    assert ids(warehouse, SILVER_VALID) == ["a", "b", "c"]
+    assert rows(update.silver_health(warehouse), "remembered_ids") == [(1,), (2,), (3,)]
+
+
 def test_a_live_update_takes_everything_through_to_gold(warehouse, landing, snapshots, tmp_path):
     log = tmp_path / "log"
     log.mkdir()
