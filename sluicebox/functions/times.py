@@ -47,7 +47,11 @@ def parse_iso(text: ColumnOrName) -> Column:
         .when(text.rlike(f"^{_TO_MINUTE}$"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(f"^{_DATE}$"), F.concat(text, F.lit("T00:00:00Z")))
     )
-    return zoned.try_cast("timestamp")
+    # Spark looks a zone up anew for every row, so the usual times in UTC are read without theirs.
+    bare = F.rtrim(F.substring_index(text, "+", 1), F.lit("Z")).try_cast("timestamp_ntz")
+    seconds = (bare - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")
+    is_utc = text.rlike(rf"^{_TO_SECOND}(?:Z|\+00:00)\z")
+    return F.when(is_utc, F.timestamp_seconds(seconds)).otherwise(zoned.try_cast("timestamp"))
 
 
 def from_epoch(seconds: ColumnOrName, limits: tuple[int, int] = CALENDAR_EPOCHS) -> Column:

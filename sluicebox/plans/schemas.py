@@ -116,6 +116,12 @@ JUDGED_EVENT = declare(
     required={"_is_late_arrival", "_silver_loaded_at", "_dq_failure_reasons"},
 )
 
+# What nearly every event has a value of its own for.
+_PER_EVENT = ("id", EVENT_ID, "_ingested_at", "_extra_fields")
+_PER_EVENT_META = ("request_id", "id", "dt", "offset")
+_PER_LANDED_EVENT = (*_PER_EVENT, *(f"meta.{name}" for name in _PER_EVENT_META))
+_PER_FLAT_EVENT = (*_PER_EVENT, *(f"meta_{name}" for name in _PER_EVENT_META))
+
 BRONZE_CHANGES = TableSpec(
     "bronze_changes",
     "bronze",
@@ -125,6 +131,7 @@ BRONZE_CHANGES = TableSpec(
     date_column="dt",
     tags={"source_format": "parquet"},
     from_files=True,
+    seldom_repeated=_PER_LANDED_EVENT,
 )
 
 BRONZE_CORRECTIONS = TableSpec(
@@ -152,6 +159,7 @@ SILVER_VALID = TableSpec(
     keys=(EVENT_ID,),
     date_column="dt",
     sort_by=("wiki",),
+    seldom_repeated=_PER_FLAT_EVENT,
 )
 
 SILVER_REJECTED = TableSpec(
@@ -163,6 +171,7 @@ SILVER_REJECTED = TableSpec(
     date_column="dt",
     sort_by=("wiki",),
     tags={"subtype": "rejected"},
+    seldom_repeated=_PER_FLAT_EVENT,
 )
 
 VALID_CHANGES = TableSpec(

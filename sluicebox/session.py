@@ -28,7 +28,8 @@ _PREFERRED = {
     # Ids and other text take about a third less room than under the default codec.
     "spark.sql.parquet.compression.codec": "zstd",
     # A task sorts what it has read before writing it, and in memory the rows are many times larger.
-    "spark.sql.files.maxPartitionBytes": "64m",
+    # Small pieces also keep all cores busy when a filter leaves rows in only some of the files.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Each date gets its own file anyway, so even a small write is faster spread over many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Hours of event ids do not fit on the heap.

@@ -47,7 +47,8 @@ class TableSpec:
     ``keys`` are what merges match on; they need not be unique. Files lie in a folder per
     ``date_column`` value and are sorted by ``sort_by``. With ``rebalance``, each write shuffles its
     rows into few, large files. If new rows come straight ``from_files``, only those of the dates
-    that would otherwise get small files are shuffled.
+    that would otherwise get small files are shuffled. ``seldom_repeated`` names the columns, or
+    ``struct.field``, for which a dictionary would not pay.
     """
 
     name: str
@@ -60,12 +61,18 @@ class TableSpec:
     tags: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = True
     from_files: bool = False
+    seldom_repeated: tuple[str, ...] = ()
 
     @property
     def partition_by(self) -> list[str]:
         """The columns that name the folders within a write."""
         return [self.date_column] if self.date_column else []
 
+    @property
+    def encodings(self) -> dict[str, str]:
+        """Writer options that spare Parquet building dictionaries only to give them up."""
+        return {f"parquet.enable.dictionary#{name}": "false" for name in self.seldom_repeated}
+
 
 @dataclass(frozen=True)
 class Write:
@@ -392,7 +399,7 @@ def _store(write: Write, draft: Location) -> None:
             rows = rows.sortWithinPartitions(*folders, *spec.sort_by)
         # A scan cannot split a row group, so with one per file most of its tasks would be idle.
         writer = rows.write.option("parquet.block.size", spark.conf.get(*ROW_GROUP_BYTES))
-        writer.mode("append").partitionBy(*folders).parquet(target.path)
+        writer.options(**spec.encodings).mode("append").partitionBy(*folders).parquet(target.path)
     if write.diverted:
         for flag, table in (("false", write.table), ("true", write.diverted[1])):
             if (share := target / f"{_DIVERTED}={flag}").exists():

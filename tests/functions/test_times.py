@@ -1,5 +1,7 @@
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from sluicebox.functions.times import (
     HOUR,
     from_epoch,
@@ -26,6 +28,17 @@ def test_iso_text_is_read_in_utc(spark):
     assert evaluate(spark, parse_iso, cases) == cases
 
 
+def test_a_zero_offset_gives_the_same_instant_however_it_is_written(spark):
+    days = ["0000-01-01", "1582-10-10", "1969-12-31", "2023-02-29", "2024-03-10", "9999-12-31"]
+    times = ["T02:30:00", " 23:59:59.9", "T23:59:59.999999999", "T23:59:60", "T24:00:00"]
+    stems, zones = [day + time for day in days for time in times], ["Z", "+00:00", "Z ", "-0000"]
+    texts = [stem + zone for stem in stems for zone in zones]
+    micros = evaluate(spark, lambda text: F.unix_micros(parse_iso(text)), texts)
+    assert all(len({micros[stem + zone] for zone in zones}) == 1 for stem in stems)
+    assert micros["1969-12-31 23:59:59.9Z"] == -100_000
+    assert micros["9999-12-31T23:59:59.999999999Z"] == 253_402_300_799_999_999
+
+
 def test_unreadable_times_are_null(spark):
     texts = ["", "pending", "now", "12:30:00", "2024", "1706616000", "2024-02-30T00:00:00Z", None]
     assert set(evaluate(spark, parse_iso, texts).values()) == {None}

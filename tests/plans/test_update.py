@@ -7,10 +7,12 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from threading import Lock
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -423,6 +425,18 @@ def test_silver_looks_an_id_up_once_in_each_state_store(warehouse, landing):
     assert sum(state.customMetrics["rocksdbTotalBytesRead"] for state in states) == 0
 
 
+def test_no_dictionary_is_built_for_event_ids(warehouse, landing):
+    # Copies would make Parquet keep a dictionary, so its absence shows that none was tried.
+    land(landing, [event("a", title=None)] * 200)
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    update.update_silver(warehouse, SETTINGS)
+    for spec in (BRONZE_CHANGES, SILVER_REJECTED):
+        (file,) = warehouse.table(spec).read().inputFiles()
+        group = parquet.read_metadata(urlparse(file).path).row_group(0).to_dict()
+        coded = {c["path_in_schema"] for c in group["columns"] if c["has_dictionary_page"]}
+        assert "wiki" in coded and not coded & {"_event_id", "meta.dt", "meta_dt"}
+
+
 def test_remembered_ids_are_right_after_a_run_that_left_no_record(warehouse, landing):
     def arrive(*events):
         land(landing, list(events))
