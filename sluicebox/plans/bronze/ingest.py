@@ -12,6 +12,7 @@ from sluicebox.operators.drift import RESCUED, promote_rescued, rescue_drift
 from sluicebox.operators.shape import stamp_load_time, union_by_name
 from sluicebox.plans.schemas import BRONZE_CHANGES, LOADED_AT
 from sluicebox.plans.settings import Settings
+from sluicebox.session import packing_small_files
 from sluicebox.sources.landing import discover_files, read_by_schema
 from sluicebox.sources.tables import Table, Warehouse, Write
 from sluicebox.streaming.progress import observe_input
@@ -53,7 +54,8 @@ def start_ingest(
 
     files = discover_files(warehouse.spark, landing)
     observed = observe_input(files, F.col("rows"), F.col("modificationTime"))
-    return start_stream(observed, plan, bronze, "ingest", interval)
+    with warehouse.writing(), packing_small_files(warehouse.spark):
+        return start_stream(observed, plan, bronze, "ingest", interval)
 
 
 def add_columns(warehouse: Warehouse, fields: Sequence[StructField]) -> Table:

@@ -22,7 +22,7 @@ from sluicebox.plans.schemas import (
 )
 from sluicebox.plans.settings import Settings
 from sluicebox.plans.silver.streams import silver_checkpoint, start_silver
-from sluicebox.session import in_parallel
+from sluicebox.session import in_parallel, listing_per_core
 from sluicebox.sources.landing import list_files
 from sluicebox.sources.tables import Warehouse
 from sluicebox.streaming.health import batch_accounts, batch_metrics, watermark_lag
@@ -42,16 +42,18 @@ def update(
         partial(update_bronze, warehouse, landing, settings),
         partial(refresh_snapshot, warehouse, snapshots, settings),
     ]
-    in_parallel(warehouse.spark, steps)
-    # Corrections go first, so that rows which they override are never written to silver.
-    if corrections:
-        start_corrections(warehouse, corrections, settings).awaitTermination()
-    update_silver(warehouse, settings)
+    with listing_per_core(warehouse.spark):
+        in_parallel(warehouse.spark, steps)
+        # Corrections go first, so that rows which they override are never written to silver.
+        if corrections:
+            start_corrections(warehouse, corrections, settings).awaitTermination()
+        update_silver(warehouse, settings)
 
 
 def update_bronze(warehouse: Warehouse, landing: str, settings: Settings) -> None:
     """Append the landing files that no earlier run took to the bronze table."""
-    _log_of(warehouse, "bronze", start_ingest(warehouse, landing, settings)).record_until_done()
+    with listing_per_core(warehouse.spark):
+        _log_of(warehouse, "bronze", start_ingest(warehouse, landing, settings)).record_until_done()
 
 
 def update_silver(warehouse: Warehouse, settings: Settings) -> None:

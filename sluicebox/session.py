@@ -68,14 +68,35 @@ def preferred_settings(spark: SparkSession, checkpoint: str = "") -> Iterator[No
 
     ``checkpoint`` is the URI under which a stream that starts in the block keeps its state.
     """
-    tasks = str(_tasks_at_once(spark))
-    # Spark otherwise spends one task on every file that a micro-batch names.
-    settings = _PREFERRED | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    settings = dict(_PREFERRED)
     if is_single_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = tasks
+        settings["spark.sql.shuffle.partitions"] = str(_tasks_at_once(spark))
     if checkpoint.startswith("file:"):
         settings |= _MOUNTED_CHECKPOINTS
-    with overriding(spark, _unset(spark, settings)):
+    with overriding(spark, _unset(spark, settings)), listing_per_core(spark):
+        yield
+
+
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """For a ``with`` block, look up the files that a micro-batch names in one task per core.
+
+    Spark otherwise spends a task on each. A file stream goes by the setting that the session has
+    when the batch runs, so the block must last as long as the stream.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with overriding(spark, _unset(spark, {setting: str(_tasks_at_once(spark))})):
+        yield
+
+
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts in a ``with`` block fill its tasks by the real sizes of files.
+
+    Spark otherwise adds 4 MB to each. A task then gets a handful of small files, with so few rows
+    of any date that they have to be shuffled before they are written.
+    """
+    with overriding(spark, _unset(spark, {"spark.sql.files.openCostInBytes": "64k"})):
         yield
 
 

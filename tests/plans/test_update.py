@@ -149,6 +149,37 @@ def test_bronze_shuffles_only_the_dates_with_few_rows(warehouse, landing, rebala
     assert ids(warehouse, BRONZE_CHANGES) == [row["_event_id"] for row in events]
 
 
+@pytest.mark.usefixtures("bulk_writes")
+def test_bronze_does_not_shuffle_a_large_date_that_lands_in_small_files(
+    warehouse, landing, rebalanced_rows
+):
+    events = [event(f"{number:03}") for number in range(120)]
+    for start in range(0, len(events), 2):
+        land(landing, events[start : start + 2])
+    with overriding(warehouse.spark, {"spark.sql.files.minPartitionNum": "2"}):
+        update.update_bronze(warehouse, str(landing), SETTINGS)
+    assert rebalanced_rows == [0]
+    assert ids(warehouse, BRONZE_CHANGES) == [row["_event_id"] for row in events]
+
+
+def test_bronze_does_not_spend_a_task_on_every_landed_file(spark, warehouse, landing, monkeypatch):
+    files, runs, record = 300, [], ProgressLog.record_until_done
+    for number in range(files):
+        land(landing, [event(f"{number:03}")])
+
+    def watched(log):
+        runs.append(log.query.runId)
+        record(log)
+
+    monkeypatch.setattr(ProgressLog, "record_until_done", watched)
+    update.update_bronze(warehouse, str(landing), SETTINGS)
+    status = spark.sparkContext.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(*runs))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < files
+    assert len(ids(warehouse, BRONZE_CHANGES)) == files
+
+
 @pytest.mark.usefixtures("bulk_writes")
 def test_a_refresh_shuffles_only_repeated_and_corrected_events(
     warehouse, landing, snapshots, tmp_path, rebalanced_rows
